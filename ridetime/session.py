@@ -84,3 +84,32 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Dat
     """
     n = df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df
+
+
+_SHIPPED_FLAG = "spark.ridetime.package.shipped"
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make ``ridetime`` importable by Python workers (``addPyFile`` of a zip, once per session).
+
+    Clusters that install the package on every executor can skip this; it is
+    harmless there because the zip holds the same code.
+    """
+    sc = spark.sparkContext
+    if sc.getConf().get(_SHIPPED_FLAG, None) == "1" or getattr(sc, "_ridetime_shipped", False):
+        return
+    import zipfile
+    pkg_dir = os.path.dirname(os.path.abspath(__file__))
+    root = os.path.dirname(pkg_dir)
+    out_dir = tempfile.mkdtemp(prefix="ridetime-pkg-")
+    zpath = os.path.join(out_dir, "ridetime.zip")
+    with zipfile.ZipFile(zpath, "w", zipfile.ZIP_DEFLATED) as z:
+        for dirpath, _, files in os.walk(pkg_dir):
+            if "__pycache__" in dirpath:
+                continue
+            for f in files:
+                if f.endswith(".py") or f.endswith(".sql"):
+                    full = os.path.join(dirpath, f)
+                    z.write(full, os.path.relpath(full, root))
+    sc.addPyFile(zpath)
+    sc._ridetime_shipped = True
