@@ -106,7 +106,7 @@ def pinball_loss(y, quantiles, levels=DEFAULT_LEVELS) -> Column:
     y, q = _col(y), _col(quantiles)
     terms = []
     for i, t in enumerate(levels):
-        d = y - q[i]
+        d = y - F.get(q, F.lit(i))
         terms.append(F.greatest(d * t, d * (t - 1.0)))
     total = terms[0]
     for t in terms[1:]:
@@ -127,7 +127,7 @@ def quantile_columns(quantiles, levels=DEFAULT_LEVELS) -> list[Column]:
     if list(levels) != sorted(levels):
         raise ValueError("quantile levels must be increasing")
     q = _col(quantiles)
-    return [q[i].alias(n) for i, n in enumerate(names)]
+    return [F.get(q, F.lit(i)).alias(n) for i, n in enumerate(names)]
 
 
 def central_interval(family, loc, scale, coverage: float = 0.7) -> tuple[Column, Column]:

@@ -60,8 +60,8 @@ def zone_summary_from_vertices(vertices: DataFrame, x: str = "lon", y: str = "la
     z = rings.groupBy("zone_row", "location_id").agg(
         F.sum("wa").alias("area"), F.sum("wx").alias("wx"), F.sum("wy").alias("wy"))
     return z.select("zone_row", "location_id",
-                    (F.col("wx") / F.col("area")).alias("lon"),
-                    (F.col("wy") / F.col("area")).alias("lat"),
+                    F.try_divide(F.col("wx"), F.col("area")).alias("lon"),
+                    F.try_divide(F.col("wy"), F.col("area")).alias("lat"),
                     "area")
 
 

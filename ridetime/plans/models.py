@@ -142,7 +142,7 @@ def evaluate_distribution_model(spark: SparkSession, data_dir: str) -> DataFrame
     ordered = ordered_rank(ev, [], ["source_file", "record_file", "record_pos", "pickup_zone_row",
                                     "dropoff_zone_row"], rank_col="_in")
     ordered.where(F.col("_in") <= 1000).select("pct", "frac", "_in").write.parquet(f"{out_dir}/calibration_sample")
-    ratio = ev.select(F.lit("model").alias("model_name"), (F.col("mean") / F.col("std")).alias("ratio"))
+    ratio = ev.select(F.lit("model").alias("model_name"), F.try_divide(F.col("mean"), F.col("std")).alias("ratio"))
     equal_width_histogram(ratio, "ratio", ["model_name"]).write.parquet(f"{out_dir}/mean_std_histogram")
     return ev.select(*ROW_KEY, "y", "p1", "p2", "mean", "std", "pct", "frac")
 
@@ -159,7 +159,7 @@ def evaluate_quantile_model(spark: SparkSession, data_dir: str) -> DataFrame:
                        for t in levels])
     cov.write.parquet(f"{out_dir}/coverage")
     ratio = scored.select(F.lit("model").alias("model_name"),
-                          (F.col("q_050") / (F.col("q_085") - F.col("q_015"))).alias("ratio"))
+                          F.try_divide(F.col("q_050"), F.col("q_085") - F.col("q_015")).alias("ratio"))
     equal_width_histogram(ratio, "ratio", ["model_name"]).write.parquet(f"{out_dir}/median_range_histogram")
     return scored
 
