@@ -175,3 +175,53 @@ def zone_pair_lognormal_fit(spark: SparkSession, data_dir: str, min_scale: float
     out = fit.join(scored, key, "left")
     return out.select(*key, "train_rows", "loc", "scale",
                       F.coalesce("test_rows", F.lit(0)).cast("bigint").alias("test_rows"), "test_mean_nll")
+
+
+# Reference SQL (DuckDB) over the raw tables, used by the tests to check the jobs above.
+# The clean feature rows of the transform, without geometry (lon, lat, area do not
+# change which rows survive): a trip joins every zone record of both of its ids.
+
+_SQL_DURATION = "date_diff('microsecond', tpep_pickup_datetime, tpep_dropoff_datetime) / 1e6"
+FEATURE_ROWS_SQL = f"""
+WITH t AS (SELECT *, {_SQL_DURATION} AS d FROM taxi_trips),
+f AS (
+  SELECT t.source_file, CAST(CAST(t.d AS FLOAT) AS DOUBLE) AS target, isodow(t.tpep_pickup_datetime) - 1 AS weekday,
+         hour(t.tpep_pickup_datetime) AS hour
+  FROM t JOIN zone_shapes zp ON zp.location_id = t.PULocationID
+         JOIN zone_shapes zd ON zd.location_id = t.DOLocationID
+  WHERE t.d BETWEEN 1 AND 6000 AND t.trip_distance > 0 AND t.trip_distance < 50 AND NOT isnan(t.trip_distance)
+    AND t.VendorID IS NOT NULL)
+"""
+
+WEEKDAY_TRAVEL_TIME_MOMENTS_SQL = FEATURE_ROWS_SQL + """
+SELECT weekday, count(*) AS trips, avg(target) AS mean_target, var_pop(target) AS var_target
+FROM f GROUP BY weekday
+"""
+
+HOUR_WEEKDAY_DURATION_PROFILE_SQL = FEATURE_ROWS_SQL + """,
+r AS (SELECT weekday, hour, target, row_number() OVER (PARTITION BY weekday, hour ORDER BY target) AS rn,
+             count(*) OVER (PARTITION BY weekday, hour) AS n FROM f)
+SELECT weekday, hour, max(n) AS trips, avg(target) AS mean_target,
+       max(CASE WHEN rn = ceil(0.5 * n) THEN target END) AS median_target,
+       max(CASE WHEN rn = ceil(0.9 * n) THEN target END) AS p90_target
+FROM r GROUP BY weekday, hour
+"""
+
+SPLIT_BALANCE_BY_FILE_SQL = FEATURE_ROWS_SQL + """,
+n AS (SELECT source_file, count(*) AS rows FROM f GROUP BY source_file),
+s AS (SELECT source_file, rows, CAST(floor(rows * 0.8) AS BIGINT) AS train FROM n)
+SELECT source_file, rows, train, CAST(floor((rows - train) * 0.5) AS BIGINT) AS validation,
+       rows - train - CAST(floor((rows - train) * 0.5) AS BIGINT) AS test, true AS ok
+FROM s
+"""
+
+ZONE_PAIR_TRAVEL_TIME_MOMENTS_SQL = f"""
+WITH t AS (SELECT PULocationID AS pickup_location_id, DOLocationID AS dropoff_location_id, {_SQL_DURATION} AS d
+           FROM taxi_trips
+           WHERE VendorID IS NOT NULL AND trip_distance > 0 AND trip_distance < 50 AND NOT isnan(trip_distance)
+             AND PULocationID IN (SELECT location_id FROM zone_shapes)
+             AND DOLocationID IN (SELECT location_id FROM zone_shapes))
+SELECT pickup_location_id, dropoff_location_id, count(*) AS trips, avg(d) AS mean_seconds,
+       var_pop(d) AS var_seconds, avg(ln(d)) AS mean_log, var_pop(ln(d)) AS var_log
+FROM t WHERE d BETWEEN 1 AND 6000 GROUP BY ALL
+"""

@@ -276,3 +276,175 @@ def forecast_model_pairwise(spark: SparkSession, data_dir: str) -> DataFrame:
                         F.col(f"m{k}").alias("mean_diff"), F.col(f"w{k}").alias("a_better"))
                for k, (a, b) in enumerate(pairs)]
     return row.select(F.inline(F.array(*structs))).where(F.col("common") > 0)
+
+
+# Reference SQL (DuckDB) over the raw tables, used by the tests to check the jobs above.
+
+def _sql_horner(coeffs, x: str) -> str:
+    acc = repr(coeffs[0]) + "e0" if "e" not in repr(coeffs[0]) else repr(coeffs[0])
+    for c in coeffs[1:]:
+        lit = repr(c) if "e" in repr(c) else repr(c) + "e0"
+        acc = f"({acc} * {x} + {lit})"
+    return acc
+
+
+def _sql_normal_cdf(z: str) -> str:
+    from ridetime.functions.distributions import _HART_P, _HART_Q
+    a = f"least(abs({z}), 40e0)"
+    tail = f"(exp(-{a} * {a} / 2e0) * {_sql_horner(_HART_P, a)} / {_sql_horner(_HART_Q, a)})"
+    return f"(CASE WHEN {z} > 0 THEN 1e0 - {tail} ELSE {tail} END)"
+
+
+_SQL_DURATION = "date_diff('microsecond', tpep_pickup_datetime, tpep_dropoff_datetime) / 1e6"
+_SQL_REASON = """CASE
+  WHEN family IS NULL OR family NOT IN ('lognormal', 'normal', 'quantile') THEN 'unknown_family'
+  WHEN family IN ('lognormal', 'normal') AND (loc IS NULL OR isnan(loc) OR isinf(loc)) THEN 'bad_loc'
+  WHEN family IN ('lognormal', 'normal') AND (scale IS NULL OR isnan(scale) OR isinf(scale) OR scale <= 0)
+    THEN 'bad_scale'
+  WHEN family = 'quantile' AND (quantiles IS NULL OR len(quantiles) <> 7
+       OR coalesce(list_bool_or(list_transform(quantiles, lambda x: x IS NULL OR isnan(x))), false)
+       OR coalesce(list_bool_or(list_transform(range(2, len(quantiles) + 1),
+                                               lambda i: quantiles[i] < quantiles[i - 1])), false))
+    THEN 'bad_quantiles'
+  WHEN y IS NULL THEN 'orphan' END"""
+_SQL_Z = "(CASE WHEN family = 'lognormal' THEN (ln(y) - loc) / scale ELSE (y - loc) / scale END)"
+_SQL_LEVELS = (0.05, 0.15, 0.3, 0.5, 0.7, 0.85, 0.95)
+_SQL_QNAMES = ("q_005", "q_015", "q_030", "q_050", "q_070", "q_085", "q_095")
+
+FORECAST_BASE_SQL = f"""
+WITH obs AS (
+  SELECT trip_id, min({_SQL_DURATION}) AS y, min(PULocationID) AS pickup_location_id
+  FROM taxi_trips GROUP BY trip_id),
+lt AS (
+  SELECT trip_id, model_name, forecast_id, lower(trim(family)) AS family, loc, scale, quantiles, created_at
+  FROM (SELECT *, row_number() OVER (PARTITION BY trip_id, model_name
+                                     ORDER BY created_at DESC, forecast_id DESC) AS rn FROM trip_forecasts)
+  WHERE rn = 1),
+chk AS (SELECT lt.*, obs.y, obs.pickup_location_id FROM lt LEFT JOIN obs USING (trip_id)),
+ok AS (SELECT * FROM chk WHERE ({_SQL_REASON}) IS NULL),
+dist AS (SELECT * FROM ok WHERE family IN ('lognormal', 'normal') AND y BETWEEN 1 AND 6000),
+qnt AS (SELECT *, {", ".join(f"quantiles[{i + 1}] AS {n}" for i, n in enumerate(_SQL_QNAMES))}
+        FROM ok WHERE family = 'quantile' AND y BETWEEN 1 AND 6000),
+pct AS (SELECT trip_id, model_name, y, {_SQL_Z} AS z, {_sql_normal_cdf(_SQL_Z)} AS pct FROM dist),
+nll AS (SELECT trip_id, model_name, family, y,
+               ln(scale) + 0.5e0 * ln(2e0 * pi()) + {_SQL_Z} * {_SQL_Z} / 2e0
+               + CASE WHEN family = 'lognormal' THEN ln(y) ELSE 0e0 END AS nll FROM dist),
+pin AS (SELECT trip_id, model_name, y,
+               ({" + ".join(f"greatest({t}e0 * (y - {n}), ({t}e0 - 1e0) * (y - {n}))"
+                            for t, n in zip(_SQL_LEVELS, _SQL_QNAMES))}) / 7e0 AS pinball FROM qnt),
+ms AS (SELECT trip_id, model_name, family,
+              CASE WHEN family = 'lognormal' THEN exp(loc + scale * scale / 2e0) ELSE loc END AS mean,
+              CASE WHEN family = 'lognormal' THEN exp(loc + scale * scale / 2e0) * sqrt(exp(scale * scale) - 1e0)
+                   ELSE scale END AS std
+       FROM ok WHERE family IN ('lognormal', 'normal')),
+curve AS (SELECT model_name, trip_id, pct,
+                 row_number() OVER (PARTITION BY model_name ORDER BY pct, trip_id)
+                 / count(*) OVER (PARTITION BY model_name) AS frac FROM pct)
+"""
+
+LATEST_FORECASTS_SQL = FORECAST_BASE_SQL + """
+SELECT trip_id, model_name, forecast_id, family, loc, scale, quantiles, created_at FROM lt
+"""
+
+FORECAST_INVALID_ROWS_SQL = f"""
+WITH obs AS (SELECT trip_id, min({_SQL_DURATION}) AS y FROM taxi_trips GROUP BY trip_id),
+f AS (SELECT forecast_id, trip_id, model_name, lower(trim(family)) AS family, loc, scale, quantiles
+      FROM trip_forecasts),
+chk AS (SELECT f.*, obs.y FROM f LEFT JOIN obs USING (trip_id))
+SELECT forecast_id, trip_id, model_name, reason FROM (SELECT *, {_SQL_REASON} AS reason FROM chk)
+WHERE reason IS NOT NULL
+"""
+
+FORECAST_PERCENTILE_SQL = FORECAST_BASE_SQL + "SELECT trip_id, model_name, y, z, pct FROM pct"
+
+FORECAST_NLL_SQL = FORECAST_BASE_SQL + "SELECT trip_id, model_name, family, y, nll FROM nll"
+
+FORECAST_DENSITY_SQL = FORECAST_BASE_SQL + f"""
+SELECT trip_id, model_name, y, exp(-{_SQL_Z} * {_SQL_Z} / 2e0) / (y * scale * sqrt(2e0 * pi())) AS density
+FROM dist WHERE family = 'lognormal'
+"""
+
+FORECAST_PINBALL_SQL = FORECAST_BASE_SQL + "SELECT trip_id, model_name, y, pinball FROM pin"
+
+FORECAST_QUANTILE_COLUMNS_SQL = FORECAST_BASE_SQL + f"""
+SELECT trip_id, model_name, y, {", ".join(_SQL_QNAMES)} FROM qnt
+"""
+
+FORECAST_MEAN_STD_SQL = FORECAST_BASE_SQL + "SELECT trip_id, model_name, family, mean, std FROM ms"
+
+FORECAST_QUANTILE_COVERAGE_SQL = FORECAST_BASE_SQL + " UNION ALL ".join(
+    f"SELECT model_name, {t}e0 AS level, count(*) AS rows, avg(CASE WHEN y < {n} THEN 1e0 ELSE 0e0 END) AS coverage "
+    f"FROM qnt GROUP BY model_name" for t, n in zip(_SQL_LEVELS, _SQL_QNAMES))
+
+FORECAST_PIT_HISTOGRAM_SQL = FORECAST_BASE_SQL + """,
+b AS (SELECT model_name, CAST(least(greatest(floor(pct * 20) + 1, 1), 20) AS INTEGER) AS bin FROM pct),
+c AS (SELECT model_name, bin, count(*) AS count FROM b GROUP BY ALL),
+n AS (SELECT model_name, count(*) AS n FROM b GROUP BY ALL),
+g AS (SELECT model_name, n, CAST(r.range AS INTEGER) AS bin FROM n CROSS JOIN range(1, 21) r)
+SELECT g.model_name, g.bin, coalesce(c.count, 0) AS count, coalesce(c.count, 0) / g.n AS share
+FROM g LEFT JOIN c ON g.model_name = c.model_name AND g.bin = c.bin
+"""
+
+FORECAST_CALIBRATION_CURVE_SQL = FORECAST_BASE_SQL + "SELECT model_name, trip_id, pct, frac FROM curve"
+
+FORECAST_CALIBRATION_SAMPLE_SQL = FORECAST_BASE_SQL + """
+SELECT model_name, trip_id, pct, frac FROM (
+  SELECT *, row_number() OVER (PARTITION BY model_name ORDER BY trip_id) AS k FROM curve) WHERE k <= 1000
+"""
+
+FORECAST_INTERVAL_SHARPNESS_SQL = FORECAST_BASE_SQL + f""",
+k AS (SELECT {normal_quantile(0.85)!r} AS k),
+iv AS (
+  SELECT model_name, y,
+         CASE WHEN family = 'lognormal' THEN exp(loc - scale * k) ELSE loc - scale * k END AS lo,
+         CASE WHEN family = 'lognormal' THEN exp(loc + scale * k) ELSE loc + scale * k END AS hi
+  FROM dist, k
+  UNION ALL
+  SELECT model_name, y, q_015, q_085 FROM qnt)
+SELECT model_name, count(*) AS rows, avg(hi - lo) AS mean_width,
+       avg(CASE WHEN y >= lo AND y < hi THEN 1e0 ELSE 0e0 END) AS hit_rate
+FROM iv GROUP BY model_name
+"""
+
+FORECAST_COVERAGE_BY_ZONE_SQL = FORECAST_BASE_SQL + """
+SELECT model_name, pickup_location_id, count(*) AS rows,
+       avg(CASE WHEN y < q_050 THEN 1e0 ELSE 0e0 END) AS below_median,
+       avg(CASE WHEN q_015 <= y AND y < q_085 THEN 1e0 ELSE 0e0 END) AS in_range
+FROM qnt GROUP BY model_name, pickup_location_id
+"""
+
+FORECAST_LOSS_BY_MODEL_SQL = FORECAST_BASE_SQL + """
+SELECT model_name, min(family) AS family, count(*) AS forecasts, avg(loss) AS mean_loss FROM (
+  SELECT model_name, family, nll AS loss FROM nll
+  UNION ALL SELECT model_name, 'quantile', pinball FROM pin) GROUP BY model_name
+"""
+
+FORECAST_MODEL_PAIRWISE_SQL = FORECAST_BASE_SQL + """
+SELECT a.model_name AS model_a, b.model_name AS model_b, count(*) AS common, avg(a.nll - b.nll) AS mean_diff,
+       avg(CASE WHEN a.nll < b.nll THEN 1e0 ELSE 0e0 END) AS a_better
+FROM nll a JOIN nll b ON a.trip_id = b.trip_id AND a.model_name < b.model_name
+GROUP BY a.model_name, b.model_name
+"""
+
+
+def _sql_histogram(source: str, ratio: str) -> str:
+    return f""",
+r AS (SELECT model_name, {ratio} AS ratio FROM {source}),
+fr AS (SELECT * FROM r WHERE ratio IS NOT NULL AND isfinite(ratio)),
+bd AS (SELECT model_name, min(ratio) AS lo0, max(ratio) AS hi0 FROM fr GROUP BY model_name),
+bw AS (SELECT model_name, CASE WHEN lo0 = hi0 THEN lo0 - 0.5e0 ELSE lo0 END AS lo,
+              CASE WHEN lo0 = hi0 THEN hi0 + 0.5e0 ELSE hi0 END AS hi FROM bd),
+bb AS (SELECT fr.model_name,
+              CAST(least(greatest(floor((ratio - lo) / (hi - lo) * 100) + 1, 1), 100) AS INTEGER) AS bin
+       FROM fr JOIN bw USING (model_name)),
+c AS (SELECT model_name, bin, count(*) AS count FROM bb GROUP BY ALL),
+g AS (SELECT model_name, lo, hi, CAST(r.range AS INTEGER) AS bin FROM bw CROSS JOIN range(1, 101) r)
+SELECT g.model_name, g.bin, lo + (g.bin - 1) * ((hi - lo) / 100) AS lower,
+       CASE WHEN g.bin = 100 THEN hi ELSE lo + g.bin * ((hi - lo) / 100) END AS upper,
+       coalesce(c.count, 0) AS count
+FROM g LEFT JOIN c ON g.model_name = c.model_name AND g.bin = c.bin
+"""
+
+
+FORECAST_MEAN_STD_HISTOGRAM_SQL = FORECAST_BASE_SQL + _sql_histogram("ms", "mean / std")
+FORECAST_MEDIAN_RANGE_HISTOGRAM_SQL = FORECAST_BASE_SQL + _sql_histogram("qnt", "q_050 / (q_085 - q_015)")

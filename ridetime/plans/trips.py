@@ -186,3 +186,106 @@ def approx_distinct_trips_by_zone_month(spark: SparkSession, data_dir: str) -> D
                       F.date_format("tpep_pickup_datetime", "yyyy-MM").alias("month"), "trip_id")
     return df.groupBy("pickup_location_id", "month").agg(
         F.round(F.hll_sketch_estimate(F.hll_sketch_agg("trip_id", 14))).cast("bigint").alias("distinct_trips"))
+
+
+# Reference SQL (DuckDB) over the raw tables, used by the tests to check the jobs above.
+
+DURATION_SQL = "date_diff('microsecond', tpep_pickup_datetime, tpep_dropoff_datetime) / 1e6"
+
+COLLECT_TRIP_FILES_SQL = """
+SELECT CAST(trip_id AS BIGINT) AS trip_id, source_file, CAST(VendorID AS BIGINT) AS VendorID,
+       CAST(tpep_pickup_datetime AS TIMESTAMP) AS tpep_pickup_datetime,
+       CAST(tpep_dropoff_datetime AS TIMESTAMP) AS tpep_dropoff_datetime,
+       CAST(PULocationID AS BIGINT) AS PULocationID, CAST(DOLocationID AS BIGINT) AS DOLocationID,
+       CAST(trip_distance AS DOUBLE) AS trip_distance, CAST(passenger_count AS DOUBLE) AS passenger_count
+FROM taxi_trips
+"""
+
+REINGEST_REISSUED_MONTH_SQL = """
+SELECT trip_id, source_file, VendorID, tpep_pickup_datetime, tpep_dropoff_datetime, PULocationID,
+       DOLocationID, trip_distance, passenger_count
+FROM taxi_trips WHERE source_file NOT IN (SELECT source_file FROM trips_reissued)
+UNION ALL
+SELECT CAST(trip_id AS BIGINT), source_file, CAST(VendorID AS BIGINT), tpep_pickup_datetime,
+       tpep_dropoff_datetime, CAST(PULocationID AS BIGINT), CAST(DOLocationID AS BIGINT),
+       CAST(trip_distance AS DOUBLE), CAST(passenger_count AS DOUBLE)
+FROM trips_reissued
+"""
+
+DUPLICATE_TRIP_RECORDS_SQL = """
+SELECT trip_id, min(source_file) AS source_file, count(*) AS copies
+FROM taxi_trips GROUP BY trip_id HAVING count(*) >= 2
+"""
+
+LATE_ROWS_BY_FILE_SQL = """
+WITH f AS (
+  SELECT source_file, tpep_pickup_datetime AS p,
+         CAST(regexp_extract(source_file, '^trips_(\\d{4})-(\\d{2})\\.parquet$', 1) AS INTEGER) AS fy,
+         CAST(regexp_extract(source_file, '^trips_(\\d{4})-(\\d{2})\\.parquet$', 2) AS INTEGER) AS fm
+  FROM taxi_trips)
+SELECT source_file, count(*) AS rows,
+       sum(CASE WHEN p < make_timestamp(fy, fm, 1, 0, 0, 0) THEN 1 ELSE 0 END) AS earlier,
+       sum(CASE WHEN p >= make_timestamp(fy, fm, 1, 0, 0, 0) + INTERVAL 1 MONTH THEN 1 ELSE 0 END) AS later,
+       sum(CASE WHEN year(p) <> fy THEN 1 ELSE 0 END) AS other_year
+FROM f GROUP BY source_file
+"""
+
+HOURLY_TRIP_SERIES_SQL = f"""
+SELECT date_trunc('hour', tpep_pickup_datetime) AS hour, count(*) AS rows, count(DISTINCT trip_id) AS trips,
+       avg(CASE WHEN {DURATION_SQL} BETWEEN 1 AND 6000 THEN {DURATION_SQL} END) AS mean_seconds
+FROM taxi_trips GROUP BY 1
+"""
+
+ZONE_TRIP_COUNTS_SQL = """
+WITH ids AS (
+  SELECT PULocationID AS location_id, 1 AS pu, 0 AS do_ FROM taxi_trips WHERE PULocationID IS NOT NULL
+  UNION ALL
+  SELECT DOLocationID, 0, 1 FROM taxi_trips WHERE DOLocationID IS NOT NULL),
+c AS (SELECT location_id, sum(pu) AS pickups, sum(do_) AS dropoffs FROM ids GROUP BY location_id)
+SELECT location_id, CAST(pickups AS BIGINT) AS pickups, CAST(dropoffs AS BIGINT) AS dropoffs,
+       pickups / (SELECT count(*) FROM taxi_trips) AS share_of_pickups,
+       location_id IN (SELECT location_id FROM zone_shapes) AS has_shape
+FROM c
+"""
+
+TRIP_QUALITY_REPORT_SQL = f"""
+SELECT source_file, reason, count(*) AS rows FROM (
+  SELECT source_file,
+         CASE WHEN NOT coalesce({DURATION_SQL} BETWEEN 1 AND 6000, false) THEN 'bad_duration'
+              WHEN NOT (trip_distance > 0 AND trip_distance < 50 AND NOT isnan(trip_distance)) THEN 'bad_distance'
+              WHEN PULocationID IS NULL OR DOLocationID IS NULL
+                   OR PULocationID NOT IN (SELECT location_id FROM zone_shapes)
+                   OR DOLocationID NOT IN (SELECT location_id FROM zone_shapes) THEN 'unknown_zone'
+              WHEN VendorID IS NULL THEN 'missing_value'
+              ELSE 'passed' END AS reason
+  FROM taxi_trips) GROUP BY source_file, reason
+"""
+
+REISSUE_DIFF_SQL = """
+WITH old AS (
+  SELECT DISTINCT trip_id, VendorID, tpep_pickup_datetime, tpep_dropoff_datetime, PULocationID, DOLocationID,
+         trip_distance, passenger_count
+  FROM taxi_trips WHERE source_file IN (SELECT source_file FROM trips_reissued)),
+new AS (
+  SELECT trip_id, CAST(VendorID AS BIGINT) AS VendorID, tpep_pickup_datetime, tpep_dropoff_datetime,
+         CAST(PULocationID AS BIGINT) AS PULocationID, CAST(DOLocationID AS BIGINT) AS DOLocationID,
+         CAST(trip_distance AS DOUBLE) AS trip_distance, CAST(passenger_count AS DOUBLE) AS passenger_count
+  FROM trips_reissued),
+j AS (
+  SELECT coalesce(o.trip_id, n.trip_id) AS trip_id, o.trip_id IS NOT NULL AS in_old, n.trip_id IS NOT NULL AS in_new,
+         list_filter([
+           CASE WHEN o.VendorID IS DISTINCT FROM n.VendorID THEN 'VendorID' END,
+           CASE WHEN o.tpep_pickup_datetime IS DISTINCT FROM n.tpep_pickup_datetime THEN 'tpep_pickup_datetime' END,
+           CASE WHEN o.tpep_dropoff_datetime IS DISTINCT FROM n.tpep_dropoff_datetime THEN 'tpep_dropoff_datetime' END,
+           CASE WHEN o.PULocationID IS DISTINCT FROM n.PULocationID THEN 'PULocationID' END,
+           CASE WHEN o.DOLocationID IS DISTINCT FROM n.DOLocationID THEN 'DOLocationID' END,
+           CASE WHEN round(o.trip_distance, 2) IS DISTINCT FROM round(n.trip_distance, 2) THEN 'trip_distance' END,
+           CASE WHEN o.passenger_count IS DISTINCT FROM n.passenger_count THEN 'passenger_count' END],
+           lambda x: x IS NOT NULL) AS diffs
+  FROM old o FULL OUTER JOIN new n ON o.trip_id = n.trip_id)
+SELECT trip_id,
+       CASE WHEN NOT in_old THEN 'added' WHEN NOT in_new THEN 'removed'
+            WHEN len(diffs) > 0 THEN 'changed' ELSE 'unchanged' END AS status,
+       CASE WHEN in_old AND in_new AND len(diffs) > 0 THEN diffs ELSE CAST([] AS VARCHAR[]) END AS changed_columns
+FROM j
+"""
