@@ -93,6 +93,34 @@ def _arrow_inputs(batch: pa.RecordBatch, n_num: int, n_idx: int):
     return num, idx
 
 
+def _sum_arrays(batches):
+    acc = None
+    for b in batches:
+        if b.num_rows == 0:
+            continue
+        col = b.column(0)
+        m = col.flatten().to_numpy(zero_copy_only=False).reshape(b.num_rows, -1).sum(axis=0)
+        acc = m if acc is None else acc + m
+    if acc is not None:
+        yield pa.RecordBatch.from_arrays([pa.array([acc.tolist()], type=pa.list_(pa.float64()))], names=["sums"])
+
+
+def tree_sum(partial: DataFrame, size: int, fan_in: int = 64) -> np.ndarray:
+    """Element-wise sum of one ``sums`` array per task, reduced in a tree so the driver gets few rows.
+
+    With many tasks, arrays are first shuffled into groups of about ``fan_in``
+    and summed there; each level cuts the row count by that factor.
+    """
+    n = partial.rdd.getNumPartitions()
+    while n > fan_in:
+        n = max(1, -(-n // fan_in))
+        partial = partial.repartition(n).mapInArrow(_sum_arrays, "sums array<double>")
+    vec = np.zeros(size)
+    for r in partial.collect():
+        vec += np.asarray(r["sums"], dtype=np.float64)
+    return vec
+
+
 class TravelTimeModel:
     """A fitted network with its encoder statistics; appends predictions to rows.
 
@@ -282,19 +310,16 @@ class TravelTimeEstimator:
                         acc[size + 2] += m.sum()
                         acc[size + 3] += loss.sum()
             if seen:
-                yield pa.RecordBatch.from_arrays([pa.array(np.arange(size + 4, dtype=np.int64)), pa.array(acc)],
-                                                 names=["slot", "value"])
+                yield pa.RecordBatch.from_arrays([pa.array([acc.tolist()], type=pa.list_(pa.float64()))],
+                                                 names=["sums"])
 
         cond = None
         if batch_id is not None:
             cond = F.col("batch_id") == batch_id
         if with_val:
             cond = (F.col("batch_id") < 0) if cond is None else (cond | (F.col("batch_id") < 0))
-        sums = (table.where(cond).mapInArrow(grads, "slot bigint, value double")
-                .groupBy("slot").agg(F.sum("value").alias("value")).collect())
-        vec = np.zeros(size + 4)
-        for r in sums:
-            vec[r["slot"]] = r["value"]
+        partial = table.where(cond).mapInArrow(grads, "sums array<double>")
+        vec = tree_sum(partial, size + 4)
         return unflatten(vec[:size], spec), vec[size], vec[size + 1], vec[size + 2], vec[size + 3]
 
     def _objective_grads(self, spec, params, gsum, n):

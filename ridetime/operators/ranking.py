@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -34,11 +35,14 @@ def ordered_rank(df: DataFrame, group: Sequence[str], order: Sequence[Column | s
     shared_dir(spark)  # makes sure a reliable checkpoint folder is set
     n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     keys = [F.col(g) for g in group] + [F.col(o) if isinstance(o, str) else o for o in order]
-    numbered = (df.repartitionByRange(n_parts, *keys)
-                  .sortWithinPartitions(*keys)
-                  .withColumn("_mid", F.monotonically_increasing_id())
-                  .withColumn("_pid", F.shiftright("_mid", _LOCAL_BITS))
-                  .checkpoint(eager=True))
+    staged = (df.repartitionByRange(n_parts, *keys)
+                .sortWithinPartitions(*keys)
+                .withColumn("_mid", F.monotonically_increasing_id())
+                .withColumn("_pid", F.shiftright("_mid", _LOCAL_BITS))
+                .persist(StorageLevel.MEMORY_AND_DISK))
+    # persisting first lets the checkpoint write the computed partitions instead of recomputing them
+    numbered = staged.checkpoint(eager=True)
+    staged.unpersist()
     counts = (numbered.groupBy("_pid", *group)
               .agg(F.count(F.lit(1)).alias("_cnt"), F.min("_mid").alias("_first")))
     w = Window.partitionBy(*group).orderBy("_pid")

@@ -35,9 +35,17 @@ def raw_trips_with_order(spark: SparkSession, path: str) -> DataFrame:
 
 
 def zone_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The zone summary, computed once, cached, and broadcast-hinted after a size check."""
-    zones = zone_summary(read_table(spark, data_dir, "zone_shapes")).cache()
-    return broadcast_if_small(zones)
+    """The zone summary, computed once per zone table and stored, then broadcast after a size check.
+
+    The summary is small (one row per zone record) but its projection
+    arithmetic is heavy, so every later job reads the stored table instead
+    of recomputing it.
+    """
+    path, done = _artifact_dir(spark, "zones", os.path.abspath(data_dir))
+    if not done:
+        zone_summary(read_table(spark, data_dir, "zone_shapes")).coalesce(1) \
+            .write.mode("errorifexists").parquet(path)
+    return broadcast_if_small(spark.read.parquet(path))
 
 
 def feature_rows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 WORK_SUBDIR = "ridetime-work"
+NAMESPACE_CONF = "spark.ridetime.namespace"
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -31,7 +32,10 @@ def shared_dir(spark: SparkSession) -> str:
         spark.conf.set("spark.checkpoint.dir", root)
     if spark.sparkContext._jsc.sc().getCheckpointDir().isEmpty():
         spark.sparkContext.setCheckpointDir(root.rstrip("/") + "/rdd")
-    return root.rstrip("/") + "/" + WORK_SUBDIR
+    work = root.rstrip("/") + "/" + WORK_SUBDIR
+    # an optional namespace keeps the artifacts of separate runs (or teams) apart
+    namespace = spark.conf.get(NAMESPACE_CONF, "")
+    return f"{work}/{namespace}" if namespace else work
 
 
 def fresh_dir(spark: SparkSession, prefix: str) -> str:
