@@ -30,6 +30,16 @@ HALF_LOG_2PI = 0.5 * math.log(2.0 * math.pi)
 MIN_SCALE = 0.001
 
 
+def rowwise_matmul(h: np.ndarray, w: np.ndarray) -> np.ndarray:
+    """h @ w with a fixed summation order per row.
+
+    BLAS kernels pick blocking by matrix shape, so a row's result could change
+    in the last bit with the number of rows in its batch; this loop gives each
+    row the same value however rows are batched or partitioned.
+    """
+    return np.einsum("ij,jk->ik", h, w)
+
+
 def softplus(z):
     return np.maximum(z, 0.0) + np.log1p(np.exp(-np.abs(z)))
 
@@ -182,7 +192,7 @@ def forward(spec: NetworkSpec, params: dict, num: np.ndarray, idx: np.ndarray, r
             h = h + h_in
             cache["layers"].append(("add",))
     cache["h"] = h
-    o = h @ params["head/kernel"] + params["head/bias"]
+    o = rowwise_matmul(h, params["head/kernel"]) + params["head/bias"]
     out = np.asarray(spec.head_scale) * o + np.asarray(spec.head_offset)
     cache["out"] = out
     return out, cache
@@ -190,7 +200,7 @@ def forward(spec: NetworkSpec, params: dict, num: np.ndarray, idx: np.ndarray, r
 
 def _dense_forward(spec, params, entry, h, cache, rng):
     _, name, _, n_out = entry
-    z = h @ params[f"{name}/kernel"] + params[f"{name}/bias"]
+    z = rowwise_matmul(h, params[f"{name}/kernel"]) + params[f"{name}/bias"]
     a = softplus(z)
     mask = None
     if rng is not None and spec.dropout > 0 and n_out > spec.dropout_min_layer_size:
