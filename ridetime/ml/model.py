@@ -296,7 +296,7 @@ class TravelTimeEstimator:
                 if batch_id is not None:
                     m = bid == batch_id
                     if m.any():
-                        out, cache = forward(local_spec, p, num[m], idx[m], rng)
+                        out, cache = forward(local_spec, p, num[m], idx[m], rng, exact_rows=False)
                         loss, g = row_loss_and_grad(local_spec, out, y[m])
                         gr = backward(local_spec, p, cache, g, idx[m])
                         acc[:size] += flatten(gr, names)
@@ -305,7 +305,7 @@ class TravelTimeEstimator:
                 if with_val:
                     m = bid < 0
                     if m.any():
-                        out, _ = forward(local_spec, p, num[m], idx[m])
+                        out, _ = forward(local_spec, p, num[m], idx[m], exact_rows=False)
                         loss, _ = row_loss_and_grad(local_spec, out, y[m])
                         acc[size + 2] += m.sum()
                         acc[size + 3] += loss.sum()

@@ -174,33 +174,37 @@ def _inputs(spec: NetworkSpec, params: dict, num: np.ndarray, idx: np.ndarray) -
     return np.concatenate(parts, axis=1)
 
 
-def forward(spec: NetworkSpec, params: dict, num: np.ndarray, idx: np.ndarray, rng=None):
+def forward(spec: NetworkSpec, params: dict, num: np.ndarray, idx: np.ndarray, rng=None, exact_rows: bool = True):
     """Head outputs (after the fixed affine) and a cache for :func:`backward`.
 
-    ``rng`` enables dropout (training only), scaled by 1/(1 - p).
+    ``rng`` enables dropout (training only), scaled by 1/(1 - p). With
+    ``exact_rows`` every row's value is independent of its batch (scoring);
+    training, whose gradient sums depend on summation order anyway, uses the
+    faster BLAS products.
     """
+    mm = rowwise_matmul if exact_rows else np.matmul
     x = _inputs(spec, params, num, idx)
     cache = {"x0": x, "layers": []}
     h = x
     for entry in spec.plan():
         if entry[0] == "dense":
-            h = _dense_forward(spec, params, entry, h, cache, rng)
+            h = _dense_forward(spec, params, entry, h, cache, rng, mm)
         else:
             h_in = h
             for e in entry[1]:
-                h = _dense_forward(spec, params, e, h, cache, rng)
+                h = _dense_forward(spec, params, e, h, cache, rng, mm)
             h = h + h_in
             cache["layers"].append(("add",))
     cache["h"] = h
-    o = rowwise_matmul(h, params["head/kernel"]) + params["head/bias"]
+    o = mm(h, params["head/kernel"]) + params["head/bias"]
     out = np.asarray(spec.head_scale) * o + np.asarray(spec.head_offset)
     cache["out"] = out
     return out, cache
 
 
-def _dense_forward(spec, params, entry, h, cache, rng):
+def _dense_forward(spec, params, entry, h, cache, rng, mm=rowwise_matmul):
     _, name, _, n_out = entry
-    z = rowwise_matmul(h, params[f"{name}/kernel"]) + params[f"{name}/bias"]
+    z = mm(h, params[f"{name}/kernel"]) + params[f"{name}/bias"]
     a = softplus(z)
     mask = None
     if rng is not None and spec.dropout > 0 and n_out > spec.dropout_min_layer_size:

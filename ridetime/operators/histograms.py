@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ridetime.session import broadcast_if_small
+from ridetime.session import broadcast_small_result
 
 
 def is_finite(c: Column) -> Column:
@@ -29,7 +29,7 @@ def equal_width_histogram(df: DataFrame, value: str, group: Sequence[str], bins:
     same = F.col("_lo") == F.col("_hi")
     bounds = bounds.select(*group, F.when(same, F.col("_lo") - 0.5).otherwise(F.col("_lo")).alias("_lo"),
                            F.when(same, F.col("_hi") + 0.5).otherwise(F.col("_hi")).alias("_hi"))
-    bounds = broadcast_if_small(bounds)  # one row per group
+    bounds = broadcast_small_result(bounds)  # one row per group
     raw_bin = F.floor((F.col("_v") - F.col("_lo")) / (F.col("_hi") - F.col("_lo")) * bins) + 1
     binned = finite.join(bounds, list(group), "inner").select(
         *group, F.least(F.greatest(raw_bin, F.lit(1)), F.lit(bins)).cast("int").alias("bin"))

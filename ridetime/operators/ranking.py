@@ -18,7 +18,7 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ridetime.session import broadcast_if_small, shared_dir
+from ridetime.session import broadcast_small_result, shared_dir
 
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the row index in the low 33 bits
 
@@ -50,7 +50,8 @@ def ordered_rank(df: DataFrame, group: Sequence[str], order: Sequence[Column | s
         "_pid", *group, "_first",
         (F.sum("_cnt").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)) - F.col("_cnt")).alias("_before"),
         F.sum("_cnt").over(Window.partitionBy(*group)).alias("group_rows"))
-    offsets = broadcast_if_small(offsets.select(
+    # one row per (partition, group) with rows
+    offsets = broadcast_small_result(offsets.select(
         F.col("_pid").alias("_opid"), *[F.col(g).alias(f"_o_{g}") for g in group],
         "_first", "_before", "group_rows"))
     cond = [numbered["_pid"] == offsets["_opid"]] + [numbered[g].eqNullSafe(offsets[f"_o_{g}"]) for g in group]

@@ -24,7 +24,7 @@ from ridetime.sources.splits import read_splits, write_splits
 DEFAULT_FRACTIONS = (0.8, 0.1, 0.1)
 DEFAULT_SEED = 20240101
 # bump when the stored layout or the preparation rules change
-LAYOUT_VERSION = 1
+LAYOUT_VERSION = 2
 
 
 def raw_trips_with_order(spark: SparkSession, path: str) -> DataFrame:

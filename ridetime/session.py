@@ -117,3 +117,18 @@ def ship_package(spark: SparkSession) -> None:
                     z.write(full, os.path.relpath(full, root))
     sc.addPyFile(zpath)
     sc._ridetime_shipped = True
+
+
+def broadcast_small_result(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Broadcast a small derived table (an aggregate, a few rows per group) after counting it.
+
+    The table is cached before the count, so the plan behind it runs once and
+    the join reads the cached rows; without the hint the large side of the
+    join would be shuffled before the planner could see how small this side is.
+    Above the bound the table is released and returned unhinted.
+    """
+    cached = df.persist()
+    if cached.count() <= max_rows:
+        return F.broadcast(cached)
+    cached.unpersist()
+    return df

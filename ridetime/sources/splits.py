@@ -22,7 +22,7 @@ SPLIT_SCHEMA = T.StructType(
      T.StructField("pickup_zone_row", T.IntegerType()), T.StructField("dropoff_zone_row", T.IntegerType())]
     + [T.StructField(c, t) for c, t in FEATURE_TYPES.items()]
     + [T.StructField("record_file", T.StringType()), T.StructField("record_pos", T.LongType()),
-       T.StructField("split_rank", T.LongType()), T.StructField("split", T.StringType())])
+       T.StructField("split", T.StringType())])
 
 # Stored row order within a file: the landed record order, then the zone records of a fanned-out trip.
 FILE_ORDER = ("source_file", "record_file", "record_pos", "pickup_zone_row", "dropoff_zone_row")
