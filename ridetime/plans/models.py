@@ -24,7 +24,7 @@ from ridetime.session import is_complete, keyed_dir, path_exists, fresh_dir
 from ridetime.operators.stats import stats_dict
 
 ROW_KEY = ["source_file", "trip_id", "pickup_zone_row", "dropoff_zone_row"]
-MODEL_VERSION = 1
+MODEL_VERSION = 2
 
 
 def _settings(family: str, embedded: bool = False) -> FitSettings:
@@ -37,14 +37,15 @@ def _settings(family: str, embedded: bool = False) -> FitSettings:
 def model_path(spark: SparkSession, data_dir: str, family: str = LOGNORMAL, embedded: bool = False) -> str:
     """Folder of the saved model for ``data_dir``; fits and saves it on first use."""
     settings = _settings(family, embedded)
-    base = keyed_dir(spark, "model", MODEL_VERSION, os.path.abspath(data_dir), sorted(settings.__dict__.items()))
+    splits = prepared_splits(spark, data_dir)
+    # keyed by the splits it was fitted on, so a model never outlives its train/test assignment
+    base = keyed_dir(spark, "model", MODEL_VERSION, splits, sorted(settings.__dict__.items()))
     for attempt in range(100):
         path = f"{base}-{attempt}"
         if is_complete(spark, f"{path}/history"):
             return path
         if not path_exists(spark, path):
             break
-    splits = prepared_splits(spark, data_dir)
     stats = training_stats(spark, splits)
     model = TravelTimeEstimator(settings, stats).fit(prepared_features(spark, data_dir))
     model.save(spark, path)
