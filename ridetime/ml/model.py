@@ -66,6 +66,9 @@ class FitSettings:
     period: int = 10
     seed: int = 7
     partitions: int | None = None
+    # "synchronous": one Spark job per batch, the single-machine update rule;
+    # "averaged": one job per epoch, local Adam per partition, weights averaged by rows
+    schedule: str = "synchronous"
 
 
 def _stats_lookup(stats) -> dict:
@@ -121,6 +124,24 @@ def tree_sum(partial: DataFrame, size: int, fan_in: int = 64) -> np.ndarray:
     return vec
 
 
+def adapted_stats(train: DataFrame, settings: FitSettings, max_tokens: int | None = None) -> dict:
+    """Statistics learned from the train rows when none are given.
+
+    Numeric features get mean and population variance; categorical features a
+    vocabulary in descending frequency (ties to the larger value), keeping
+    ``max_tokens - 1`` values when a cap is set, since slot 0 is for unknowns.
+    """
+    from ridetime.operators.stats import frequency_vocabulary
+    cats = settings.one_hot_features + settings.embedded_features
+    stats = stats_dict(feature_stats(train, settings.numeric_features))
+    vocab = frequency_vocabulary(train, cats, max_tokens).collect() if cats else []
+    for c in cats:
+        ordered = sorted((r for r in vocab if r.feature == c), key=lambda r: r.position)
+        stats[c] = {"mean": None, "variance": None, "int_vocabulary": [r.value for r in ordered],
+                    "str_vocabulary": None}
+    return stats
+
+
 class TravelTimeModel:
     """A fitted network with its encoder statistics; appends predictions to rows.
 
@@ -344,8 +365,7 @@ class TravelTimeEstimator:
         s = self.settings
         ship_package(rows.sparkSession)
         if self.stats is None:
-            train = rows.where(F.col("split") == "train")
-            stats = stats_dict(feature_stats(train, s.numeric_features, s.one_hot_features + s.embedded_features))
+            stats = adapted_stats(rows.where(F.col("split") == "train"), s)
         else:
             stats = _stats_lookup(self.stats)
         head_scale, head_offset = self._head_constants(rows)
@@ -359,7 +379,12 @@ class TravelTimeEstimator:
         s = self.settings
         stats, spec, params, table, counts = self.prepare(rows)
         try:
-            params, history = self._train(table, spec, params, counts)
+            if s.schedule == "averaged":
+                params, history = self._train_averaged(table, spec, params, counts)
+            elif s.schedule == "synchronous":
+                params, history = self._train(table, spec, params, counts)
+            else:
+                raise ValueError(f"unknown schedule {s.schedule!r}")
         finally:
             table.unpersist()
         return TravelTimeModel(spec, params, stats, s, history)
@@ -407,6 +432,101 @@ class TravelTimeEstimator:
         best = self._best_epoch(history)
         return checkpoints[best], history
 
+    # averaged schedule -----------------------------------------------------------------------
+    def _epoch_sums(self, table, spec, params, opt, epoch, local_batch):
+        """One job: every partition runs local Adam over its training rows from the same start.
+
+        Returns row-weighted sums of the end weights and moments, the training
+        loss sum, and the validation loss of the start weights.
+        """
+        s = self.settings
+        names = list(param_shapes(spec))
+        pvec = flatten(params, names)
+        mvec = flatten({k: opt.m.get(k, np.zeros_like(v)) for k, v in params.items()}, names)
+        vvec = flatten({k: opt.v.get(k, np.zeros_like(v)) for k, v in params.items()}, names)
+        size, t0, lr, seed = pvec.size, opt.t, self._lr, s.seed
+        spec_json = spec.to_json()
+        n_num, n_idx = spec.n_numeric, len(spec.one_hot_sizes) + len(spec.embed_sizes)
+
+        def run(batches):
+            from pyspark import TaskContext
+            local_spec = NetworkSpec.from_json(spec_json)
+            p = unflatten(pvec.copy(), local_spec)
+            local = Adam()
+            local.t, local.m, local.v = t0, unflatten(mvec.copy(), local_spec), unflatten(vvec.copy(), local_spec)
+            parts = [b for b in batches if b.num_rows]
+            if not parts:
+                return
+            bid = np.concatenate([b.column(b.schema.get_field_index("batch_id")).to_numpy(zero_copy_only=False)
+                                  for b in parts])
+            y = np.concatenate([b.column(b.schema.get_field_index("y")).to_numpy(zero_copy_only=False) for b in parts])
+            ins = [_arrow_inputs(b, n_num, n_idx) for b in parts]
+            num, idx = np.concatenate([a for a, _ in ins]), np.concatenate([b for _, b in ins])
+            val = bid < 0
+            out, _ = forward(local_spec, p, num[val], idx[val], exact_rows=False)
+            val_sum = float(row_loss_and_grad(local_spec, out, y[val])[0].sum()) if val.any() else 0.0
+            train = np.flatnonzero(~val)
+            ctx = TaskContext.get()
+            order = np.random.default_rng([seed, epoch, ctx.partitionId() if ctx else 0]).permutation(train)
+            loss_sum, steps = 0.0, 0
+            for start in range(0, len(order), local_batch):
+                rows = order[start:start + local_batch]
+                out, cache = forward(local_spec, p, num[rows], idx[rows], exact_rows=False)
+                loss, g = row_loss_and_grad(local_spec, out, y[rows])
+                grads = backward(local_spec, p, cache, g, idx[rows])
+                grads = {k: v / len(rows) + (2.0 * local_spec.l2 * p[k] if k.startswith("dense_")
+                                             and k.endswith("/kernel") else 0.0) for k, v in grads.items()}
+                local.step(p, grads, lr)
+                loss_sum += float(loss.sum())
+                steps += 1
+            n = float(len(train))
+            acc = np.concatenate([n * flatten(p, names),
+                                  n * flatten({k: local.m.get(k, np.zeros_like(v)) for k, v in p.items()}, names),
+                                  n * flatten({k: local.v.get(k, np.zeros_like(v)) for k, v in p.items()}, names),
+                                  [n, loss_sum, float(val.sum()), val_sum, n * steps]])
+            yield pa.RecordBatch.from_arrays([pa.array([acc.tolist()], type=pa.list_(pa.float64()))], names=["sums"])
+
+        vec = tree_sum(table.mapInArrow(run, "sums array<double>"), 3 * size + 5)
+        n = max(vec[3 * size], 1.0)
+        new_p = unflatten(vec[:size] / n, spec)
+        new_m = unflatten(vec[size:2 * size] / n, spec)
+        new_v = unflatten(vec[2 * size:3 * size] / n, spec)
+        tail = vec[3 * size:]
+        return new_p, new_m, new_v, tail[0], tail[1], tail[2], tail[3], int(round(tail[4] / n))
+
+    def _train_averaged(self, table, spec, params, counts):
+        """Per-partition Adam with row-weighted averaging of weights and moments, one job per epoch.
+
+        The result depends on how rows are partitioned; the synchronous
+        schedule is the partition-independent reference.
+        """
+        s = self.settings
+        self._reset_rules()
+        n_parts = table.rdd.getNumPartitions()
+        local_batch = max(1, -(-s.batch_size // n_parts))
+        opt = Adam()
+        history, checkpoints = [], {}
+        for epoch in range(1, s.epochs + 1):
+            pen = penalty(spec, params)
+            new_p, new_m, new_v, n, lsum, nv, vsum, steps = self._epoch_sums(table, spec, params, opt, epoch,
+                                                                           local_batch)
+            if history:
+                self._close_epoch(history, checkpoints, epoch - 1, (vsum / nv if nv else math.nan) + pen, params)
+                if self._apply_rules(history[-1]):
+                    break
+            params = new_p
+            opt.m, opt.v, opt.t = new_m, new_v, opt.t + steps
+            history.append({"epoch": epoch, "loss": (lsum / max(n, 1.0)) + pen, "val_loss": None,
+                            "learning_rate": self._lr, "checkpointed": False})
+        if history[-1]["val_loss"] is None:
+            _, _, _, nv, lv = self._step_sums(table, spec, params, None, True, s.seed, 0)
+            self._close_epoch(history, checkpoints, history[-1]["epoch"],
+                              (lv / nv if nv else math.nan) + penalty(spec, params), params)
+            self._apply_rules(history[-1])
+        history[-1]["checkpointed"] = True
+        checkpoints[history[-1]["epoch"]] = {k: v.copy() for k, v in params.items()}
+        return checkpoints[self._best_epoch(history)], history
+
     # schedule rules --------------------------------------------------------------------------
     def _close_epoch(self, history, checkpoints, epoch, val_loss, params):
         h = history[-1]

@@ -20,6 +20,7 @@ from ridetime.operators.stats import feature_stats, read_stats, write_stats
 from ridetime.session import (broadcast_if_small, is_complete, keyed_dir, path_exists, read_table,
                               table_path)
 from ridetime.sources.splits import read_splits, write_splits
+from ridetime.sources.trips import scan_raw_trips
 
 DEFAULT_FRACTIONS = (0.8, 0.1, 0.1)
 DEFAULT_SEED = 20240101
@@ -29,9 +30,7 @@ LAYOUT_VERSION = 2
 
 def raw_trips_with_order(spark: SparkSession, path: str) -> DataFrame:
     """Raw trip rows with their record order: file name and row index in that file."""
-    return (spark.read.parquet(path)
-            .withColumn("record_file", F.col("_metadata.file_name"))
-            .withColumn("record_pos", F.col("_metadata.row_index")))
+    return scan_raw_trips(spark, path)
 
 
 def zone_dimension(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,6 +15,8 @@ from pyspark.sql import types as T
 RAW_COLUMNS = ("VendorID", "tpep_pickup_datetime", "tpep_dropoff_datetime", "PULocationID",
                "DOLocationID", "trip_distance", "passenger_count")
 
+MAX_RECORDS_PER_FILE = 5_000_000
+
 RAW_TRIP_SCHEMA = T.StructType([
     T.StructField("trip_id", T.LongType()),
     T.StructField("source_file", T.StringType()),
@@ -38,6 +40,17 @@ def to_trip_schema(df: DataFrame) -> DataFrame:
     return df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in RAW_TRIP_SCHEMA.fields])
 
 
+def scan_raw_trips(spark: SparkSession, folder: str) -> DataFrame:
+    """Every ``*.parquet`` file of a folder (other files are skipped), with record identity.
+
+    ``record_file`` and ``record_pos`` (file name and row index inside it)
+    identify each delivered row, copies included, without a key column.
+    """
+    return (spark.read.option("pathGlobFilter", "*.parquet").parquet(folder)
+            .withColumn("record_file", F.col("_metadata.file_name"))
+            .withColumn("record_pos", F.col("_metadata.row_index")))
+
+
 def read_trip_files(spark: SparkSession, paths: Iterable[str]) -> DataFrame:
     """Read each file on its own, with its own column types, and union them in one schema.
 
@@ -63,8 +76,10 @@ def write_trip_table(df: DataFrame, table_path: str) -> None:
     previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     try:
-        (df.repartition("source_file")
-           .write.mode("overwrite").partitionBy("source_file").parquet(table_path))
+        # no repartition by month: a month can be far larger than one task should write, so every
+        # task writes its own files into the month folders it holds, each file of bounded size
+        (df.write.mode("overwrite").option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
+           .partitionBy("source_file").parquet(table_path))
     finally:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
 

@@ -94,3 +94,27 @@ def test_fitted_model_beats_constant_and_reloads_exactly(spark, small_dir):
     b = sorted((r.trip_id, r.pickup_zone_row, r.dropoff_zone_row, r.record_pos, r.loc, r.scale)
                for r in again.predict_raw(test.repartition(5)).collect())
     assert a == b
+
+
+def test_averaged_schedule_learns_and_keeps_the_rules(spark, small_dir):
+    from ridetime.ml.model import FitSettings, TravelTimeEstimator
+    from ridetime.plans.prepare import prepared_features, prepared_splits, training_stats
+    rows = prepared_features(spark, small_dir)
+    stats = training_stats(spark, prepared_splits(spark, small_dir))
+    settings = FitSettings(schedule="averaged", epochs=12, period=5, reduce_lr_patience=2,
+                           early_stopping_patience=None)
+    model = TravelTimeEstimator(settings, stats).fit(rows)
+    hist = model.history
+    assert len(hist) == 12
+    assert hist[-1]["val_loss"] < hist[0]["val_loss"]
+    assert [h["epoch"] for h in hist if h["checkpointed"]] == [5, 10, 12]
+    rates = [h["learning_rate"] for h in hist]
+    assert all(b in (a, a * 0.2) for a, b in zip(rates, rates[1:]))
+
+
+def test_adapted_statistics_order_vocabularies_by_frequency(spark):
+    from ridetime.ml.model import FitSettings, adapted_stats
+    df = spark.createDataFrame([(1.0, 3), (2.0, 3), (3.0, 1), (4.0, 2), (5.0, 2), (6.0, 2)], "x double, k int")
+    st = adapted_stats(df, FitSettings(numeric_features=["x"], one_hot_features=["k"]))
+    assert st["k"]["int_vocabulary"] == [2, 3, 1]
+    assert st["x"]["mean"] == pytest.approx(3.5)
