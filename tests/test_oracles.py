@@ -51,3 +51,9 @@ CASES = [
 def test_job_matches_reference_sql(spark, data_root, folder, job, sql):
     data_dir = os.path.join(data_root, folder)
     assert_same_rows(job(spark, data_dir), data_dir, sql, rel=1e-7, abs_=1e-9)
+
+
+@pytest.mark.parametrize("job,sql", [(zones.zone_vertices, zones.ZONE_VERTICES_SQL),
+                                     (zones.zone_summary, zones.ZONE_SUMMARY_SQL)], ids=["vertices", "summary"])
+def test_zone_geometry_matches_reference_sql(spark, small_dir, job, sql):
+    assert_same_rows(job(spark, small_dir), small_dir, sql, rel=1e-9, abs_=1e-12)
