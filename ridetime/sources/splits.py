@@ -69,7 +69,21 @@ def scan_split(spark: SparkSession, path: str, split: str = "train", columns=Non
 
 
 def take_rows(df: DataFrame, take_size: int = -1) -> DataFrame:
-    """The first ``take_size`` rows in file order with ``pos`` from 1; -1 keeps all rows."""
+    """The first ``take_size`` rows in file order with ``pos`` from 1; -1 keeps all rows.
+
+    With a limit, only the leading files that can hold the first ``take_size``
+    rows are ranked: rows are counted per source file (one small aggregate),
+    and the later files are pruned before the ranking shuffle.
+    """
+    if take_size is not None and take_size >= 0:
+        counts = df.groupBy("source_file").agg(F.count(F.lit(1)).alias("n")).orderBy("source_file").collect()
+        needed, total = [], 0
+        for r in counts:  # one row per source file
+            if total >= take_size:
+                break
+            needed.append(r.source_file)
+            total += r.n
+        df = df.where(F.col("source_file").isin(needed))
     ranked = ordered_rank(df, [], list(FILE_ORDER), rank_col="pos").drop("group_rows")
     if take_size is not None and take_size >= 0:
         ranked = ranked.where(F.col("pos") <= take_size)
