@@ -23,6 +23,23 @@ from ridetime.session import broadcast_small_result, shared_dir
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the row index in the low 33 bits
 
 
+TARGET_PARTITION_BYTES = 128 * 1024 * 1024
+
+
+def range_partitions(df: DataFrame, max_partitions: int = 100_000) -> int:
+    """Range partitions for ``df``: the optimizer's size estimate over 128 MB, at least the shuffle setting.
+
+    The estimate comes from planning only, so nothing runs to size the ranges.
+    """
+    spark = df.sparkSession
+    base = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    try:
+        size = int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes().toString())
+    except Exception:
+        return base
+    return int(min(max(base, -(-size // TARGET_PARTITION_BYTES)), max_partitions))
+
+
 def ordered_rank(df: DataFrame, group: Sequence[str], order: Sequence[Column | str],
                  rank_col: str = "rank", partitions: int | None = None) -> DataFrame:
     """Add ``rank_col``: the 1-based position of each row within its group.
@@ -33,7 +50,7 @@ def ordered_rank(df: DataFrame, group: Sequence[str], order: Sequence[Column | s
     """
     spark = df.sparkSession
     shared_dir(spark)  # makes sure a reliable checkpoint folder is set
-    n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n_parts = partitions or range_partitions(df)
     keys = [F.col(g) for g in group] + [F.col(o) if isinstance(o, str) else o for o in order]
     staged = (df.repartitionByRange(n_parts, *keys)
                 .sortWithinPartitions(*keys)
