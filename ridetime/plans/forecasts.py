@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ridetime.functions.dates import trip_duration
 from ridetime.functions.distributions import (DEFAULT_LEVELS, DISTRIBUTION_FAMILIES, LOGNORMAL, QUANTILE,
-                                              central_interval, dist_cdf, dist_mean, dist_median,
+                                              central_interval, dist_cdf, dist_mean,
                                               dist_sample, dist_std, lognormal_density,
                                               neg_log_likelihood, normal_quantile, pinball_loss,
                                               quantile_columns, quantile_name, standard_score)

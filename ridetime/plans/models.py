@@ -7,13 +7,11 @@ training job hands its artifact to serving.
 
 from __future__ import annotations
 
-import os
-
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridetime.functions.distributions import (DEFAULT_LEVELS, LOGNORMAL, dist_cdf, dist_mean, dist_std,
+from ridetime.functions.distributions import (LOGNORMAL, dist_cdf, dist_mean, dist_std,
                                               neg_log_likelihood, pinball_loss, quantile_columns)
 from ridetime.ml.model import FitSettings, TravelTimeEstimator, TravelTimeModel
 from ridetime.ml.network import Adam, init_params, penalty

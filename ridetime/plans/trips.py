@@ -11,7 +11,7 @@ from ridetime.functions.dates import trip_duration
 from ridetime.operators.features import distance_ok, duration_ok
 from ridetime.session import broadcast_if_small, fresh_dir, keyed_dir, read_table, table_path
 from ridetime.sources.trips import (RAW_TRIP_SCHEMA, current_trip_rows, land_trip_files,
-                                    read_trip_table, reingest_reissued, to_trip_schema)
+                                    reingest_reissued, to_trip_schema)
 
 FILE_NAME_PATTERN = r"^trips_(\d{4})-(\d{2})\.parquet$"
 TRIP_COMPARE_COLUMNS = ("VendorID", "tpep_pickup_datetime", "tpep_dropoff_datetime", "PULocationID",

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ridetime.operators.features import FEATURE_TYPES, KEY_COLUMNS
+from ridetime.operators.features import FEATURE_TYPES
 from ridetime.operators.ranking import ordered_rank
 
 ORDER_COLUMNS = ("record_file", "record_pos")
