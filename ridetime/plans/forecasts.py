@@ -49,7 +49,8 @@ def trip_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per trip id: its duration y in seconds and pickup zone (copies are identical)."""
     trips = read_table(spark, data_dir, "taxi_trips")
     y = trip_duration("tpep_pickup_datetime", "tpep_dropoff_datetime")
-    return trips.groupBy("trip_id").agg(F.min(y).alias("y"), F.min("PULocationID").alias("pickup_location_id"))
+    return trips.groupBy("trip_id").agg(F.min(y).alias("y"), F.min("PULocationID").alias("pickup_location_id"),
+                                        F.min(F.date_format("tpep_pickup_datetime", "yyyy-MM")).alias("pickup_month"))
 
 
 def invalid_reason(family: Column, loc: Column, scale: Column, quantiles: Column, has_trip: Column) -> Column:
@@ -208,6 +209,18 @@ def forecast_quantile_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return a.select("model_name", "rows", F.inline(pairs)).select("model_name", "level", "rows", "coverage")
 
 
+def forecast_pit_by_month(spark: SparkSession, data_dir: str, bins: int = 20) -> DataFrame:
+    """Per distribution model and pickup month (yyyy-MM): the 20-bin PIT histogram, to see calibration drift.
+
+    A calibrated model has shares near 1/bins in every month; a month whose
+    shares pile up at the ends is one the model under- or over-disperses.
+    """
+    d = distribution_rows(spark, data_dir)
+    pit = d.select("model_name", F.col("pickup_month").alias("month"),
+                   dist_cdf(F.col("family"), "y", "loc", "scale").alias("pct"))
+    return fixed_bin_histogram(pit, "pct", ["model_name", "month"], bins)
+
+
 def forecast_pit_histogram(spark: SparkSession, data_dir: str, bins: int = 20) -> DataFrame:
     """Per distribution model: counts and shares of pct over 20 equal bins (pct = 1 in the last)."""
     return fixed_bin_histogram(forecast_percentile(spark, data_dir), "pct", ["model_name"], bins)
@@ -313,19 +326,20 @@ _SQL_QNAMES = ("q_005", "q_015", "q_030", "q_050", "q_070", "q_085", "q_095")
 
 FORECAST_BASE_SQL = f"""
 WITH obs AS (
-  SELECT trip_id, min({_SQL_DURATION}) AS y, min(PULocationID) AS pickup_location_id
+  SELECT trip_id, min({_SQL_DURATION}) AS y, min(PULocationID) AS pickup_location_id,
+         min(strftime(tpep_pickup_datetime, '%Y-%m')) AS pickup_month
   FROM taxi_trips GROUP BY trip_id),
 lt AS (
   SELECT trip_id, model_name, forecast_id, lower(trim(family)) AS family, loc, scale, quantiles, created_at
   FROM (SELECT *, row_number() OVER (PARTITION BY trip_id, model_name
                                      ORDER BY created_at DESC, forecast_id DESC) AS rn FROM trip_forecasts)
   WHERE rn = 1),
-chk AS (SELECT lt.*, obs.y, obs.pickup_location_id FROM lt LEFT JOIN obs USING (trip_id)),
+chk AS (SELECT lt.*, obs.y, obs.pickup_location_id, obs.pickup_month FROM lt LEFT JOIN obs USING (trip_id)),
 ok AS (SELECT * FROM chk WHERE ({_SQL_REASON}) IS NULL),
 dist AS (SELECT * FROM ok WHERE family IN ('lognormal', 'normal') AND y BETWEEN 1 AND 6000),
 qnt AS (SELECT *, {", ".join(f"quantiles[{i + 1}] AS {n}" for i, n in enumerate(_SQL_QNAMES))}
         FROM ok WHERE family = 'quantile' AND y BETWEEN 1 AND 6000),
-pct AS (SELECT trip_id, model_name, y, {_SQL_Z} AS z, {_sql_normal_cdf(_SQL_Z)} AS pct FROM dist),
+pct AS (SELECT trip_id, model_name, pickup_month, y, {_SQL_Z} AS z, {_sql_normal_cdf(_SQL_Z)} AS pct FROM dist),
 nll AS (SELECT trip_id, model_name, family, y,
                ln(scale) + 0.5e0 * ln(2e0 * pi()) + {_SQL_Z} * {_SQL_Z} / 2e0
                + CASE WHEN family = 'lognormal' THEN ln(y) ELSE 0e0 END AS nll FROM dist),
@@ -448,3 +462,13 @@ FROM g LEFT JOIN c ON g.model_name = c.model_name AND g.bin = c.bin
 
 FORECAST_MEAN_STD_HISTOGRAM_SQL = FORECAST_BASE_SQL + _sql_histogram("ms", "mean / std")
 FORECAST_MEDIAN_RANGE_HISTOGRAM_SQL = FORECAST_BASE_SQL + _sql_histogram("qnt", "q_050 / (q_085 - q_015)")
+
+FORECAST_PIT_BY_MONTH_SQL = FORECAST_BASE_SQL + """,
+b AS (SELECT model_name, pickup_month AS month, CAST(least(greatest(floor(pct * 20) + 1, 1), 20) AS INTEGER) AS bin
+      FROM pct),
+c AS (SELECT model_name, month, bin, count(*) AS count FROM b GROUP BY ALL),
+n AS (SELECT model_name, month, count(*) AS n FROM b GROUP BY ALL),
+g AS (SELECT model_name, month, n, CAST(r.range AS INTEGER) AS bin FROM n CROSS JOIN range(1, 21) r)
+SELECT g.model_name, g.month, g.bin, coalesce(c.count, 0) AS count, coalesce(c.count, 0) / g.n AS share
+FROM g LEFT JOIN c ON g.model_name = c.model_name AND g.month = c.month AND g.bin = c.bin
+"""

@@ -33,6 +33,7 @@ CASES = [
     (forecasts.forecast_mean_std, forecasts.FORECAST_MEAN_STD_SQL),
     (forecasts.forecast_quantile_coverage, forecasts.FORECAST_QUANTILE_COVERAGE_SQL),
     (forecasts.forecast_pit_histogram, forecasts.FORECAST_PIT_HISTOGRAM_SQL),
+    (forecasts.forecast_pit_by_month, forecasts.FORECAST_PIT_BY_MONTH_SQL),
     (forecasts.forecast_calibration_curve, forecasts.FORECAST_CALIBRATION_CURVE_SQL),
     (forecasts.forecast_calibration_sample, forecasts.FORECAST_CALIBRATION_SAMPLE_SQL),
     (forecasts.forecast_interval_sharpness, forecasts.FORECAST_INTERVAL_SHARPNESS_SQL),
