@@ -10,6 +10,7 @@ from ridetime.functions.distributions import DEFAULT_LEVELS, HALF_LOG_2PI
 from ridetime.operators.encoders import MIN_STD, encoded_vector
 from ridetime.operators.features import (FEATURE_COLUMNS, INT_FEATURES, NUMERIC_FEATURES, distance_ok,
                                          duration_ok)
+from ridetime.operators.quantiles import exact_percentiles
 from ridetime.operators.splitting import split_balance
 from ridetime.operators.stats import frequency_vocabulary as _frequency_vocabulary
 from ridetime.operators.stats import stats_dict
@@ -42,15 +43,18 @@ def hour_weekday_duration_profile(spark: SparkSession, data_dir: str) -> DataFra
     """Per weekday and pickup hour: rows, mean, median and 90th percentile of travel time.
 
     The percentiles are exact discrete ones (the values at positions
-    ceil(0.5 n) and ceil(0.9 n)); their state is a value -> count map per
-    group, bounded by the distinct durations, and merges map-side.
+    ceil(0.5 n) and ceil(0.9 n)), selected from sketch windows by
+    :func:`ridetime.operators.quantiles.exact_percentiles`, so no group is
+    sorted or held in memory whole.
     """
     rows = prepared_features(spark, data_dir).select(
         "weekday", F.floor(F.col("time") / 60).cast("int").alias("hour"), F.col("target").cast("double").alias("t"))
-    return rows.groupBy("weekday", "hour").agg(
-        F.count(F.lit(1)).alias("trips"), F.avg("t").alias("mean_target"),
-        F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY t)").alias("median_target"),
-        F.expr("percentile_disc(0.9) WITHIN GROUP (ORDER BY t)").alias("p90_target"))
+    key = ["weekday", "hour"]
+    moments = rows.groupBy(*key).agg(F.count(F.lit(1)).alias("trips"), F.avg("t").alias("mean_target"))
+    pct = exact_percentiles(rows, key, "t", [0.5, 0.9])
+    wide = pct.groupBy(*key).agg(F.max(F.when(F.col("level") == 0.5, F.col("value"))).alias("median_target"),
+                                 F.max(F.when(F.col("level") == 0.9, F.col("value"))).alias("p90_target"))
+    return moments.join(wide, key).select(*key, "trips", "mean_target", "median_target", "p90_target")
 
 
 def clean_trip_durations(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -133,3 +133,18 @@ def test_histogram_bins_include_the_maximum_and_empty_bins(spark):
     rows = equal_width_histogram(const, "ratio", ["model_name"]).orderBy("bin").collect()
     assert rows[0].lower == pytest.approx(1.5) and rows[-1].upper == pytest.approx(2.5)
     assert sum(r["count"] for r in rows) == 2
+
+
+def test_exact_percentiles_match_sorted_positions(spark):
+    import math
+    from ridetime.operators.quantiles import exact_percentiles
+    # a hot group with many ties, a small group, a single-row group
+    rows = ([("hot", float(i % 37)) for i in range(30000)] + [("small", float(v)) for v in (5, 1, 3, 2, 4)]
+            + [("one", 7.0), ("one", None)])
+    df = spark.createDataFrame(rows, "g string, v double")
+    got = {(r.g, r.level): (r.n, r.value) for r in exact_percentiles(df, ["g"], "v", [0.05, 0.5, 0.9, 1.0]).collect()}
+    for g in ("hot", "small", "one"):
+        vals = sorted(v for k, v in rows if k == g and v is not None)
+        for q in (0.05, 0.5, 0.9, 1.0):
+            k = max(1, math.ceil(q * len(vals)))
+            assert got[(g, q)] == (len(vals), vals[k - 1]), (g, q)
