@@ -15,7 +15,7 @@ from ridetime.operators.splitting import split_balance
 from ridetime.operators.stats import frequency_vocabulary as _frequency_vocabulary
 from ridetime.operators.stats import stats_dict
 from ridetime.plans.prepare import prepared_features, prepared_splits, training_stats
-from ridetime.session import broadcast_if_small, read_table
+from ridetime.session import broadcast_if_small, broadcast_small_result, read_table
 from ridetime.sources.splits import assign_batches, epoch_batch_order as _epoch_batch_order
 from ridetime.sources.splits import scan_split, take_rows as _take_rows
 
@@ -172,6 +172,9 @@ def zone_pair_lognormal_fit(spark: SparkSession, data_dir: str, min_scale: float
     fit = rows.where(F.col("split") == "train").groupBy(*key).agg(
         F.count(F.lit(1)).alias("train_rows"), F.avg("ly").alias("loc"),
         F.greatest(F.sqrt(F.var_pop("ly")), F.lit(min_scale)).alias("scale"))
+    # one row per zone-record pair (bounded by the square of the zone count): broadcast after a count,
+    # so the test rows of a hot pair are not shuffled into one task
+    fit = broadcast_small_result(fit)
     test = rows.where(F.col("split") == "test").join(fit, key, "inner")
     z = (F.col("ly") - F.col("loc")) / F.col("scale")
     nll = F.log("scale") + F.lit(HALF_LOG_2PI) + z * z / 2.0 + F.col("ly")

@@ -42,3 +42,32 @@ def test_batches_and_epoch_orders(spark, small_dir):
     assert len({tuple(sorted(p.items())) for p in per_epoch.values()}) > 1
     again = features.epoch_batch_order(spark, small_dir, epochs=5, seed=3, batch_size=500)
     assert sorted(tuple(r) for r in again.collect()) == sorted(tuple(r) for r in order.collect())
+
+
+def test_zone_pair_lognormal_fit_equals_brute_force(spark, small_dir):
+    import math
+    from collections import defaultdict
+    rows = prepared_features(spark, small_dir).select("pickup_zone_row", "dropoff_zone_row", "split", "target").collect()
+    train, test = defaultdict(list), defaultdict(list)
+    for r in rows:
+        key = (r.pickup_zone_row, r.dropoff_zone_row)
+        if r.split == "train":
+            train[key].append(math.log(r.target))
+        elif r.split == "test":
+            test[key].append(math.log(r.target))
+    got = {(r.pickup_zone_row, r.dropoff_zone_row): r for r in features.zone_pair_lognormal_fit(spark, small_dir).collect()}
+    assert set(got) == set(train)
+    for key, logs in train.items():
+        loc = sum(logs) / len(logs)
+        scale = max(math.sqrt(sum((x - loc) ** 2 for x in logs) / len(logs)), 0.001)
+        r = got[key]
+        assert r.train_rows == len(logs) and math.isclose(r.loc, loc, rel_tol=1e-12, abs_tol=1e-12)
+        assert math.isclose(r.scale, scale, rel_tol=1e-9, abs_tol=1e-12)
+        ys = test.get(key, [])
+        assert r.test_rows == len(ys)
+        if ys:
+            nll = sum(math.log(scale) + 0.5 * math.log(2 * math.pi) + ((x - loc) / scale) ** 2 / 2 + x
+                      for x in ys) / len(ys)
+            assert math.isclose(r.test_mean_nll, nll, rel_tol=1e-9)
+        else:
+            assert r.test_mean_nll is None
