@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import math
 
 import pytest
 from pyspark.sql import functions as F
@@ -79,3 +80,49 @@ def test_json_answers_use_the_signature(spark, small_dir):
     assert [g[:3] for g in got] == [(1, 0, "ok"), (2, 0, "ok"), (2, 1, "ok"), (3, None, "bad_json")]
     assert got[1][3] == got[2][3] and got[0][3] > 0 and got[1][3] > 0 and got[3][3] is None
     assert got[0][3] != got[1][3]
+
+
+def test_encoded_vectors_and_fixed_network_match_direct_computation(spark, small_dir):
+    import numpy as np
+    from ridetime.ml.model import FitSettings, TravelTimeEstimator
+    from ridetime.ml.network import forward, head_values, init_params
+    from ridetime.operators.stats import stats_dict
+    from ridetime.plans.features import encode_features
+    from ridetime.plans.prepare import prepared_splits, training_stats
+    stats = stats_dict(training_stats(spark, prepared_splits(spark, small_dir)))
+    num_cols = ["trip_distance", "time", "pickup_lon", "pickup_lat", "pickup_area", "dropoff_lon", "dropoff_lat",
+                "dropoff_area"]
+    cats = ["passenger_count", "vendor_id", "weekday", "month"]
+    rows = {(r.trip_id, r.pickup_zone_row, r.dropoff_zone_row): r for r in prepared_features(spark, small_dir).collect()}
+    enc = {(r.trip_id, r.pickup_zone_row, r.dropoff_zone_row): r.vector for r in encode_features(spark, small_dir).collect()}
+    fixed = {(r.trip_id, r.pickup_zone_row, r.dropoff_zone_row): (r.loc, r.scale)
+             for r in models.score_fixed_weight_network(spark, small_dir, seed=11).collect()}
+    est = TravelTimeEstimator(FitSettings(), stats)
+    spec = est.build_spec(stats, [1.0, 1.0], [float(np.log(600.0)), 0.5])
+    params = init_params(spec, 11)
+    params["head/kernel"] = np.random.default_rng(12).uniform(-0.1, 0.1, size=params["head/kernel"].shape)
+    for key in list(rows)[:40]:
+        r = rows[key]
+        vec = []
+        for c in num_cols:
+            sd = max(math.sqrt(stats[c]["variance"]), 1e-7)
+            vec.append((float(getattr(r, c)) - stats[c]["mean"]) / sd)
+        idx = []
+        for c in cats:
+            vocab = stats[c]["int_vocabulary"]
+            i = vocab.index(getattr(r, c)) + 1 if getattr(r, c) in vocab else 0
+            idx.append(i)
+            vec += [1.0 if j == i else 0.0 for j in range(len(vocab) + 1)]
+        assert enc[key] == pytest.approx(vec, rel=1e-12, abs=1e-12)
+        out, _ = forward(spec, params, np.array([vec[:8]]), np.array([idx]))
+        loc, scale = head_values(spec, out)
+        assert fixed[key] == pytest.approx((loc[0], scale[0]), rel=1e-12)
+
+
+def test_current_trips_keep_one_row_per_trip(spark, small_dir):
+    from ridetime.plans.trips import current_trips, reingest_reissued_month
+    cur = current_trips(spark, small_dir)
+    assert cur.count() == cur.select("trip_id").distinct().count()
+    landed = reingest_reissued_month(spark, small_dir)
+    assert cur.count() == landed.select("trip_id").distinct().count()
+    assert cur.exceptAll(landed.dropDuplicates()).count() == 0
