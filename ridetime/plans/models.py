@@ -230,3 +230,24 @@ def distributed_fit_equivalence(spark: SparkSession, data_dir: str, partition_co
         results.append((int(parts), int(n), float(lsum), float(np.max(np.abs(flat - reference)))))
     return spark.createDataFrame(results, "partitions int, batch_rows bigint, batch_loss_sum double, "
                                           "max_weight_diff double")
+
+
+def heldout_quantile_coverage(spark: SparkSession, data_dir: str, epochs: int = 20) -> DataFrame:
+    """Held-out coverage of a briefly fitted quantile network: per level, test rows and share below the quantile.
+
+    A quick health check of the whole pipeline (preparation, statistics,
+    distributed fitting, scoring): coverage near each level means the
+    quantiles are calibrated on rows the fit never saw.
+    """
+    splits = prepared_splits(spark, data_dir)
+    stats = training_stats(spark, splits)
+    settings = FitSettings(family="quantile", epochs=epochs)
+    model = TravelTimeEstimator(settings, stats).fit(prepared_features(spark, data_dir))
+    test = model.predict_raw(_test_rows(spark, data_dir)).withColumn("y", F.col("target").cast("double"))
+    levels = model.spec.levels
+    agg = test.agg(F.count(F.lit(1)).alias("rows"),
+                   *[F.avg((F.col("y") < F.get(F.col("quantiles"), F.lit(i))).cast("double")).alias(f"c{i}")
+                     for i in range(len(levels))])
+    pairs = F.array(*[F.struct(F.lit(float(t)).alias("level"), F.col(f"c{i}").alias("coverage"))
+                      for i, t in enumerate(levels)])
+    return agg.select("rows", F.inline(pairs)).select("level", "rows", "coverage")
