@@ -169,7 +169,8 @@ def model_save_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     original = TravelTimeModel.load(spark, path)
     copy_dir = fresh_dir(spark, "model-copy")
     original.save(spark, copy_dir)
-    reloaded = TravelTimeModel.load(spark, copy_dir)
+    # a separate session (its own SQL state, temporary views and settings) loads the copy from the folder alone
+    reloaded = TravelTimeModel.load(spark.newSession(), copy_dir)
     test = _test_rows(spark, data_dir)
     a = original.predict_raw(test).select(*ROW_KEY, "record_file", "record_pos", "loc", "scale")
     b = reloaded.predict_raw(test).select(*ROW_KEY, "record_file", "record_pos",
