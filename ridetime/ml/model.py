@@ -1,7 +1,7 @@
 """Distributed fitting and scoring of the travel-time network on Spark.
 
-Fitting is synchronous data-parallel Adam, the update rule of single-machine
-mini-batch training: training rows are encoded once (numeric features
+Fitting is synchronous data-parallel Adam, the same update as plain mini-batch
+training on one machine: training rows are encoded once (numeric features
 standardized, categorical features as vocabulary indices), cut into
 consecutive batches in file order and cached across executors sorted by batch,
 so each step's filter skips the other cached batches. Every step is one Spark
@@ -45,7 +45,7 @@ HISTORY_SCHEMA = "epoch int, loss double, val_loss double, learning_rate double,
 
 @dataclass
 class FitSettings:
-    """Settings of a fit. Defaults follow the single-machine reference training setup."""
+    """Settings of a fit: features, network, regularisation, optimiser, schedule and checkpoint rules."""
     family: str = "lognormal"
     levels: list[float] = field(default_factory=lambda: [0.05, 0.15, 0.3, 0.5, 0.7, 0.85, 0.95])
     numeric_features: list[str] = field(default_factory=lambda: list(NUMERIC))
@@ -498,7 +498,7 @@ class TravelTimeEstimator:
         """Per-partition Adam with row-weighted averaging of weights and moments, one job per epoch.
 
         The result depends on how rows are partitioned; the synchronous
-        schedule is the partition-independent reference.
+        schedule is the partition-independent one.
         """
         s = self.settings
         self._reset_rules()
