@@ -108,13 +108,14 @@ def _sum_arrays(batches):
         yield pa.RecordBatch.from_arrays([pa.array([acc.tolist()], type=pa.list_(pa.float64()))], names=["sums"])
 
 
-def tree_sum(partial: DataFrame, size: int, fan_in: int = 64) -> np.ndarray:
+def tree_sum(partial: DataFrame, size: int, fan_in: int = 64, partitions: int | None = None) -> np.ndarray:
     """Element-wise sum of one ``sums`` array per task, reduced in a tree so the driver gets few rows.
 
     With many tasks, arrays are first shuffled into groups of about ``fan_in``
     and summed there; each level cuts the row count by that factor.
+    ``partitions`` (the task count, when known) saves planning the frame twice.
     """
-    n = partial.rdd.getNumPartitions()
+    n = partitions if partitions is not None else partial.rdd.getNumPartitions()
     while n > fan_in:
         n = max(1, -(-n // fan_in))
         partial = partial.repartition(n).mapInArrow(_sum_arrays, "sums array<double>")
@@ -340,7 +341,7 @@ class TravelTimeEstimator:
         if with_val:
             cond = (F.col("batch_id") < 0) if cond is None else (cond | (F.col("batch_id") < 0))
         partial = table.where(cond).mapInArrow(grads, "sums array<double>")
-        vec = tree_sum(partial, size + 4)
+        vec = tree_sum(partial, size + 4, partitions=getattr(table, "_ridetime_parts", None))
         return unflatten(vec[:size], spec), vec[size], vec[size + 1], vec[size + 2], vec[size + 3]
 
     def _objective_grads(self, spec, params, gsum, n):
@@ -371,6 +372,7 @@ class TravelTimeEstimator:
         head_scale, head_offset = self._head_constants(rows)
         spec = self.build_spec(stats, head_scale, head_offset)
         table = self._training_table(rows, stats).persist(StorageLevel.MEMORY_AND_DISK)
+        table._ridetime_parts = s.partitions or rows.sparkSession.sparkContext.defaultParallelism
         counts = {r["batch_id"]: r["n"] for r in
                   table.groupBy("batch_id").agg(F.count(F.lit(1)).alias("n")).collect()}
         return stats, spec, init_params(spec, s.seed), table, counts
@@ -486,7 +488,8 @@ class TravelTimeEstimator:
                                   [n, loss_sum, float(val.sum()), val_sum, n * steps]])
             yield pa.RecordBatch.from_arrays([pa.array([acc.tolist()], type=pa.list_(pa.float64()))], names=["sums"])
 
-        vec = tree_sum(table.mapInArrow(run, "sums array<double>"), 3 * size + 5)
+        vec = tree_sum(table.mapInArrow(run, "sums array<double>"), 3 * size + 5,
+                       partitions=getattr(table, "_ridetime_parts", None))
         n = max(vec[3 * size], 1.0)
         new_p = unflatten(vec[:size] / n, spec)
         new_m = unflatten(vec[size:2 * size] / n, spec)
