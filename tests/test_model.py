@@ -117,3 +117,26 @@ def test_adapted_statistics_order_vocabularies_by_frequency(spark):
     st = adapted_stats(df, FitSettings(numeric_features=["x"], one_hot_features=["k"]))
     assert st["k"]["int_vocabulary"] == [2, 3, 1]
     assert st["x"]["mean"] == pytest.approx(3.5)
+
+
+def test_synchronous_rules_stop_early_and_reduce_the_rate(spark, small_dir):
+    from ridetime.ml.model import FitSettings, TravelTimeEstimator
+    from ridetime.plans.history import replay_schedule
+    from ridetime.plans.prepare import prepared_features, prepared_splits, training_stats
+    rows = prepared_features(spark, small_dir)
+    stats = training_stats(spark, prepared_splits(spark, small_dir))
+    # a rate far too large makes validation loss stop improving at once
+    settings = FitSettings(epochs=40, learning_rate=0.5, reduce_lr_patience=2, early_stopping_patience=4, period=3)
+    model = TravelTimeEstimator(settings, stats).fit(rows)
+    hist = model.history
+    epochs = [h["epoch"] for h in hist]
+    assert epochs == list(range(1, len(hist) + 1)) and len(hist) < 40
+    reductions, first, stop = replay_schedule(epochs, [h["val_loss"] for h in hist], 2, 4)
+    assert stop == hist[-1]["epoch"]
+    rates = [h["learning_rate"] for h in hist]
+    assert rates[0] == 0.5 and all(b in (a, a * 0.2) for a, b in zip(rates, rates[1:]))
+    # a reduction at epoch e shows from epoch e + 1 on, so count those fired before the last epoch
+    before_last, _, _ = replay_schedule(epochs[:-1], [h["val_loss"] for h in hist[:-1]], 2, None)
+    assert sum(1 for a, b in zip(rates, rates[1:]) if b != a) == before_last
+    assert reductions >= before_last
+    assert hist[-1]["checkpointed"] and all(h["checkpointed"] for h in hist if h["epoch"] % 3 == 0)
