@@ -57,11 +57,12 @@ def hour_weekday_duration_profile(spark: SparkSession, data_dir: str) -> DataFra
     return moments.join(wide, key).select(*key, "trips", "mean_target", "median_target", "p90_target")
 
 
-def clean_trip_durations(spark: SparkSession, data_dir: str) -> DataFrame:
+def clean_trip_durations(spark: SparkSession, data_dir: str, with_hour: bool = False) -> DataFrame:
     """Raw trips passing the cleaning filters, once per record row, with their duration.
 
     Zone ids must exist in the zone table, but repeated ids do not multiply
-    trips: the check is a semi-join on the distinct ids.
+    trips: the check is a semi-join on the distinct ids. ``with_hour`` adds
+    the hour of pickup (0-23).
     """
     trips = read_table(spark, data_dir, "taxi_trips")
     ids = broadcast_if_small(read_table(spark, data_dir, "zone_shapes").select("location_id").distinct())
@@ -70,8 +71,9 @@ def clean_trip_durations(spark: SparkSession, data_dir: str) -> DataFrame:
           .where(duration_ok(F.col("seconds")) & distance_ok(F.col("trip_distance")) & F.col("VendorID").isNotNull()))
     df = df.join(ids.withColumnRenamed("location_id", "PULocationID"), "PULocationID", "left_semi")
     df = df.join(ids.withColumnRenamed("location_id", "DOLocationID"), "DOLocationID", "left_semi")
+    hour = [F.hour("tpep_pickup_datetime").alias("hour")] if with_hour else []
     return df.select(F.col("PULocationID").alias("pickup_location_id"),
-                     F.col("DOLocationID").alias("dropoff_location_id"), "seconds")
+                     F.col("DOLocationID").alias("dropoff_location_id"), *hour, "seconds")
 
 
 def zone_pair_travel_time_moments(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,6 +97,28 @@ def zone_pair_duration_quantiles(spark: SparkSession, data_dir: str, accuracy: i
         F.percentile_approx("seconds", list(DEFAULT_LEVELS), accuracy).alias("quantiles"))
 
 
+# Levels reported by the zone and hour congestion profile, with their column names.
+ZONE_HOUR_LEVELS = {0.1: "p10_seconds", 0.5: "median_seconds", 0.9: "p90_seconds"}
+
+
+def trip_duration_by_zone_hour_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per pickup zone and hour of pickup: trips, mean and exact 10th, 50th and 90th percentile of duration.
+
+    A congestion profile over all clean trips. The percentiles are the values
+    at positions ceil(q n) of each group's ascending durations, selected from
+    sketch windows (:func:`ridetime.operators.quantiles.exact_percentiles`),
+    so a hot pickup zone is never sorted or held whole by one task.
+    """
+    rows = clean_trip_durations(spark, data_dir, with_hour=True).select(
+        "pickup_location_id", "hour", "seconds")
+    key = ["pickup_location_id", "hour"]
+    moments = rows.groupBy(*key).agg(F.count(F.lit(1)).alias("trips"), F.avg("seconds").alias("mean_seconds"))
+    pct = exact_percentiles(rows, key, "seconds", list(ZONE_HOUR_LEVELS))
+    wide = pct.groupBy(*key).agg(*[F.max(F.when(F.col("level") == q, F.col("value"))).alias(name)
+                                   for q, name in ZONE_HOUR_LEVELS.items()])
+    return moments.join(wide, key).select(*key, "trips", "mean_seconds", *ZONE_HOUR_LEVELS.values())
+
+
 def split_balance_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per source file: rows per split against the exact sizes of the split rule."""
     return split_balance(prepared_features(spark, data_dir))
@@ -214,6 +238,23 @@ SELECT weekday, hour, max(n) AS trips, avg(target) AS mean_target,
 FROM r GROUP BY weekday, hour
 """
 
+TRIP_DURATION_BY_ZONE_HOUR_QUANTILES_SQL = f"""
+WITH t AS (SELECT PULocationID AS pickup_location_id, hour(tpep_pickup_datetime) AS hour, {_SQL_DURATION} AS d
+           FROM taxi_trips
+           WHERE VendorID IS NOT NULL AND trip_distance > 0 AND trip_distance < 50 AND NOT isnan(trip_distance)
+             AND PULocationID IN (SELECT location_id FROM zone_shapes)
+             AND DOLocationID IN (SELECT location_id FROM zone_shapes)),
+r AS (SELECT pickup_location_id, hour, d,
+             row_number() OVER (PARTITION BY pickup_location_id, hour ORDER BY d) AS rn,
+             count(*) OVER (PARTITION BY pickup_location_id, hour) AS n
+      FROM t WHERE d BETWEEN 1 AND 6000)
+SELECT pickup_location_id, hour, max(n) AS trips, avg(d) AS mean_seconds,
+       max(CASE WHEN rn = ceil(0.1 * n) THEN d END) AS p10_seconds,
+       max(CASE WHEN rn = ceil(0.5 * n) THEN d END) AS median_seconds,
+       max(CASE WHEN rn = ceil(0.9 * n) THEN d END) AS p90_seconds
+FROM r GROUP BY pickup_location_id, hour
+"""
+
 SPLIT_BALANCE_BY_FILE_SQL = FEATURE_ROWS_SQL + """,
 n AS (SELECT source_file, count(*) AS rows FROM f GROUP BY source_file),
 s AS (SELECT source_file, rows, CAST(floor(rows * 0.8) AS BIGINT) AS train FROM n)

@@ -23,6 +23,7 @@ CASES = [
     (features.hour_weekday_duration_profile, features.HOUR_WEEKDAY_DURATION_PROFILE_SQL),
     (features.split_balance_by_file, features.SPLIT_BALANCE_BY_FILE_SQL),
     (features.zone_pair_travel_time_moments, features.ZONE_PAIR_TRAVEL_TIME_MOMENTS_SQL),
+    (features.trip_duration_by_zone_hour_quantiles, features.TRIP_DURATION_BY_ZONE_HOUR_QUANTILES_SQL),
     (forecasts.latest_forecasts, forecasts.LATEST_FORECASTS_SQL),
     (forecasts.forecast_invalid_rows, forecasts.FORECAST_INVALID_ROWS_SQL),
     (forecasts.forecast_percentile, forecasts.FORECAST_PERCENTILE_SQL),
