@@ -25,16 +25,17 @@ ROW_KEY = ["source_file", "trip_id", "pickup_zone_row", "dropoff_zone_row"]
 MODEL_VERSION = 2
 
 
-def _settings(family: str, embedded: bool = False) -> FitSettings:
+def _settings(family: str, embedded: bool = False, schedule: str = "synchronous") -> FitSettings:
     if embedded:
         return FitSettings(family=family, one_hot_features=["passenger_count", "vendor_id"],
-                           embedded_features=["weekday", "month"])
-    return FitSettings(family=family)
+                           embedded_features=["weekday", "month"], schedule=schedule)
+    return FitSettings(family=family, schedule=schedule)
 
 
-def model_path(spark: SparkSession, data_dir: str, family: str = LOGNORMAL, embedded: bool = False) -> str:
+def model_path(spark: SparkSession, data_dir: str, family: str = LOGNORMAL, embedded: bool = False,
+               schedule: str = "synchronous") -> str:
     """Folder of the saved model for ``data_dir``; fits and saves it on first use."""
-    settings = _settings(family, embedded)
+    settings = _settings(family, embedded, schedule)
     splits = prepared_splits(spark, data_dir)
     # keyed by the splits it was fitted on, so a model never outlives its train/test assignment
     base = keyed_dir(spark, "model", MODEL_VERSION, splits, sorted(settings.__dict__.items()))
@@ -50,8 +51,9 @@ def model_path(spark: SparkSession, data_dir: str, family: str = LOGNORMAL, embe
     return path
 
 
-def load_model(spark: SparkSession, data_dir: str, family: str = LOGNORMAL, embedded: bool = False) -> TravelTimeModel:
-    return TravelTimeModel.load(spark, model_path(spark, data_dir, family, embedded))
+def load_model(spark: SparkSession, data_dir: str, family: str = LOGNORMAL, embedded: bool = False,
+               schedule: str = "synchronous") -> TravelTimeModel:
+    return TravelTimeModel.load(spark, model_path(spark, data_dir, family, embedded, schedule))
 
 
 def _split_losses(spark: SparkSession, data_dir: str, model: TravelTimeModel, name: str) -> DataFrame:
@@ -84,6 +86,33 @@ def train_with_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     return _split_losses(spark, data_dir, load_model(spark, data_dir, LOGNORMAL, embedded=True), "mean_nll")
 
 
+def averaged_fit_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean NLL per split of the LogNormal network fitted by both schedules, beside a constant baseline.
+
+    The synchronous schedule runs one Spark job per batch and follows the
+    single-machine update rule; the averaged schedule runs one job per epoch
+    (local Adam per partition, weights and moments averaged by rows), which
+    needs far fewer jobs on a large cluster but depends on the partitioning.
+    The ``constant`` rows score every trip with one LogNormal whose parameters
+    are the mean and population deviation of log travel time on the train
+    split, the loss a fitted network has to beat.
+    """
+    parts = []
+    for schedule in ("synchronous", "averaged"):
+        model = load_model(spark, data_dir, LOGNORMAL, schedule=schedule)
+        best = TravelTimeEstimator._best_epoch(model.history)
+        parts.append(_split_losses(spark, data_dir, model, "mean_nll").select(
+            F.lit(schedule).alias("schedule"), "split", "rows", "mean_nll",
+            F.lit(len(model.history)).alias("epochs_run"), F.lit(best).alias("best_epoch")))
+    rows = prepared_features(spark, data_dir).withColumn("y", F.col("target").cast("double"))
+    m, sd = rows.where(F.col("split") == "train").agg(F.avg(F.log("y")), F.stddev_pop(F.log("y"))).first()
+    nll = neg_log_likelihood(F.lit(LOGNORMAL), "y", F.lit(m), F.lit(max(sd or 0.0, 1e-3)))
+    parts.append(rows.groupBy("split").agg(F.count(F.lit(1)).alias("rows"), F.avg(nll).alias("mean_nll")).select(
+        F.lit("constant").alias("schedule"), "split", "rows", "mean_nll",
+        F.lit(None).cast("int").alias("epochs_run"), F.lit(None).cast("int").alias("best_epoch")))
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+
+
 def fit_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-epoch history of the LogNormal fit."""
     return load_model(spark, data_dir, LOGNORMAL).history_frame(spark)

@@ -20,18 +20,20 @@ def shared_dir(spark: SparkSession) -> str:
     It is the cluster's ``spark.checkpoint.dir``. Only a local session without
     that setting gets a private folder, so that tests run anywhere.
     """
+    sc = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
+        jdir = sc._jsc.sc().getCheckpointDir()
         root = jdir.get() if jdir.isDefined() else None
     if not root:
-        master = spark.sparkContext.master
-        if not master.startswith("local"):
+        if not sc.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder all executors share")
-        root = tempfile.mkdtemp(prefix="ridetime-")
-        spark.conf.set("spark.checkpoint.dir", root)
-    if spark.sparkContext._jsc.sc().getCheckpointDir().isEmpty():
-        spark.sparkContext.setCheckpointDir(root.rstrip("/") + "/rdd")
+        # the setting cannot change on a running session; the context's checkpoint
+        # folder can, and later calls read it back from there
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="ridetime-"))
+        root = sc._jsc.sc().getCheckpointDir().get()
+    elif sc._jsc.sc().getCheckpointDir().isEmpty():
+        sc.setCheckpointDir(root.rstrip("/") + "/rdd")
     work = root.rstrip("/") + "/" + WORK_SUBDIR
     # an optional namespace keeps the artifacts of separate runs (or teams) apart
     namespace = spark.conf.get(NAMESPACE_CONF, "")

@@ -126,3 +126,19 @@ def test_current_trips_keep_one_row_per_trip(spark, small_dir):
     landed = reingest_reissued_month(spark, small_dir)
     assert cur.count() == landed.select("trip_id").distinct().count()
     assert cur.exceptAll(landed.dropDuplicates()).count() == 0
+
+
+def test_averaged_fit_comparison_laws(spark, small_dir):
+    rows = models.averaged_fit_comparison(spark, small_dir).collect()
+    by = {(r.schedule, r.split): r for r in rows}
+    assert set(by) == {(s, p) for s in ("synchronous", "averaged", "constant")
+                       for p in ("train", "validation", "test")}
+    for p in ("train", "validation", "test"):
+        assert by[("synchronous", p)].rows == by[("averaged", p)].rows == by[("constant", p)].rows
+    for s in ("synchronous", "averaged"):
+        r = by[(s, "test")]
+        assert math.isfinite(r.mean_nll) and r.mean_nll < by[("constant", "test")].mean_nll
+        assert 1 <= r.best_epoch <= r.epochs_run
+    # the synchronous rows are those of the saved distribution model
+    sync = {r.split: r.mean_nll for r in models.train_distribution_model(spark, small_dir).collect()}
+    assert all(by[("synchronous", p)].mean_nll == pytest.approx(v, rel=1e-12) for p, v in sync.items())
