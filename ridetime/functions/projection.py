@@ -68,7 +68,15 @@ def drop_lcc_constants(df: DataFrame) -> DataFrame:
 
 def with_lcc_inverse(df: DataFrame, x: str, y: str, crs: str, lon: str = "lon", lat: str = "lat") -> DataFrame:
     """Add ``lon``, ``lat`` in degrees for projected metres ``x``, ``y`` in the row's ``crs``."""
-    df = with_lcc_constants(df, crs)
+    return drop_lcc_constants(lcc_inverse_from_constants(with_lcc_constants(df, crs), x, y, lon, lat))
+
+
+def lcc_inverse_from_constants(df: DataFrame, x: str, y: str, lon: str = "lon", lat: str = "lat") -> DataFrame:
+    """As :func:`with_lcc_inverse` for rows that already carry the ``_lcc_*`` constants.
+
+    Computing the constants on a coarser table (one row per shape) before it
+    is exploded into vertices keeps the per-vertex work to the inverse itself.
+    """
     n, e, a = F.col("_lcc_n"), F.col("_lcc_e"), F.col("_lcc_a")
     sgn = F.signum(n)
     dx = F.col(x) - F.col("_lcc_x0")
@@ -86,8 +94,7 @@ def with_lcc_inverse(df: DataFrame, x: str, y: str, crs: str, lon: str = "lon",
         df = df.withColumn("_lcc_phi", phi)
         es = e * F.sin(F.col("_lcc_phi"))
         phi = F.lit(math.pi / 2) - 2.0 * F.atan(t * F.pow(2.0 / (1.0 + es) - 1.0, e / 2.0))
-    df = df.withColumn(lat, F.degrees(phi))
-    return drop_lcc_constants(df)
+    return df.withColumn(lat, F.degrees(phi)).drop("_lcc_dx", "_lcc_dy", "_lcc_tt", "_lcc_phi")
 
 
 def with_lcc_forward(df: DataFrame, lon: str, lat: str, crs: str, x: str = "x", y: str = "y") -> DataFrame:

@@ -9,21 +9,33 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ridetime.functions.projection import with_lcc_inverse
+from ridetime.functions.projection import lcc_inverse_from_constants, with_lcc_constants
+
+# a zone table is small: a few partitions are enough to spread its vertices
+MAX_SHAPE_PARTITIONS = 16
 
 
 def zone_vertices(shapes: DataFrame) -> DataFrame:
     """One row per vertex with 0-based ``part``, ``ring``, ``seq``, metres and degrees.
 
     Columns: zone_row, location_id, part, ring, seq, x, y, lon, lat.
+
+    The projection constants are derived once per shape record, and the
+    records are spread over a few partitions before they are exploded, since a
+    zone table is one small file but holds tens of thousands of vertices.
     """
-    v = (shapes
-         .select("zone_row", "location_id", "crs", F.posexplode("shape").alias("part", "rings"))
-         .select("zone_row", "location_id", "crs", "part", F.posexplode("rings").alias("ring", "pts"))
-         .select("zone_row", "location_id", "crs", "part", "ring", F.posexplode("pts").alias("seq", "pt"))
-         .select("zone_row", "location_id", "crs", "part", "ring", "seq",
+    spark = shapes.sparkSession
+    parts = max(1, min(spark.sparkContext.defaultParallelism, MAX_SHAPE_PARTITIONS))
+    s = with_lcc_constants(shapes.select("zone_row", "location_id", "crs", "shape")
+                           .repartition(parts, "zone_row"), "crs")
+    const = [c for c in s.columns if c.startswith("_lcc_")]
+    v = (s
+         .select("zone_row", "location_id", *const, F.posexplode("shape").alias("part", "rings"))
+         .select("zone_row", "location_id", *const, "part", F.posexplode("rings").alias("ring", "pts"))
+         .select("zone_row", "location_id", *const, "part", "ring", F.posexplode("pts").alias("seq", "pt"))
+         .select("zone_row", "location_id", *const, "part", "ring", "seq",
                  F.col("pt.x").alias("x"), F.col("pt.y").alias("y")))
-    v = with_lcc_inverse(v, "x", "y", "crs", "lon", "lat")
+    v = lcc_inverse_from_constants(v, "x", "y", "lon", "lat")
     return v.select("zone_row", "location_id", "part", "ring", "seq", "x", "y", "lon", "lat")
 
 
