@@ -70,3 +70,23 @@ def test_retries_are_flagged_after_the_first_arrival(spark):
     df = spark.createDataFrame(rows, "request_id bigint, received_at timestamp_ntz, client_id string, body string")
     got = sorted((r.request_id, r.received_at.day, r.retry) for r in validate_requests(df).collect())
     assert got == [(1, 1, False), (1, 2, True), (1, 3, False), (2, 1, False)]
+
+
+def test_retry_flag_of_a_hot_request_and_null_ids(spark):
+    # made-up arrivals: one request id sent 3,000 times (every tenth with a padded body) spread over
+    # 16 partitions, two ids with two bodies each, and two rows without an id
+    b, other = _body(), _body(sig="std")
+    t0 = dt.datetime(2024, 3, 1)
+    rows = [(7, t0 + dt.timedelta(seconds=(i * 7919) % 3000), "c", (" " + b) if i % 10 == 0 else b)
+            for i in range(3000)]
+    rows += [(8, t0, "c", b), (8, t0, "c", other), (None, t0 + dt.timedelta(seconds=5), "c", b),
+             (None, t0, "c", b)]
+    df = spark.createDataFrame(rows, "request_id bigint, received_at timestamp_ntz, client_id string, body string")
+    got = validate_requests(df.repartition(16)).select("request_id", "received_at", "body", "retry").collect()
+    first = {}
+    for rid, at, _, body in rows:
+        key = (rid, body.strip())
+        first[key] = min(first.get(key, at), at)
+    assert len(got) == len(rows)
+    assert all(r.retry == (r.received_at > first[(r.request_id, r.body.strip())]) for r in got)
+    assert sum(r.retry for r in got if r.request_id == 7) == 2999
