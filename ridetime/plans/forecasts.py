@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ridetime.functions.dates import trip_duration
 from ridetime.functions.distributions import (DEFAULT_LEVELS, DISTRIBUTION_FAMILIES, LOGNORMAL, QUANTILE,
-                                              central_interval, dist_cdf, dist_mean,
+                                              central_interval, crps, dist_cdf, dist_mean,
                                               dist_sample, dist_std, lognormal_density,
                                               neg_log_likelihood, normal_quantile, pinball_loss,
                                               quantile_columns, quantile_name, standard_score)
@@ -261,6 +261,20 @@ def forecast_loss_by_model(spark: SparkSession, data_dir: str) -> DataFrame:
         F.min("family").alias("family"), F.count(F.lit(1)).alias("forecasts"), F.avg("loss").alias("mean_loss"))
 
 
+def forecast_crps_by_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per distribution model: forecasts evaluated and mean CRPS in seconds.
+
+    CRPS measures the whole predicted distribution against the observation
+    on the time scale itself, so Normal and LogNormal models compare in
+    seconds, and a confident but misplaced forecast costs its distance in
+    seconds rather than an unbounded log-likelihood.
+    """
+    d = distribution_rows(spark, data_dir)
+    return d.groupBy("model_name").agg(
+        F.min("family").alias("family"), F.count(F.lit(1)).alias("forecasts"),
+        F.avg(crps(F.col("family"), "y", "loc", "scale")).alias("mean_crps"))
+
+
 def forecast_model_pairwise(spark: SparkSession, data_dir: str) -> DataFrame:
     """Head-to-head NLL comparison of every pair of distribution models on their shared trips.
 
@@ -433,6 +447,18 @@ SELECT model_name, min(family) AS family, count(*) AS forecasts, avg(loss) AS me
   UNION ALL SELECT model_name, 'quantile', pinball FROM pin) GROUP BY model_name
 """
 
+_SQL_CRPS = f"""CASE WHEN family = 'lognormal' THEN
+    y * (2e0 * {_sql_normal_cdf(_SQL_Z)} - 1e0)
+    - 2e0 * exp(loc + scale * scale / 2e0)
+      * ({_sql_normal_cdf(f"({_SQL_Z} - scale)")} + {_sql_normal_cdf("(scale / sqrt(2e0))")} - 1e0)
+  ELSE scale * ({_SQL_Z} * (2e0 * {_sql_normal_cdf(_SQL_Z)} - 1e0)
+                + 2e0 * exp(-{_SQL_Z} * {_SQL_Z} / 2e0) / sqrt(2e0 * pi()) - 1e0 / sqrt(pi())) END"""
+
+FORECAST_CRPS_BY_MODEL_SQL = FORECAST_BASE_SQL + f"""
+SELECT model_name, min(family) AS family, count(*) AS forecasts, avg({_SQL_CRPS}) AS mean_crps
+FROM dist GROUP BY model_name
+"""
+
 FORECAST_MODEL_PAIRWISE_SQL = FORECAST_BASE_SQL + """
 SELECT a.model_name AS model_a, b.model_name AS model_b, count(*) AS common, avg(a.nll - b.nll) AS mean_diff,
        avg(CASE WHEN a.nll < b.nll THEN 1e0 ELSE 0e0 END) AS a_better

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ridetime.functions.dates import cap_passengers, minute_of_day, pickup_month, pickup_weekday, trip_duration
-from ridetime.functions.distributions import (LOGNORMAL, NORMAL, dist_cdf, dist_mean, dist_sample, dist_std,
+from ridetime.functions.distributions import (LOGNORMAL, NORMAL, crps, dist_cdf, dist_mean, dist_sample, dist_std,
                                               lognormal_density, neg_log_likelihood, normal_cdf, pinball_loss,
                                               quantile_name)
 from ridetime.functions.projection import with_lcc_forward, with_lcc_inverse
@@ -110,3 +110,31 @@ def test_seeded_draws_ignore_partitioning(spark):
     # the share below the median is near one half
     below = sum(1 for v in ra.values() if v < math.exp(6.0)) / len(ra)
     assert abs(below - 0.5) < 0.05
+
+
+def _crps_by_integration(family: str, y: float, mu: float, sigma: float) -> float:
+    """The integral of (F(x) - [x >= y])^2 dx on a fine grid (over u = ln x for LogNormal)."""
+    import numpy as np
+    phi = np.vectorize(lambda z: 0.5 * math.erfc(-z / math.sqrt(2.0)))
+    if family == NORMAL:
+        x = np.linspace(min(mu - 14 * sigma, y - 1.0), max(mu + 14 * sigma, y + 1.0), 400_001)
+        f = (phi((x - mu) / sigma) - (x >= y)) ** 2
+        return float(np.trapezoid(f, x))
+    ly = math.log(y)
+    u = np.linspace(min(mu - 14 * sigma, ly - 0.1), max(mu + 14 * sigma, ly + 0.1), 400_001)
+    f = (phi((u - mu) / sigma) - (u >= ly)) ** 2 * np.exp(u)
+    return float(np.trapezoid(f, u))
+
+
+def test_crps_closed_forms_equal_the_integral(spark):
+    cases = [(NORMAL, 600.0, 650.0, 120.0), (NORMAL, 50.0, 900.0, 200.0), (NORMAL, 1200.0, 1000.0, 5.0),
+             (LOGNORMAL, 600.0, math.log(650.0), 0.4), (LOGNORMAL, 30.0, math.log(900.0), 0.7),
+             (LOGNORMAL, 2500.0, math.log(400.0), 0.15)]
+    df = spark.createDataFrame(cases, "family string, y double, mu double, sigma double")
+    got = [r[0] for r in df.select(crps(F.col("family"), "y", "mu", "sigma")).collect()]
+    for (fam, y, mu, sigma), g in zip(cases, got):
+        assert g == pytest.approx(_crps_by_integration(fam, y, mu, sigma), rel=1e-5)
+        assert g > 0
+    # a point-like Normal forecast scores its absolute error
+    one = spark.createDataFrame([(NORMAL, 700.0, 650.0, 1e-6)], "family string, y double, mu double, sigma double")
+    assert one.select(crps(F.col("family"), "y", "mu", "sigma")).first()[0] == pytest.approx(50.0, rel=1e-6)
