@@ -45,12 +45,17 @@ def latest(forecasts: DataFrame) -> DataFrame:
                          "r.loc", "r.scale", "r.quantiles", "r.created_at")
 
 
-def trip_observations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per trip id: its duration y in seconds and pickup zone (copies are identical)."""
+def trip_observations(spark: SparkSession, data_dir: str, with_hour: bool = False) -> DataFrame:
+    """One row per trip id: its duration y in seconds and pickup zone (copies are identical).
+
+    ``with_hour`` adds ``pickup_hour`` (0-23).
+    """
     trips = read_table(spark, data_dir, "taxi_trips")
     y = trip_duration("tpep_pickup_datetime", "tpep_dropoff_datetime")
+    hour = [F.min(F.hour("tpep_pickup_datetime")).alias("pickup_hour")] if with_hour else []
     return trips.groupBy("trip_id").agg(F.min(y).alias("y"), F.min("PULocationID").alias("pickup_location_id"),
-                                        F.min(F.date_format("tpep_pickup_datetime", "yyyy-MM")).alias("pickup_month"))
+                                        F.min(F.date_format("tpep_pickup_datetime", "yyyy-MM")).alias("pickup_month"),
+                                        *hour)
 
 
 def invalid_reason(family: Column, loc: Column, scale: Column, quantiles: Column, has_trip: Column) -> Column:
@@ -90,19 +95,20 @@ def forecast_invalid_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def valid_latest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Latest forecasts passing every rule, with y and pickup zone of their trip."""
+def valid_latest(spark: SparkSession, data_dir: str, with_hour: bool = False) -> DataFrame:
+    """Latest forecasts passing every rule, with y and pickup zone (and hour, if asked) of their trip."""
     lt = latest(read_table(spark, data_dir, "trip_forecasts"))
-    return _with_reason(lt, trip_observations(spark, data_dir)).where(F.col("reason").isNull()).drop("reason")
+    obs = trip_observations(spark, data_dir, with_hour)
+    return _with_reason(lt, obs).where(F.col("reason").isNull()).drop("reason")
 
 
 def _in_range(df: DataFrame) -> DataFrame:
     return df.where(F.col("y").between(1.0, 6000.0))
 
 
-def distribution_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def distribution_rows(spark: SparkSession, data_dir: str, with_hour: bool = False) -> DataFrame:
     """Evaluable LogNormal and Normal forecasts with y in [1, 6000]."""
-    return _in_range(valid_latest(spark, data_dir).where(F.col("family").isin(*DISTRIBUTION_FAMILIES)))
+    return _in_range(valid_latest(spark, data_dir, with_hour).where(F.col("family").isin(*DISTRIBUTION_FAMILIES)))
 
 
 def quantile_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -275,6 +281,18 @@ def forecast_crps_by_model(spark: SparkSession, data_dir: str) -> DataFrame:
         F.avg(crps(F.col("family"), "y", "loc", "scale")).alias("mean_crps"))
 
 
+def forecast_crps_by_zone_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per distribution model, pickup zone and hour of pickup: forecasts evaluated and mean CRPS in seconds.
+
+    Shows where and when each model loses accuracy. The mean is a partial
+    aggregate, so a zone holding a large share of trips is combined map-side.
+    """
+    d = distribution_rows(spark, data_dir, with_hour=True)
+    return d.groupBy("model_name", "pickup_location_id", "pickup_hour").agg(
+        F.count(F.lit(1)).alias("forecasts"),
+        F.avg(crps(F.col("family"), "y", "loc", "scale")).alias("mean_crps"))
+
+
 def forecast_model_pairwise(spark: SparkSession, data_dir: str) -> DataFrame:
     """Head-to-head NLL comparison of every pair of distribution models on their shared trips.
 
@@ -459,6 +477,12 @@ SELECT model_name, min(family) AS family, count(*) AS forecasts, avg({_SQL_CRPS}
 FROM dist GROUP BY model_name
 """
 
+FORECAST_CRPS_BY_ZONE_HOUR_SQL = FORECAST_BASE_SQL + f""",
+hr AS (SELECT trip_id, min(hour(tpep_pickup_datetime)) AS pickup_hour FROM taxi_trips GROUP BY trip_id)
+SELECT model_name, pickup_location_id, pickup_hour, count(*) AS forecasts, avg({_SQL_CRPS}) AS mean_crps
+FROM dist JOIN hr USING (trip_id) GROUP BY model_name, pickup_location_id, pickup_hour
+"""
+
 FORECAST_MODEL_PAIRWISE_SQL = FORECAST_BASE_SQL + """
 SELECT a.model_name AS model_a, b.model_name AS model_b, count(*) AS common, avg(a.nll - b.nll) AS mean_diff,
        avg(CASE WHEN a.nll < b.nll THEN 1e0 ELSE 0e0 END) AS a_better

@@ -42,6 +42,7 @@ CASES = [
     (forecasts.forecast_loss_by_model, forecasts.FORECAST_LOSS_BY_MODEL_SQL),
     (forecasts.forecast_model_pairwise, forecasts.FORECAST_MODEL_PAIRWISE_SQL),
     (forecasts.forecast_crps_by_model, forecasts.FORECAST_CRPS_BY_MODEL_SQL),
+    (forecasts.forecast_crps_by_zone_hour, forecasts.FORECAST_CRPS_BY_ZONE_HOUR_SQL),
     (forecasts.forecast_mean_std_histogram, forecasts.FORECAST_MEAN_STD_HISTOGRAM_SQL),
     (forecasts.forecast_median_range_histogram, forecasts.FORECAST_MEDIAN_RANGE_HISTOGRAM_SQL),
     (history.epoch_history_dedup, history.EPOCH_HISTORY_DEDUP_SQL),
