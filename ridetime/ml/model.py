@@ -19,6 +19,7 @@ from __future__ import annotations
 
 import json
 import math
+import uuid
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -33,7 +34,7 @@ from ridetime.ml.network import (Adam, NetworkSpec, flatten, forward, head_value
                                  penalty, row_loss_and_grad, softplus_inverse, unflatten, backward, MIN_SCALE)
 from ridetime.operators.encoders import index_lookup, standardize
 from ridetime.operators.stats import STATS_SCHEMA, feature_stats, stats_dict
-from ridetime.session import ship_package
+from ridetime.session import _fs_path, is_complete, ship_package
 from ridetime.sources.splits import FILE_ORDER, take_rows
 
 NUMERIC = ["trip_distance", "time", "pickup_lon", "pickup_lat", "pickup_area",
@@ -245,11 +246,19 @@ class TravelTimeModel:
 
 
 class TravelTimeEstimator:
-    """Fits :class:`TravelTimeModel` on rows with a ``split`` column (train and validation)."""
+    """Fits :class:`TravelTimeModel` on rows with a ``split`` column (train and validation).
 
-    def __init__(self, settings: FitSettings | None = None, stats=None):
+    With ``checkpoint_dir`` (a folder every node can read), the synchronous
+    schedule writes each checkpoint there with the optimiser and rule state,
+    and a fit that finds checkpoints resumes after the latest one, so losing
+    the driver costs at most ``period`` epochs. A resumed fit gives the same
+    weights and history as an uninterrupted one.
+    """
+
+    def __init__(self, settings: FitSettings | None = None, stats=None, checkpoint_dir: str | None = None):
         self.settings = settings or FitSettings()
         self.stats = stats
+        self.checkpoint_dir = checkpoint_dir.rstrip("/") if checkpoint_dir else None
 
     # encoded training table ------------------------------------------------------------------
     def _training_table(self, rows: DataFrame, stats: dict) -> DataFrame:
@@ -399,18 +408,28 @@ class TravelTimeEstimator:
         opt = Adam()
         self._reset_rules()
         history, checkpoints = [], {}
-        step = 0
-        for epoch in range(1, s.epochs + 1):
+        step, start, stopped = 0, 1, False
+        spark = table.sparkSession
+        resumed = self._load_checkpoints(spark, spec) if self.checkpoint_dir else None
+        if resumed is not None:
+            params, history, checkpoints, step, stopped = resumed(opt)
+            start = history[-1]["epoch"] + 1
+        for epoch in range(start, s.epochs + 1):
+            if stopped:
+                break
             order = np.random.default_rng([s.seed, epoch]).permutation(batch_ids)
             n_sum, loss_sum, pen_sum = 0.0, 0.0, 0.0
             for k, b in enumerate(order):
-                with_val = k == 0 and epoch > 1
+                # a resumed fit has already validated the epoch before ``start``
+                with_val = k == 0 and epoch > start
                 gsum, n, lsum, nv, lv = self._step_sums(table, spec, params, int(b), with_val, s.seed, step)
                 if with_val:
                     # validation of the previous epoch, computed in this epoch's first step
                     val_loss = (lv / nv if nv else math.nan) + penalty(spec, params)
                     self._close_epoch(history, checkpoints, epoch - 1, val_loss, params)
                     stop = self._apply_rules(history[-1])
+                    if self.checkpoint_dir and history[-1]["checkpointed"]:
+                        self._save_checkpoint(spark, params, opt, history, step, stop)
                     if stop:
                         break
                 pen_sum += penalty(spec, params) * n
@@ -434,6 +453,63 @@ class TravelTimeEstimator:
         best = self._best_epoch(history)
         return checkpoints[best], history
 
+    # checkpoints in a shared folder --------------------------------------------------------
+    def _save_checkpoint(self, spark: SparkSession, params, opt, history, step: int, stopped: bool) -> None:
+        """Write weights, Adam moments and the schedule state after a checkpointed epoch.
+
+        Every write goes to a new folder; the state file is written last and
+        marks the checkpoint complete.
+        """
+        epoch = history[-1]["epoch"]
+        d = f"{self.checkpoint_dir}/epoch-{epoch:05d}-{uuid.uuid4().hex[:8]}"
+        rows = [(kind, k, list(v.shape), v.ravel().tolist())
+                for kind, arrays in (("param", params), ("m", opt.m), ("v", opt.v)) for k, v in arrays.items()]
+        spark.createDataFrame(rows, "kind string, name string, shape array<int>, values array<double>") \
+            .coalesce(1).write.mode("errorifexists").parquet(f"{d}/arrays")
+        state = {"step": step, "t": opt.t, "lr": self._lr, "plateau": [self._plateau_best, self._plateau_wait],
+                 "stop": [self._stop_best, self._stop_wait], "stopped": bool(stopped), "history": history}
+        spark.createDataFrame([(json.dumps(state),)], "value string").coalesce(1) \
+            .write.mode("errorifexists").text(f"{d}/state")
+
+    def _load_checkpoints(self, spark: SparkSession, spec: NetworkSpec):
+        """The latest complete checkpoint, as a function that restores the optimiser; None when there is none."""
+        fs, jpath = _fs_path(spark, self.checkpoint_dir)
+        if not fs.exists(jpath):
+            return None
+        found = {}
+        for st in fs.listStatus(jpath):
+            name = st.getPath().getName()
+            if name.startswith("epoch-") and is_complete(spark, f"{self.checkpoint_dir}/{name}/state"):
+                found.setdefault(int(name.split("-")[1]), name)
+        if not found:
+            return None
+        shapes = param_shapes(spec)
+
+        def arrays(name: str) -> dict:
+            out = {"param": {}, "m": {}, "v": {}}
+            for r in spark.read.parquet(f"{self.checkpoint_dir}/{name}/arrays").collect():
+                out[r["kind"]][r["name"]] = np.asarray(r["values"], dtype=np.float64).reshape(r["shape"])
+            return out
+
+        last = max(found)
+        state = json.loads(spark.read.text(f"{self.checkpoint_dir}/{found[last]}/state").first()["value"])
+        latest = arrays(found[last])
+        if set(latest["param"]) != set(shapes):
+            raise ValueError(f"checkpoints in {self.checkpoint_dir} belong to another network")
+        checkpoints = {e: (latest if e == last else arrays(n))["param"] for e, n in found.items() if e <= last}
+        history = state["history"]
+        for h in history:
+            h["checkpointed"] = h["epoch"] in checkpoints
+
+        def restore(opt: Adam):
+            opt.m, opt.v, opt.t = latest["m"], latest["v"], int(state["t"])
+            self._lr = float(state["lr"])
+            self._plateau_best, self._plateau_wait = float(state["plateau"][0]), int(state["plateau"][1])
+            self._stop_best, self._stop_wait = float(state["stop"][0]), int(state["stop"][1])
+            params = {k: v.copy() for k, v in latest["param"].items()}
+            return params, history, checkpoints, int(state["step"]), bool(state["stopped"])
+        return restore
+
     # averaged schedule -----------------------------------------------------------------------
     def _epoch_sums(self, table, spec, params, opt, epoch, local_batch):
         """One job: every partition runs local Adam over its training rows from the same start.

@@ -46,7 +46,9 @@ def model_path(spark: SparkSession, data_dir: str, family: str = LOGNORMAL, embe
         if not path_exists(spark, path):
             break
     stats = training_stats(spark, splits)
-    model = TravelTimeEstimator(settings, stats).fit(prepared_features(spark, data_dir))
+    # checkpoints outlive a failed attempt, so the next attempt resumes instead of starting over
+    model = TravelTimeEstimator(settings, stats, checkpoint_dir=f"{base}-checkpoints").fit(
+        prepared_features(spark, data_dir))
     model.save(spark, path)
     return path
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import os
 
 import numpy as np
 import pytest
@@ -140,3 +141,40 @@ def test_synchronous_rules_stop_early_and_reduce_the_rate(spark, small_dir):
     assert sum(1 for a, b in zip(rates, rates[1:]) if b != a) == before_last
     assert reductions >= before_last
     assert hist[-1]["checkpointed"] and all(h["checkpointed"] for h in hist if h["epoch"] % 3 == 0)
+
+
+def test_a_fit_resumes_from_its_checkpoints_as_if_never_stopped(spark, small_dir):
+    from ridetime.ml.model import FitSettings, TravelTimeEstimator
+    from ridetime.plans.prepare import prepared_features, prepared_splits, training_stats
+    from ridetime.session import fresh_dir
+    rows = prepared_features(spark, small_dir)
+    stats = training_stats(spark, prepared_splits(spark, small_dir))
+    settings = FitSettings(epochs=7, period=2, batch_size=1024, dropout=0.1, reduce_lr_patience=2,
+                           reduce_lr_min_delta=10.0, early_stopping_patience=None)
+    whole = TravelTimeEstimator(settings, stats).fit(rows)
+    batches = -(-rows.where("split = 'train'").count() // settings.batch_size)
+    folder = fresh_dir(spark, "test-resume")
+
+    class LostDriver(TravelTimeEstimator):
+        """Fails a few steps into epoch 5, after the checkpoint of epoch 4 is written."""
+        calls = 0
+
+        def _step_sums(self, *args):
+            LostDriver.calls += 1
+            if LostDriver.calls > 4 * batches + 1:
+                raise RuntimeError("made-up failure for the test")
+            return TravelTimeEstimator._step_sums(*args)
+
+    def saved_epochs():
+        local = folder.removeprefix("file:")
+        return sorted(int(n.split("-")[1]) for n in os.listdir(local) if n.startswith("epoch-"))
+
+    with pytest.raises(RuntimeError):
+        LostDriver(settings, stats, checkpoint_dir=folder).fit(rows)
+    assert saved_epochs() == [2, 4]
+    resumed = TravelTimeEstimator(settings, stats, checkpoint_dir=folder).fit(rows)
+    assert saved_epochs() == [2, 4, 6]
+    assert resumed.history == whole.history
+    assert [h["learning_rate"] for h in whole.history][-1] < settings.learning_rate  # the plateau rule fired
+    for k in whole.params:
+        np.testing.assert_allclose(resumed.params[k], whole.params[k], rtol=0, atol=1e-12)
