@@ -148,3 +148,22 @@ def test_exact_percentiles_match_sorted_positions(spark):
         for q in (0.05, 0.5, 0.9, 1.0):
             k = max(1, math.ceil(q * len(vals)))
             assert got[(g, q)] == (len(vals), vals[k - 1]), (g, q)
+
+
+def test_exact_percentiles_stay_exact_with_a_coarse_sketch(spark):
+    import math
+    import random
+    from ridetime.operators.quantiles import exact_percentiles
+    # distinct values in shuffled order over many partitions, and a sketch far coarser than the group
+    rng = random.Random(5)
+    hot = [("hot", v / 7.0) for v in range(20000)]
+    rng.shuffle(hot)
+    rows = hot + [("cold", float(v)) for v in (3, 9, 1)]
+    df = spark.createDataFrame(rows, "g string, v double").repartition(12)
+    levels = [0.01, 0.1, 0.5, 0.9, 0.99]
+    got = {(r.g, r.level): (r.n, r.value) for r in exact_percentiles(df, ["g"], "v", levels, accuracy=50).collect()}
+    for g in ("hot", "cold"):
+        vals = sorted(v for k, v in rows if k == g)
+        for q in levels:
+            k = max(1, math.ceil(q * len(vals)))
+            assert got[(g, q)] == (len(vals), vals[k - 1]), (g, q)
