@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ridetime.llm.bpe import encode_and_decode
 from ridetime.llm.exact_dedup import exact_duplicates
 from ridetime.llm.line_dedup import drop_common_lines
 from ridetime.llm.quality_rules import judge_quality
+from ridetime.llm.simhash_dedup import simhash_components
 from ridetime.session import read_table
 
 
@@ -31,3 +35,14 @@ def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     out = judge_quality(_documents(spark, data_dir), keep=["doc_id"])
     return out.select("doc.doc_id", "f.n_words", "f.word_chars", "f.n_symbols", "f.n_dup_lines", "f.n_repeat_words",
                       "v.base_failed", "v.kept", "v.p_good")
+
+
+def simhash_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fingerprint per document and the smallest document id it is linked to."""
+    return simhash_components(_documents(spark, data_dir))
+
+
+def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Token count per document, with digests of its ids and of the text they decode to."""
+    out = encode_and_decode(_documents(spark, data_dir), os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    return out.select("doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
