@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from ridetime.llm.bpe import encode_and_decode
 from ridetime.llm.exact_dedup import exact_duplicates
 from ridetime.llm.line_dedup import drop_common_lines
+from ridetime.llm.packing import pack_documents
 from ridetime.llm.quality_rules import judge_quality
 from ridetime.llm.simhash_dedup import simhash_components
 from ridetime.session import read_table
@@ -19,6 +20,11 @@ def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "documents").select("doc_id", "text")
 
 
+def vocabulary(name: str) -> str:
+    """Path of a public vocabulary file in the folder that ``TOKENIZER_DIR`` names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
 def exact_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which document of each group of equal texts stays, with the group's size."""
     return exact_duplicates(_documents(spark, data_dir))
@@ -44,5 +50,10 @@ def simhash_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Token count per document, with digests of its ids and of the text they decode to."""
-    out = encode_and_decode(_documents(spark, data_dir), os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    out = encode_and_decode(_documents(spark, data_dir), vocabulary("word_bpe_49k.json"))
     return out.select("doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def packing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pieces of all documents laid out in sequences of 1,024 tokens."""
+    return pack_documents(_documents(spark, data_dir), vocabulary("byte_bpe_50k.json"))
