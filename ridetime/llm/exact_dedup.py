@@ -17,65 +17,30 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ridetime.llm.bloom import MAX_BITS, build_filters, contains
 from ridetime.llm.common import stored, to_record_batch, utf8
 from ridetime.session import ship_package
 
-HASHES = 3
-
-
-def _bit_positions(digests: pa.Array, bits: int) -> np.ndarray:
-    """``HASHES`` bit positions for each 32-byte digest, shape (rows, HASHES)."""
-    words = np.frombuffer(b"".join(digests.to_pylist()), np.uint64).reshape(-1, 4)
-    return (words[:, :HASHES] % np.uint64(bits)).astype(np.int64)
-
-
-def _mask(positions: np.ndarray) -> np.ndarray:
-    return np.left_shift(1, positions & 7).astype(np.uint8)
-
-
-def _is_set(filter_bytes: np.ndarray, positions: np.ndarray) -> np.ndarray:
-    return filter_bytes[positions >> 3] & _mask(positions) != 0
-
-
-def _merge(a: tuple[bytes, bytes], b: tuple[bytes, bytes]) -> tuple[bytes, bytes]:
-    """Union of two partial filters: a bit set in both was set twice."""
-    once_a, twice_a, once_b, twice_b = (np.frombuffer(x, np.uint8) for x in (*a, *b))
-    return (once_a | once_b).tobytes(), (twice_a | twice_b | (once_a & once_b)).tobytes()
-
-
-def repeated_bits(digests: DataFrame, bits: int) -> bytes:
-    """Packed filter of the bits that at least two rows of ``digests`` set."""
-
-    def partial(batches):
-        once, twice = np.zeros(math.ceil(bits / 8), np.uint8), np.zeros(math.ceil(bits / 8), np.uint8)
-        for batch in batches:
-            for column in _bit_positions(batch.column(0), bits).T:
-                hit, times = np.unique(column, return_counts=True)
-                again = hit[_is_set(once, hit) | (times > 1)]
-                np.bitwise_or.at(twice, again >> 3, _mask(again))
-                np.bitwise_or.at(once, hit >> 3, _mask(hit))
-        yield to_record_batch({"once": [once.tobytes()], "twice": [twice.tobytes()]})
-
-    parts = digests.select("digest").mapInArrow(partial, "once binary, twice binary")
-    pairs = parts.rdd.map(lambda r: (bytes(r.once), bytes(r.twice)))
-    return pairs.treeReduce(_merge)[1] if pairs.getNumPartitions() else bytes(math.ceil(bits / 8))
+def _hash(digests: pa.Array) -> np.ndarray:
+    """The first 8 bytes of each 32-byte digest."""
+    return np.frombuffer(b"".join(digests.to_pylist()), np.uint64)[::4]
 
 
 def text_digests(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """SHA-256 of each text with A-Z lower-cased: columns ``id``, ``row`` (unique) and ``digest``."""
+    """SHA-256 of each text with A-Z lower-cased: ``id``, ``row`` (unique), ``digest`` and its first 8 bytes, ``hash``."""
 
     def digest(batches):
         for batch in batches:
             data, at = utf8(batch.column(2))
-            yield to_record_batch({"id": batch.column(0), "row": batch.column(1), "digest": pa.array(
-                [hashlib.sha256(data[a:b].tobytes().lower()).digest() for a, b in zip(at[:-1], at[1:])], pa.binary())})
+            digests = pa.array([hashlib.sha256(data[a:b].tobytes().lower()).digest() for a, b in zip(at[:-1], at[1:])], pa.binary())
+            yield to_record_batch({"id": batch.column(0), "row": batch.column(1), "digest": digests, "hash": _hash(digests).view(np.int64)})
 
     rows = docs.select(F.col(id_col).alias("id"), F.monotonically_increasing_id().alias("row"), F.col(text_col).alias("text"))
-    return rows.mapInArrow(digest, f"id {docs.schema[id_col].dataType.simpleString()}, row bigint, digest binary")
+    return rows.mapInArrow(digest, f"id {docs.schema[id_col].dataType.simpleString()}, row bigint, digest binary, hash bigint")
 
 
 def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                     bits_per_row: int = 8, max_filter_bits: int = 2**29) -> DataFrame:
+                     bits_per_row: int = 8, max_filter_bits: int = MAX_BITS) -> DataFrame:
     """One row per document: which row of its group of equal texts stays.
 
     Texts are equal when identical after lower-casing A-Z; null counts as
@@ -95,13 +60,12 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     bits = math.ceil(wanted / rounds)
     flagged = None
     for k in range(rounds):
-        part = digests if rounds == 1 else digests.filter(F.pmod(F.xxhash64("digest"), F.lit(rounds)) == k)
-        seen = spark.sparkContext.broadcast(repeated_bits(part, bits))
+        part = digests if rounds == 1 else digests.filter(F.pmod("hash", F.lit(rounds)) == k)
+        seen = spark.sparkContext.broadcast(build_filters(part.select("hash"), bits)[1])
 
         def test(batches, seen=seen):
-            repeated = np.frombuffer(seen.value, np.uint8)
             for batch in batches:
-                maybe = _is_set(repeated, _bit_positions(batch.column("digest"), bits)).all(axis=1)
+                maybe = contains(seen.value, bits, batch.column("hash").to_numpy().view(np.uint64))
                 yield to_record_batch(dict(zip(batch.schema.names, batch.columns)) | {"maybe": maybe})
 
         tested = part.mapInArrow(test, ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in digests.schema) + ", maybe boolean")

@@ -13,6 +13,7 @@ from ridetime.llm.line_dedup import drop_common_lines
 from ridetime.llm.packing import pack_documents
 from ridetime.llm.quality_rules import judge_quality
 from ridetime.llm.simhash_dedup import simhash_components
+from ridetime.llm.suffix_dedup import remove_repeats
 from ridetime.session import read_table
 
 
@@ -57,3 +58,9 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 def packing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pieces of all documents laid out in sequences of 1,024 tokens."""
     return pack_documents(_documents(spark, data_dir), vocabulary("byte_bpe_50k.json"))
+
+
+def suffix_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bytes per document, and how many go because a string of 400 bytes occurs elsewhere too."""
+    out = remove_repeats(_documents(spark, data_dir), keep=["doc_id"])
+    return out.select("doc.doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
