@@ -4,16 +4,18 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridetime.llm.bpe import encode_and_decode
 from ridetime.llm.exact_dedup import exact_duplicates
 from ridetime.llm.line_dedup import drop_common_lines
 from ridetime.llm.packing import pack_documents
+from ridetime.llm.quality_classifier import classify_quality
 from ridetime.llm.quality_rules import judge_quality
 from ridetime.llm.simhash_dedup import simhash_components
 from ridetime.llm.suffix_dedup import remove_repeats
+from ridetime.llm.toxicity import grade_toxicity
 from ridetime.session import read_table
 
 
@@ -64,3 +66,21 @@ def suffix_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bytes per document, and how many go because a string of 400 bytes occurs elsewhere too."""
     out = remove_repeats(_documents(spark, data_dir), keep=["doc_id"])
     return out.select("doc.doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def _held_out() -> Column:
+    """A fifth of the documents, by their id, that no model learns from."""
+    return F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+
+
+def quality_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Probability of good quality per document, learned from labels outside the held-out fifth."""
+    labels = read_table(spark, data_dir, "labels").filter(~_held_out()).select("doc_id", F.col("quality").alias("label"))
+    scored = classify_quality(_documents(spark, data_dir), labels)
+    return scored.select("doc_id", _held_out().alias("held_out"), "score", "predicted")
+
+
+def toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Expected severity of toxic language per document, learned from labels outside the held-out fifth."""
+    labels = read_table(spark, data_dir, "labels").filter(~_held_out()).select("doc_id", F.col("toxic").alias("label"))
+    return grade_toxicity(_documents(spark, data_dir), labels)

@@ -163,14 +163,17 @@ def repeated_ranges(rows: DataFrame, length: int, batches: int = 4) -> DataFrame
     return found.groupBy("row").agg(F.sort_array(F.collect_list(F.struct("start", "stop"))).alias("ranges"))
 
 
-def remove_repeats(docs: DataFrame, text_col: str = "text", keep: list[str] | None = None, length: int = 400) -> DataFrame:
+def remove_repeats(docs: DataFrame, text_col: str = "text", keep: list[str] | None = None, length: int = 400,
+                   whole_characters: bool = False) -> DataFrame:
     """Documents without the bytes that a string of ``length`` bytes covers which also starts elsewhere.
 
     Columns: ``doc`` (struct of ``keep``, by default all columns), ``kept`` (the
     remaining UTF-8 bytes), ``n_bytes``, ``n_removed`` and ``n_spans``, the number
     of removed runs. A match may lie in the same document and overlap itself,
     never cross documents, and is judged on the input. Every occurrence goes,
-    those of repeated rows too. A null text has no bytes.
+    those of repeated rows too. A null text has no bytes. With
+    ``whole_characters``, what is left of a character cut in two is dropped from
+    ``kept`` as well, so that it is a valid text.
     """
     ship_package(docs.sparkSession)
     text = F.coalesce(F.col(text_col), F.lit(""))
@@ -195,7 +198,8 @@ def remove_repeats(docs: DataFrame, text_col: str = "text", keep: list[str] | No
                 new = np.append(True, start[1:] > reach[:-1])  # runs that touch are one
                 low, high = start[new], reach[np.append(new[1:], True)]
                 edges = [0, *np.stack([low, high], axis=1).ravel().tolist(), b - a]
-                kept.append(b"".join(data[a + x: a + y].tobytes() for x, y in zip(edges[::2], edges[1::2])))
+                parts = [data[a + x: a + y].tobytes() for x, y in zip(edges[::2], edges[1::2])]
+                kept.append(b"".join(p.decode(errors="ignore").encode() for p in parts) if whole_characters else b"".join(parts))
                 removed.append(int((high - low).sum()))
                 spans.append(len(low))
             yield to_record_batch({"doc": batch.column(0), "kept": pa.array(kept, pa.binary()), "n_bytes": np.diff(at),
