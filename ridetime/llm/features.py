@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from ridetime.llm.common import mix64, row_slices, to_record_batch, utf8
 from ridetime.llm.rolling import Fingerprints
 
-SLICE_BYTES = 1 << 19
+SLICE_BYTES = 1 << 18
 SPACE = np.isin(np.arange(256), list(b" \t\n\x0b\f\r"))
 REPEAT = np.uint64(0xA5A5A5A5)
 

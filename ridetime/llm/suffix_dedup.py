@@ -31,7 +31,9 @@ from ridetime.llm.common import mix64, row_slices, stored, to_record_batch, utf8
 from ridetime.llm.rolling import Fingerprints, sliding_min
 from ridetime.session import ship_package
 
-SLICE_BYTES = 1 << 20
+# Small slices keep the arrays of 64-bit numbers, many times the text's size, in the processor's cache.
+SLICE_BYTES = 1 << 18
+OUTPUT_BYTES = 4 << 20
 POSITION_BITS = np.uint64(0xFFFFFF)
 
 
@@ -68,42 +70,44 @@ def _item(row: np.ndarray, anchor: np.ndarray, width: int) -> np.ndarray:
     return mix64(row.view(np.uint64) ^ mix64(anchor.astype(np.uint64) * np.uint64(1024) + np.uint64(width)))
 
 
-def entries(rows: DataFrame, length: int, width: int, chosen: list, repeated=None) -> DataFrame:
+def _entries(batches, length: int, width: int, chosen: list, repeated=None):
     """Entries of one ``width``: ``core``, ``hull``, ``item`` (a hash of row and anchor), ``row``, ``start``, ``stop``.
 
+    ``batches`` have a bigint row and a text.
     ``chosen`` has, for each smaller width, the filter of the items to cut finer;
     ``repeated`` is a filter of the cores that may occur twice.
     """
-
-    def each(batches):
-        for batch in batches:
-            data, at = utf8(batch.column(1))
-            row_ids = batch.column(0).to_numpy()
-            for first_row, begin, end, offsets in _spans(at, length):
-                counts = np.maximum(np.diff(offsets) - length + 1, 0)
-                if not counts.sum():
-                    continue
-                prints = Fingerprints(data[begin:end])
-                row = np.repeat(np.arange(len(counts)), counts)
-                starts = np.arange(len(row)) + np.repeat(offsets[:-1] - np.cumsum(counts) + counts, counts)
-                for finer, bloom, bits in [*chosen, (width, None, 0)]:
-                    if not len(starts):
-                        break
-                    breaks = (np.diff(starts, prepend=-2) != 1) | (np.diff(row, prepend=-1) != 0)
-                    anchor, low, high, core, hull = _anchored(prints, starts, breaks, length, finer)
-                    owner = row[np.searchsorted(starts, low)]
-                    # positions within the row, also where a long row comes in parts
-                    shift = begin - at[first_row + owner]
-                    item = _item(row_ids[first_row + owner], anchor + shift, finer)
-                    if bloom is not None:
-                        keep = np.repeat(contains(bloom.value, bits, item), high - low + 1)
-                        starts, row = starts[keep], row[keep]
-                else:
-                    keep = slice(None) if repeated is None else contains(repeated[0].value, repeated[1], core)
-                    yield to_record_batch({"core": core[keep].view(np.int64), "hull": hull[keep].view(np.int64), "item": item[keep].view(np.int64),
-                                           "row": row_ids[first_row + owner][keep], "start": (low + shift)[keep], "stop": (high + shift + length)[keep]})
-
-    return rows.mapInArrow(each, "core bigint, hull bigint, item bigint, row bigint, start bigint, stop bigint")
+    for batch in batches:
+        data, at = utf8(batch.column(1))
+        row_ids = batch.column(0).to_numpy()
+        for first_row, begin, end, offsets in _spans(at, length):
+            counts = np.maximum(np.diff(offsets) - length + 1, 0)
+            if not counts.sum():
+                continue
+            prints = Fingerprints(data[begin:end])
+            row = np.repeat(np.arange(len(counts)), counts)
+            starts = np.arange(len(row)) + np.repeat(offsets[:-1] - np.cumsum(counts) + counts, counts)
+            for finer, bloom, bits in [*chosen, (width, None, 0)]:
+                if not len(starts):
+                    break
+                breaks = (np.diff(starts, prepend=-2) != 1) | (np.diff(row, prepend=-1) != 0)
+                anchor, low, high, core, hull = _anchored(prints, starts, breaks, length, finer)
+                owner = row[np.searchsorted(starts, low)]
+                # positions within the row, also where a long row comes in parts
+                shift = begin - at[first_row + owner]
+                item = _item(row_ids[first_row + owner], anchor + shift, finer)
+                if bloom is not None:
+                    keep = np.repeat(contains(bloom.value, bits, item), high - low + 1)
+                    starts, row = starts[keep], row[keep]
+            else:
+                keep = slice(None) if repeated is None else contains(repeated[0].value, repeated[1], core)
+                yield to_record_batch({"core": core[keep].view(np.int64), "hull": hull[keep].view(np.int64), "item": item[keep].view(np.int64),
+                                       "row": row_ids[first_row + owner][keep], "start": (low + shift)[keep], "stop": (high + shift + length)[keep]})
+
+
+def entries(rows: DataFrame, *settings) -> DataFrame:
+    """The entries of ``rows`` as a table; see ``_entries`` for the settings."""
+    return rows.mapInArrow(lambda batches: _entries(batches, *settings), "core bigint, hull bigint, item bigint, row bigint, start bigint, stop bigint")
 
 
 class SuffixArrays:
@@ -132,7 +136,7 @@ class SuffixArrays:
         return found if len(self.arrays) == 1 else self._merged(found)
 
 
-def repeated_ranges(rows: DataFrame, length: int, batches: int = 4) -> DataFrame:
+def repeated_ranges(rows: DataFrame, length: int, batches: int = 2) -> DataFrame:
     """``row`` and ``ranges``, an array of (start, stop), for all bytes covered by a repeated string.
 
     ``rows`` has a bigint ``row`` and a ``text``.
@@ -144,7 +148,7 @@ def repeated_ranges(rows: DataFrame, length: int, batches: int = 4) -> DataFrame
             # about one anchor in (length - width) / 2 bytes
             size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
             bits = filter_bits(2 * size // (length - width))
-            twice = build_filters(entries(rows, length, width, []).select("core"), bits)[1]
+            twice = build_filters(rows, bits, lambda batches: (b.column(0).to_numpy().view(np.uint64) for b in _entries(batches, length, length // 2, [])))[1]
             repeated = (spark.sparkContext.broadcast(twice), bits)
         now = stored(entries(rows, length, width, chosen, repeated), "suffixes")
         arrays = SuffixArrays()
@@ -180,30 +184,36 @@ def remove_repeats(docs: DataFrame, text_col: str = "text", keep: list[str] | No
     doc = F.struct(*[F.col(f"`{c}`") for c in (docs.columns if keep is None else keep)])
     rows = docs.select(F.xxhash64(doc, text).alias("row"), text.alias("text"), doc.alias("doc"))
     # The ranges are far smaller than the texts, which stream past them unsorted.
-    joined = rows.join(repeated_ranges(rows.select("row", "text"), length).hint("shuffle_hash"), "row", "left").select("doc", "text", "ranges")
+    # Only texts that may have any are shuffled.
+    ranges = stored(repeated_ranges(rows.select("row", "text"), length), "repeated-ranges")
+    bits = filter_bits(ranges.count())
+    bloom = docs.sparkSession.sparkContext.broadcast(build_filters(ranges.select("row"), bits)[0])
+    touched = F.arrow_udf(lambda row: pa.array(contains(bloom.value, bits, row.to_numpy().view(np.uint64))), "boolean")("row")
+    joined = rows.filter(touched).join(ranges.hint("shuffle_hash"), "row", "left").select("doc", "text", "ranges").unionByName(
+        rows.filter(~touched).select("doc", "text", F.lit(None).cast(ranges.schema["ranges"].dataType).alias("ranges")))
 
     def cut(batches):
         for batch in batches:
             data, at = utf8(batch.column(1))
-            ranges = batch.column(2)
-            kept, removed, spans = [], [], []
-            for k, (a, b) in enumerate(zip(at[:-1].tolist(), at[1:].tolist())):
-                if not ranges[k].is_valid:
-                    kept.append(data[a:b].tobytes())
-                    removed.append(0)
-                    spans.append(0)
-                    continue
-                start, stop = (ranges[k].values.field(f).to_numpy() for f in (0, 1))
-                reach = np.maximum.accumulate(stop)
-                new = np.append(True, start[1:] > reach[:-1])  # runs that touch are one
-                low, high = start[new], reach[np.append(new[1:], True)]
-                edges = [0, *np.stack([low, high], axis=1).ravel().tolist(), b - a]
-                parts = [data[a + x: a + y].tobytes() for x, y in zip(edges[::2], edges[1::2])]
-                kept.append(b"".join(p.decode(errors="ignore").encode() for p in parts) if whole_characters else b"".join(parts))
-                removed.append(int((high - low).sum()))
-                spans.append(len(low))
-            yield to_record_batch({"doc": batch.column(0), "kept": pa.array(kept, pa.binary()), "n_bytes": np.diff(at),
-                                   "n_removed": pa.array(removed, pa.int64()), "n_spans": pa.array(spans, pa.int64())})
+            for first, last in row_slices(at, OUTPUT_BYTES):
+                kept, removed, spans = [], [], []
+                for k in range(first, last):
+                    a, b, ranges = int(at[k]), int(at[k + 1]), batch.column(2)[k]
+                    parts, low, high = [data[a:b].tobytes()], np.zeros(0, int), np.zeros(0, int)
+                    if ranges.is_valid:
+                        start, stop = (ranges.values.field(f).to_numpy() for f in (0, 1))
+                        reach = np.maximum.accumulate(stop)
+                        new = np.append(True, start[1:] > reach[:-1])  # runs that touch are one
+                        low, high = start[new], reach[np.append(new[1:], True)]
+                        edges = [0, *np.stack([low, high], axis=1).ravel().tolist(), b - a]
+                        parts = [parts[0][x:y] for x, y in zip(edges[::2], edges[1::2])]
+                        if whole_characters:
+                            parts = [p.decode(errors="ignore").encode() for p in parts]
+                    kept.append(b"".join(parts))
+                    removed.append(int((high - low).sum()))
+                    spans.append(len(low))
+                yield to_record_batch({"doc": batch.column(0)[first:last], "kept": pa.array(kept, pa.binary()), "n_bytes": np.diff(at[first: last + 1]),
+                                       "n_removed": pa.array(removed, pa.int64()), "n_spans": pa.array(spans, pa.int64())})
 
     counts = [StructField(name, LongType()) for name in ("n_bytes", "n_removed", "n_spans")]
     return joined.mapInArrow(cut, StructType([joined.schema["doc"], StructField("kept", BinaryType()), *counts]))
