@@ -14,6 +14,7 @@ from ridetime.llm.packing import pack_documents
 from ridetime.llm.quality_classifier import classify_quality
 from ridetime.llm.quality_rules import judge_quality
 from ridetime.llm.simhash_dedup import simhash_components
+from ridetime.llm.substring_dedup import repeated_passages
 from ridetime.llm.suffix_dedup import remove_repeats
 from ridetime.llm.toxicity import grade_toxicity
 from ridetime.session import read_table
@@ -84,3 +85,8 @@ def toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Expected severity of toxic language per document, learned from labels outside the held-out fifth."""
     labels = read_table(spark, data_dir, "labels").filter(~_held_out()).select("doc_id", F.col("toxic").alias("label"))
     return grade_toxicity(_documents(spark, data_dir), labels)
+
+
+def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Passages that other documents hold too, word for word or nearly so."""
+    return repeated_passages(_documents(spark, data_dir))
