@@ -26,13 +26,14 @@ from ridetime.session import ship_package
 
 SHINGLE = 5
 HASHES = 3
+TIE_BITS = np.uint64(0xFFFFFF)
 
 
 def _passages(batches, length: int, reach: int, repeated=None):
     """Chosen passages of ``length`` shingles, one at least among ``reach`` starts in a row.
 
-    Yields row, first word, signature, content hash and shingles (one line per
-    passage); ``repeated`` is a filter of the signatures that may occur twice.
+    Yields row, first word, signature, content hash, shingles (one line per
+    passage) and document id; ``repeated`` is a filter of the signatures that may occur twice.
     """
     for batch in batches:
         data, at = utf8(batch.column(1))
@@ -50,7 +51,9 @@ def _passages(batches, length: int, reach: int, repeated=None):
                 signature = mix64(signature + sliding_min(mix64(shingles ^ np.uint64(k + 1)), length))
             span = length + SHINGLE - 1
             inside = words.row[: len(signature)] == words.row[span - 1: span - 1 + len(signature)]
-            order = np.where(inside, mix64(signature ^ shingles[: len(signature)]), np.uint64(2**64 - 1))
+            # signature first, so that few of the overlapping passages with one signature are chosen
+            order = (signature & ~TIE_BITS) | (shingles[: len(signature)] & TIE_BITS)
+            order = np.where(inside, order, np.uint64(2**64 - 1))
             # a start is chosen if it is the smallest of some `reach` starts in its row
             padded = np.concatenate([order, np.full(reach - 1, 2**64 - 1, np.uint64)])
             least = sliding_min(padded, reach)
@@ -64,7 +67,8 @@ def _passages(batches, length: int, reach: int, repeated=None):
             for k in range(length):
                 hashed = mix64(hashed + content[:, k])
             row_start = np.searchsorted(words.row, words.row[start])
-            yield ids[first + words.row[start]], start - row_start, signature[start], hashed, content
+            owner = first + words.row[start]
+            yield ids[owner], start - row_start, signature[start], hashed, content, batch.column(2).take(pa.array(owner))
 
 
 def _similar(content: np.ndarray, least: float) -> list[tuple[int, int]]:
@@ -85,16 +89,18 @@ def _similar(content: np.ndarray, least: float) -> list[tuple[int, int]]:
 
 
 def _verified(batches, least: float):
-    """Links between the contents of passages with equal signatures, which come one after another."""
+    """Links between the contents of passages with equal signatures, sorted by both."""
 
     def links(group):
-        content = np.stack([np.frombuffer(r["shingles"], np.uint64) for r in group])
+        content = np.stack([np.frombuffer(r["shingles"], np.uint32) for r in group])
         found = _similar(content, least) if len(group) > 1 else []
         return to_record_batch({x: pa.array([group[pair[k]]["content"] for pair in found], pa.int64()) for k, x in enumerate("ab")})
 
     group = []
     for batch in batches:
         for row in batch.to_pylist():
+            if group and row["content"] == group[-1]["content"]:
+                continue
             if group and row["signature"] != group[0]["signature"]:
                 yield links(group)
                 group = []
@@ -119,39 +125,43 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     spark = docs.sparkSession
     ship_package(spark)
     length, reach = words - SHINGLE + 1, sure_words - words + 1
-    rows = docs.select(F.xxhash64(id_col, text_col).alias("row"), F.col(text_col).alias("text"))
+    rows = docs.select(F.xxhash64(id_col, text_col).alias("row"), F.col(text_col).alias("text"), F.col(id_col).alias("id"))
     size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     bits = filter_bits(size // (3 * reach))
-    twice = build_filters(rows, bits, lambda batches: (p[2] for p in _passages(batches, length, reach)))[1]
+
+    def once_per_row(batches):
+        for row, _, signature, *_ in _passages(batches, length, reach):
+            yield signature[np.unique(row.view(np.uint64) ^ signature, return_index=True)[1]]
+
+    twice = build_filters(rows, bits, once_per_row)[1]
     repeated = (spark.sparkContext.broadcast(twice), bits)
 
     def found(batches):
-        for row, start, signature, content, _ in _passages(batches, length, reach, repeated):
-            yield to_record_batch({"row": row, "start": start, "signature": signature.view(np.int64), "content": content.view(np.int64)})
-
-    passages = stored(rows.mapInArrow(found, "row bigint, start bigint, signature bigint, content bigint"), "passages")
-    contents = stored(passages.groupBy("signature", "content").agg(F.min("row").alias("row")), "passage-contents")
-    mixed = contents.groupBy("signature").agg(F.min("content").alias("a"), F.max("content").alias("b")).filter("a != b").select("signature")
+        for row, start, signature, content, _, owner in _passages(batches, length, reach, repeated):
+            yield to_record_batch({"id": owner, "row": row, "start": start, "signature": signature.view(np.int64), "content": content.view(np.int64)})
+
+    passages = stored(rows.mapInArrow(found, f"id {docs.schema[id_col].dataType.simpleString()}, row bigint, start bigint, signature bigint, content bigint"), "passages")
+    contents = stored(passages.groupBy("signature", "content").agg(F.min("row").alias("row"), F.max("row").alias("last_row"),
+                                                                          F.min("id").alias("first_id"), F.count("*").alias("passages")), "passage-contents")
+    mixed = contents.groupBy("signature").agg(F.min("content").alias("a"), F.max("content").alias("b"), F.min("row").alias("c"), F.max("last_row").alias("d"))
+    mixed = mixed.filter("a != b and c != d").select("signature")
     # one passage of each content, told by its row and content, hands in its shingles for comparison
     asked = stored(contents.join(mixed, "signature", "left_semi").select(F.col("row").bitwiseXOR(F.col("content")).alias("item")), "passages-to-compare")
     asked_bits = filter_bits(asked.count(), 16)
     wanted = spark.sparkContext.broadcast(build_filters(asked, asked_bits)[0])
 
     def shingles(batches):
-        for row, _, signature, content, lines in _passages(batches, length, reach, repeated):
+        for row, _, signature, content, lines, _ in _passages(batches, length, reach, repeated):
             keep = np.flatnonzero(contains(wanted.value, asked_bits, row.view(np.uint64) ^ content))
             yield to_record_batch({"signature": signature[keep].view(np.int64), "content": content[keep].view(np.int64),
-                                   "shingles": pa.array([lines[k].tobytes() for k in keep], pa.binary())})
+                                   "shingles": pa.array([lines[k].astype(np.uint32).tobytes() for k in keep], pa.binary())})
 
-    compared = rows.mapInArrow(shingles, "signature bigint, content bigint, shingles binary").dropDuplicates(["signature", "content"])
-    links = compared.repartition("signature").sortWithinPartitions("signature").mapInArrow(lambda b: _verified(b, similarity), "a bigint, b bigint")
+    compared = rows.mapInArrow(shingles, "signature bigint, content bigint, shingles binary")
+    links = compared.repartition("signature").sortWithinPartitions("signature", "content").mapInArrow(lambda b: _verified(b, similarity), "a bigint, b bigint")
     roots = components(links)
-    classes = contents.select("content").distinct().join(roots, F.col("content") == F.col("node"), "left").select(
-        "content", F.coalesce("root", "content").alias("passage_id"))
-    named = stored(passages.join(stored(classes, "passage-classes"), "content").select("row", "start", "passage_id"), "named-passages")
-    owners = docs.select(F.xxhash64(id_col, text_col).alias("row"), F.col(id_col).alias("id"))
-    named = stored(named.join(owners, "row"), "owned-passages")
-    shared = stored(named.groupBy("passage_id").agg(F.min("id").alias("first_id"), F.max("id").alias("last_id"), F.count("*").alias("passages"))
-                    .filter("first_id != last_id").drop("last_id"), "shared-passages")
-    return named.join(shared, "passage_id").select(F.col("id").alias(id_col), F.col("start").alias("first_word"),
+    named = contents.join(roots, F.col("content") == F.col("node"), "left").withColumn("passage_id", F.coalesce("root", "content"))
+    classes = named.groupBy("passage_id").agg(F.min("row").alias("a"), F.max("last_row").alias("b"), F.min("first_id").alias("first_id"),
+                                              F.sum("passages").alias("passages")).filter("a != b").drop("a", "b")
+    shared = stored(named.select("content", "passage_id").join(classes, "passage_id"), "shared-passages")
+    return passages.join(shared, "content").select(F.col("id").alias(id_col), F.col("start").alias("first_word"),
                                                    (F.col("start") + words - 1).alias("last_word"), "passage_id", "first_id", "passages")
