@@ -9,11 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ridetime.functions.text import trimmed
 from ridetime.functions.projection import lcc_inverse_from_constants, with_lcc_constants
 
-# a zone table is small: a few partitions are enough to spread its vertices
-MAX_SHAPE_PARTITIONS = 16
-
 
 def zone_vertices(shapes: DataFrame) -> DataFrame:
     """One row per vertex with 0-based ``part``, ``ring``, ``seq``, metres and degrees.
@@ -21,11 +19,11 @@ def zone_vertices(shapes: DataFrame) -> DataFrame:
     Columns: zone_row, location_id, part, ring, seq, x, y, lon, lat.
 
     The projection constants are derived once per shape record, and the
-    records are spread over a few partitions before they are exploded, since a
+    records are spread over all cores before they are exploded, since a
     zone table is one small file but holds tens of thousands of vertices.
     """
     spark = shapes.sparkSession
-    parts = max(1, min(spark.sparkContext.defaultParallelism, MAX_SHAPE_PARTITIONS))
+    parts = spark.sparkContext.defaultParallelism
     s = with_lcc_constants(shapes.select("zone_row", "location_id", "crs", "shape")
                            .repartition(parts, "zone_row"), "crs")
     const = [c for c in s.columns if c.startswith("_lcc_")]
@@ -93,7 +91,7 @@ def zone_shape_audit(shapes: DataFrame) -> DataFrame:
     per_id = Window.partitionBy("location_id")
     return shapes.select(
         "zone_row", "location_id",
-        F.trim(F.col("zone_name")).alias("name"),
+        trimmed(F.col("zone_name")).alias("name"),
         F.size("shape").alias("parts"),
         F.aggregate("shape", F.lit(0), lambda acc, p: acc + F.greatest(F.size(p) - 1, F.lit(0))).alias("holes"),
         F.aggregate(rings, F.lit(0), lambda acc, r: acc + F.size(r)).alias("vertices"),

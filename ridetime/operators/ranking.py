@@ -33,10 +33,7 @@ def range_partitions(df: DataFrame, max_partitions: int = 100_000) -> int:
     """
     spark = df.sparkSession
     base = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    try:
-        size = int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes().toString())
-    except Exception:
-        return base
+    size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
     return int(min(max(base, -(-size // TARGET_PARTITION_BYTES)), max_partitions))
 
 

@@ -173,9 +173,9 @@ def training_batches(spark: SparkSession, data_dir: str, batch_size: int = 65_53
 
 
 def epoch_batch_order(spark: SparkSession, data_dir: str, epochs: int = 100, seed: int = 7,
-                      batch_size: int = 65_536) -> DataFrame:
+                      batch_size: int = 65_536, take_size: int = 100_000) -> DataFrame:
     """A seeded order of the training batches for every epoch."""
-    return _epoch_batch_order(training_batches(spark, data_dir, batch_size), epochs, seed)
+    return _epoch_batch_order(training_batches(spark, data_dir, batch_size, take_size), epochs, seed)
 
 
 def encode_features(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,9 +9,10 @@ loss and calibration tables, as in training.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Window, Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ridetime.functions.text import trimmed
 from ridetime.functions.dates import trip_duration
 from ridetime.functions.distributions import (DEFAULT_LEVELS, DISTRIBUTION_FAMILIES, LOGNORMAL, QUANTILE,
                                               central_interval, crps, dist_cdf, dist_mean,
@@ -29,7 +30,7 @@ FORECAST_COLUMNS = ["trip_id", "model_name", "forecast_id", "family", "loc", "sc
 
 def normalise_family(c: Column | str) -> Column:
     c = F.col(c) if isinstance(c, str) else c
-    return F.lower(F.trim(c))
+    return F.lower(trimmed(c))
 
 
 def latest(forecasts: DataFrame) -> DataFrame:
@@ -191,7 +192,8 @@ def forecast_calibration_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 def forecast_calibration_sample(spark: SparkSession, data_dir: str, size: int = 1000) -> DataFrame:
     """The calibration rows of the ``size`` smallest trip ids per model, fractions ranked over all rows."""
     curve = forecast_calibration_curve(spark, data_dir)
-    ranked = ordered_rank(curve, ["model_name"], ["trip_id"], rank_col="_k")
+    # a rank with an upper bound keeps only the leading rows of each task before the shuffle
+    ranked = curve.withColumn("_k", F.row_number().over(Window.partitionBy("model_name").orderBy("trip_id")))
     return ranked.where(F.col("_k") <= size).select("model_name", "trip_id", "pct", "frac")
 
 

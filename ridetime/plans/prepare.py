@@ -7,8 +7,6 @@ the shared work folder and reused while complete.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,7 +16,7 @@ from ridetime.operators.geometry import zone_summary
 from ridetime.operators.splitting import assign_splits, check_fractions
 from ridetime.operators.stats import feature_stats, read_stats, write_stats
 from ridetime.session import (broadcast_if_small, is_complete, keyed_dir, path_exists, read_table,
-                              table_path)
+                              table_path, table_version)
 from ridetime.sources.splits import read_splits, write_splits
 from ridetime.sources.trips import scan_raw_trips
 
@@ -40,7 +38,7 @@ def zone_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     arithmetic is heavy, so every later job reads the stored table instead
     of recomputing it.
     """
-    path, done = _artifact_dir(spark, "zones", os.path.abspath(data_dir))
+    path, done = _artifact_dir(spark, "zones", table_version(spark, data_dir, "zone_shapes"))
     if not done:
         zone_summary(read_table(spark, data_dir, "zone_shapes")).coalesce(1) \
             .write.mode("errorifexists").parquet(path)
@@ -62,7 +60,11 @@ def split_rows(spark: SparkSession, data_dir: str, fractions=DEFAULT_FRACTIONS,
 
 def _artifact_dir(spark: SparkSession, prefix: str, *parts) -> tuple[str, bool]:
     """First complete attempt folder for an artifact, or the first unused one to build in."""
-    base = keyed_dir(spark, prefix, LAYOUT_VERSION, *parts)
+    return _attempt_dir(spark, keyed_dir(spark, prefix, LAYOUT_VERSION, *parts))
+
+
+def _attempt_dir(spark: SparkSession, base: str) -> tuple[str, bool]:
+    """As ``_artifact_dir``, for a base path; a folder that a killed write left behind is passed over."""
     for attempt in range(100):
         d = f"{base}-{attempt}"
         if is_complete(spark, d):
@@ -76,7 +78,7 @@ def prepared_splits(spark: SparkSession, data_dir: str, fractions=DEFAULT_FRACTI
                     seed: int = DEFAULT_SEED) -> str:
     """Folder of the written splits for ``data_dir``; builds them on first use."""
     fractions = check_fractions(fractions)
-    path, done = _artifact_dir(spark, "splits", os.path.abspath(data_dir), fractions, seed)
+    path, done = _artifact_dir(spark, "splits", table_version(spark, data_dir, "taxi_trips", "zone_shapes"), fractions, seed)
     if not done:
         write_splits(split_rows(spark, data_dir, fractions, seed), path)
     return path
@@ -89,8 +91,8 @@ def stats_path(splits_path: str) -> str:
 
 def training_stats(spark: SparkSession, splits_path: str) -> DataFrame:
     """Statistics of the train split, written as JSON next to the splits on first use."""
-    path = stats_path(splits_path)
-    if not is_complete(spark, path):
+    path, done = _attempt_dir(spark, stats_path(splits_path))
+    if not done:
         train = read_splits(spark, splits_path).where(F.col("split") == "train")
         write_stats(feature_stats(train, NUMERIC_FEATURES, INT_FEATURES), path)
     return read_stats(spark, path)
@@ -99,7 +101,3 @@ def training_stats(spark: SparkSession, splits_path: str) -> DataFrame:
 def prepared_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored feature rows of every split, as the later jobs read them."""
     return read_splits(spark, prepared_splits(spark, data_dir))
-
-
-def feature_table_columns() -> list[str]:
-    return list(FEATURE_COLUMNS)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ridetime.functions.dates import trip_duration
 from ridetime.operators.features import distance_ok, duration_ok
-from ridetime.session import broadcast_if_small, fresh_dir, keyed_dir, read_table, table_path
+from ridetime.session import broadcast_if_small, fresh_dir, read_table, table_path
 from ridetime.sources.trips import (RAW_TRIP_SCHEMA, current_trip_rows, land_trip_files,
                                     reingest_reissued, to_trip_schema)
 
@@ -27,10 +27,10 @@ def collect_trip_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the monthly trip files into one trip table with one schema.
 
     Each file is read on its own and cast to the common schema; the table is
-    partitioned by source file, so landing the same files again replaces
-    their months instead of appending them twice.
+    partitioned by source file. Every call lands into a folder of its own, so
+    frames returned earlier stay readable and withdrawn months do not linger.
     """
-    table = keyed_dir(spark, "landed", os.path.abspath(data_dir))
+    table = fresh_dir(spark, "landed")
     return land_trip_files(spark, trip_input_files(data_dir), table)
 
 
@@ -40,7 +40,7 @@ def reingest_reissued_month(spark: SparkSession, data_dir: str) -> DataFrame:
     Only the reissued file's partition is overwritten; rerunning gives the
     same table.
     """
-    table = keyed_dir(spark, "reingested", os.path.abspath(data_dir))
+    table = fresh_dir(spark, "reingested")
     land_trip_files(spark, trip_input_files(data_dir), table)
     return reingest_reissued(spark, read_table(spark, data_dir, "trips_reissued"), table)
 

@@ -51,6 +51,22 @@ def keyed_dir(spark: SparkSession, prefix: str, *parts) -> str:
     return f"{shared_dir(spark)}/{prefix}-{key}"
 
 
+def table_version(spark: SparkSession, data_dir: str, *names: str) -> str:
+    """Path, length and modification time of every file of the named tables.
+
+    As part of an artifact's key it makes new, changed and withdrawn files
+    lead to a new artifact.
+    """
+    found = []
+    for name in names:
+        fs, root = _fs_path(spark, table_path(data_dir, name))
+        files = fs.listFiles(root, True)
+        while files.hasNext():
+            f = files.next()
+            found.append(f"{f.getPath()} {f.getLen()} {f.getModificationTime()}")
+    return "\n".join(sorted(found))
+
+
 def _fs_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)

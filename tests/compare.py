@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
 import math
 import os
 
@@ -11,6 +12,19 @@ import duckdb
 TABLES = ("taxi_trips", "trips_reissued", "trip_forecasts", "score_requests", "epoch_log", "zone_shapes")
 
 
+def request_instance() -> dict:
+    """The first instance of the first well-formed request in the small test tables."""
+    path = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001", "score_requests.parquet")
+    for (body,) in duckdb.execute("SELECT body FROM read_parquet(?) ORDER BY request_id, received_at", [path]).fetchall():
+        try:
+            first = json.loads(body)["instances"][0]
+        except (ValueError, IndexError):
+            continue
+        if len(first) == 12 and all(len(v) == 1 and not isinstance(v[0], str) for v in first.values()):
+            return first
+    raise LookupError("no well-formed request")
+
+
 def duckdb_rows(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
     con = duckdb.connect()
     for t in TABLES:

@@ -69,3 +69,25 @@ def test_seeded_draws_follow_each_forecast(spark, data_root):
     both = draws.join(other, ["trip_id", "model_name"])
     assert both.count() == draws.count()
     assert both.where(F.col("draw") == F.col("other")).count() == 0
+
+
+def test_splits_follow_changes_of_the_trip_table(spark, small_dir, tmp_path):
+    import shutil
+
+    from ridetime.plans.prepare import prepared_features
+
+    shutil.copy(f"{small_dir}/zone_shapes.parquet", tmp_path / "zone_shapes.parquet")
+    trips = spark.read.parquet(f"{small_dir}/taxi_trips.parquet")
+    trips.write.parquet(str(tmp_path / "taxi_trips.parquet"))
+    before = prepared_features(spark, str(tmp_path))
+    rows = before.count()
+    trips.where("source_file < 'trips_2024-03'").write.mode("overwrite").parquet(str(tmp_path / "taxi_trips.parquet"))
+    after = prepared_features(spark, str(tmp_path))
+    assert {r[0] for r in after.select("source_file").distinct().collect()} == {"trips_2024-01.parquet", "trips_2024-02.parquet"}
+    assert before.count() == rows
+
+
+def test_white_space_of_every_kind_is_trimmed(spark):
+    from ridetime.functions.text import trimmed
+
+    assert spark.createDataFrame([("\t a b\r\n",)], "t string").select(trimmed("t")).first()[0] == "a b"
