@@ -18,6 +18,7 @@ from ridetime.plans.prepare import prepared_features, prepared_splits, training_
 from ridetime.session import broadcast_if_small, broadcast_small_result, read_table
 from ridetime.sources.splits import assign_batches, epoch_batch_order as _epoch_batch_order
 from ridetime.sources.splits import scan_split, take_rows as _take_rows
+from ridetime.sources.trips import read_trips
 
 PREPROCESS_COLUMNS = list(FEATURE_COLUMNS) + ["split"]
 
@@ -64,7 +65,7 @@ def clean_trip_durations(spark: SparkSession, data_dir: str, with_hour: bool = F
     trips: the check is a semi-join on the distinct ids. ``with_hour`` adds
     the hour of pickup (0-23).
     """
-    trips = read_table(spark, data_dir, "taxi_trips")
+    trips = read_trips(spark, data_dir)
     ids = broadcast_if_small(read_table(spark, data_dir, "zone_shapes").select("location_id").distinct())
     d = trip_duration("tpep_pickup_datetime", "tpep_dropoff_datetime")
     df = (trips.withColumn("seconds", d)

@@ -22,6 +22,7 @@ from ridetime.functions.distributions import (DEFAULT_LEVELS, DISTRIBUTION_FAMIL
 from ridetime.operators.histograms import equal_width_histogram, fixed_bin_histogram, is_finite
 from ridetime.operators.ranking import ordered_rank
 from ridetime.session import fresh_dir, read_table
+from ridetime.sources.trips import read_trips
 
 FAMILIES = (LOGNORMAL, "normal", QUANTILE)
 N_LEVELS = len(DEFAULT_LEVELS)
@@ -51,7 +52,7 @@ def trip_observations(spark: SparkSession, data_dir: str, with_hour: bool = Fals
 
     ``with_hour`` adds ``pickup_hour`` (0-23).
     """
-    trips = read_table(spark, data_dir, "taxi_trips")
+    trips = read_trips(spark, data_dir)
     y = trip_duration("tpep_pickup_datetime", "tpep_dropoff_datetime")
     hour = [F.min(F.hour("tpep_pickup_datetime")).alias("pickup_hour")] if with_hour else []
     return trips.groupBy("trip_id").agg(F.min(y).alias("y"), F.min("PULocationID").alias("pickup_location_id"),

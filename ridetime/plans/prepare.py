@@ -26,11 +26,6 @@ DEFAULT_SEED = 20240101
 LAYOUT_VERSION = 2
 
 
-def raw_trips_with_order(spark: SparkSession, path: str) -> DataFrame:
-    """Raw trip rows with their record order: file name and row index in that file."""
-    return scan_raw_trips(spark, path)
-
-
 def zone_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     """The zone summary, computed once per zone table and stored, then broadcast after a size check.
 
@@ -47,7 +42,7 @@ def zone_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean, zone-enriched feature rows of all trips, with their record order columns."""
-    trips = raw_trips_with_order(spark, table_path(data_dir, "taxi_trips"))
+    trips = scan_raw_trips(spark, table_path(data_dir, "taxi_trips"))
     return trip_features(trips, zone_dimension(spark, data_dir), extra=("record_file", "record_pos"))
 
 

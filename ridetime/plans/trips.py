@@ -11,7 +11,7 @@ from ridetime.functions.dates import trip_duration
 from ridetime.operators.features import distance_ok, duration_ok
 from ridetime.session import broadcast_if_small, fresh_dir, read_table, table_path
 from ridetime.sources.trips import (RAW_TRIP_SCHEMA, current_trip_rows, land_trip_files,
-                                    reingest_reissued, to_trip_schema)
+                                    read_trips, reingest_reissued, to_trip_schema)
 
 FILE_NAME_PATTERN = r"^trips_(\d{4})-(\d{2})\.parquet$"
 TRIP_COMPARE_COLUMNS = ("VendorID", "tpep_pickup_datetime", "tpep_dropoff_datetime", "PULocationID",
@@ -19,14 +19,14 @@ TRIP_COMPARE_COLUMNS = ("VendorID", "tpep_pickup_datetime", "tpep_dropoff_dateti
 
 
 def trip_input_files(data_dir: str) -> list[str]:
-    """The delivered trip files of a data folder (here one Parquet file holding every month)."""
+    """The delivered trip files of a data folder: one Parquet file or a folder of them."""
     return [table_path(data_dir, "taxi_trips")]
 
 
 def collect_trip_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the monthly trip files into one trip table with one schema.
 
-    Each file is read on its own and cast to the common schema; the table is
+    Each file is read with its own column types and cast to the common schema; the table is
     partitioned by source file. Every call lands into a folder of its own, so
     frames returned earlier stay readable and withdrawn months do not linger.
     """
@@ -62,7 +62,7 @@ def current_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def duplicate_trip_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trip records landed more than once, with their number of copies."""
-    trips = read_table(spark, data_dir, "taxi_trips")
+    trips = read_trips(spark, data_dir)
     return (trips.groupBy("trip_id")
             .agg(F.min("source_file").alias("source_file"), F.count(F.lit(1)).alias("copies"))
             .where(F.col("copies") >= 2)
@@ -71,7 +71,7 @@ def duplicate_trip_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def late_rows_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per file: rows whose pickup lies before or after the month the file stands for."""
-    trips = read_table(spark, data_dir, "taxi_trips")
+    trips = read_trips(spark, data_dir)
     year = F.regexp_extract("source_file", FILE_NAME_PATTERN, 1).cast("int")
     month = F.regexp_extract("source_file", FILE_NAME_PATTERN, 2).cast("int")
     start = F.make_timestamp_ntz(year, month, F.lit(1), F.lit(0), F.lit(0), F.lit(0))
@@ -87,7 +87,7 @@ def late_rows_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hourly_trip_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per pickup hour: record rows, distinct trips and mean clean duration."""
-    trips = read_table(spark, data_dir, "taxi_trips")
+    trips = read_trips(spark, data_dir)
     dur = trip_duration("tpep_pickup_datetime", "tpep_dropoff_datetime")
     df = trips.select(F.date_trunc("hour", "tpep_pickup_datetime").cast("timestamp_ntz").alias("hour"),
                       "trip_id", dur.alias("d"))
@@ -99,7 +99,7 @@ def hourly_trip_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def zone_trip_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw pickup and dropoff counts per location id, its share of pickups and whether it has a shape."""
-    trips = read_table(spark, data_dir, "taxi_trips")
+    trips = read_trips(spark, data_dir)
     ids = trips.select(F.explode(F.array(
         F.struct(F.col("PULocationID").alias("location_id"), F.lit(1).alias("pu"), F.lit(0).alias("do")),
         F.struct(F.col("DOLocationID").alias("location_id"), F.lit(0).alias("pu"), F.lit(1).alias("do")))).alias("r"))
@@ -120,7 +120,7 @@ QUALITY_REASONS = ("bad_duration", "bad_distance", "unknown_zone", "missing_valu
 
 def trip_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every raw trip row with the first cleaning rule it fails, or ``passed``."""
-    trips = read_table(spark, data_dir, "taxi_trips")
+    trips = read_trips(spark, data_dir)
     ids = broadcast_if_small(read_table(spark, data_dir, "zone_shapes").select("location_id").distinct())
     d = trip_duration("tpep_pickup_datetime", "tpep_dropoff_datetime")
     pu = ids.select(F.col("location_id").alias("PULocationID"), F.lit(True).alias("pu_known"))
@@ -151,7 +151,7 @@ def reissue_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     compared at two decimals; null equals null and NaN equals NaN.
     """
     new_raw = read_table(spark, data_dir, "trips_reissued")
-    trips = read_table(spark, data_dir, "taxi_trips")
+    trips = read_trips(spark, data_dir)
     files = broadcast_if_small(new_raw.select("source_file").distinct())
     old = current_trip_rows(to_trip_schema(trips.join(files, "source_file", "left_semi")))
     old_types = dict((f.name, f.dataType) for f in trips.schema.fields)
@@ -181,7 +181,7 @@ def approx_distinct_trips_by_zone_month(spark: SparkSession, data_dir: str) -> D
     Each group keeps an HLL sketch instead of its trip ids, so the shuffle
     carries one small sketch per group and task.
     """
-    trips = read_table(spark, data_dir, "taxi_trips").where(F.col("PULocationID").isNotNull())
+    trips = read_trips(spark, data_dir).where(F.col("PULocationID").isNotNull())
     df = trips.select(F.col("PULocationID").alias("pickup_location_id"),
                       F.date_format("tpep_pickup_datetime", "yyyy-MM").alias("month"), "trip_id")
     return df.groupBy("pickup_location_id", "month").agg(

@@ -51,6 +51,27 @@ def keyed_dir(spark: SparkSession, prefix: str, *parts) -> str:
     return f"{shared_dir(spark)}/{prefix}-{key}"
 
 
+def data_files(spark: SparkSession, path: str) -> list[str]:
+    """The Parquet files of a table in name order: the path itself, or every visible one below a folder."""
+    fs, root = _fs_path(spark, path)
+    base = str(fs.makeQualified(root))
+    files, found = fs.listFiles(root, True), []
+    while files.hasNext():
+        f = str(files.next().getPath())
+        hidden = any(part.startswith(("_", ".")) for part in f[len(base):].split("/"))
+        if f.endswith(".parquet") and not hidden:
+            found.append(f)
+    return sorted(found)
+
+
+def stream_source(spark: SparkSession, path: str) -> tuple[str, str | None]:
+    """Folder and file-name filter under which a file stream finds a table stored as one file or as a folder."""
+    fs, jpath = _fs_path(spark, path)
+    if fs.getFileStatus(jpath).isDirectory():
+        return path, None
+    return os.path.dirname(path), os.path.basename(path)
+
+
 def table_version(spark: SparkSession, data_dir: str, *names: str) -> str:
     """Path, length and modification time of every file of the named tables.
 

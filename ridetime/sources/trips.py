@@ -7,11 +7,15 @@ The landed table has one schema (:data:`RAW_TRIP_SCHEMA`) and is partitioned by
 from __future__ import annotations
 
 from collections.abc import Iterable
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from py4j.protocol import Py4JJavaError
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ridetime.session import data_files, table_path
+
 RAW_COLUMNS = ("VendorID", "tpep_pickup_datetime", "tpep_dropoff_datetime", "PULocationID",
                "DOLocationID", "trip_distance", "passenger_count")
 
@@ -30,40 +34,59 @@ RAW_TRIP_SCHEMA = T.StructType([
 ])
 
 
-def to_trip_schema(df: DataFrame) -> DataFrame:
-    """Cast one file's columns to :data:`RAW_TRIP_SCHEMA`, in its order.
+def to_trip_schema(df: DataFrame, *extra: Column) -> DataFrame:
+    """Cast one file's columns to :data:`RAW_TRIP_SCHEMA`, in its order, followed by ``extra``.
 
     Integers widen to bigint, floats widen to double exactly (a float32 value
     keeps its binary value), and counts stored as integers become double.
     Nulls and NaN pass through.
     """
-    return df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in RAW_TRIP_SCHEMA.fields])
+    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in RAW_TRIP_SCHEMA.fields], *extra)
 
 
-def scan_raw_trips(spark: SparkSession, folder: str) -> DataFrame:
-    """Every ``*.parquet`` file of a folder (other files are skipped), with record identity.
+def _read_by_types(spark: SparkSession, path: str, files: list[str] | None) -> list[DataFrame]:
+    """One frame per run of files that share their column types; ``files`` None means the whole table.
 
-    ``record_file`` and ``record_pos`` (file name and row index inside it)
-    identify each delivered row, copies included, without a key column.
+    Spark compares the footers of all files in one job. Only where types
+    differ is the list halved and tried again, so the number of jobs grows
+    with the changes of type in name order, not with the files.
+    """
+    reader = spark.read.option("mergeSchema", "true").option("pathGlobFilter", "*.parquet")
+    try:
+        if files is None:
+            return [reader.parquet(path)]
+        return [reader.option("basePath", path).parquet(*files)]  # keeps the folder's partition columns
+    except Py4JJavaError as e:
+        if "CANNOT_MERGE_SCHEMAS" not in str(e) or files is not None and len(files) < 2:
+            raise
+    files = files or data_files(spark, path)
+    half = len(files) // 2
+    return _read_by_types(spark, path, files[:half]) + _read_by_types(spark, path, files[half:])
+
+
+def scan_raw_trips(spark: SparkSession, path: str) -> DataFrame:
+    """Every ``*.parquet`` file of a trip table in one schema, with record identity.
+
+    Each file is read with its own column types, since one month may store a
+    column as bigint and another as double. ``record_file`` and ``record_pos``
+    (file name and row index inside it) identify each delivered row, copies
+    included, without a key column.
     """
-    return (spark.read.option("pathGlobFilter", "*.parquet").parquet(folder)
-            .withColumn("record_file", F.col("_metadata.file_name"))
-            .withColumn("record_pos", F.col("_metadata.row_index")))
+    frames = [to_trip_schema(f, F.col("_metadata.file_name").alias("record_file"),
+                             F.col("_metadata.row_index").alias("record_pos"))
+              for f in _read_by_types(spark, path, None)]
+    return reduce(DataFrame.unionByName, frames)
 
 
 def read_trip_files(spark: SparkSession, paths: Iterable[str]) -> DataFrame:
-    """Read each file on its own, with its own column types, and union them in one schema.
+    """The rows of trip files or folders, each file read with its own column types, in one schema."""
+    frames = [to_trip_schema(f) for p in paths for f in _read_by_types(spark, p, None)]
+    return reduce(DataFrame.unionByName, frames) if frames else spark.createDataFrame([], RAW_TRIP_SCHEMA)
 
-    Reading files separately avoids schema merging, which fails when one month
-    stores a column as bigint and another as double.
-    """
-    frames = [to_trip_schema(spark.read.parquet(p)) for p in paths]
-    if not frames:
-        return spark.createDataFrame([], RAW_TRIP_SCHEMA)
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
+
+def read_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The trip table of a data folder in :data:`RAW_TRIP_SCHEMA`."""
+    return read_trip_files(spark, [table_path(data_dir, "taxi_trips")])
 
 
 def write_trip_table(df: DataFrame, table_path: str) -> None:
@@ -95,25 +118,6 @@ def land_trip_files(spark: SparkSession, paths: Iterable[str], table_path: str)
     return read_trip_table(spark, table_path)
 
 
-def replace_reissued(trips: DataFrame, reissued: DataFrame) -> DataFrame:
-    """The trip table after reissued files replace their months.
-
-    Every ``source_file`` present in ``reissued`` loses all of its old rows and
-    gains every reissued row; other files keep their rows, copies included.
-    Matching is exact and case-sensitive. Applying the same reissue twice gives
-    the same result as applying it once.
-    """
-    new = to_trip_schema(reissued)
-    files = new.select("source_file").distinct()
-    kept = trips.join(F.broadcast(files) if _small(files) else files, "source_file", "left_anti")
-    return to_trip_schema(kept).unionByName(new)
-
-
-def _small(files: DataFrame) -> bool:
-    # the number of reissued files is bounded by the number of months delivered
-    return files.limit(100_001).count() <= 100_000
-
-
 def reingest_reissued(spark: SparkSession, reissued: DataFrame, table_path: str) -> DataFrame:
     """Overwrite only the reissued months' partitions of a landed table; idempotent."""
     write_trip_table(to_trip_schema(reissued), table_path)

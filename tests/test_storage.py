@@ -3,15 +3,16 @@
 from __future__ import annotations
 
 import os
+import shutil
 
 import pytest
 from pyspark.sql import functions as F
 
 from ridetime.functions.distributions import normal_quantile
-from ridetime.operators.features import INT_FEATURES, NUMERIC_FEATURES
+from ridetime.operators.features import INT_FEATURES, NUMERIC_FEATURES, trip_features
 from ridetime.operators.stats import feature_stats, read_stats, stats_dict, write_stats
 from ridetime.plans import forecasts
-from ridetime.plans.prepare import prepared_features, prepared_splits, split_rows
+from ridetime.plans.prepare import prepared_features, prepared_splits, split_rows, zone_dimension
 from ridetime.session import fresh_dir, table_path
 from ridetime.sources.splits import write_splits
 from ridetime.sources.trips import land_trip_files, read_trip_table, reingest_reissued
@@ -72,8 +73,6 @@ def test_seeded_draws_follow_each_forecast(spark, data_root):
 
 
 def test_splits_follow_changes_of_the_trip_table(spark, small_dir, tmp_path):
-    import shutil
-
     from ridetime.plans.prepare import prepared_features
 
     shutil.copy(f"{small_dir}/zone_shapes.parquet", tmp_path / "zone_shapes.parquet")
@@ -91,3 +90,25 @@ def test_white_space_of_every_kind_is_trimmed(spark):
     from ridetime.functions.text import trimmed
 
     assert spark.createDataFrame([("\t a b\r\n",)], "t string").select(trimmed("t")).first()[0] == "a b"
+
+
+def test_months_with_other_column_types_are_read_alike(spark, small_dir, tmp_path):
+    """A table of monthly files, one with bigint passenger counts and float distances, equals the uniform table."""
+    from ridetime.plans.features import preprocess_trips
+    from ridetime.plans.trips import collect_trip_files
+
+    shutil.copy(f"{small_dir}/zone_shapes.parquet", tmp_path / "zone_shapes.parquet")
+    trips = spark.read.parquet(f"{small_dir}/taxi_trips.parquet").where("passenger_count = passenger_count")
+    trips = trips.withColumns({"passenger_count": F.floor("passenger_count").cast("double"),
+                               "trip_distance": F.col("trip_distance").cast("float").cast("double")})
+    other = {"trips_2024-02.parquet": {"passenger_count": "bigint"},
+             "trips_2024-05.parquet": {"trip_distance": "float", "VendorID": "int"}}
+    for month in (r[0] for r in trips.select("source_file").distinct().collect()):
+        one = trips.where(F.col("source_file") == month)
+        for name, kind in other.get(month, {}).items():
+            one = one.withColumn(name, F.col(name).cast(kind))
+        one.coalesce(1).write.mode("append").parquet(str(tmp_path / "taxi_trips.parquet"))
+    assert _rows(collect_trip_files(spark, str(tmp_path))) == _rows(trips)
+    features = preprocess_trips(spark, str(tmp_path))
+    uniform = trip_features(trips, zone_dimension(spark, small_dir))
+    assert _rows(features.drop("split")) == _rows(uniform)
