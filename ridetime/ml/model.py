@@ -1,15 +1,20 @@
 """Distributed fitting and scoring of the travel-time network on Spark.
 
-Fitting is synchronous data-parallel Adam, the same update as plain mini-batch
-training on one machine: training rows are encoded once (numeric features
-standardized, categorical features as vocabulary indices), cut into
-consecutive batches in file order and cached across executors sorted by batch,
-so each step's filter skips the other cached batches. Every step is one Spark
-job: each task runs the forward and backward pass of the current weights over
-its rows of the batch in ``mapInArrow`` and emits gradient sums, which a
-partial aggregate reduces; the driver only receives one value per weight and
-applies the Adam step. The validation loss of an epoch is computed in the
-same job as the next epoch's first step, since both use the same weights.
+Training rows are encoded once (numeric features standardized, categorical
+features as vocabulary indices) and cached across executors. Two schedules fit
+the weights, chosen by ``FitSettings.schedule`` alone:
+
+* ``averaged``: one Spark job per epoch, however many rows there are. Every
+  partition streams its rows through local Adam in full batches, and the
+  weights and moments are averaged by rows. Made for large tables.
+* ``synchronous``: one Spark job per batch with the update of plain mini-batch
+  training on one machine, independent of the partitioning. Rows are cut into
+  consecutive batches in file order; tasks emit gradient sums of the current
+  weights and the driver applies the Adam step.
+
+In both, the driver receives only sums of one value per weight, and the
+validation loss of an epoch comes from the next epoch's first job, since both
+use the same weights.
 
 Scoring is a ``mapInArrow`` forward pass with the weights shipped in the task
 closure, appending ``loc`` / ``scale`` or the quantile array to every row.
@@ -32,10 +37,11 @@ from pyspark import StorageLevel
 from ridetime.functions.distributions import dist_mean, dist_std
 from ridetime.ml.network import (Adam, NetworkSpec, flatten, forward, head_values, init_params, param_shapes,
                                  penalty, row_loss_and_grad, softplus_inverse, unflatten, backward, MIN_SCALE)
-from ridetime.operators.encoders import index_lookup, standardize
+from ridetime.operators.encoders import category_index, standardize, vocabulary
+from ridetime.operators.ranking import range_partitions
 from ridetime.operators.stats import STATS_SCHEMA, feature_stats, stats_dict
 from ridetime.session import _fs_path, is_complete, ship_package
-from ridetime.sources.splits import FILE_ORDER, take_rows
+from ridetime.sources.splits import FILE_ORDER, assign_batches, take_rows
 
 NUMERIC = ["trip_distance", "time", "pickup_lon", "pickup_lat", "pickup_area",
            "dropoff_lon", "dropoff_lat", "dropoff_area"]
@@ -70,6 +76,8 @@ class FitSettings:
     # "synchronous": one Spark job per batch, the single-machine update rule;
     # "averaged": one job per epoch, local Adam per partition, weights averaged by rows
     schedule: str = "synchronous"
+    # a new order of the batches in every epoch; their rows stay together
+    shuffle: bool = True
 
 
 def _stats_lookup(stats) -> dict:
@@ -80,7 +88,7 @@ def encode_columns(df: DataFrame, settings: FitSettings, stats: dict) -> DataFra
     """Add ``_num`` (standardized numerics) and ``_idx`` (vocabulary indices, 0 = unknown)."""
     num = F.array(*[standardize(c, stats[c]["mean"], stats[c]["variance"]) for c in settings.numeric_features])
     cats = settings.one_hot_features + settings.embedded_features
-    idx = (F.array(*[index_lookup(F.col(c).cast("int"), stats[c]["int_vocabulary"] or []) for c in cats])
+    idx = (F.array(*[category_index(c, stats[c]) for c in cats])
            if cats else F.array().cast("array<int>"))
     return df.withColumns({"_num": num, "_idx": idx})
 
@@ -109,6 +117,33 @@ def _sum_arrays(batches):
         yield pa.RecordBatch.from_arrays([pa.array([acc.tolist()], type=pa.list_(pa.float64()))], names=["sums"])
 
 
+def fixed_batches(parts, size: int):
+    """Regroup tuples of equally long arrays into consecutive batches of ``size`` rows, the last one short."""
+    held, n = [], 0
+    for part in parts:
+        held.append(part)
+        n += len(part[0])
+        if n >= size:
+            whole = [np.concatenate(c) for c in zip(*held)]
+            full = n - n % size
+            for start in range(0, full, size):
+                yield tuple(c[start:start + size] for c in whole)
+            held, n = [tuple(c[full:] for c in whole)], n - full
+    if n:
+        yield tuple(np.concatenate(c) for c in zip(*held))
+
+
+def shuffled(items, rng, held_items: int = 8):
+    """The items in random order, as far as a buffer of ``held_items`` of them allows."""
+    held = []
+    for item in items:
+        held.append(item)
+        if len(held) == held_items:
+            yield held.pop(int(rng.integers(held_items)))
+    for i in rng.permutation(len(held)):
+        yield held[i]
+
+
 def tree_sum(partial: DataFrame, size: int, fan_in: int = 64, partitions: int | None = None) -> np.ndarray:
     """Element-wise sum of one ``sums`` array per task, reduced in a tree so the driver gets few rows.
 
@@ -136,14 +171,26 @@ def adapted_stats(train: DataFrame, settings: FitSettings, max_tokens: int | Non
     from ridetime.operators.stats import frequency_vocabulary
     cats = settings.one_hot_features + settings.embedded_features
     stats = stats_dict(feature_stats(train, settings.numeric_features))
-    vocab = frequency_vocabulary(train, cats, max_tokens).collect() if cats else []
-    for c in cats:
-        ordered = sorted((r for r in vocab if r.feature == c), key=lambda r: r.position)
-        stats[c] = {"mean": None, "variance": None, "int_vocabulary": [r.value for r in ordered],
-                    "str_vocabulary": None}
+    texts = [c for c in cats if isinstance(train.schema[c].dataType, T.StringType)]
+    for names, kind, slot in (([c for c in cats if c not in texts], "int", "int_vocabulary"),
+                              (texts, "string", "str_vocabulary")):
+        vocab = frequency_vocabulary(train, names, max_tokens, kind).collect() if names else []
+        for c in names:
+            ordered = sorted((r for r in vocab if r.feature == c), key=lambda r: r.position)
+            stats[c] = {"mean": None, "variance": None, "int_vocabulary": None, "str_vocabulary": None,
+                        slot: [r.value for r in ordered]}
     return stats
 
 
+def objective_grads(spec: NetworkSpec, params: dict, sums: dict, n: float) -> dict:
+    """Gradients of the mean loss over ``n`` rows plus the weight penalty, from summed row gradients."""
+    grads = {k: v / max(n, 1.0) for k, v in sums.items()}
+    for k in grads:
+        if k.startswith("dense_") and k.endswith("/kernel"):
+            grads[k] = grads[k] + 2.0 * spec.l2 * params[k]
+    return grads
+
+
 class TravelTimeModel:
     """A fitted network with its encoder statistics; appends predictions to rows.
 
@@ -248,11 +295,11 @@ class TravelTimeModel:
 class TravelTimeEstimator:
     """Fits :class:`TravelTimeModel` on rows with a ``split`` column (train and validation).
 
-    With ``checkpoint_dir`` (a folder every node can read), the synchronous
-    schedule writes each checkpoint there with the optimiser and rule state,
-    and a fit that finds checkpoints resumes after the latest one, so losing
-    the driver costs at most ``period`` epochs. A resumed fit gives the same
-    weights and history as an uninterrupted one.
+    With ``checkpoint_dir`` (a folder every node can read), a fit writes each
+    checkpoint there with the optimiser and rule state, and one that finds
+    checkpoints resumes after the latest, so losing the driver costs at most
+    ``period`` epochs. A resumed fit gives the same weights and history as an
+    uninterrupted one.
     """
 
     def __init__(self, settings: FitSettings | None = None, stats=None, checkpoint_dir: str | None = None):
@@ -263,20 +310,24 @@ class TravelTimeEstimator:
     # encoded training table ------------------------------------------------------------------
     def _training_table(self, rows: DataFrame, stats: dict) -> DataFrame:
         s = self.settings
-        train = take_rows(rows.where(F.col("split") == "train"), -1)
-        train = train.withColumn("batch_id", F.floor((F.col("pos") - 1) / F.lit(s.batch_size)).cast("bigint"))
+        train = rows.where(F.col("split") == "train")
+        if s.schedule == "averaged":  # every partition cuts its own batches
+            train = train.withColumn("batch_id", F.lit(0).cast("bigint"))
+        else:
+            train = assign_batches(take_rows(train, -1), s.batch_size)
         val = rows.where(F.col("split") == "validation").withColumn("batch_id", F.lit(-1).cast("bigint"))
         cols = s.numeric_features + s.one_hot_features + s.embedded_features
         both = train.select(*cols, "target", "batch_id", *FILE_ORDER).unionByName(
             val.select(*cols, "target", "batch_id", *FILE_ORDER))
         enc = encode_columns(both, s, stats).select(
             "_num", "_idx", F.col("target").cast("double").alias("y"), "batch_id", *FILE_ORDER)
-        spark = rows.sparkSession
-        n_parts = s.partitions or spark.sparkContext.defaultParallelism
-        # spread every file over all partitions, then cluster by batch for cache pruning
-        spread = F.xxhash64(*[F.col(c) for c in FILE_ORDER])
-        return (enc.repartition(n_parts, spread).sortWithinPartitions("batch_id")
-                .select("_num", "_idx", "y", "batch_id"))
+        n_parts = s.partitions or range_partitions(enc, rows.sparkSession.sparkContext.defaultParallelism)
+        # spread every file over all partitions in random order, clustered by batch for cache pruning
+        enc = enc.withColumn("_spread", F.xxhash64(*[F.col(c) for c in FILE_ORDER]))
+        table = (enc.repartition(n_parts, "_spread").sortWithinPartitions("batch_id", "_spread")
+                 .select("_num", "_idx", "y", "batch_id"))
+        table._ridetime_parts = n_parts
+        return table
 
     def _head_constants(self, rows: DataFrame) -> tuple[list[float], list[float]]:
         s = self.settings
@@ -353,17 +404,10 @@ class TravelTimeEstimator:
         vec = tree_sum(partial, size + 4, partitions=getattr(table, "_ridetime_parts", None))
         return unflatten(vec[:size], spec), vec[size], vec[size + 1], vec[size + 2], vec[size + 3]
 
-    def _objective_grads(self, spec, params, gsum, n):
-        grads = {k: v / max(n, 1.0) for k, v in gsum.items()}
-        for k in grads:
-            if k.startswith("dense_") and k.endswith("/kernel"):
-                grads[k] = grads[k] + 2.0 * spec.l2 * params[k]
-        return grads
-
     # fit -------------------------------------------------------------------------------------
     def build_spec(self, stats: dict, head_scale, head_offset) -> NetworkSpec:
         s = self.settings
-        sizes = lambda feats: [len(stats[c]["int_vocabulary"] or []) + 1 for c in feats]
+        sizes = lambda feats: [len(vocabulary(stats[c])) + 1 for c in feats]
         return NetworkSpec(n_numeric=len(s.numeric_features), one_hot_sizes=sizes(s.one_hot_features),
                            embed_sizes=sizes(s.embedded_features), embedding_dim=s.embedding_dim,
                            layer_sizes=s.layer_sizes, family=s.family, levels=list(s.levels), l2=s.l2,
@@ -381,7 +425,6 @@ class TravelTimeEstimator:
         head_scale, head_offset = self._head_constants(rows)
         spec = self.build_spec(stats, head_scale, head_offset)
         table = self._training_table(rows, stats).persist(StorageLevel.MEMORY_AND_DISK)
-        table._ridetime_parts = s.partitions or rows.sparkSession.sparkContext.defaultParallelism
         counts = {r["batch_id"]: r["n"] for r in
                   table.groupBy("batch_id").agg(F.count(F.lit(1)).alias("n")).collect()}
         return stats, spec, init_params(spec, s.seed), table, counts
@@ -390,8 +433,10 @@ class TravelTimeEstimator:
         s = self.settings
         stats, spec, params, table, counts = self.prepare(rows)
         try:
+            if not any(b >= 0 for b in counts):
+                raise ValueError("no training rows")
             if s.schedule == "averaged":
-                params, history = self._train_averaged(table, spec, params, counts)
+                params, history = self._train_averaged(table, spec, params)
             elif s.schedule == "synchronous":
                 params, history = self._train(table, spec, params, counts)
             else:
@@ -403,8 +448,6 @@ class TravelTimeEstimator:
     def _train(self, table, spec, params, counts):
         s = self.settings
         batch_ids = sorted(b for b in counts if b >= 0)
-        if not batch_ids:
-            raise ValueError("no training rows")
         opt = Adam()
         self._reset_rules()
         history, checkpoints = [], {}
@@ -417,7 +460,7 @@ class TravelTimeEstimator:
         for epoch in range(start, s.epochs + 1):
             if stopped:
                 break
-            order = np.random.default_rng([s.seed, epoch]).permutation(batch_ids)
+            order = np.random.default_rng([s.seed, epoch]).permutation(batch_ids) if s.shuffle else batch_ids
             n_sum, loss_sum, pen_sum = 0.0, 0.0, 0.0
             for k, b in enumerate(order):
                 # a resumed fit has already validated the epoch before ``start``
@@ -435,23 +478,14 @@ class TravelTimeEstimator:
                 pen_sum += penalty(spec, params) * n
                 n_sum += n
                 loss_sum += lsum
-                opt.step(params, self._objective_grads(spec, params, gsum, n), self._lr)
+                opt.step(params, objective_grads(spec, params, gsum, n), self._lr)
                 step += 1
             else:
                 history.append({"epoch": epoch, "loss": (loss_sum + pen_sum) / max(n_sum, 1.0),
                                 "val_loss": None, "learning_rate": self._lr, "checkpointed": False})
                 continue
             break
-        # validation of the last completed epoch
-        if history and history[-1]["val_loss"] is None:
-            _, _, _, nv, lv = self._step_sums(table, spec, params, None, True, s.seed, step)
-            self._close_epoch(history, checkpoints, history[-1]["epoch"], (lv / nv if nv else math.nan)
-                              + penalty(spec, params), params)
-            self._apply_rules(history[-1])
-        history[-1]["checkpointed"] = True
-        checkpoints[history[-1]["epoch"]] = {k: v.copy() for k, v in params.items()}
-        best = self._best_epoch(history)
-        return checkpoints[best], history
+        return self._finish(table, spec, params, history, checkpoints, step)
 
     # checkpoints in a shared folder --------------------------------------------------------
     def _save_checkpoint(self, spark: SparkSession, params, opt, history, step: int, stopped: bool) -> None:
@@ -511,69 +545,63 @@ class TravelTimeEstimator:
         return restore
 
     # averaged schedule -----------------------------------------------------------------------
-    def _epoch_sums(self, table, spec, params, opt, epoch, local_batch):
+    def _epoch_sums(self, table, spec, params, opt, epoch):
         """One job: every partition runs local Adam over its training rows from the same start.
 
-        Returns row-weighted sums of the end weights and moments, the training
-        loss sum, and the validation loss of the start weights.
+        Rows stream through in Arrow batches, so a task holds a few training
+        batches, not its partition. Returns row-weighted averages of the end
+        weights, moments and step count, and the row count and loss sum of
+        training and of validation (the latter with the start weights).
         """
         s = self.settings
         names = list(param_shapes(spec))
-        pvec = flatten(params, names)
-        mvec = flatten({k: opt.m.get(k, np.zeros_like(v)) for k, v in params.items()}, names)
-        vvec = flatten({k: opt.v.get(k, np.zeros_like(v)) for k, v in params.items()}, names)
-        size, t0, lr, seed = pvec.size, opt.t, self._lr, s.seed
+        pack = lambda arrays: flatten({k: arrays.get(k, np.zeros_like(v)) for k, v in params.items()}, names)
+        start = [pack(params), pack(opt.m), pack(opt.v)]
+        size, t0, lr, seed, batch_size, shuffle = start[0].size, opt.t, self._lr, s.seed, s.batch_size, s.shuffle
         spec_json = spec.to_json()
         n_num, n_idx = spec.n_numeric, len(spec.one_hot_sizes) + len(spec.embed_sizes)
 
         def run(batches):
             from pyspark import TaskContext
             local_spec = NetworkSpec.from_json(spec_json)
-            p = unflatten(pvec.copy(), local_spec)
-            local = Adam()
-            local.t, local.m, local.v = t0, unflatten(mvec.copy(), local_spec), unflatten(vvec.copy(), local_spec)
-            parts = [b for b in batches if b.num_rows]
-            if not parts:
-                return
-            bid = np.concatenate([b.column(b.schema.get_field_index("batch_id")).to_numpy(zero_copy_only=False)
-                                  for b in parts])
-            y = np.concatenate([b.column(b.schema.get_field_index("y")).to_numpy(zero_copy_only=False) for b in parts])
-            ins = [_arrow_inputs(b, n_num, n_idx) for b in parts]
-            num, idx = np.concatenate([a for a, _ in ins]), np.concatenate([b for _, b in ins])
-            val = bid < 0
-            out, _ = forward(local_spec, p, num[val], idx[val], exact_rows=False)
-            val_sum = float(row_loss_and_grad(local_spec, out, y[val])[0].sum()) if val.any() else 0.0
-            train = np.flatnonzero(~val)
-            ctx = TaskContext.get()
-            order = np.random.default_rng([seed, epoch, ctx.partitionId() if ctx else 0]).permutation(train)
-            loss_sum, steps = 0.0, 0
-            for start in range(0, len(order), local_batch):
-                rows = order[start:start + local_batch]
-                out, cache = forward(local_spec, p, num[rows], idx[rows], exact_rows=False)
-                loss, g = row_loss_and_grad(local_spec, out, y[rows])
-                grads = backward(local_spec, p, cache, g, idx[rows])
-                grads = {k: v / len(rows) + (2.0 * local_spec.l2 * p[k] if k.startswith("dense_")
-                                             and k.endswith("/kernel") else 0.0) for k, v in grads.items()}
-                local.step(p, grads, lr)
-                loss_sum += float(loss.sum())
-                steps += 1
-            n = float(len(train))
-            acc = np.concatenate([n * flatten(p, names),
-                                  n * flatten({k: local.m.get(k, np.zeros_like(v)) for k, v in p.items()}, names),
-                                  n * flatten({k: local.v.get(k, np.zeros_like(v)) for k, v in p.items()}, names),
-                                  [n, loss_sum, float(val.sum()), val_sum, n * steps]])
-            yield pa.RecordBatch.from_arrays([pa.array([acc.tolist()], type=pa.list_(pa.float64()))], names=["sums"])
-
-        vec = tree_sum(table.mapInArrow(run, "sums array<double>"), 3 * size + 5,
-                       partitions=getattr(table, "_ridetime_parts", None))
-        n = max(vec[3 * size], 1.0)
-        new_p = unflatten(vec[:size] / n, spec)
-        new_m = unflatten(vec[size:2 * size] / n, spec)
-        new_v = unflatten(vec[2 * size:3 * size] / n, spec)
-        tail = vec[3 * size:]
-        return new_p, new_m, new_v, tail[0], tail[1], tail[2], tail[3], int(round(tail[4] / n))
-
-    def _train_averaged(self, table, spec, params, counts):
+            first, m, v = (unflatten(a.copy(), local_spec) for a in start)
+            p, local = dict(first), Adam()
+            local.t, local.m, local.v = t0, m, v
+            sums = np.zeros(4)  # training rows and loss, validation rows and loss
+
+            def training_rows():
+                for b in batches:
+                    if b.num_rows == 0:
+                        continue
+                    held_out = b.column("batch_id").to_numpy(zero_copy_only=False) < 0
+                    y = b.column("y").to_numpy(zero_copy_only=False)
+                    num, idx = _arrow_inputs(b, n_num, n_idx)
+                    if held_out.any():
+                        out, _ = forward(local_spec, first, num[held_out], idx[held_out], exact_rows=False)
+                        sums[2] += held_out.sum()
+                        sums[3] += row_loss_and_grad(local_spec, out, y[held_out])[0].sum()
+                    yield num[~held_out], idx[~held_out], y[~held_out]
+
+            rng = np.random.default_rng([seed, epoch, TaskContext.get().partitionId()])
+            parts = fixed_batches(training_rows(), batch_size)
+            for num, idx, y in shuffled(parts, rng) if shuffle else parts:
+                out, cache = forward(local_spec, p, num, idx, rng if local_spec.dropout > 0 else None, exact_rows=False)
+                loss, g = row_loss_and_grad(local_spec, out, y)
+                grads = backward(local_spec, p, cache, g, idx)
+                local.step(p, objective_grads(local_spec, p, grads, len(y)), lr)
+                sums[:2] += len(y), loss.sum()
+            if sums.any():
+                ends = [flatten(a, names) for a in (p, local.m, local.v)]
+                acc = np.concatenate([sums[0] * np.concatenate([*ends, [local.t]]), sums])
+                yield pa.RecordBatch.from_arrays([pa.array([acc.tolist()], type=pa.list_(pa.float64()))],
+                                                 names=["sums"])
+
+        vec = tree_sum(table.mapInArrow(run, "sums array<double>"), 3 * size + 5, partitions=table._ridetime_parts)
+        mean = vec[:-4] / vec[-4]
+        new_p, new_m, new_v = (unflatten(mean[i * size:(i + 1) * size], spec) for i in range(3))
+        return new_p, new_m, new_v, int(round(mean[-1])), *vec[-4:]
+
+    def _train_averaged(self, table, spec, params):
         """Per-partition Adam with row-weighted averaging of weights and moments, one job per epoch.
 
         The result depends on how rows are partitioned; the synchronous
@@ -581,24 +609,36 @@ class TravelTimeEstimator:
         """
         s = self.settings
         self._reset_rules()
-        n_parts = table.rdd.getNumPartitions()
-        local_batch = max(1, -(-s.batch_size // n_parts))
         opt = Adam()
         history, checkpoints = [], {}
-        for epoch in range(1, s.epochs + 1):
+        start, stopped = 1, False
+        spark = table.sparkSession
+        resumed = self._load_checkpoints(spark, spec) if self.checkpoint_dir else None
+        if resumed is not None:
+            params, history, checkpoints, _, stopped = resumed(opt)
+            start = history[-1]["epoch"] + 1
+        for epoch in range(start, s.epochs + 1):
+            if stopped:
+                break
             pen = penalty(spec, params)
-            new_p, new_m, new_v, n, lsum, nv, vsum, steps = self._epoch_sums(table, spec, params, opt, epoch,
-                                                                           local_batch)
-            if history:
-                self._close_epoch(history, checkpoints, epoch - 1, (vsum / nv if nv else math.nan) + pen, params)
-                if self._apply_rules(history[-1]):
+            new_p, new_m, new_v, t, n, loss, n_val, val_loss = self._epoch_sums(table, spec, params, opt, epoch)
+            if epoch > start:  # a resumed fit has already validated the epoch before ``start``
+                self._close_epoch(history, checkpoints, epoch - 1, (val_loss / n_val if n_val else math.nan) + pen,
+                                  params)
+                stopped = self._apply_rules(history[-1])
+                if self.checkpoint_dir and history[-1]["checkpointed"]:
+                    self._save_checkpoint(spark, params, opt, history, opt.t, stopped)
+                if stopped:
                     break
-            params = new_p
-            opt.m, opt.v, opt.t = new_m, new_v, opt.t + steps
-            history.append({"epoch": epoch, "loss": (lsum / max(n, 1.0)) + pen, "val_loss": None,
-                            "learning_rate": self._lr, "checkpointed": False})
+            params, opt.m, opt.v, opt.t = new_p, new_m, new_v, t
+            history.append({"epoch": epoch, "loss": loss / n + pen, "val_loss": None, "learning_rate": self._lr,
+                            "checkpointed": False})
+        return self._finish(table, spec, params, history, checkpoints, opt.t)
+
+    def _finish(self, table, spec, params, history, checkpoints, step):
+        """Validate and checkpoint the last epoch, then return the weights of the best checkpoint."""
         if history[-1]["val_loss"] is None:
-            _, _, _, nv, lv = self._step_sums(table, spec, params, None, True, s.seed, 0)
+            _, _, _, nv, lv = self._step_sums(table, spec, params, None, True, self.settings.seed, step)
             self._close_epoch(history, checkpoints, history[-1]["epoch"],
                               (lv / nv if nv else math.nan) + penalty(spec, params), params)
             self._apply_rules(history[-1])

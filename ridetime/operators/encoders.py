@@ -30,10 +30,23 @@ def standardize(c: Column | str, mean: float, variance: float) -> Column:
 def index_lookup(c: Column | str, vocabulary: Sequence) -> Column:
     """1-based position of the value in ``vocabulary``; 0 when absent or null."""
     c = F.col(c) if isinstance(c, str) else c
-    vocab = F.array(*[F.lit(v) for v in vocabulary]) if vocabulary else F.array().cast("array<int>")
+    if not vocabulary:
+        return F.lit(0)
+    vocab = F.array(*[F.lit(v) for v in vocabulary])
     return F.coalesce(F.array_position(vocab, c), F.lit(0)).cast("int")
 
 
+def vocabulary(feature_stats: dict) -> list:
+    """The integer or string vocabulary among a categorical feature's statistics."""
+    return feature_stats["int_vocabulary"] or feature_stats["str_vocabulary"] or []
+
+
+def category_index(name: str, feature_stats: dict) -> Column:
+    """Index of a categorical feature in its vocabulary, integers compared as int and strings as stored."""
+    strings = feature_stats["str_vocabulary"] is not None
+    return index_lookup(F.col(name).cast("string" if strings else "int"), vocabulary(feature_stats))
+
+
 def one_hot(index: Column, size: int) -> Column:
     """Indicator vector of width ``size`` (vocabulary size + 1) with a 1 at ``index``."""
     return F.transform(F.sequence(F.lit(0), F.lit(size - 1)), lambda i: (i == index).cast("double"))
@@ -43,6 +56,5 @@ def encoded_vector(numeric: Sequence[str], one_hot_features: Sequence[str], stat
     """Standardized numeric features followed by one-hot blocks, as ``array<double>``."""
     parts = [F.array(*[standardize(c, stats[c]["mean"], stats[c]["variance"]) for c in numeric])]
     for c in one_hot_features:
-        vocab = stats[c]["int_vocabulary"] or []
-        parts.append(one_hot(index_lookup(c, vocab), len(vocab) + 1))
+        parts.append(one_hot(category_index(c, stats[c]), len(vocabulary(stats[c])) + 1))
     return F.concat(*parts)

@@ -24,16 +24,21 @@ _LOCAL_BITS = 33  # monotonically_increasing_id keeps the row index in the low 3
 
 
 TARGET_PARTITION_BYTES = 128 * 1024 * 1024
+UNKNOWN_SIZE = 2**63 - 1  # what the planner assumes for an input it cannot size
 
 
-def range_partitions(df: DataFrame, max_partitions: int = 100_000) -> int:
-    """Range partitions for ``df``: the optimizer's size estimate over 128 MB, at least the shuffle setting.
+def range_partitions(df: DataFrame, at_least: int | None = None, max_partitions: int = 100_000) -> int:
+    """Partitions for ``df``: the bytes its plan reads over 128 MB, but ``at_least`` (the shuffle setting).
 
-    The estimate comes from planning only, so nothing runs to size the ranges.
+    The planner's estimate for the whole plan would not do, as it multiplies
+    the sizes of joined tables. Inputs of unknown size count as nothing. The
+    estimate comes from planning only, so nothing runs to size the ranges.
     """
     spark = df.sparkSession
-    base = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    base = at_least or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    leaves = df._jdf.queryExecution().optimizedPlan().collectLeaves()
+    sizes = [int(str(leaves.apply(i).stats().sizeInBytes())) for i in range(leaves.size())]
+    size = sum(n for n in sizes if n < UNKNOWN_SIZE)
     return int(min(max(base, -(-size // TARGET_PARTITION_BYTES)), max_partitions))
 
 

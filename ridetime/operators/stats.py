@@ -68,7 +68,8 @@ def stats_dict(stats: DataFrame) -> dict[str, dict]:
     return out
 
 
-def frequency_vocabulary(df: DataFrame, features: Sequence[str], max_tokens: int | None = None) -> DataFrame:
+def frequency_vocabulary(df: DataFrame, features: Sequence[str], max_tokens: int | None = None,
+                         value_type: str = "int") -> DataFrame:
     """Vocabulary by descending frequency per feature, ties to the larger value first.
 
     Position 1 is the most frequent value; with ``max_tokens`` only positions
@@ -76,7 +77,7 @@ def frequency_vocabulary(df: DataFrame, features: Sequence[str], max_tokens: int
     Counts come from a partial aggregation of (feature, value) pairs; only the
     distinct values are ranked.
     """
-    pairs = df.select(F.explode(F.array(*[F.struct(F.lit(c).alias("feature"), F.col(c).cast("int").alias("value"))
+    pairs = df.select(F.explode(F.array(*[F.struct(F.lit(c).alias("feature"), F.col(c).cast(value_type).alias("value"))
                                           for c in features])).alias("p")).select("p.*")
     counts = pairs.where(F.col("value").isNotNull()).groupBy("feature", "value").agg(F.count(F.lit(1)).alias("count"))
     w = Window.partitionBy("feature").orderBy(F.desc("count"), F.desc("value"))

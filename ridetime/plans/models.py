@@ -12,54 +12,69 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridetime.functions.distributions import (LOGNORMAL, dist_cdf, dist_mean, dist_std,
-                                              neg_log_likelihood, pinball_loss, quantile_columns)
-from ridetime.ml.model import FitSettings, TravelTimeEstimator, TravelTimeModel
+                                              neg_log_likelihood, pinball_loss, quantile_columns,
+                                              quantile_name)
+from ridetime.ml.model import FitSettings, TravelTimeEstimator, TravelTimeModel, objective_grads
 from ridetime.ml.network import Adam, init_params, penalty
 from ridetime.operators.histograms import equal_width_histogram
 from ridetime.operators.ranking import ordered_rank
-from ridetime.plans.prepare import prepared_features, prepared_splits, training_stats
+from ridetime.plans.prepare import prepared_features, prepared_splits, stored_table, training_stats
 from ridetime.session import is_complete, keyed_dir, path_exists, fresh_dir
+from ridetime.sources.splits import read_splits
 from ridetime.operators.stats import stats_dict
 
 ROW_KEY = ["source_file", "trip_id", "pickup_zone_row", "dropoff_zone_row"]
-MODEL_VERSION = 2
+MODEL_VERSION = 3
 
 
-def _settings(family: str, embedded: bool = False, schedule: str = "synchronous") -> FitSettings:
+def _settings(family: str, embedded: bool = False, schedule: str = "averaged") -> FitSettings:
     if embedded:
         return FitSettings(family=family, one_hot_features=["passenger_count", "vendor_id"],
                            embedded_features=["weekday", "month"], schedule=schedule)
     return FitSettings(family=family, schedule=schedule)
 
 
-def model_path(spark: SparkSession, data_dir: str, family: str = LOGNORMAL, embedded: bool = False,
-               schedule: str = "synchronous") -> str:
-    """Folder of the saved model for ``data_dir``; fits and saves it on first use."""
-    settings = _settings(family, embedded, schedule)
-    splits = prepared_splits(spark, data_dir)
-    # keyed by the splits it was fitted on, so a model never outlives its train/test assignment
-    base = keyed_dir(spark, "model", MODEL_VERSION, splits, sorted(settings.__dict__.items()))
+def _model_dir(spark: SparkSession, base: str) -> tuple[str, bool]:
+    """First completely saved model under ``base``, or the first unused folder to save one in."""
     for attempt in range(100):
         path = f"{base}-{attempt}"
-        if is_complete(spark, f"{path}/history"):
-            return path
+        if is_complete(spark, f"{path}/history"):  # written last
+            return path, True
         if not path_exists(spark, path):
-            break
-    stats = training_stats(spark, splits)
-    # checkpoints outlive a failed attempt, so the next attempt resumes instead of starting over
-    model = TravelTimeEstimator(settings, stats, checkpoint_dir=f"{base}-checkpoints").fit(
-        prepared_features(spark, data_dir))
-    model.save(spark, path)
+            return path, False
+    raise RuntimeError(f"too many incomplete attempts under {base}")
+
+
+def _model_base(spark: SparkSession, settings: FitSettings, *inputs) -> str:
+    return keyed_dir(spark, "model", MODEL_VERSION, *inputs, sorted(settings.__dict__.items()))
+
+
+def saved_model(spark: SparkSession, settings: FitSettings, rows: DataFrame, stats: DataFrame, *inputs) -> str:
+    """Folder of the model fitted to ``rows``, which ``inputs`` identify; fits and saves it on first use."""
+    base = _model_base(spark, settings, *inputs)
+    path, done = _model_dir(spark, base)
+    if not done:
+        # checkpoints outlive a failed attempt, so the next attempt resumes instead of starting over
+        TravelTimeEstimator(settings, stats, checkpoint_dir=f"{base}-checkpoints").fit(rows).save(spark, path)
     return path
 
 
+def model_path(spark: SparkSession, data_dir: str, family: str = LOGNORMAL, embedded: bool = False,
+               schedule: str = "averaged") -> str:
+    """Folder of the saved model for ``data_dir``; fits and saves it on first use."""
+    # keyed by the splits it was fitted on, so a model never outlives its train/test assignment
+    splits = prepared_splits(spark, data_dir)
+    return saved_model(spark, _settings(family, embedded, schedule), read_splits(spark, splits),
+                       training_stats(spark, splits), splits)
+
+
 def load_model(spark: SparkSession, data_dir: str, family: str = LOGNORMAL, embedded: bool = False,
-               schedule: str = "synchronous") -> TravelTimeModel:
+               schedule: str = "averaged") -> TravelTimeModel:
     return TravelTimeModel.load(spark, model_path(spark, data_dir, family, embedded, schedule))
 
 
-def _split_losses(spark: SparkSession, data_dir: str, model: TravelTimeModel, name: str) -> DataFrame:
-    rows = prepared_features(spark, data_dir)
+def split_losses(model: TravelTimeModel, rows: DataFrame, name: str) -> DataFrame:
+    """Rows and mean loss (column ``name``, without weight penalty) per split."""
     scored = model.predict_raw(rows).withColumn("y", F.col("target").cast("double"))
     if model.spec.family == "quantile":
         loss = pinball_loss("y", "quantiles", model.spec.levels)
@@ -68,6 +83,10 @@ def _split_losses(spark: SparkSession, data_dir: str, model: TravelTimeModel, na
     return scored.groupBy("split").agg(F.count(F.lit(1)).alias("rows"), F.avg(loss).alias(name))
 
 
+def _split_losses(spark: SparkSession, data_dir: str, model: TravelTimeModel, name: str) -> DataFrame:
+    return split_losses(model, prepared_features(spark, data_dir), name)
+
+
 def train_distribution_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the LogNormal network, keep the best checkpoint, save it, report mean NLL per split."""
     return _split_losses(spark, data_dir, load_model(spark, data_dir, LOGNORMAL), "mean_nll")
@@ -148,74 +167,85 @@ def _test_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return prepared_features(spark, data_dir).where(F.col("split") == "test")
 
 
-def distribution_evaluation(spark: SparkSession, data_dir: str, family: str = LOGNORMAL) -> DataFrame:
-    """Held-out table y, p1 (loc), p2 (scale), mean, std, pct and calibration frac per test row."""
-    model = load_model(spark, data_dir, family)
-    fam = F.lit(model.spec.family)
-    scored = model.predict_raw(_test_rows(spark, data_dir)).select(
-        *ROW_KEY, F.col("record_file"), F.col("record_pos"),
-        F.col("target").cast("double").alias("y"), F.col("loc").alias("p1"), F.col("scale").alias("p2"))
-    scored = scored.withColumns({"mean": dist_mean(fam, "p1", "p2"), "std": dist_std(fam, "p1", "p2"),
-                                 "pct": dist_cdf(fam, "y", "p1", "p2")})
-    ranked = ordered_rank(scored, [], ["pct", *ROW_KEY], rank_col="_pos")
-    return ranked.withColumn("frac", F.col("_pos") / F.col("group_rows")).drop("_pos", "group_rows")
+def distribution_evaluation(spark: SparkSession, path: str, rows: DataFrame) -> DataFrame:
+    """Held-out table of ``rows`` under the model saved at ``path``, stored beside it on first use.
+
+    Columns: y, p1 (loc), p2 (scale), mean, std, pct (predicted percentile of
+    y) and its calibration frac, with the keys and record order of each row.
+    """
+    def build() -> DataFrame:
+        model = TravelTimeModel.load(spark, path)
+        fam = F.lit(model.spec.family)
+        scored = model.predict_raw(rows).select(
+            *ROW_KEY, F.col("record_file"), F.col("record_pos"),
+            F.col("target").cast("double").alias("y"), F.col("loc").alias("p1"), F.col("scale").alias("p2"))
+        scored = scored.withColumns({"mean": dist_mean(fam, "p1", "p2"), "std": dist_std(fam, "p1", "p2"),
+                                     "pct": dist_cdf(fam, "y", "p1", "p2")})
+        ranked = ordered_rank(scored, [], ["pct", *ROW_KEY], rank_col="_pos")
+        return ranked.withColumn("frac", F.col("_pos") / F.col("group_rows")).drop("_pos", "group_rows")
+
+    return stored_table(spark, f"{path}-evaluation", build)
 
 
 def evaluate_distribution_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Held-out evaluation table of the LogNormal model, with its calibration sample and histogram.
+    """Held-out evaluation table of the LogNormal model.
 
-    The calibration sample (first 1,000 rows in input order) and the 100-bin
-    histogram of mean / std are written beside the model.
+    The table, its calibration sample (first 1,000 rows in input order) and the
+    100-bin histogram of mean / std are stored beside the model, in folders
+    named after it with ``-evaluation``, ``-calibration`` and ``-sharpness``.
     """
-    ev = distribution_evaluation(spark, data_dir).persist()
-    out_dir = fresh_dir(spark, "evaluation")
-    ordered = ordered_rank(ev, [], ["source_file", "record_file", "record_pos", "pickup_zone_row",
-                                    "dropoff_zone_row"], rank_col="_in")
-    ordered.where(F.col("_in") <= 1000).select("pct", "frac", "_in").write.parquet(f"{out_dir}/calibration_sample")
+    path = model_path(spark, data_dir, LOGNORMAL)
+    ev = distribution_evaluation(spark, path, _test_rows(spark, data_dir))
+    order = ["source_file", "record_file", "record_pos", "pickup_zone_row", "dropoff_zone_row"]
+    stored_table(spark, f"{path}-calibration", lambda: ev.orderBy(*order).limit(1000).select("pct", "frac"))
     ratio = ev.select(F.lit("model").alias("model_name"), F.try_divide(F.col("mean"), F.col("std")).alias("ratio"))
-    equal_width_histogram(ratio, "ratio", ["model_name"]).write.parquet(f"{out_dir}/mean_std_histogram")
+    stored_table(spark, f"{path}-sharpness", lambda: equal_width_histogram(ratio, "ratio", ["model_name"]))
     return ev.select(*ROW_KEY, "y", "p1", "p2", "mean", "std", "pct", "frac")
 
 
 def evaluate_quantile_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Held-out table of observation and seven quantiles, with coverage and sharpness written beside."""
-    model = load_model(spark, data_dir, "quantile")
+    """Held-out table of observation and seven quantiles.
+
+    The table, the coverage per level and the histogram of median over central
+    range are stored beside the model, in folders named after it with
+    ``-evaluation``, ``-coverage`` and ``-sharpness``.
+    """
+    path = model_path(spark, data_dir, "quantile")
+    model = TravelTimeModel.load(spark, path)
     levels = model.spec.levels
-    scored = model.predict_raw(_test_rows(spark, data_dir)).select(
-        *ROW_KEY, F.col("target").cast("double").alias("y"), *quantile_columns("quantiles", levels)).persist()
-    out_dir = fresh_dir(spark, "evaluation")
-    from ridetime.functions.distributions import quantile_name
-    cov = scored.agg(*[F.avg((F.col("y") < F.col(quantile_name(t))).cast("double")).alias(quantile_name(t))
-                       for t in levels])
-    cov.write.parquet(f"{out_dir}/coverage")
+    scored = stored_table(spark, f"{path}-evaluation", lambda: model.predict_raw(_test_rows(spark, data_dir)).select(
+        *ROW_KEY, F.col("target").cast("double").alias("y"), *quantile_columns("quantiles", levels)))
+    hits = [F.avg((F.col("y") < F.col(quantile_name(t))).cast("double")).alias(quantile_name(t)) for t in levels]
+    stored_table(spark, f"{path}-coverage", lambda: scored.agg(*hits))
     ratio = scored.select(F.lit("model").alias("model_name"),
                           F.try_divide(F.col("q_050"), F.col("q_085") - F.col("q_015")).alias("ratio"))
-    equal_width_histogram(ratio, "ratio", ["model_name"]).write.parquet(f"{out_dir}/median_range_histogram")
+    stored_table(spark, f"{path}-sharpness", lambda: equal_width_histogram(ratio, "ratio", ["model_name"]))
     return scored
 
 
 def model_save_reload(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Scores of the test rows from the fitted model and from a copy saved and loaded again."""
-    path = model_path(spark, data_dir, LOGNORMAL)
-    original = TravelTimeModel.load(spark, path)
+    """Scores of the test rows from the model in memory after its fit and from a copy saved and loaded again.
+
+    The fit resumes from the checkpoints of an earlier one with the same input and settings.
+    """
+    splits, settings = prepared_splits(spark, data_dir), _settings(LOGNORMAL)
+    checkpoints = f"{_model_base(spark, settings, splits)}-checkpoints"
+    fitted = TravelTimeEstimator(settings, training_stats(spark, splits), checkpoints).fit(read_splits(spark, splits))
     copy_dir = fresh_dir(spark, "model-copy")
-    original.save(spark, copy_dir)
+    fitted.save(spark, copy_dir)
     # a separate session (its own SQL state, temporary views and settings) loads the copy from the folder alone
     reloaded = TravelTimeModel.load(spark.newSession(), copy_dir)
-    test = _test_rows(spark, data_dir)
-    a = original.predict_raw(test).select(*ROW_KEY, "record_file", "record_pos", "loc", "scale")
-    b = reloaded.predict_raw(test).select(*ROW_KEY, "record_file", "record_pos",
-                                           F.col("loc").alias("loc_reloaded"), F.col("scale").alias("scale_reloaded"))
-    # each stored row is unique by its record position and zone records
-    return a.join(b, [*ROW_KEY, "record_file", "record_pos"]).select(
-        *ROW_KEY, "loc", "scale", "loc_reloaded", "scale_reloaded")
+    before = fitted.predict_raw(_test_rows(spark, data_dir)).withColumnsRenamed({"loc": "_loc", "scale": "_scale"})
+    return reloaded.predict_raw(before).select(
+        *ROW_KEY, F.col("_loc").alias("loc"), F.col("_scale").alias("scale"),
+        F.col("loc").alias("loc_reloaded"), F.col("scale").alias("scale_reloaded"))
 
 
 def servable_model_path(spark: SparkSession, data_dir: str) -> str:
     """Write (once) the scoring model answering mean_value and std beside the saved model."""
     path = model_path(spark, data_dir, LOGNORMAL)
-    servable = f"{path}/servable"
-    if not is_complete(spark, f"{servable}/history"):
+    servable, done = _model_dir(spark, f"{path}-servable")
+    if not done:
         TravelTimeModel.load(spark, path).as_servable().save(spark, servable)
     return servable
 
@@ -253,7 +283,7 @@ def distributed_fit_equivalence(spark: SparkSession, data_dir: str, partition_co
         try:
             first = min(b for b in counts if b >= 0)
             gsum, n, lsum, _, _ = est._step_sums(table, spec, params, first, False, 7, 0)
-            Adam().step(params, est._objective_grads(spec, params, gsum, n), est.settings.learning_rate)
+            Adam().step(params, objective_grads(spec, params, gsum, n), est.settings.learning_rate)
         finally:
             table.unpersist()
         flat = np.concatenate([params[k].ravel() for k in sorted(params)])
@@ -273,7 +303,7 @@ def heldout_quantile_coverage(spark: SparkSession, data_dir: str, epochs: int =
     """
     splits = prepared_splits(spark, data_dir)
     stats = training_stats(spark, splits)
-    settings = FitSettings(family="quantile", epochs=epochs)
+    settings = FitSettings(family="quantile", epochs=epochs, schedule="averaged")
     model = TravelTimeEstimator(settings, stats).fit(prepared_features(spark, data_dir))
     test = model.predict_raw(_test_rows(spark, data_dir)).withColumn("y", F.col("target").cast("double"))
     levels = model.spec.levels

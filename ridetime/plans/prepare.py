@@ -7,6 +7,8 @@ the shared work folder and reused while complete.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -69,6 +71,14 @@ def _attempt_dir(spark: SparkSession, base: str) -> tuple[str, bool]:
     raise RuntimeError(f"too many incomplete attempts under {base}")
 
 
+def stored_table(spark: SparkSession, base: str, build: Callable[[], DataFrame]) -> DataFrame:
+    """The table that ``build`` computes, written under ``base`` on first use and read back."""
+    path, done = _attempt_dir(spark, base)
+    if not done:
+        build().write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
+
+
 def prepared_splits(spark: SparkSession, data_dir: str, fractions=DEFAULT_FRACTIONS,
                     seed: int = DEFAULT_SEED) -> str:
     """Folder of the written splits for ``data_dir``; builds them on first use."""
@@ -84,15 +94,22 @@ def stats_path(splits_path: str) -> str:
     return splits_path.rstrip("/") + "_stats"
 
 
-def training_stats(spark: SparkSession, splits_path: str) -> DataFrame:
-    """Statistics of the train split, written as JSON next to the splits on first use."""
-    path, done = _attempt_dir(spark, stats_path(splits_path))
+def stored_stats(spark: SparkSession, base: str, rows: DataFrame, texts: Sequence[str] = ()) -> DataFrame:
+    """Statistics of the train rows among ``rows``, written as JSON under ``base`` on first use.
+
+    ``texts`` names string features that get a vocabulary beside the standard features.
+    """
+    path, done = _attempt_dir(spark, base)
     if not done:
-        train = read_splits(spark, splits_path).where(F.col("split") == "train")
-        write_stats(feature_stats(train, NUMERIC_FEATURES, INT_FEATURES), path)
+        write_stats(feature_stats(rows.where(F.col("split") == "train"), NUMERIC_FEATURES, INT_FEATURES, texts), path)
     return read_stats(spark, path)
 
 
+def training_stats(spark: SparkSession, splits_path: str) -> DataFrame:
+    """Statistics of the train split, stored next to the splits."""
+    return stored_stats(spark, stats_path(splits_path), read_splits(spark, splits_path))
+
+
 def prepared_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored feature rows of every split, as the later jobs read them."""
     return read_splits(spark, prepared_splits(spark, data_dir))

@@ -178,3 +178,21 @@ def test_a_fit_resumes_from_its_checkpoints_as_if_never_stopped(spark, small_dir
     assert [h["learning_rate"] for h in whole.history][-1] < settings.learning_rate  # the plateau rule fired
     for k in whole.params:
         np.testing.assert_allclose(resumed.params[k], whole.params[k], rtol=0, atol=1e-12)
+
+
+def test_an_averaged_fit_resumes_from_its_checkpoints(spark, small_dir):
+    from dataclasses import replace
+
+    from ridetime.ml.model import FitSettings, TravelTimeEstimator
+    from ridetime.plans.prepare import prepared_features, prepared_splits, training_stats
+    from ridetime.session import fresh_dir
+    rows = prepared_features(spark, small_dir)
+    stats = training_stats(spark, prepared_splits(spark, small_dir))
+    settings = FitSettings(schedule="averaged", epochs=6, period=2, batch_size=100, partitions=2)
+    whole = TravelTimeEstimator(settings, stats).fit(rows)
+    folder = fresh_dir(spark, "test-averaged")
+    TravelTimeEstimator(replace(settings, epochs=3), stats, folder).fit(rows)
+    resumed = TravelTimeEstimator(settings, stats, folder).fit(rows)
+    assert [h["val_loss"] for h in resumed.history] == pytest.approx([h["val_loss"] for h in whole.history])
+    for name, values in whole.params.items():
+        assert np.allclose(resumed.params[name], values, atol=1e-9)

@@ -140,3 +140,9 @@ def test_averaged_fit_comparison_laws(spark, small_dir):
     # the synchronous rows are those of the saved distribution model
     sync = {r.split: r.mean_nll for r in models.train_distribution_model(spark, small_dir).collect()}
     assert all(by[("synchronous", p)].mean_nll == pytest.approx(v, rel=1e-12) for p, v in sync.items())
+
+
+def test_a_saved_model_scores_as_the_one_in_memory(spark, small_dir):
+    from ridetime.plans.models import model_save_reload
+    rows = model_save_reload(spark, small_dir).collect()
+    assert rows and all(r.loc == r.loc_reloaded and r.scale == r.scale_reloaded > 0.001 for r in rows)

@@ -167,3 +167,12 @@ def test_exact_percentiles_stay_exact_with_a_coarse_sketch(spark):
         for q in levels:
             k = max(1, math.ceil(q * len(vals)))
             assert got[(g, q)] == (len(vals), vals[k - 1]), (g, q)
+
+
+def test_partitions_follow_the_bytes_read_not_the_product_of_joined_tables(spark, small_dir, monkeypatch):
+    from ridetime.operators import ranking
+    trips = spark.read.parquet(f"{small_dir}/taxi_trips.parquet")
+    joined = trips.join(trips.select("trip_id").withColumnRenamed("trip_id", "other"), F.col("trip_id") == F.col("other"))
+    assert ranking.range_partitions(joined, 3) == 3
+    monkeypatch.setattr(ranking, "TARGET_PARTITION_BYTES", 10_000)
+    assert 3 < ranking.range_partitions(trips, 3) < ranking.range_partitions(joined, 3) < 100
