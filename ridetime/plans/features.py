@@ -14,7 +14,7 @@ from ridetime.operators.quantiles import exact_percentiles
 from ridetime.operators.splitting import split_balance
 from ridetime.operators.stats import frequency_vocabulary as _frequency_vocabulary
 from ridetime.operators.stats import stats_dict
-from ridetime.plans.prepare import prepared_features, prepared_splits, training_stats
+from ridetime.plans.prepare import prepared_features, prepared_splits, refreshed_features, training_stats
 from ridetime.session import broadcast_if_small, broadcast_small_result, read_table
 from ridetime.sources.splits import assign_batches, epoch_batch_order as _epoch_batch_order
 from ridetime.sources.splits import scan_split, take_rows as _take_rows
@@ -32,6 +32,11 @@ def preprocess_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     return prepared_features(spark, data_dir).select(PREPROCESS_COLUMNS)
 
 
+def refresh_splits_after_reissue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feature table of :func:`preprocess_trips` after reissued months replaced their rows and splits."""
+    return refreshed_features(spark, data_dir).select(PREPROCESS_COLUMNS)
+
+
 def weekday_travel_time_moments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per weekday: feature rows, mean and population variance of travel time in seconds."""
     rows = prepared_features(spark, data_dir)

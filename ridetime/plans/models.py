@@ -16,10 +16,12 @@ from ridetime.functions.distributions import (LOGNORMAL, dist_cdf, dist_mean, di
                                               quantile_name)
 from ridetime.ml.model import FitSettings, TravelTimeEstimator, TravelTimeModel, objective_grads
 from ridetime.ml.network import Adam, init_params, penalty
+from ridetime.operators.features import INT_FEATURES, NUMERIC_FEATURES
 from ridetime.operators.histograms import equal_width_histogram
 from ridetime.operators.ranking import ordered_rank
+from ridetime.plans.forecasts import valid_latest
 from ridetime.plans.prepare import prepared_features, prepared_splits, stored_table, training_stats
-from ridetime.session import is_complete, keyed_dir, path_exists, fresh_dir
+from ridetime.session import fresh_dir, is_complete, keyed_dir, path_exists, table_version
 from ridetime.sources.splits import read_splits
 from ridetime.operators.stats import stats_dict
 
@@ -156,6 +158,27 @@ def score_trips_mean_std(spark: SparkSession, data_dir: str) -> DataFrame:
     return model.transform(rows).select(*ROW_KEY, "mean_value", "std")
 
 
+def backfill_missing_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """LogNormal parameters for every trip without a usable LogNormal forecast in force.
+
+    One row per trip with feature rows; a trip with several zone records is
+    scored with the smallest ones. The forecasts are stored once per model and
+    forecast table, so a second run adds nothing.
+    """
+    path = model_path(spark, data_dir, LOGNORMAL)
+
+    def build() -> DataFrame:
+        covered = valid_latest(spark, data_dir).where(F.col("family") == LOGNORMAL).select("trip_id")
+        missing = prepared_features(spark, data_dir).join(covered, "trip_id", "left_anti")
+        features = [*NUMERIC_FEATURES, *INT_FEATURES]
+        picked = missing.groupBy("trip_id").agg(
+            F.min(F.struct("pickup_zone_row", "dropoff_zone_row", *features)).alias("row"))
+        scored = TravelTimeModel.load(spark, path).predict_raw(picked.select("trip_id", "row.*"))
+        return scored.select("trip_id", "loc", "scale")
+
+    return stored_table(spark, keyed_dir(spark, "backfill", path, table_version(spark, data_dir, "trip_forecasts")), build)
+
+
 def score_trips_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Seven non-crossing predicted quantiles per feature row."""
     model = load_model(spark, data_dir, "quantile")

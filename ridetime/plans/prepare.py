@@ -24,6 +24,8 @@ from ridetime.sources.trips import scan_raw_trips
 
 DEFAULT_FRACTIONS = (0.8, 0.1, 0.1)
 DEFAULT_SEED = 20240101
+# what tells the feature rows of a file apart, copies of a trip included
+ROW_IDENTITY = ["record_file", "record_pos", "pickup_zone_row", "dropoff_zone_row"]
 # bump when the stored layout or the preparation rules change
 LAYOUT_VERSION = 2
 
@@ -42,17 +44,15 @@ def zone_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     return broadcast_if_small(spark.read.parquet(path))
 
 
-def feature_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def feature_rows(spark: SparkSession, data_dir: str, table: str = "taxi_trips") -> DataFrame:
     """Clean, zone-enriched feature rows of all trips, with their record order columns."""
-    trips = scan_raw_trips(spark, table_path(data_dir, "taxi_trips"))
+    trips = scan_raw_trips(spark, table_path(data_dir, table))
     return trip_features(trips, zone_dimension(spark, data_dir), extra=("record_file", "record_pos"))
 
 
 def split_rows(spark: SparkSession, data_dir: str, fractions=DEFAULT_FRACTIONS, seed: int = DEFAULT_SEED) -> DataFrame:
     """Feature rows with an exact seeded split per source file (not yet written)."""
-    rows = feature_rows(spark, data_dir)
-    return assign_splits(rows, ["record_file", "record_pos", "pickup_zone_row", "dropoff_zone_row"],
-                         fractions=fractions, seed=seed)
+    return assign_splits(feature_rows(spark, data_dir), ROW_IDENTITY, fractions=fractions, seed=seed)
 
 
 def _artifact_dir(spark: SparkSession, prefix: str, *parts) -> tuple[str, bool]:
@@ -113,3 +113,23 @@ def training_stats(spark: SparkSession, splits_path: str) -> DataFrame:
 def prepared_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored feature rows of every split, as the later jobs read them."""
     return read_splits(spark, prepared_splits(spark, data_dir))
+
+
+def refreshed_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feature rows and splits after reissued files replaced theirs.
+
+    Only the reissued files are prepared and written. The splits of all other
+    files are read where they lie, so the cost follows the reissue and every
+    kept row keeps its split. The statistics of the new train split are stored
+    beside the reissued splits.
+    """
+    base = prepared_splits(spark, data_dir)
+    path, done = _artifact_dir(spark, "reissued-splits", table_version(spark, data_dir, "trips_reissued", "zone_shapes"))
+    if not done:
+        rows = feature_rows(spark, data_dir, "trips_reissued")
+        write_splits(assign_splits(rows, ROW_IDENTITY, DEFAULT_FRACTIONS, DEFAULT_SEED), path)
+    names = read_table(spark, data_dir, "trips_reissued").select("source_file").distinct().collect()  # one a month
+    kept = read_splits(spark, base).where(~F.col("source_file").isin([r[0] for r in names]))
+    out = kept.unionByName(read_splits(spark, path))
+    stored_stats(spark, keyed_dir(spark, "refreshed-stats", base, path), out)
+    return out

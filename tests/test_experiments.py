@@ -1,4 +1,4 @@
-"""Fits on a slice of the files, with string features, and month by month."""
+"""Fits on a slice, with string features and month by month; refreshed splits and missing forecasts."""
 
 from __future__ import annotations
 
@@ -53,3 +53,29 @@ def test_backtest_scores_each_next_file(spark, small_dir):
     last = out[max(out)]
     assert last.train_rows == rows.where(f"split = 'train' and source_file < '{max(out)}'").count()
     assert last.mean_nll < last.baseline_nll and 0.4 < last.hit_rate < 1
+
+
+def test_a_reissue_replaces_the_splits_of_its_month_only(spark, small_dir):
+    from ridetime.operators.splitting import split_balance
+    from ridetime.plans.features import preprocess_trips, refresh_splits_after_reissue
+    new, old = refresh_splits_after_reissue(spark, small_dir), preprocess_trips(spark, small_dir)
+    reissue = spark.read.parquet(f"{small_dir}/trips_reissued.parquet")
+    march = reissue.first().source_file
+    other = F.col("source_file") != march
+    assert sorted(map(tuple, new.where(other).collect())) == sorted(map(tuple, old.where(other).collect()))
+    rows = new.where(~other)
+    assert rows.count() and rows.join(reissue, "trip_id", "left_anti").count() == 0
+    assert all(r.ok for r in split_balance(new).collect())
+    again = refresh_splits_after_reissue(spark, small_dir)
+    assert sorted(map(tuple, again.collect())) == sorted(map(tuple, new.collect()))
+
+
+def test_backfill_covers_exactly_the_trips_without_a_usable_forecast(spark, small_dir):
+    from ridetime.plans.forecasts import valid_latest
+    from ridetime.plans.models import backfill_missing_forecasts
+    out = backfill_missing_forecasts(spark, small_dir).collect()
+    covered = {r[0] for r in valid_latest(spark, small_dir).where("family = 'lognormal'").select("trip_id").collect()}
+    trips = {r[0] for r in prepared_features(spark, small_dir).select("trip_id").collect()}
+    assert len(out) == len({r.trip_id for r in out})
+    assert {r.trip_id for r in out} == trips - covered
+    assert all(r.scale >= 0.001 for r in out)
