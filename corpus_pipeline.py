@@ -36,9 +36,19 @@ def drop_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of near copies; documents without an id all stay."""
-    linked = simhash_components(docs).filter("doc_id != component_id").select("doc_id")
-    return docs.join(linked, "doc_id", "left_anti").select(docs.columns)
+    """One document of each group of near copies: the one with the smallest id.
+
+    Rows are told apart by id and text, as an id may occur with several texts.
+    Of rows alike in both, one stays; a row without an id gives way to any other.
+    """
+    row = F.struct(F.isnull("doc_id").alias("unnamed"), F.col("doc_id").alias("id"), F.xxhash64("text").alias("text"))
+    rows = docs.select(F.struct("*").alias("doc"), row.alias("row"))
+    members = simhash_components(rows.select("row", "doc.text"), "row").groupBy("row")
+    members = members.agg(F.min("component_id").alias("stays"), F.count("*").alias("copies"))
+    copied = stored(members.filter("row != stays or copies > 1"), "near-copies")
+    single = rows.join(copied.select("row"), "row", "left_anti")
+    repeated = rows.join(copied.filter("row = stays").select("row"), "row", "left_semi").dropDuplicates(["row"])
+    return single.unionByName(repeated).select("doc.*")
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
