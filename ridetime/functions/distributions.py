@@ -100,7 +100,7 @@ def crps(family, y, loc, scale) -> Column:
     The integral of (F(x) - [x >= y])^2 over x, in closed form. Normal, with
     z = (y - mu) / sigma: sigma (z (2 Phi(z) - 1) + 2 phi(z) - 1 / sqrt(pi)).
     LogNormal, with z = (ln y - mu) / sigma and y > 0:
-    y (2 Phi(z) - 1) - 2 exp(mu + sigma^2 / 2) (Phi(z - sigma) + Phi(sigma / sqrt(2)) - 1).
+    y (2 Phi(z) - 1) - 2 exp(mu + sigma^2 / 2) (Phi(z - sigma) - Phi(-sigma / sqrt(2))).
     """
     fam = family if isinstance(family, Column) else F.lit(family)
     y, loc, scale = _col(y), _col(loc), _col(scale)
@@ -109,7 +109,7 @@ def crps(family, y, loc, scale) -> Column:
     normal = scale * (z * (2.0 * normal_cdf(z) - 1.0) + 2.0 * pdf - F.lit(1.0 / math.sqrt(math.pi)))
     lognormal = (y * (2.0 * normal_cdf(z) - 1.0)
                  - 2.0 * F.exp(loc + scale * scale / 2.0)
-                 * (normal_cdf(z - scale) + normal_cdf(scale / F.lit(math.sqrt(2.0))) - 1.0))
+                 * (normal_cdf(z - scale) - normal_cdf(-scale / F.lit(math.sqrt(2.0)))))
     return F.when(fam == LOGNORMAL, lognormal).otherwise(normal)
 
 

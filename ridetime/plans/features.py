@@ -145,13 +145,16 @@ def monthly_feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per source file and numeric feature: rows, mean, variance and shift from the train statistics."""
     rows = prepared_features(spark, data_dir)
     feats = list(NUMERIC_FEATURES) + ["target"]
-    long = rows.select("source_file", "split", F.explode(F.array(*[
-        F.struct(F.lit(c).alias("feature"), F.col(c).cast("double").alias("v")) for c in feats])).alias("p")) \
-        .select("source_file", "split", "p.*")
-    per_file = long.groupBy("source_file", "feature").agg(
-        F.count(F.lit(1)).alias("rows"), F.avg("v").alias("mean"), F.var_pop("v").alias("variance"))
-    train = long.where(F.col("split") == "train").groupBy("feature").agg(
-        F.avg("v").alias("train_mean"), F.var_pop("v").alias("train_var"))
+
+    def moments(df: DataFrame, key: list[str], mean: str, variance: str) -> DataFrame:
+        # one pass over the rows as they are; only the aggregates are turned into a row per feature
+        found = df.groupBy(*key).agg(F.count(F.lit(1)).alias("rows"), *[
+            F.struct(F.lit(c).alias("feature"), F.avg(F.col(c).cast("double")).alias(mean),
+                     F.var_pop(F.col(c).cast("double")).alias(variance)).alias(c) for c in feats])
+        return found.select(*key, "rows", F.inline(F.array(*feats)))
+
+    per_file = moments(rows, ["source_file"], "mean", "variance")
+    train = moments(rows.where(F.col("split") == "train"), [], "train_mean", "train_var").drop("rows")
     out = per_file.join(F.broadcast(train), "feature", "left")  # one row per feature
     shift = (F.col("mean") - F.col("train_mean")) / F.greatest(F.sqrt("train_var"), F.lit(MIN_STD))
     return out.select("source_file", "feature", "rows", "mean", "variance", shift.alias("shift"))
@@ -194,23 +197,30 @@ def encode_features(spark: SparkSession, data_dir: str) -> DataFrame:
                        F.col("target").cast("double").alias("target"))
 
 
+ZONE_PAIR = ["pickup_zone_row", "dropoff_zone_row"]
+
+
+def zone_pair_baseline(spark: SparkSession, data_dir: str, min_scale: float = 0.001) -> DataFrame:
+    """Closed-form LogNormal (loc, scale) of the train rows of each zone-record pair."""
+    train = prepared_features(spark, data_dir).where(F.col("split") == "train")
+    log_y = F.log(F.col("target").cast("double"))
+    return train.groupBy(*ZONE_PAIR).agg(
+        F.count(F.lit(1)).alias("train_rows"), F.avg(log_y).alias("loc"),
+        F.greatest(F.sqrt(F.var_pop(log_y)), F.lit(min_scale)).alias("scale"))
+
+
 def zone_pair_lognormal_fit(spark: SparkSession, data_dir: str, min_scale: float = 0.001) -> DataFrame:
     """Closed-form LogNormal per zone-record pair fitted on train and scored on test."""
-    rows = prepared_features(spark, data_dir).select(
-        "pickup_zone_row", "dropoff_zone_row", "split", F.log(F.col("target").cast("double")).alias("ly"))
-    key = ["pickup_zone_row", "dropoff_zone_row"]
-    fit = rows.where(F.col("split") == "train").groupBy(*key).agg(
-        F.count(F.lit(1)).alias("train_rows"), F.avg("ly").alias("loc"),
-        F.greatest(F.sqrt(F.var_pop("ly")), F.lit(min_scale)).alias("scale"))
     # one row per zone-record pair (bounded by the square of the zone count): broadcast after a count,
     # so the test rows of a hot pair are not shuffled into one task
-    fit = broadcast_small_result(fit)
-    test = rows.where(F.col("split") == "test").join(fit, key, "inner")
+    fit = broadcast_small_result(zone_pair_baseline(spark, data_dir, min_scale))
+    test = prepared_features(spark, data_dir).where(F.col("split") == "test").select(
+        *ZONE_PAIR, F.log(F.col("target").cast("double")).alias("ly")).join(fit, ZONE_PAIR, "inner")
     z = (F.col("ly") - F.col("loc")) / F.col("scale")
     nll = F.log("scale") + F.lit(HALF_LOG_2PI) + z * z / 2.0 + F.col("ly")
-    scored = test.groupBy(*key).agg(F.count(F.lit(1)).alias("test_rows"), F.avg(nll).alias("test_mean_nll"))
-    out = fit.join(scored, key, "left")
-    return out.select(*key, "train_rows", "loc", "scale",
+    scored = test.groupBy(*ZONE_PAIR).agg(F.count(F.lit(1)).alias("test_rows"), F.avg(nll).alias("test_mean_nll"))
+    out = fit.join(scored, ZONE_PAIR, "left")
+    return out.select(*ZONE_PAIR, "train_rows", "loc", "scale",
                       F.coalesce("test_rows", F.lit(0)).cast("bigint").alias("test_rows"), "test_mean_nll")
 
 

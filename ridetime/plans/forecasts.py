@@ -236,17 +236,21 @@ def forecast_pit_histogram(spark: SparkSession, data_dir: str, bins: int = 20) -
 
 
 CENTRAL_COVERAGE = 0.7
+CENTRAL_LEVELS = (0.15, 0.85)
+
+
+def central_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The central 70% interval (lo, hi) of every evaluable forecast, whatever its family, beside y."""
+    rows = _in_range(valid_latest(spark, data_dir))
+    ends = central_interval(F.col("family"), "loc", "scale", CENTRAL_COVERAGE)
+    stated = [F.get("quantiles", F.lit(DEFAULT_LEVELS.index(level))) for level in CENTRAL_LEVELS]
+    lo, hi = (F.when(F.col("family") == QUANTILE, q).otherwise(end) for q, end in zip(stated, ends))
+    return rows.select("trip_id", "model_name", "pickup_month", "y", lo.alias("lo"), hi.alias("hi"))
 
 
 def forecast_interval_sharpness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per model: mean width and hit rate of the central 70% interval, all families on one scale."""
-    d = distribution_rows(spark, data_dir)
-    lo, hi = central_interval(F.col("family"), "loc", "scale", CENTRAL_COVERAGE)
-    dist = d.select("model_name", "y", lo.alias("lo"), hi.alias("hi"))
-    q = forecast_quantile_columns(spark, data_dir).select(
-        "model_name", "y", F.col("q_015").alias("lo"), F.col("q_085").alias("hi"))
-    both = dist.unionByName(q)
-    return both.groupBy("model_name").agg(
+    return central_intervals(spark, data_dir).groupBy("model_name").agg(
         F.count(F.lit(1)).alias("rows"), F.avg(F.col("hi") - F.col("lo")).alias("mean_width"),
         F.avg(((F.col("y") >= F.col("lo")) & (F.col("y") < F.col("hi"))).cast("double")).alias("hit_rate"))
 
@@ -263,11 +267,11 @@ def forecast_coverage_by_zone(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forecast_loss_by_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per model: family, forecasts evaluated and mean loss (NLL or pinball)."""
-    nll = forecast_nll(spark, data_dir).select("model_name", "family", F.col("nll").alias("loss"))
-    pin = forecast_pinball(spark, data_dir).select("model_name", F.lit(QUANTILE).alias("family"),
-                                                   F.col("pinball").alias("loss"))
-    return nll.unionByName(pin).groupBy("model_name").agg(
-        F.min("family").alias("family"), F.count(F.lit(1)).alias("forecasts"), F.avg("loss").alias("mean_loss"))
+    rows = _in_range(valid_latest(spark, data_dir))
+    loss = F.when(F.col("family") == QUANTILE, pinball_loss("y", "quantiles", DEFAULT_LEVELS)).otherwise(
+        neg_log_likelihood(F.col("family"), "y", "loc", "scale"))
+    return rows.groupBy("model_name").agg(
+        F.min("family").alias("family"), F.count(F.lit(1)).alias("forecasts"), F.avg(loss).alias("mean_loss"))
 
 
 def forecast_crps_by_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -299,31 +303,20 @@ def forecast_crps_by_zone_hour(spark: SparkSession, data_dir: str) -> DataFrame:
 def forecast_model_pairwise(spark: SparkSession, data_dir: str) -> DataFrame:
     """Head-to-head NLL comparison of every pair of distribution models on their shared trips.
 
-    Each trip's NLLs are pivoted to one column per model (the model list is
-    small and known), and every pair is summarised in a single aggregate, so
-    no per-trip pairs are materialised.
+    The pairs are formed within each trip, which has one forecast per model,
+    and averaged map-side before the shuffle.
     """
-    nll = forecast_nll(spark, data_dir).select("trip_id", "model_name", "nll")
-    models = sorted(r.model_name for r in nll.select("model_name").distinct().collect())
-    if len(models) < 2:
-        return spark.createDataFrame([], "model_a string, model_b string, common bigint, mean_diff double, "
-                                         "a_better double")
-    wide = nll.groupBy("trip_id").pivot("model_name", models).agg(F.first("nll"))
-    aggs, pairs = [], []
-    for i, a in enumerate(models):
-        for j in range(i + 1, len(models)):
-            b = models[j]
-            both = F.col(f"`{a}`").isNotNull() & F.col(f"`{b}`").isNotNull()
-            diff = F.when(both, F.col(f"`{a}`") - F.col(f"`{b}`"))
-            k = len(pairs)
-            aggs += [F.count(diff).alias(f"c{k}"), F.avg(diff).alias(f"m{k}"),
-                     F.avg(F.when(both, (F.col(f"`{a}`") < F.col(f"`{b}`")).cast("double"))).alias(f"w{k}")]
-            pairs.append((a, b))
-    row = wide.agg(*aggs)
-    structs = [F.struct(F.lit(a).alias("model_a"), F.lit(b).alias("model_b"), F.col(f"c{k}").alias("common"),
-                        F.col(f"m{k}").alias("mean_diff"), F.col(f"w{k}").alias("a_better"))
-               for k, (a, b) in enumerate(pairs)]
-    return row.select(F.inline(F.array(*structs))).where(F.col("common") > 0)
+    by_trip = forecast_nll(spark, data_dir).groupBy("trip_id").agg(
+        F.sort_array(F.collect_list(F.struct("model_name", "nll"))).alias("m"))
+
+    def with_later(a: Column, i: Column) -> Column:
+        return F.transform(F.slice("m", i + 2, F.size("m")), lambda b: F.struct(
+            a["model_name"].alias("model_a"), b["model_name"].alias("model_b"),
+            (a["nll"] - b["nll"]).alias("diff"), (a["nll"] < b["nll"]).cast("double").alias("better")))
+
+    pairs = by_trip.select(F.inline(F.flatten(F.transform("m", with_later))))
+    return pairs.groupBy("model_a", "model_b").agg(
+        F.count(F.lit(1)).alias("common"), F.avg("diff").alias("mean_diff"), F.avg("better").alias("a_better"))
 
 
 # Reference SQL (DuckDB) over the raw tables, used by the tests to check the jobs above.
@@ -441,15 +434,18 @@ SELECT model_name, trip_id, pct, frac FROM (
   SELECT *, row_number() OVER (PARTITION BY model_name ORDER BY trip_id) AS k FROM curve) WHERE k <= 1000
 """
 
-FORECAST_INTERVAL_SHARPNESS_SQL = FORECAST_BASE_SQL + f""",
+CENTRAL_INTERVALS_SQL = FORECAST_BASE_SQL + f""",
 k AS (SELECT {normal_quantile(0.85)!r} AS k),
 iv AS (
-  SELECT model_name, y,
+  SELECT trip_id, model_name, pickup_month, y,
          CASE WHEN family = 'lognormal' THEN exp(loc - scale * k) ELSE loc - scale * k END AS lo,
          CASE WHEN family = 'lognormal' THEN exp(loc + scale * k) ELSE loc + scale * k END AS hi
   FROM dist, k
   UNION ALL
-  SELECT model_name, y, q_015, q_085 FROM qnt)
+  SELECT trip_id, model_name, pickup_month, y, q_015, q_085 FROM qnt)
+"""
+
+FORECAST_INTERVAL_SHARPNESS_SQL = CENTRAL_INTERVALS_SQL + """
 SELECT model_name, count(*) AS rows, avg(hi - lo) AS mean_width,
        avg(CASE WHEN y >= lo AND y < hi THEN 1e0 ELSE 0e0 END) AS hit_rate
 FROM iv GROUP BY model_name
@@ -471,7 +467,7 @@ SELECT model_name, min(family) AS family, count(*) AS forecasts, avg(loss) AS me
 _SQL_CRPS = f"""CASE WHEN family = 'lognormal' THEN
     y * (2e0 * {_sql_normal_cdf(_SQL_Z)} - 1e0)
     - 2e0 * exp(loc + scale * scale / 2e0)
-      * ({_sql_normal_cdf(f"({_SQL_Z} - scale)")} + {_sql_normal_cdf("(scale / sqrt(2e0))")} - 1e0)
+      * ({_sql_normal_cdf(f"({_SQL_Z} - scale)")} - {_sql_normal_cdf("(-scale / sqrt(2e0))")})
   ELSE scale * ({_SQL_Z} * (2e0 * {_sql_normal_cdf(_SQL_Z)} - 1e0)
                 + 2e0 * exp(-{_SQL_Z} * {_SQL_Z} / 2e0) / sqrt(2e0 * pi()) - 1e0 / sqrt(pi())) END"""
 

@@ -8,7 +8,7 @@ training job hands its artifact to serving.
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ridetime.functions.distributions import (LOGNORMAL, dist_cdf, dist_mean, dist_std,
@@ -61,6 +61,14 @@ def saved_model(spark: SparkSession, settings: FitSettings, rows: DataFrame, sta
     return path
 
 
+def copied_model(spark: SparkSession, path: str, name: str) -> str:
+    """Folder of a copy of the model saved at ``path``, made on first use and named ``name``."""
+    copy, done = _model_dir(spark, keyed_dir(spark, name, path))
+    if not done:
+        TravelTimeModel.load(spark, path).save(spark, copy)
+    return copy
+
+
 def model_path(spark: SparkSession, data_dir: str, family: str = LOGNORMAL, embedded: bool = False,
                schedule: str = "averaged") -> str:
     """Folder of the saved model for ``data_dir``; fits and saves it on first use."""
@@ -246,6 +254,31 @@ def evaluate_quantile_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored
 
 
+def permutation_feature_importance(spark: SparkSession, data_dir: str, seed: int = 2024) -> DataFrame:
+    """How much the test NLL of the LogNormal model rises when one feature's values are shuffled, per feature.
+
+    The test rows are put in a random order that depends on ``seed`` and their
+    contents only, and every row takes the feature's value from the next one
+    (the last from the first). All features are judged in one scoring pass.
+    """
+    features = [*NUMERIC_FEATURES, *INT_FEATURES]
+    rows = _test_rows(spark, data_dir).select(*ROW_KEY, *features, "target")
+    ranked = ordered_rank(rows, [], [F.xxhash64(F.lit(seed), *rows.columns), *rows.columns], rank_col="pos")
+    before = F.when(F.col("pos") == 1, F.col("group_rows")).otherwise(F.col("pos") - 1)
+    lent = ranked.select(before.alias("pos"), F.struct(*features).alias("next"))
+    pairs = ranked.select("pos", "target", F.struct(*features).alias("own")).join(lent, "pos")
+    # an empty name stands for the rows as they are
+    variants = F.array(*[F.struct(F.lit(name).alias("feature"), *[F.col("next" if c == name else "own")[c].alias(c) for c in features])
+                         for name in ("", *features)])
+    scored = load_model(spark, data_dir, LOGNORMAL).predict_raw(pairs.select("target", F.inline(variants)))
+    nll = neg_log_likelihood(F.lit(LOGNORMAL), F.col("target").cast("double"), "loc", "scale")
+    # decimal sums do not depend on the order of the rows
+    means = scored.groupBy("feature").agg((F.sum(nll.cast("decimal(28,12)")).cast("double") / F.count(F.lit(1))).alias("shuffled_nll"))
+    base = F.max(F.when(F.col("feature") == "", F.col("shuffled_nll"))).over(Window.partitionBy(F.lit(0)))  # 13 rows
+    return means.withColumn("base_nll", base).where("feature != ''").select(
+        "feature", "base_nll", "shuffled_nll", (F.col("shuffled_nll") - F.col("base_nll")).alias("rise"))
+
+
 def model_save_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scores of the test rows from the model in memory after its fit and from a copy saved and loaded again.
 

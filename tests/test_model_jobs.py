@@ -137,9 +137,9 @@ def test_averaged_fit_comparison_laws(spark, small_dir):
         r = by[(s, "test")]
         assert math.isfinite(r.mean_nll) and r.mean_nll < by[("constant", "test")].mean_nll
         assert 1 <= r.best_epoch <= r.epochs_run
-    # the synchronous rows are those of the saved distribution model
-    sync = {r.split: r.mean_nll for r in models.train_distribution_model(spark, small_dir).collect()}
-    assert all(by[("synchronous", p)].mean_nll == pytest.approx(v, rel=1e-12) for p, v in sync.items())
+    # the training job fits by the averaged schedule
+    saved = {r.split: r.mean_nll for r in models.train_distribution_model(spark, small_dir).collect()}
+    assert all(by[("averaged", p)].mean_nll == pytest.approx(v, rel=1e-12) for p, v in saved.items())
 
 
 def test_a_saved_model_scores_as_the_one_in_memory(spark, small_dir):

@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from ridetime.plans import features, forecasts, history, trips, zones
+from ridetime.plans import features, forecasts, history, reliability, trips, zones
 from tests.compare import assert_same_rows
 
 CASES = [
@@ -45,6 +45,8 @@ CASES = [
     (forecasts.forecast_crps_by_zone_hour, forecasts.FORECAST_CRPS_BY_ZONE_HOUR_SQL),
     (forecasts.forecast_mean_std_histogram, forecasts.FORECAST_MEAN_STD_HISTOGRAM_SQL),
     (forecasts.forecast_median_range_histogram, forecasts.FORECAST_MEDIAN_RANGE_HISTOGRAM_SQL),
+    (reliability.recalibrate_forecast_intervals, reliability.RECALIBRATE_FORECAST_INTERVALS_SQL),
+    (reliability.interval_hit_rates_by_month, reliability.INTERVAL_HIT_RATES_BY_MONTH_SQL),
     (history.epoch_history_dedup, history.EPOCH_HISTORY_DEDUP_SQL),
     (history.best_checkpoint_per_run, history.BEST_CHECKPOINT_PER_RUN_SQL),
 ]
