@@ -1,20 +1,21 @@
-"""Near-duplicate passages through compact windows of min-hashes.
-
-A passage is a run of shingles, and its signature the smallest value of each of
-several hash functions over them. All passages whose minimum lies at the same
-shingle form a compact window: one node of the Cartesian tree over the hashed
-shingles, here found as a range of starts with the same sliding minimum.
-Intersecting the windows of all functions gives runs of passages with equal
-signatures. Of the starts nearby, the one with the smallest hash of signature
-and first shingle stands for the rest, so texts that share a passage choose the
-same one. Passages with equal signatures are then compared shingle by shingle.
+"""Near-duplicate passages, found by short common seeds and measured over their whole length.
+
+Two passages that are similar enough share a run of words, so of every such run
+the *seed* with the smallest hash is chosen in both. Around each seed that two
+texts hold, up to ``SIDE`` shingles on either side are compared. What a passage
+gains by shared shingles and loses by others adds up from the seed outwards, so
+the longest similar passage follows from the running sums of both sides.
+
+Seeds with equal surroundings need no comparison. Of many different surroundings
+of one seed, each is compared with its neighbours in two sorted orders, so that no
+task holds a whole group.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ridetime.llm.bloom import build_filters, contains, filter_bits
@@ -25,143 +26,245 @@ from ridetime.llm.rolling import sliding_min
 from ridetime.session import ship_package
 
 SHINGLE = 5
-HASHES = 3
-TIE_BITS = np.uint64(0xFFFFFF)
+SEED = 4  # shingles, so eight words
+RUN = 16  # shingles, so 20 words, that passages with a similarity of 0.8 have in common in a row
+REACH = RUN - SEED + 1  # each such run holds a chosen seed
+SIDE = 64
+AROUND = 2 * SIDE + SHINGLE - 1  # words
+CODE_BYTES = 3  # of each word's hash
+SHIFT = 24  # more words put in or left out on one side make its passages too different
+NEIGHBOURS = 32
+NEIGHBOURS_IN_LARGE = 8  # in either order
+ROUNDING = 1e-6
 
 
-def _passages(batches, length: int, reach: int, repeated=None):
-    """Chosen passages of ``length`` shingles, one at least among ``reach`` starts in a row.
+def _seeds(batches, repeated=None):
+    """Chosen seeds of each slice of rows: Arrow batch, row in it, start in the text, hash, content, shingles to the left and right, and words around.
 
-    Yields row, first word, signature, content hash, shingles (one line per
-    passage) and document id; ``repeated`` is a filter of the signatures that may occur twice.
+    Content is a fingerprint of the text around the seed; the last is a function of a selection of the seeds.
     """
     for batch in batches:
         data, at = utf8(batch.column(1))
-        ids = batch.column(0).to_numpy()
         for first, last in row_slices(at, SLICE_BYTES):
             words = Words.of(data, at[first: last + 1])
-            if len(words.row) < SHINGLE + length - 1:
-                continue
             count = len(words.row) - SHINGLE + 1
+            if count < SEED:
+                continue
             shingles = np.zeros(count, np.uint64)
             for k in range(SHINGLE):
                 shingles = mix64(shingles + words.hash[k: k + count])
-            signature = np.zeros(count - length + 1, np.uint64)
-            for k in range(HASHES):
-                signature = mix64(signature + sliding_min(mix64(shingles ^ np.uint64(k + 1)), length))
-            span = length + SHINGLE - 1
-            inside = words.row[: len(signature)] == words.row[span - 1: span - 1 + len(signature)]
-            # signature first, so that few of the overlapping passages with one signature are chosen
-            order = (signature & ~TIE_BITS) | (shingles[: len(signature)] & TIE_BITS)
-            order = np.where(inside, order, np.uint64(2**64 - 1))
-            # a start is chosen if it is the smallest of some `reach` starts in its row
-            padded = np.concatenate([order, np.full(reach - 1, 2**64 - 1, np.uint64)])
-            least = sliding_min(padded, reach)
+            seeds = np.zeros(count - SEED + 1, np.uint64)
+            for k in range(SEED):
+                seeds = mix64(seeds + shingles[k: k + len(seeds)])
+            span = SEED + SHINGLE - 1
+            inside = words.row[: len(seeds)] == words.row[span - 1: span - 1 + len(seeds)]
+            order = np.where(inside, seeds, np.uint64(2**64 - 1))
+            # a start is chosen if it is the smallest of some REACH starts in its row
+            edge = np.full(REACH - 1, 2**64 - 1, np.uint64)
+            least = sliding_min(np.concatenate([order, edge]), REACH)
             # ... which is so exactly if the greatest minimum of the runs that hold it is itself
-            greatest = ~sliding_min(~np.concatenate([np.zeros(reach - 1, np.uint64), least]), reach)
+            greatest = ~sliding_min(~np.concatenate([np.zeros(REACH - 1, np.uint64), least]), REACH)
             start = np.flatnonzero(inside & (greatest == order))
             if repeated is not None:
-                start = start[contains(repeated[0].value, repeated[1], signature[start])]
-            content = shingles[start[:, None] + np.arange(length)]
-            hashed = np.zeros(len(start), np.uint64)
-            for k in range(length):
-                hashed = mix64(hashed + content[:, k])
-            row_start = np.searchsorted(words.row, words.row[start])
-            owner = first + words.row[start]
-            yield ids[owner], start - row_start, signature[start], hashed, content, batch.column(2).take(pa.array(owner))
-
-
-def _similar(content: np.ndarray, least: float) -> list[tuple[int, int]]:
-    """Links that connect the lines of ``content`` as all pairs with a Jaccard similarity of ``least`` would."""
-    links, rest = [], np.arange(len(content))
-    while len(rest):
-        reached, rest = [rest[0]], rest[1:]
-        while reached and len(rest):
-            node = reached.pop()
-            own = np.unique(content[node])
-            common = np.array([len(np.intersect1d(own, content[k])) for k in rest])
-            sizes = np.array([len(np.unique(content[k])) for k in rest])
-            near = common >= least * (len(own) + sizes - common)
-            links += [(node, k) for k in rest[near]]
-            reached += list(rest[near])
-            rest = rest[~near]
-    return links
-
-
-def _verified(batches, least: float):
-    """Links between the contents of passages with equal signatures, sorted by both."""
-
-    def links(group):
-        content = np.stack([np.frombuffer(r["shingles"], np.uint32) for r in group])
-        found = _similar(content, least) if len(group) > 1 else []
-        return to_record_batch({x: pa.array([group[pair[k]]["content"] for pair in found], pa.int64()) for k, x in enumerate("ab")})
-
-    group = []
+                start = start[contains(repeated[0].value, repeated[1], seeds[start])]
+            begin = np.searchsorted(words.row, words.row[start])
+            end = np.searchsorted(words.row, words.row[start], "right")
+            left, right = np.minimum(start - begin, SIDE), np.minimum(end - SHINGLE + 1 - start, SIDE)
+            content = words.prints.ranges(words.start[start - left], words.stop[start + right + SHINGLE - 2])
+            content = mix64(content ^ left.astype(np.uint64))
+            yield batch, first + words.row[start], start - begin, seeds[start], content, left, right, _Around(words.hash, start, left, right)
+
+
+class _Around:
+    """Codes of the words around seeds: first those from the seed on, then those before it, nearest first; 0 outside the text."""
+
+    def __init__(self, hashes, start, left, right):
+        self.hashes, self.start, self.left, self.right = hashes, start, left, right
+
+    def of(self, keep: np.ndarray) -> pa.Array:
+        place = np.concatenate([np.arange(SIDE + SHINGLE - 1), -np.arange(1, SIDE + 1)])
+        at = self.start[keep][:, None] + place
+        codes = (self.hashes[np.clip(at, 0, len(self.hashes) - 1)] >> np.uint64(40)).astype(np.uint32) | np.uint32(1)
+        codes[(place < -self.left[keep][:, None]) | (place >= self.right[keep][:, None] + SHINGLE - 1)] = 0
+        packed = codes.view(np.uint8).reshape(len(keep), AROUND, 4)[:, :, :CODE_BYTES]
+        return pa.array([line.tobytes() for line in packed], pa.binary())
+
+
+def _shingles_around(column: pa.Array, backwards: np.ndarray) -> np.ndarray:
+    """Shingles from ``SIDE`` before to ``SIDE`` after each seed; ``backwards`` marks lines that hold the words before the seed first."""
+    packed = np.frombuffer(b"".join(column.to_pylist()), np.uint8).reshape(-1, AROUND, CODE_BYTES)
+    codes = np.zeros((len(packed), AROUND, 4), np.uint8)
+    codes[:, :, :CODE_BYTES] = packed
+    codes = codes.view(np.uint32)[:, :, 0]
+    after = SIDE + SHINGLE - 1
+    codes = np.where(backwards[:, None], np.concatenate([codes[:, SIDE - 1:: -1], codes[:, SIDE:]], axis=1),
+                     np.concatenate([codes[:, : after - 1: -1], codes[:, :after]], axis=1))
+    shingles, inside = np.zeros((len(codes), 2 * SIDE), np.uint32), np.ones((len(codes), 2 * SIDE), bool)
+    for k in range(SHINGLE):
+        part = codes[:, k: k + 2 * SIDE]
+        shingles = (shingles ^ part) * np.uint32(0x9E3779B1)
+        shingles ^= shingles >> np.uint32(15)
+        inside &= part != 0
+    return np.where(inside, shingles | np.uint32(1), np.uint32(0))
+
+
+def _gains(a: np.ndarray, b: np.ndarray, least: float) -> np.ndarray:
+    """Per place of ``a``, by how much the passages up to there exceed the similarity; -inf where ``a`` has nothing shared.
+
+    Shared shingles s and lengths m, n have a similarity of ``least`` if (1 + least) s - least (m + n) is not negative.
+    """
+    a, b = np.ascontiguousarray(a.T), b.T
+    width = len(a)
+    wide = np.zeros((width + 2 * SHIFT, b.shape[1]), b.dtype)
+    wide[SHIFT: SHIFT + width] = b
+    shifts = np.array(sorted(range(-SHIFT, SHIFT + 1), key=abs, reverse=True))
+    match = np.zeros(a.shape, np.int8)
+    for k, shift in enumerate(shifts):  # the nearest place counts
+        np.maximum(match, (a == wide[SHIFT + shift: SHIFT + shift + width]).view(np.int8) * np.int8(k + 1), out=match)
+    shared = (match > 0) & (a != 0)
+    place = np.arange(width, dtype=np.int16)[:, None]
+    reach = np.maximum.accumulate(np.where(shared, place + shifts.astype(np.int16)[match - 1], np.int16(-1)), axis=0) + 1
+    gain = (1 + least) * np.cumsum(shared, axis=0, dtype=np.int16) - least * (place + 1 + reach)
+    return np.ascontiguousarray(np.where(shared, gain, -np.inf).T)
+
+
+def _share_run(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Whether the words that both have in a row around the seed are as many as similar passages share somewhere."""
+    same = (a == b) & (a != 0)
+    run = np.logical_and.accumulate(same[:, SIDE: SIDE + RUN], axis=1).sum(axis=1)
+    return run + np.logical_and.accumulate(same[:, SIDE - 1: SIDE - 1 - RUN: -1], axis=1).sum(axis=1) >= RUN
+
+
+def _extent(a: np.ndarray, b: np.ndarray, least: float, length: int):
+    """Shingles to the left and right of the seed that similar passages of ``length`` shingles or more cover in ``a``; 0 and 0 for none."""
+    left, right = _gains(a[:, SIDE - 1:: -1], b[:, SIDE - 1:: -1], least), _gains(a[:, SIDE:], b[:, SIDE:], least)
+    left = np.concatenate([np.zeros((len(a), 1)), left], axis=1)  # a passage may begin with the seed
+
+    def farthest(side, other):
+        fits = side + other.max(axis=1)[:, None] >= -ROUNDING
+        return np.where(fits.any(axis=1), side.shape[1] - 1 - fits[:, ::-1].argmax(axis=1), -1)
+
+    low, high = farthest(left, right), farthest(right, left) + 1
+    sure = (low + right.argmax(axis=1) + 1 >= length) & (left.argmax(axis=1) + high >= length)
+    # otherwise look at all pairs of ends that are far enough apart
+    unsure = np.flatnonzero(~sure & (low + high >= length))
+    far = np.add.outer(np.arange(SIDE + 1), np.arange(1, SIDE + 1)) >= length
+    for part in np.array_split(unsure, len(unsure) // 200 + 1):
+        fits = (left[part][:, :, None] + right[part][:, None, :] >= -ROUNDING) & far
+        sure[part] = fits.any(axis=(1, 2))
+        low[part] = SIDE - fits.any(axis=2)[:, ::-1].argmax(axis=1)
+        high[part] = SIDE - fits.any(axis=1)[:, ::-1].argmax(axis=1)
+    return np.where(sure, low, 0), np.where(sure, high, 0)
+
+
+def _compared(batches, least: float, length: int):
+    """``content``, a linked content ``other``, and the extent of its similar passages; rows of one seed follow each other."""
+    names = ["seed", "side", "n", "content", "row", "last_row"]
+    before = None
     for batch in batches:
-        for row in batch.to_pylist():
-            if group and row["content"] == group[-1]["content"]:
-                continue
-            if group and row["signature"] != group[0]["signature"]:
-                yield links(group)
-                group = []
-            group.append(row)
-    if group:
-        yield links(group)
+        now = {x: batch.column(x).to_numpy() for x in names}
+        now["around"] = _shingles_around(batch.column("around"), now["side"] == 1)
+        old = 0 if before is None else len(before["seed"])
+        if old:
+            now = {x: np.concatenate([before[x], now[x]]) for x in now}
+        seed, side, row, last_row, around = (now[x] for x in ("seed", "side", "row", "last_row", "around"))
+        low, high, root = np.zeros(len(seed), int), np.zeros(len(seed), int), np.arange(len(seed))
+        pairs = []
+        for step in range(1, min(NEIGHBOURS, len(seed) - 1) + 1):
+            a = np.arange(max(0, old - step), len(seed) - step)
+            # repeats inside one document don't count
+            a = a[(seed[a] == seed[a + step]) & (side[a] == side[a + step]) & ((row[a] != last_row[a + step]) | (last_row[a] != row[a + step]))]
+            if step > NEIGHBOURS_IN_LARGE:
+                a = a[now["n"][a] <= NEIGHBOURS + 1]
+            a = a[_share_run(around[a], around[a + step])]
+            for part in np.array_split(a, len(a) // 1000 + 1):
+                for x, y in ((part, part + step), (part + step, part)):
+                    left, right = _extent(around[x], around[y], least, length)
+                    low[x], high[x] = np.maximum(low[x], left), np.maximum(high[x], right)
+                    pairs.append(np.stack([x, y])[:, right > 0])
+        a, b = np.concatenate(pairs, axis=1) if pairs else np.zeros((2, 0), int)
+        while (root[a] != root[b]).any():
+            np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
+            while (root[root] != root).any():
+                root = root[root]
+        keep = high > 0
+        yield to_record_batch({"content": now["content"][keep], "other": now["content"][root[keep]], "low": low[keep], "high": high[keep]})
+        before = {x: v[-NEIGHBOURS:] for x, v in now.items()}
 
 
-def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", sure_words: int = 50,
-                      words: int = 30, similarity: float = 0.8) -> DataFrame:
+def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = 30, similarity: float = 0.8) -> DataFrame:
     """Passages that near-duplicate a passage of another document, one row per document and passage.
 
     Columns: ``id_col``, ``first_word`` and ``last_word`` (positions in the
     text), ``passage_id`` (equal for linked passages), ``first_id`` (the smallest
-    id that holds it) and ``passages`` (how many there are). Passages have
-    ``words`` words and are linked at a Jaccard similarity of ``similarity`` over
-    shingles of five words. Any run of ``sure_words`` words that two documents
-    share holds a chosen passage for certain; looser copies are found when all
-    min-hashes of one passage agree. Upper case does not matter. Short, empty
-    and null texts have no passage, and repeats inside one document don't count.
+    id that holds it) and ``passages`` (how many there are). Passages of ``words``
+    to 68 words are linked at a Jaccard similarity of ``similarity``, 0.8 or more,
+    over shingles of five words; longer ones as far as their parts are similar.
+    Those that overlap or touch in a text are one. They begin and end with shared
+    words. Of a seed with many different surroundings, only the most alike are compared. Upper case does not matter. Short, empty and null texts have no
+    passage, and repeats inside one document don't count.
     """
     spark = docs.sparkSession
     ship_package(spark)
-    length, reach = words - SHINGLE + 1, sure_words - words + 1
+    length = words - SHINGLE + 1
     rows = docs.select(F.xxhash64(id_col, text_col).alias("row"), F.col(text_col).alias("text"), F.col(id_col).alias("id"))
     size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    bits = filter_bits(size // (3 * reach))
+    bits = filter_bits(size // (3 * REACH))
 
     def once_per_row(batches):
-        for row, _, signature, *_ in _passages(batches, length, reach):
-            yield signature[np.unique(row.view(np.uint64) ^ signature, return_index=True)[1]]
+        for batch, owner, _, seed, *_ in _seeds(batches):
+            row = batch.column(0).to_numpy()[owner]
+            yield seed[np.unique(row.view(np.uint64) ^ seed, return_index=True)[1]]
 
-    twice = build_filters(rows, bits, once_per_row)[1]
-    repeated = (spark.sparkContext.broadcast(twice), bits)
+    repeated = (spark.sparkContext.broadcast(build_filters(rows, bits, once_per_row)[1]), bits)
 
     def found(batches):
-        for row, start, signature, content, _, owner in _passages(batches, length, reach, repeated):
-            yield to_record_batch({"id": owner, "row": row, "start": start, "signature": signature.view(np.int64), "content": content.view(np.int64)})
-
-    passages = stored(rows.mapInArrow(found, f"id {docs.schema[id_col].dataType.simpleString()}, row bigint, start bigint, signature bigint, content bigint"), "passages")
-    contents = stored(passages.groupBy("signature", "content").agg(F.min("row").alias("row"), F.max("row").alias("last_row"),
-                                                                          F.min("id").alias("first_id"), F.count("*").alias("passages")), "passage-contents")
-    mixed = contents.groupBy("signature").agg(F.min("content").alias("a"), F.max("content").alias("b"), F.min("row").alias("c"), F.max("last_row").alias("d"))
-    mixed = mixed.filter("a != b and c != d").select("signature")
-    # one passage of each content, told by its row and content, hands in its shingles for comparison
-    asked = stored(contents.join(mixed, "signature", "left_semi").select(F.col("row").bitwiseXOR(F.col("content")).alias("item")), "passages-to-compare")
+        for batch, owner, start, seed, content, left, right, _ in _seeds(batches, repeated):
+            yield to_record_batch({"id": batch.column(2).take(pa.array(owner)), "row": batch.column(0).to_numpy()[owner], "start": start, "seed": seed.view(np.int64),
+                                   "content": content.view(np.int64), "left": left, "right": right})
+
+    id_type = docs.schema[id_col].dataType.simpleString()
+    seeds = stored(rows.mapInArrow(found, f"id {id_type}, row bigint, start bigint, seed bigint, content bigint, left bigint, right bigint"), "seeds")
+    contents = stored(seeds.groupBy("seed", "content").agg(F.min("row").alias("row"), F.max("row").alias("last_row"),
+                                                           F.first("left").alias("left"), F.first("right").alias("right")), "seed-contents")
+    mixed = contents.groupBy("seed").agg(F.count("*").alias("n"), F.min("row").alias("a"), F.max("last_row").alias("b")).filter("n > 1 and a != b")
+    asked = stored(contents.join(mixed, "seed").select(F.col("row").bitwiseXOR(F.col("content")).alias("item"), "seed", "content", "row", "last_row", "n"), "seeds-to-compare")
+    # one seed of each content, told by its row and content, hands in its shingles for comparison
     asked_bits = filter_bits(asked.count(), 16)
-    wanted = spark.sparkContext.broadcast(build_filters(asked, asked_bits)[0])
-
-    def shingles(batches):
-        for row, _, signature, content, lines, _ in _passages(batches, length, reach, repeated):
-            keep = np.flatnonzero(contains(wanted.value, asked_bits, row.view(np.uint64) ^ content))
-            yield to_record_batch({"signature": signature[keep].view(np.int64), "content": content[keep].view(np.int64),
-                                   "shingles": pa.array([lines[k].astype(np.uint32).tobytes() for k in keep], pa.binary())})
-
-    compared = rows.mapInArrow(shingles, "signature bigint, content bigint, shingles binary")
-    links = compared.repartition("signature").sortWithinPartitions("signature", "content").mapInArrow(lambda b: _verified(b, similarity), "a bigint, b bigint")
-    roots = components(links)
-    named = contents.join(roots, F.col("content") == F.col("node"), "left").withColumn("passage_id", F.coalesce("root", "content"))
-    classes = named.groupBy("passage_id").agg(F.min("row").alias("a"), F.max("last_row").alias("b"), F.min("first_id").alias("first_id"),
-                                              F.sum("passages").alias("passages")).filter("a != b").drop("a", "b")
-    shared = stored(named.select("content", "passage_id").join(classes, "passage_id"), "shared-passages")
-    return passages.join(shared, "content").select(F.col("id").alias(id_col), F.col("start").alias("first_word"),
-                                                   (F.col("start") + words - 1).alias("last_word"), "passage_id", "first_id", "passages")
+    wanted = spark.sparkContext.broadcast(build_filters(asked.select("item"), asked_bits)[0])
+
+    def surroundings(batches):
+        for batch, owner, _, _, content, _, _, around in _seeds(batches, repeated):
+            keep = np.flatnonzero(contains(wanted.value, asked_bits, batch.column(0).to_numpy()[owner].view(np.uint64) ^ content))
+            keep = keep[np.unique(content[keep], return_index=True)[1]]
+            yield to_record_batch({"content": content[keep].view(np.int64), "around": around.of(keep)})
+
+    given = rows.mapInArrow(surroundings, "content bigint, around binary")
+    # Small groups are compared in full, large ones in the order of what follows the seed (side 0) and of what precedes it (side 1).
+    # Ranges split only large groups.
+    large, ahead = F.col("n") > NEIGHBOURS + 1, CODE_BYTES * (SIDE + SHINGLE - 1)
+    swapped = F.concat(F.substring("around", ahead + 1, CODE_BYTES * SIDE), F.substring("around", 1, ahead))
+    given = given.join(asked.drop("item"), "content").withColumn("side", F.explode(F.when(large, F.array(F.lit(0), F.lit(1))).otherwise(F.array(F.lit(0)))))
+    given = given.withColumn("around", F.when(F.col("side") == 1, swapped).otherwise(F.col("around")))
+    near = stored(given.repartitionByRange("seed", "side", F.when(large, F.col("around"))).sortWithinPartitions("seed", "side", "around")
+                  .select("seed", "side", "n", "content", "row", "last_row", "around")
+                  .mapInArrow(lambda b: _compared(b, similarity, length), "content bigint, other bigint, low bigint, high bigint"), "similar-surroundings")
+
+    whole = contents.filter((F.col("row") != F.col("last_row")) & (F.col("left") + F.col("right") >= length))
+    extents = near.select("content", "low", "high").unionByName(whole.select("content", F.col("left").alias("low"), F.col("right").alias("high")))
+    extents = extents.groupBy("content").agg(F.max("low").alias("low"), F.max("high").alias("high"))
+    covered = seeds.join(extents, "content").select("id", "row", "content", (F.col("start") - F.col("low")).alias("first_word"),
+                                                    (F.col("start") + F.col("high") + SHINGLE - 2).alias("last_word"))
+    in_row = Window.partitionBy("row").orderBy("first_word", "last_word", "content")
+    reach = F.max("last_word").over(in_row.rowsBetween(Window.unboundedPreceding, -1))
+    covered = covered.withColumn("new", F.when(F.col("first_word") <= reach + 1, 0).otherwise(1)).withColumn("k", F.sum("new").over(in_row))
+    covered = stored(covered.withColumn("span", F.xxhash64("row", "k")).drop("new", "k"), "covered-words")
+    spans = covered.groupBy("span").agg(F.first("id").alias("id"), F.min("first_word").alias("first_word"), F.max("last_word").alias("last_word"))
+    # spans are linked if they hold one content, or similar ones
+    named = stored(covered.groupBy("content").agg(F.min("span").alias("name")), "content-names")
+    links = covered.join(named, "content").select(F.col("span").alias("a"), F.col("name").alias("b")).unionByName(
+        near.filter("content != other").select("content", "other").join(named, "content").withColumnRenamed("name", "a")
+        .join(named.withColumnRenamed("content", "other").withColumnRenamed("name", "b"), "other").select("a", "b"))
+    spans = stored(spans.join(components(links), F.col("span") == F.col("node")).withColumnRenamed("root", "passage_id"), "shared-passages")
+    classes = spans.groupBy("passage_id").agg(F.min("id").alias("first_id"), F.count("*").alias("passages"))
+    return spans.join(classes, "passage_id").select(F.col("id").alias(id_col), "first_word", "last_word", "passage_id", "first_id", "passages")

@@ -115,6 +115,36 @@ def test_passages_shared_by_documents(docs, empty):
     assert found[7] & found[8] & found[9] and found[10] & found[11] and repeated_passages(empty).count() == 0
 
 
+def _shingles(words: list[str]) -> set[tuple[str, ...]]:
+    return {tuple(words[k: k + 5]) for k in range(len(words) - 4)}
+
+
+def test_passages_with_changed_words(spark):
+    """Of passages with words changed, left out or put in, exactly those similar enough are found, over their whole length."""
+    pick, texts, expected = random.Random(7), [], []
+    for k in range(150):  # all texts are made up for the test
+        size = pick.randint(30, 68)
+        passage = _prose(1000 + k, size).split()
+        copy = list(passage)
+        for _ in range(k % 3):
+            at = pick.randrange(5, len(copy) - 5)
+            copy[at: at + pick.randint(0, 1)] = [f"other{at}"] * pick.randint(0, 1)
+        a, b = _shingles(passage), _shingles(copy)
+        similar = len(a & b) >= 0.8 * len(a | b)
+        for n, words in enumerate((passage, copy)):
+            before = pick.randint(0, 90)
+            texts.append((2 * k + n, " ".join([*_prose(5000 + 2 * k + n, before).split(), f"left{n}", *words, f"right{n}", *_prose(9000 + 2 * k + n, 70).split()])))
+            expected.append((similar, before + 1, before + len(words)))
+    got = defaultdict(list)
+    for r in repeated_passages(spark.createDataFrame(texts, "doc_id bigint, text string").repartition(3)).collect():
+        got[r.doc_id].append((r.first_word, r.last_word))
+        assert r.first_id == r.doc_id // 2 * 2 and r.passages == 2
+    assert sum(similar for similar, *_ in expected) > 150
+    for k, (similar, first, last) in enumerate(expected):
+        assert not similar or got[k] == [(first, last)]
+        assert all(first <= a and b <= last for a, b in got[k])
+
+
 def test_packing(docs, rows, empty):
     path = os.path.join(VOCABULARIES, "byte_bpe_50k.json")
     tokenizer = Tokenizer.from_file(path)
