@@ -145,6 +145,12 @@ def test_passages_with_changed_words(spark):
         assert all(first <= a and b <= last for a, b in got[k])
 
 
+def test_whole_shared_runs_are_one_passage(spark):
+    texts = [(k, f"{_prose(300 + k, 39)} left{k} {_prose(299, 200)} right{k} {_prose(310 + k, 40)}") for k in range(2)]
+    got = repeated_passages(spark.createDataFrame(texts, "doc_id bigint, text string")).collect()
+    assert sorted((r.doc_id, r.first_word, r.last_word) for r in got) == [(0, 40, 239), (1, 40, 239)]
+
+
 def test_packing(docs, rows, empty):
     path = os.path.join(VOCABULARIES, "byte_bpe_50k.json")
     tokenizer = Tokenizer.from_file(path)
