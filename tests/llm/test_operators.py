@@ -151,6 +151,15 @@ def test_whole_shared_runs_are_one_passage(spark):
     assert sorted((r.doc_id, r.first_word, r.last_word) for r in got) == [(0, 40, 239), (1, 40, 239)]
 
 
+def test_template_passage_of_many_documents(spark):
+    """Every document has another word near the template's end, so that no two surroundings are equal."""
+    template = _prose(400, 60).split()
+    texts = [(k, " ".join([*_prose(20000 + k, 29).split(), f"left{k}", *template[:52], f"name{k}", *template[53:]])) for k in range(400)]
+    got = repeated_passages(spark.createDataFrame(texts, "doc_id bigint, text string").repartition(3)).collect()
+    assert sorted((r.doc_id, r.first_word, r.last_word) for r in got) == [(k, 30, 89) for k in range(400)]
+    assert {(r.first_id, r.passages) for r in got} == {(0, 400)} and len({r.passage_id for r in got}) == 1
+
+
 def test_packing(docs, rows, empty):
     path = os.path.join(VOCABULARIES, "byte_bpe_50k.json")
     tokenizer = Tokenizer.from_file(path)
