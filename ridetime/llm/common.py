@@ -69,3 +69,19 @@ def mix64(x: np.ndarray) -> np.ndarray:
 def to_record_batch(columns: dict) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([c if isinstance(c, pa.Array) else pa.array(c) for c in columns.values()],
                                       names=list(columns))
+
+
+def whole_groups(batches) -> Iterator[pa.Table]:
+    """Arrow tables that hold each group whole; groups are told by the first column, a bigint by which the rows are sorted."""
+    held = []
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        ids = batch.column(0).to_numpy()
+        last = int(np.searchsorted(ids, ids[-1]))
+        if last or (held and held[-1].column(0)[0].as_py() != ids[0]):
+            yield pa.Table.from_batches([*held, batch.slice(0, last)], batch.schema)
+            held = []
+        held.append(batch.slice(last))
+    if held:
+        yield pa.Table.from_batches(held)

@@ -13,6 +13,7 @@ from ridetime.llm.line_dedup import drop_common_lines
 from ridetime.llm.packing import pack_documents
 from ridetime.llm.quality_classifier import classify_quality
 from ridetime.llm.quality_rules import judge_quality
+from ridetime.llm.sharding import deal_to_shards, shard_of
 from ridetime.llm.simhash_dedup import simhash_components
 from ridetime.llm.substring_dedup import repeated_passages
 from ridetime.llm.suffix_dedup import remove_repeats
@@ -90,3 +91,11 @@ def toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
 def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Passages that other documents hold too, word for word or nearly so."""
     return repeated_passages(_documents(spark, data_dir))
+
+
+def sharding(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shard and slot of each document among eight, and its shard among nine."""
+    text = F.coalesce(F.col("text"), F.lit(""))
+    sized = _documents(spark, data_dir).select("doc_id", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text).alias("text_crc32"))
+    dealt = deal_to_shards(sized, [1] * 8)
+    return dealt.select("doc.*", F.lit("key").alias("law"), "shard", "slot", shard_of(F.col("doc.doc_id"), [1] * 9).alias("grown_shard"))
