@@ -16,8 +16,9 @@ In both, the driver receives only sums of one value per weight, and the
 validation loss of an epoch comes from the next epoch's first job, since both
 use the same weights.
 
-Scoring is a ``mapInArrow`` forward pass with the weights shipped in the task
-closure, appending ``loc`` / ``scale`` or the quantile array to every row.
+Scoring is a forward pass over Arrow batches of the encoded features, with the
+weights shipped in the task closure; it appends ``loc`` / ``scale`` or the quantile
+array to every row.
 """
 
 from __future__ import annotations
@@ -214,31 +215,22 @@ class TravelTimeModel:
         n_num = len(self.settings.numeric_features)
         n_idx = len(self.settings.one_hot_features) + len(self.settings.embedded_features)
         quantile = spec.family == "quantile"
-        extra = ([T.StructField("quantiles", T.ArrayType(T.DoubleType()))] if quantile else
-                 [T.StructField("loc", T.DoubleType()), T.StructField("scale", T.DoubleType())])
-        schema = T.StructType(enc.schema.fields + extra)
         spec_json = spec.to_json()
 
-        def score(batches):
-            local_spec = NetworkSpec.from_json(spec_json)
-            p = unflatten(pvec, local_spec)
-            for b in batches:
-                if b.num_rows == 0:
-                    continue
-                num, idx = _arrow_inputs(b, n_num, n_idx)
-                out, _ = forward(local_spec, p, num, idx)
-                if quantile:
-                    q = head_values(local_spec, out)
-                    arrs = [pa.FixedSizeListArray.from_arrays(pa.array(q.ravel()), q.shape[1]).cast(
-                        pa.list_(pa.float64()))]
-                else:
-                    loc, scale = head_values(local_spec, out)
-                    arrs = [pa.array(loc), pa.array(scale)]
-                yield pa.RecordBatch.from_arrays(b.columns + arrs, schema=pa.schema(
-                    list(b.schema) + [pa.field(f.name, pa.list_(pa.float64()) if quantile else pa.float64())
-                                      for f in extra]))
-
-        return enc.mapInArrow(score, schema).drop("_num", "_idx")
+        def score(num: pa.Array, idx: pa.Array) -> pa.Array:
+            n, local_spec = len(num), NetworkSpec.from_json(spec_json)
+            num = num.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(n, n_num)
+            idx = idx.flatten().to_numpy(zero_copy_only=False).astype(np.int64).reshape(n, n_idx)
+            head = head_values(local_spec, forward(local_spec, unflatten(pvec, local_spec), num, idx)[0])
+            if quantile:
+                values = pa.FixedSizeListArray.from_arrays(pa.array(head.ravel()), head.shape[1]).cast(pa.list_(pa.float64()))
+                return pa.StructArray.from_arrays([values], ["quantiles"])
+            return pa.StructArray.from_arrays([pa.array(h) for h in head], ["loc", "scale"])
+
+        # only the encoded features cross into Python; the other columns wait in the JVM
+        fields = ["quantiles"] if quantile else ["loc", "scale"]
+        head = F.arrow_udf(score, "quantiles array<double>" if quantile else "loc double, scale double")("_num", "_idx")
+        return enc.withColumn("_head", head).select(*[F.col(f"`{c}`") for c in df.columns], *[F.col("_head")[f].alias(f) for f in fields])
 
     def transform(self, df: DataFrame) -> DataFrame:
         out = self.predict_raw(df)

@@ -10,13 +10,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ridetime.functions.text import trimmed
-from ridetime.functions.projection import lcc_inverse_from_constants, with_lcc_constants
+from ridetime.functions.projection import checked_crs, is_geographic, lcc_inverse_from_constants, with_lcc_constants
 
 
 def zone_vertices(shapes: DataFrame) -> DataFrame:
-    """One row per vertex with 0-based ``part``, ``ring``, ``seq``, metres and degrees.
+    """One row per vertex with 0-based ``part``, ``ring``, ``seq``, stored coordinates and degrees.
 
-    Columns: zone_row, location_id, part, ring, seq, x, y, lon, lat.
+    Columns: zone_row, location_id, part, ring, seq, x, y, lon, lat. Each record
+    is read in its own ``crs``: degrees pass through, Lambert coordinates are
+    projected back, and any other system fails the query.
 
     The projection constants are derived once per shape record, and the
     records are spread over all cores before they are exploded, since a
@@ -24,9 +26,9 @@ def zone_vertices(shapes: DataFrame) -> DataFrame:
     """
     spark = shapes.sparkSession
     parts = spark.sparkContext.defaultParallelism
-    s = with_lcc_constants(shapes.select("zone_row", "location_id", "crs", "shape")
-                           .repartition(parts, "zone_row"), "crs")
-    const = [c for c in s.columns if c.startswith("_lcc_")]
+    s = with_lcc_constants(shapes.select("zone_row", "location_id", checked_crs("crs").alias("crs"), "shape")
+                           .repartition(parts, "zone_row"), "crs").withColumn("_degrees", is_geographic("crs"))
+    const = [c for c in s.columns if c.startswith("_lcc_")] + ["_degrees"]
     v = (s
          .select("zone_row", "location_id", *const, F.posexplode("shape").alias("part", "rings"))
          .select("zone_row", "location_id", *const, "part", F.posexplode("rings").alias("ring", "pts"))
@@ -34,7 +36,8 @@ def zone_vertices(shapes: DataFrame) -> DataFrame:
          .select("zone_row", "location_id", *const, "part", "ring", "seq",
                  F.col("pt.x").alias("x"), F.col("pt.y").alias("y")))
     v = lcc_inverse_from_constants(v, "x", "y", "lon", "lat")
-    return v.select("zone_row", "location_id", "part", "ring", "seq", "x", "y", "lon", "lat")
+    degrees = [F.when(F.col("_degrees"), F.col(own)).otherwise(F.col(name)).alias(name) for own, name in (("x", "lon"), ("y", "lat"))]
+    return v.select("zone_row", "location_id", "part", "ring", "seq", "x", "y", *degrees)
 
 
 def zone_summary_from_vertices(vertices: DataFrame, x: str = "lon", y: str = "lat") -> DataFrame:

@@ -14,6 +14,7 @@ from ridetime.operators.quantiles import exact_percentiles
 from ridetime.operators.splitting import split_balance
 from ridetime.operators.stats import frequency_vocabulary as _frequency_vocabulary
 from ridetime.operators.stats import stats_dict
+from ridetime.operators.vocabularies import look_up, ordered_vocabulary
 from ridetime.plans.prepare import prepared_features, prepared_splits, refreshed_features, training_stats
 from ridetime.session import broadcast_if_small, broadcast_small_result, read_table
 from ridetime.sources.splits import assign_batches, epoch_batch_order as _epoch_batch_order
@@ -224,6 +225,38 @@ def zone_pair_lognormal_fit(spark: SparkSession, data_dir: str, min_scale: float
                       F.coalesce("test_rows", F.lit(0)).cast("bigint").alias("test_rows"), "test_mean_nll")
 
 
+def _zone_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_trips(spark, data_dir).select("trip_id", F.concat_ws("-", "PULocationID", "DOLocationID").alias("zone_pair"),
+                                              (F.col("PULocationID") + F.col("DOLocationID")).isNotNull().alias("known")).select(
+        "trip_id", F.when(F.col("known"), F.col("zone_pair")).alias("zone_pair"))
+
+
+def zone_pair_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every pickup and dropoff zone pair as a string, with its trips and its position in string order."""
+    return ordered_vocabulary(_zone_pairs(spark, data_dir), "zone_pair")
+
+
+def encode_zone_pairs(spark: SparkSession, data_dir: str, max_tokens: int = 5000) -> DataFrame:
+    """Every landed trip with the index of its zone pair, the busiest pair being 1 and rare and unknown ones 0."""
+    pairs = _zone_pairs(spark, data_dir)
+    return look_up(pairs, "zone_pair", ordered_vocabulary(pairs, "zone_pair", "frequency", max_tokens), "zone_pair_index")
+
+
+_ZONE_PAIR_CTE = """
+WITH pairs AS (SELECT trip_id, CAST(CAST(PULocationID AS BIGINT) AS VARCHAR) || '-' || CAST(CAST(DOLocationID AS BIGINT) AS VARCHAR) AS zone_pair
+               FROM taxi_trips),
+counted AS (SELECT zone_pair AS value, count(*) AS count FROM pairs WHERE zone_pair IS NOT NULL GROUP BY ALL)
+"""
+
+ZONE_PAIR_VOCABULARY_SQL = _ZONE_PAIR_CTE + "SELECT value, row_number() OVER (ORDER BY value) AS position, count FROM counted"
+
+ENCODE_ZONE_PAIRS_SQL = _ZONE_PAIR_CTE + """,
+ranked AS (SELECT value, row_number() OVER (ORDER BY count DESC, value DESC) AS position FROM counted)
+SELECT trip_id, zone_pair, coalesce(position, 0) AS zone_pair_index
+FROM pairs LEFT JOIN ranked ON zone_pair = value AND position < 5000
+"""
+
+
 # Reference SQL (DuckDB) over the raw tables, used by the tests to check the jobs above.
 # The clean feature rows of the transform, without geometry (lon, lat, area do not
 # change which rows survive): a trip joins every zone record of both of its ids.

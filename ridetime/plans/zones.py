@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ridetime.operators import geometry
-from ridetime.session import read_table
+from ridetime.session import fresh_dir, read_table
+from ridetime.sources.geojson import read_geojson_zones, write_geojson_zones
 
 
 def zone_vertices(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -23,6 +24,16 @@ def zone_shape_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return geometry.zone_shape_audit(read_table(spark, data_dir, "zone_shapes"))
 
 
+def zone_summary_by_geojson(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The zone summary of a GeoJSON export, to check what other tools will read.
+
+    The zones are written as GeoJSON lines in degrees and read back.
+    """
+    zones, path = read_table(spark, data_dir, "zone_shapes"), fresh_dir(spark, "zones-geojson")
+    write_geojson_zones(zones, geometry.zone_vertices(zones), path)
+    return geometry.zone_summary(read_geojson_zones(spark, path))
+
+
 # Reference SQL (DuckDB) over the raw zone table, used by the tests to check the audit.
 
 ZONE_SHAPE_AUDIT_SQL = """

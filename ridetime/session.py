@@ -72,20 +72,23 @@ def stream_source(spark: SparkSession, path: str) -> tuple[str, str | None]:
     return os.path.dirname(path), os.path.basename(path)
 
 
+def files_version(spark: SparkSession, path: str) -> str:
+    """Path, length and modification time of every file at or below ``path``."""
+    fs, root = _fs_path(spark, path)
+    files, found = fs.listFiles(root, True), []
+    while files.hasNext():
+        f = files.next()
+        found.append(f"{f.getPath()} {f.getLen()} {f.getModificationTime()}")
+    return "\n".join(sorted(found))
+
+
 def table_version(spark: SparkSession, data_dir: str, *names: str) -> str:
-    """Path, length and modification time of every file of the named tables.
+    """The version of every file of the named tables.
 
     As part of an artifact's key it makes new, changed and withdrawn files
     lead to a new artifact.
     """
-    found = []
-    for name in names:
-        fs, root = _fs_path(spark, table_path(data_dir, name))
-        files = fs.listFiles(root, True)
-        while files.hasNext():
-            f = files.next()
-            found.append(f"{f.getPath()} {f.getLen()} {f.getModificationTime()}")
-    return "\n".join(sorted(found))
+    return "\n".join(sorted("\n".join(files_version(spark, table_path(data_dir, name)) for name in names).split("\n")))
 
 
 def _fs_path(spark: SparkSession, path: str):

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ridetime.session import data_files, table_path
+from ridetime.session import data_files, files_version, table_path
 
 RAW_COLUMNS = ("VendorID", "tpep_pickup_datetime", "tpep_dropoff_datetime", "PULocationID",
                "DOLocationID", "trip_distance", "passenger_count")
@@ -64,6 +64,21 @@ def _read_by_types(spark: SparkSession, path: str, files: list[str] | None) -> l
     return _read_by_types(spark, path, files[:half]) + _read_by_types(spark, path, files[half:])
 
 
+# Column types of trip tables read before in this process, by the version of their files.
+_TYPES_FOUND: dict[str, list[tuple[T.StructType, list[str] | None]]] = {}
+
+
+def _read_trip_table(spark: SparkSession, path: str) -> list[DataFrame]:
+    """The frames of ``_read_by_types`` for a whole table; footers are compared once per version of its files."""
+    version = files_version(spark, path)
+    if version not in _TYPES_FOUND:
+        frames = _read_by_types(spark, path, None)
+        _TYPES_FOUND[version] = [(f.schema, None if len(frames) == 1 else f.inputFiles()) for f in frames]
+    reader = spark.read.option("pathGlobFilter", "*.parquet")
+    return [reader.schema(types).parquet(path) if files is None else reader.schema(types).option("basePath", path).parquet(*files)
+            for types, files in _TYPES_FOUND[version]]
+
+
 def scan_raw_trips(spark: SparkSession, path: str) -> DataFrame:
     """Every ``*.parquet`` file of a trip table in one schema, with record identity.
 
@@ -74,13 +89,13 @@ def scan_raw_trips(spark: SparkSession, path: str) -> DataFrame:
     """
     frames = [to_trip_schema(f, F.col("_metadata.file_name").alias("record_file"),
                              F.col("_metadata.row_index").alias("record_pos"))
-              for f in _read_by_types(spark, path, None)]
+              for f in _read_trip_table(spark, path)]
     return reduce(DataFrame.unionByName, frames)
 
 
 def read_trip_files(spark: SparkSession, paths: Iterable[str]) -> DataFrame:
     """The rows of trip files or folders, each file read with its own column types, in one schema."""
-    frames = [to_trip_schema(f) for p in paths for f in _read_by_types(spark, p, None)]
+    frames = [to_trip_schema(f) for p in paths for f in _read_trip_table(spark, p)]
     return reduce(DataFrame.unionByName, frames) if frames else spark.createDataFrame([], RAW_TRIP_SCHEMA)
 
 

@@ -64,6 +64,30 @@ def test_lambert_round_trip_on_zone_table(spark, small_dir):
     assert worst < 1e-3
 
 
+ZONE_SCHEMA = "zone_row int, location_id bigint, district string, zone_name string, crs string, shape array<array<array<struct<x:double,y:double>>>>"
+
+
+def test_each_zone_is_read_in_its_own_coordinate_system(spark):
+    from ridetime.functions.projection import NAMED
+    from ridetime.operators.geometry import zone_vertices
+    place = spark.createDataFrame([(-73.97, 40.78)], "lon double, lat double")
+    shapes = [(1, "EPSG:4326", -73.97, 40.78)]
+    for row, name in enumerate(NAMED, 2):
+        at = with_lcc_forward(place.withColumn("crs", F.lit(NAMED[name])), "lon", "lat", "crs").first()
+        shapes += [(row, name.lower(), at.x, at.y), (row + 10, NAMED[name], at.x, at.y)]
+    assert 980_000 < shapes[1][2] < 1_000_000  # US feet
+
+    def zones(rows):
+        return spark.createDataFrame([(k, k, None, None, crs, [[[(x, y)]]]) for k, crs, x, y in rows], ZONE_SCHEMA)
+
+    found = zone_vertices(zones(shapes)).collect()
+    assert len(found) == 5
+    assert all((r.lon, r.lat) == pytest.approx((-73.97, 40.78), abs=1e-9) for r in found)
+    for crs in (None, "EPSG:9999", "lcc;a=6378137.0", "utm;zone=18", shapes[2][1].replace("us-ft", "miles")):
+        with pytest.raises(Exception, match="unknown coordinate system"):
+            zone_vertices(zones([(1, crs, 1.0, 2.0)])).collect()
+
+
 def test_lognormal_worked_values(spark):
     df = spark.createDataFrame([(6.5, 0.5, 600.0)], "loc double, scale double, y double")
     r = df.select(dist_mean(LOGNORMAL, "loc", "scale"), dist_std(LOGNORMAL, "loc", "scale"),

@@ -23,6 +23,8 @@ CASES = [
     (features.hour_weekday_duration_profile, features.HOUR_WEEKDAY_DURATION_PROFILE_SQL),
     (features.split_balance_by_file, features.SPLIT_BALANCE_BY_FILE_SQL),
     (features.zone_pair_travel_time_moments, features.ZONE_PAIR_TRAVEL_TIME_MOMENTS_SQL),
+    (features.zone_pair_vocabulary, features.ZONE_PAIR_VOCABULARY_SQL),
+    (features.encode_zone_pairs, features.ENCODE_ZONE_PAIRS_SQL),
     (features.trip_duration_by_zone_hour_quantiles, features.TRIP_DURATION_BY_ZONE_HOUR_QUANTILES_SQL),
     (forecasts.latest_forecasts, forecasts.LATEST_FORECASTS_SQL),
     (forecasts.forecast_invalid_rows, forecasts.FORECAST_INVALID_ROWS_SQL),
@@ -60,6 +62,7 @@ def test_job_matches_reference_sql(spark, data_root, folder, job, sql):
 
 
 @pytest.mark.parametrize("job,sql", [(zones.zone_vertices, zones.ZONE_VERTICES_SQL),
-                                     (zones.zone_summary, zones.ZONE_SUMMARY_SQL)], ids=["vertices", "summary"])
+                                     (zones.zone_summary, zones.ZONE_SUMMARY_SQL),
+                                     (zones.zone_summary_by_geojson, zones.ZONE_SUMMARY_SQL)], ids=["vertices", "summary", "geojson"])
 def test_zone_geometry_matches_reference_sql(spark, small_dir, job, sql):
     assert_same_rows(job(spark, small_dir), small_dir, sql, rel=1e-9, abs_=1e-12)
