@@ -139,9 +139,14 @@ def trip_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Failing rows are written with their reason to a quarantine table.
     """
-    q = trip_quality(spark, data_dir)
-    q.where(F.col("reason") != "passed").write.mode("errorifexists").parquet(fresh_dir(spark, "trip-quarantine"))
-    return q.groupBy("source_file", "reason").agg(F.count(F.lit(1)).alias("rows"))
+    path = fresh_dir(spark, "trip-quarantine")
+    trip_quality(spark, data_dir).where(F.col("reason") != "passed").write.mode("errorifexists").parquet(path)
+    failed = spark.read.parquet(path).groupBy("source_file", "reason").agg(F.count(F.lit(1)).alias("rows"))
+    # what is not in quarantine has passed, so no row is judged twice
+    passed = (read_trips(spark, data_dir).groupBy("source_file").agg(F.count(F.lit(1)).alias("rows"))
+              .unionByName(failed.select("source_file", (-F.col("rows")).alias("rows")))
+              .groupBy("source_file").agg(F.sum("rows").alias("rows")).where(F.col("rows") > 0))
+    return failed.unionByName(passed.select("source_file", F.lit("passed").alias("reason"), "rows"))
 
 
 def reissue_diff(spark: SparkSession, data_dir: str) -> DataFrame:
