@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import os
 import random
+import time
 import zlib
 from collections import Counter, defaultdict
 
@@ -83,6 +84,17 @@ def test_common_lines(docs, rows, empty):
     assert sum(n for *_, n in expected) == 12 and drop_common_lines(empty).count() == 0
 
 
+def test_many_lines_take_linear_time(spark):
+    """One document with 200,000 lines, half of them common; a quadratic step would take minutes."""
+    lines = [f"line {k % 150_000}" if k % 2 else f"Common {k % 5000}" for k in range(200_000)]
+    common = [(k, "\n".join(f" common {n}" for n in range(0, 5000, 2))) for k in range(1, 11)]
+    start = time.monotonic()
+    out = drop_common_lines(spark.createDataFrame([(0, "\n".join(lines)), *common], "doc_id bigint, text string"))
+    got = {r.doc.doc_id: r for r in out.collect()}
+    assert time.monotonic() - start < 60
+    assert got[0].text == "\n".join(lines[1::2]) and got[0].n_dropped == 100_000 and got[1].text == "" and got[1].n_dropped == 2500
+
+
 def test_simhash_components(docs, rows, empty):
     prints = {i: simhash((text or "").encode(), 4) for i, text, *_ in rows}
     root = {i: i for i in prints}
