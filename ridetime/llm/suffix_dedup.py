@@ -111,18 +111,22 @@ def entries(rows: DataFrame, *settings) -> DataFrame:
 
 
 class SuffixArrays:
-    """Sorted arrays of (core, hull, times, item), of which those with equal rank merge."""
+    """Sorted arrays of (core, hull, times, first), of which those with equal rank merge.
 
-    def __init__(self):
+    ``first`` stands for all entries with one core and hull: the smallest struct of their columns ``order``.
+    """
+
+    def __init__(self, order: list[str]):
+        self.order = order
         self.arrays: list[tuple[int, DataFrame]] = []
 
     @staticmethod
     def _merged(arrays: DataFrame) -> DataFrame:
-        return arrays.groupBy("core", "hull").agg(F.sum("times").alias("times"), F.min("item").alias("item"))
+        return arrays.groupBy("core", "hull").agg(F.sum("times").alias("times"), F.min("first").alias("first"))
 
     def add(self, batch: DataFrame) -> None:
         """Add the entries of new documents as an array of their own."""
-        rank, array = 0, self._merged(batch.select("core", "hull", F.lit(1).cast("long").alias("times"), "item"))
+        rank, array = 0, self._merged(batch.select("core", "hull", F.lit(1).cast("long").alias("times"), F.struct(*self.order).alias("first")))
         while self.arrays and self.arrays[-1][0] == rank:
             array = self._merged(array.unionByName(self.arrays.pop()[1]))
             rank += 1
@@ -136,10 +140,11 @@ class SuffixArrays:
         return found if len(self.arrays) == 1 else self._merged(found)
 
 
-def repeated_ranges(rows: DataFrame, length: int, batches: int = 2) -> DataFrame:
+def repeated_ranges(rows: DataFrame, length: int, batches: int = 2, keep_one: bool = False) -> DataFrame:
     """``row`` and ``ranges``, an array of (start, stop), for all bytes covered by a repeated string.
 
-    ``rows`` has a bigint ``row`` and a ``text``.
+    ``rows`` has a bigint ``row`` and a ``text``. With ``keep_one``, the occurrence in
+    the smallest row is left out.
     """
     spark = rows.sparkSession
     chosen, found, repeated = [], None, None
@@ -151,16 +156,19 @@ def repeated_ranges(rows: DataFrame, length: int, batches: int = 2) -> DataFrame
             twice = build_filters(rows, bits, lambda batches: (b.column(0).to_numpy().view(np.uint64) for b in _entries(batches, length, length // 2, [])))[1]
             repeated = (spark.sparkContext.broadcast(twice), bits)
         now = stored(entries(rows, length, width, chosen, repeated), "suffixes")
-        arrays = SuffixArrays()
+        arrays = SuffixArrays(["row", "start", "item"] if keep_one else ["item"])
         for k in range(batches):
             arrays.add(now.filter(F.pmod("row", F.lit(batches)) == k))
         scanned = stored(arrays.scan(), "suffix-scan")
-        whole = now.join(scanned.filter("times > 1").select("core", "hull"), ["core", "hull"]).select("row", "start", "stop")
+        whole = now.join(scanned.filter("times > 1").select("core", "hull", "first"), ["core", "hull"])
+        if keep_one:
+            whole = whole.filter("row != first.row or start != first.start")
+        whole = whole.select("row", "start", "stop")
         found = whole if found is None else found.unionByName(whole)
         if width == length:
             break
         mixed = stored(scanned.groupBy("core").agg(F.min("hull").alias("a"), F.max("hull").alias("b")).filter("a != b").select("core"), "mixed-cores")
-        partly = stored(scanned.join(mixed, "core", "left_semi").select("item"), "suffixes-to-cut")
+        partly = stored(scanned.join(mixed, "core", "left_semi").select("first.item"), "suffixes-to-cut")
         bits = filter_bits(partly.count(), 16)
         chosen = [*chosen, (width, spark.sparkContext.broadcast(build_filters(partly, bits)[0]), bits)]
         repeated = None
@@ -168,14 +176,15 @@ def repeated_ranges(rows: DataFrame, length: int, batches: int = 2) -> DataFrame
 
 
 def remove_repeats(docs: DataFrame, text_col: str = "text", keep: list[str] | None = None, length: int = 400,
-                   whole_characters: bool = False) -> DataFrame:
+                   whole_characters: bool = False, keep_one: bool = False) -> DataFrame:
     """Documents without the bytes that a string of ``length`` bytes covers which also starts elsewhere.
 
     Columns: ``doc`` (struct of ``keep``, by default all columns), ``kept`` (the
     remaining UTF-8 bytes), ``n_bytes``, ``n_removed`` and ``n_spans``, the number
     of removed runs. A match may lie in the same document and overlap itself,
     never cross documents, and is judged on the input. Every occurrence goes,
-    those of repeated rows too. A null text has no bytes. With
+    those of repeated rows too; with ``keep_one`` all but one, which stays in an
+    arbitrary but fixed row (repeated rows count as one). A null text has no bytes. With
     ``whole_characters``, what is left of a character cut in two is dropped from
     ``kept`` as well, so that it is a valid text.
     """
@@ -185,7 +194,7 @@ def remove_repeats(docs: DataFrame, text_col: str = "text", keep: list[str] | No
     rows = docs.select(F.xxhash64(doc, text).alias("row"), text.alias("text"), doc.alias("doc"))
     # The ranges are far smaller than the texts, which stream past them unsorted.
     # Only texts that may have any are shuffled.
-    ranges = stored(repeated_ranges(rows.select("row", "text"), length), "repeated-ranges")
+    ranges = stored(repeated_ranges(rows.select("row", "text"), length, keep_one=keep_one), "repeated-ranges")
     bits = filter_bits(ranges.count())
     bloom = docs.sparkSession.sparkContext.broadcast(build_filters(ranges.select("row"), bits)[0])
     touched = F.arrow_udf(lambda row: pa.array(contains(bloom.value, bits, row.to_numpy().view(np.uint64))), "boolean")("row")

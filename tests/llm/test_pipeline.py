@@ -64,6 +64,22 @@ def test_an_unnamed_row_gives_way(spark):
     assert {(r.doc_id, r.text) for r in out} == {(5, GOOD[1]), (None, GOOD[2])} and len(out) == 2
 
 
+def test_one_occurrence_of_each_passage_stays(spark):
+    """Passages of 51 to 80 words, each in three documents at other places, and one that a document holds alone."""
+    passages = {k: " ".join(f"{w}{k}" for w in _prose(600 + k, k).split()) for k in range(51, 81)}
+    rows = [_row(100 * k + n, f"{_prose(7000 + 3 * k + n, 20 * n + 5)} a{n} {passage} {n}b {_prose(8000 + 3 * k + n, 30)}")
+            for k, passage in passages.items() for n in range(3)]
+    rows += [_row(1, passages[60]), _row(2, passages[60]), _row(3, _prose(9, 500)), _row(4, ""), _row(5, None)]
+    out = {r.doc_id: r.text for r in corpus_pipeline.drop_repeated_passages(spark, spark.createDataFrame(rows, SCHEMA).repartition(3), "").collect()}
+    for k, passage in passages.items():
+        assert sum(passage in text for text in out.values()) == 1
+        # what is left elsewhere is less than two words at either end
+        words = passage.split()
+        assert sum(" ".join(words[10:14]) in text for text in out.values()) == 1
+        assert all(f"a{n}" in out[100 * k + n] and f"{n}b" in out[100 * k + n] for n in range(3))
+    assert out[3] == rows[-3][1] and not {4, 5} & set(out) and len({1, 2} & set(out)) <= 1
+
+
 def test_pipeline_packs_what_the_stages_keep(spark, docs, tmp_path):
     docs.write.parquet(str(tmp_path / "documents.parquet"))
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
@@ -73,4 +89,6 @@ def test_pipeline_packs_what_the_stages_keep(spark, docs, tmp_path):
     assert set(held) == {*GOOD, 21, 22, None}
     for k in set(GOOD) - {1}:
         assert held[k] == len(tokenizer.encode(GOOD[k], add_special_tokens=False).ids) + 1
-    assert held[21] < len(tokenizer.encode(f"{_prose(70, 80)}.\n{PASSAGE}.").ids)
+    # of the passage that two documents share, one occurrence stays
+    whole = {k: len(tokenizer.encode(f"{_prose(k + 49, 80)}.\n{PASSAGE}.", add_special_tokens=False).ids) + 1 for k in (21, 22)}
+    assert sum(held[k] == whole[k] for k in whole) == 1 == sum(held[k] < whole[k] - 100 for k in whole)
