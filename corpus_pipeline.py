@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridetime.llm.common import stored
+from ridetime.llm.common import WHITE_SPACE, stored
 from ridetime.llm.line_dedup import drop_common_lines
 from ridetime.llm.packing import pack_documents
 from ridetime.llm.quality_rules import judge_quality
@@ -51,9 +51,18 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -
     return single.unionByName(repeated).select("doc.*")
 
 
+PASSAGE_BYTES = 240  # about 50 words of prose
+
+
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without the 400-byte passages that occur elsewhere too; what is left of a character cut in two goes."""
-    return remove_repeats(docs, whole_characters=True).select(*_with_text(docs, F.col("kept").cast("string")))
+    """Documents without the passages of ``PASSAGE_BYTES`` or more that another place holds too.
+
+    One occurrence of each passage stays. What is left of a character cut in two
+    goes, and so do documents without any text, be it from the start or because
+    they held nothing else.
+    """
+    left = remove_repeats(docs, length=PASSAGE_BYTES, whole_characters=True, keep_one=True).select(*_with_text(docs, F.col("kept").cast("string")))
+    return left.filter(F.btrim("text", F.lit(WHITE_SPACE)) != "")
 
 
 def pack_into_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
