@@ -1,8 +1,8 @@
 """Removal of lines that many documents share, through levelled sorted runs of line hashes.
 
-Documents arrive in batches. Each batch drops the lines that the runs already
-know as common (a merge anti-join in hash order), counts the rest and adds them as a
-sorted run of its own. Once a level holds ``fanout`` runs, they are merged into
+Documents arrive in batches. Each batch counts its lines, drops those that the
+runs already know as common (a merge anti-join in hash order) and adds the rest as
+a sorted run of its own. Once a level holds ``fanout`` runs, they are merged into
 one run of the next level, so a corpus of any age is covered by a few runs.
 """
 
@@ -62,9 +62,10 @@ class LineRuns:
 
     def add(self, keys: DataFrame) -> None:
         """Add one batch: ``keys`` has a row per document and distinct line hash."""
+        counts = keys.groupBy(*KEY).agg(F.count("*").alias("docs"))  # before the join, so that a common line is a row per task
         for run in self._all():
-            keys = keys.join(run.filter(F.col("docs") >= self.min_docs).hint("merge"), list(KEY), "left_anti")
-        self._push(0, keys.groupBy(*KEY).agg(F.count("*").alias("docs")))
+            counts = counts.join(run.filter(F.col("docs") >= self.min_docs).hint("merge"), list(KEY), "left_anti")
+        self._push(0, counts)
 
     def _push(self, level: int, run: DataFrame) -> None:
         while len(self.levels) <= level:

@@ -4,7 +4,8 @@ To link fingerprints of at most ``d`` differing bits, cut them into
 ``d // 2 + 1`` segments: one segment then differs in at most one bit. Every
 segment is indexed once per bit with that bit left out, so such a pair shares a
 signature whichever bit differs. Fingerprints that share one are compared in
-full.
+full. Where very many do, the bits outside the segment are cut and indexed in the
+same way once more, so comparisons don't grow with the square of the corpus.
 """
 
 from __future__ import annotations
@@ -12,15 +13,16 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ridetime.llm.common import stored, to_record_batch, utf8
 from ridetime.llm.graph import components
-from ridetime.session import ship_package
+from ridetime.session import broadcast_if_small, ship_package
 
 BITS = 64
 SEED = 42
+CROWDED = 4096  # fingerprints with one signature
 
 
 def simhash(text: bytes, words: int) -> int:
@@ -57,16 +59,41 @@ def fingerprints(docs: DataFrame, id_col: str, text_col: str, words: int) -> Dat
     return rows.mapInArrow(each, f"id {docs.schema[id_col].dataType.simpleString()}, fp bigint")
 
 
-def _signatures(fps: DataFrame, max_distance: int) -> DataFrame:
-    """Each fingerprint once per left-out bit: ``key`` holds the segment's other bits and the bit's number."""
+def _without_bit(bits: int, left_out: int) -> Column:
+    """A mask of the lowest ``bits`` bits but one, as a signed long."""
+    mask = (1 << bits) - 1 & ~(1 << left_out)
+    return F.lit(mask - (mask >> 63 << 64))
+
+
+def _variants(value: Column, bits: int, max_distance: int) -> list[Column]:
+    """One key per bit of the lowest ``bits`` of ``value``: the other bits of its segment, then its number in six bits."""
     count = max_distance // 2 + 1
-    cuts = [round(k * BITS / count) for k in range(count + 1)]
+    cuts = [round(k * bits / count) for k in range(count + 1)]
     keys = []
     for low, high in zip(cuts[:-1], cuts[1:]):
-        segment = F.shiftrightunsigned("fp", low).bitwiseAND(F.lit((1 << (high - low)) - 1))
-        keys += [F.xxhash64(segment.bitwiseAND(F.lit(~(1 << k))), F.lit(low + k)) if high - low > 56 else
-                 F.shiftleft(segment.bitwiseAND(F.lit(~(1 << k))), 6).bitwiseOR(F.lit(low + k)) for k in range(high - low)]
-    return fps.select(F.explode(F.array(*keys)).alias("key"), "fp")
+        segments = [F.shiftrightunsigned(value, low).bitwiseAND(_without_bit(high - low, k)) for k in range(high - low)]
+        keys += [F.xxhash64(segment, F.lit(low + k)) if high - low > 56 else F.shiftleft(segment, 6).bitwiseOR(F.lit(low + k))
+                 for k, segment in enumerate(segments)]
+    return keys
+
+
+def _signatures(fps: DataFrame, max_distance: int) -> DataFrame:
+    """Each fingerprint under every key that it may share with one at most ``max_distance`` bits away."""
+    keyed = fps.select(F.explode(F.array(*_variants(F.col("fp"), BITS, max_distance))).alias("key"), "fp")
+    count = max_distance // 2 + 1
+    if count == 1:  # the whole fingerprint is one segment, so only close ones share a key
+        return keyed
+    crowded = stored(keyed.groupBy("key").count().filter(F.col("count") > CROWDED).select("key"), "crowded-keys")
+    crowded = broadcast_if_small(crowded)
+    finer = F.lit(None)
+    for k in range(count):
+        # turned so that the segment comes last, the other bits are the lowest ones
+        low, high = round(k * BITS / count), round((k + 1) * BITS / count)
+        turned = F.shiftrightunsigned("fp", high % BITS).bitwiseOR(F.shiftleft("fp", (BITS - high) % BITS))
+        rest = F.array(*[F.xxhash64("key", other) for other in _variants(turned, BITS - high + low, max_distance)])
+        finer = F.when(F.col("key").bitwiseAND(F.lit(63)).between(low, high - 1), rest).otherwise(finer)
+    again = keyed.join(crowded, "key", "left_semi").select(F.explode(finer).alias("key"), "fp")
+    return keyed.join(crowded, "key", "left_anti").unionByName(again)
 
 
 def _forest(fps: np.ndarray, max_distance: int) -> list[tuple[int, int]]:

@@ -13,6 +13,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+from ridetime.llm import simhash_dedup
 from ridetime.llm.bpe import encode_and_decode
 from ridetime.llm.exact_dedup import exact_duplicates
 from ridetime.llm.line_dedup import drop_common_lines
@@ -104,6 +105,23 @@ def test_simhash_components(docs, rows, empty):
     assert simhash_components(empty).count() == 0
 
 
+@pytest.mark.parametrize("distance,crowded", [(4, 3), (4, 4096), (3, 3), (1, 3)])
+def test_crowded_signatures_link_the_same_fingerprints(spark, monkeypatch, distance, crowded):
+    """Random fingerprints with chains of close ones; those that share a segment are many for a small bound."""
+    monkeypatch.setattr(simhash_dedup, "CROWDED", crowded)
+    pick = random.Random(distance)
+    prints = [pick.getrandbits(20) | pick.getrandbits(2) << 62 for _ in range(150)]
+    for _ in range(150):
+        prints.append(pick.choice(prints) ^ sum({1 << pick.randrange(64) for _ in range(pick.randint(1, distance + 1))}))
+    monkeypatch.setattr(simhash_dedup, "fingerprints", lambda *_: spark.createDataFrame(
+        [(k, p - (p >> 63 << 64)) for k, p in enumerate(prints)], "id bigint, fp bigint"))
+    root = list(range(len(prints)))
+    for _ in range(40):
+        root = [min(root[j] for j, q in enumerate(prints) if (p ^ q).bit_count() <= distance) for p in prints]
+    got = simhash_components(spark.createDataFrame([], SCHEMA), max_distance=distance).collect()
+    assert {(r.doc_id, r.component_id) for r in got} == set(enumerate(root))
+
+
 def test_repeated_bytes(docs, rows, empty):
     length, texts = 400, [(i, (text or "").encode()) for i, text, *_ in rows]
     held = Counter(t[k: k + length] for _, t in texts for k in range(len(t) - length + 1))
