@@ -13,12 +13,14 @@ beginnings side by side.
 * Entries with equal cores but other hulls match in part. They are cut finer by
   a greater ``width``, until each entry is a single string.
 
-New batches are added as arrays of their own, and arrays of equal rank merge, so
-a corpus of any age is covered by a few sorted arrays.
+New batches become arrays of their own. They are scanned against the stored arrays
+for long matches, and arrays of equal rank merge, so a corpus of any age is covered
+by a few sorted arrays.
 """
 
 from __future__ import annotations
 
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -119,28 +121,34 @@ class SuffixArrays:
     def __init__(self, order: list[str]):
         self.order = order
         self.arrays: list[tuple[int, DataFrame]] = []
+        self.found: list[DataFrame] = []
 
     @staticmethod
     def _merged(arrays: DataFrame) -> DataFrame:
         return arrays.groupBy("core", "hull").agg(F.sum("times").alias("times"), F.min("first").alias("first"))
 
+    def all(self) -> DataFrame:
+        """The entries of every array."""
+        return reduce(DataFrame.unionByName, [array for _, array in self.arrays])
+
     def add(self, batch: DataFrame) -> None:
-        """Add the entries of new documents as an array of their own."""
+        """Find the long matches between new documents and all that came before, and add their entries."""
         rank, array = 0, self._merged(batch.select("core", "hull", F.lit(1).cast("long").alias("times"), F.struct(*self.order).alias("first")))
         while self.arrays and self.arrays[-1][0] == rank:
             array = self._merged(array.unionByName(self.arrays.pop()[1]))
             rank += 1
-        self.arrays.append((rank, stored(array.sortWithinPartitions("core", "hull"), f"suffix-array-{rank}")))
+        array = stored(array.sortWithinPartitions("core", "hull"), f"suffix-array-{rank}")
+        # a merge has compared the batch with the arrays that went into it, the others are scanned
+        seen = self._merged(self.all().unionByName(array)) if self.arrays else array
+        self.found.append(seen.filter("times > 1"))
+        self.arrays.append((rank, array))
 
-    def scan(self) -> DataFrame:
-        """All entries with how often they occur, over every array."""
-        found = self.arrays[0][1]
-        for _, array in self.arrays[1:]:
-            found = found.unionByName(array)
-        return found if len(self.arrays) == 1 else self._merged(found)
+    def matches(self) -> DataFrame:
+        """Core and hull of everything that occurs more than once, with its ``first`` entry."""
+        return self._merged(reduce(DataFrame.unionByName, self.found)).drop("times")
 
 
-def repeated_ranges(rows: DataFrame, length: int, batches: int = 2, keep_one: bool = False) -> DataFrame:
+def repeated_ranges(rows: DataFrame, length: int, batches: int = 3, keep_one: bool = False) -> DataFrame:
     """``row`` and ``ranges``, an array of (start, stop), for all bytes covered by a repeated string.
 
     ``rows`` has a bigint ``row`` and a ``text``. With ``keep_one``, the occurrence in
@@ -159,16 +167,17 @@ def repeated_ranges(rows: DataFrame, length: int, batches: int = 2, keep_one: bo
         arrays = SuffixArrays(["row", "start", "item"] if keep_one else ["item"])
         for k in range(batches):
             arrays.add(now.filter(F.pmod("row", F.lit(batches)) == k))
-        scanned = stored(arrays.scan(), "suffix-scan")
-        whole = now.join(scanned.filter("times > 1").select("core", "hull", "first"), ["core", "hull"])
+        whole = now.join(stored(arrays.matches(), "long-matches"), ["core", "hull"])
         if keep_one:
             whole = whole.filter("row != first.row or start != first.start")
         whole = whole.select("row", "start", "stop")
         found = whole if found is None else found.unionByName(whole)
         if width == length:
             break
-        mixed = stored(scanned.groupBy("core").agg(F.min("hull").alias("a"), F.max("hull").alias("b")).filter("a != b").select("core"), "mixed-cores")
-        partly = stored(scanned.join(mixed, "core", "left_semi").select("first.item"), "suffixes-to-cut")
+        mixed = stored(arrays.all().groupBy("core").agg(F.min("hull").alias("a"), F.max("hull").alias("b")).filter("a != b").select("core"), "mixed-cores")
+        # of entries that are alike in both, one is cut for all
+        partly = arrays.all().join(mixed, "core", "left_semi").groupBy("core", "hull").agg(F.min("first").alias("first"))
+        partly = stored(partly.select("first.item"), "suffixes-to-cut")
         bits = filter_bits(partly.count(), 16)
         chosen = [*chosen, (width, spark.sparkContext.broadcast(build_filters(partly, bits)[0]), bits)]
         repeated = None

@@ -11,6 +11,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from ridetime.llm import simhash_dedup
@@ -22,7 +23,7 @@ from ridetime.llm.quality_classifier import classify_quality
 from ridetime.llm.quality_rules import fit_votes, judge_quality
 from ridetime.llm.simhash_dedup import simhash, simhash_components
 from ridetime.llm.substring_dedup import repeated_passages
-from ridetime.llm.suffix_dedup import remove_repeats
+from ridetime.llm.suffix_dedup import SuffixArrays, remove_repeats
 from ridetime.llm.toxicity import grade_toxicity
 
 LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
@@ -137,6 +138,21 @@ def test_repeated_bytes(docs, rows, empty):
     assert remove_repeats(empty).count() == 0
 
 
+def test_arrays_form_levels_and_find_every_match(spark):
+    pick = random.Random(2)
+    entries = [(pick.randrange(40), pick.randrange(3), k, k % 7) for k in range(90)]
+    table = spark.createDataFrame(entries, "core bigint, hull bigint, item bigint, batch int")
+    arrays, ranks = SuffixArrays(["item"]), []
+    for batch in range(7):
+        arrays.add(table.filter(F.col("batch") == batch))
+        ranks.append([rank for rank, _ in arrays.arrays])
+    assert ranks == [[0], [1], [1, 0], [2], [2, 0], [2, 1], [2, 1, 0]]
+    times = Counter(e[:2] for e in entries)
+    assert {(r.core, r.hull, r.first.item) for r in arrays.matches().collect()} == {
+        (*key, min(e[2] for e in entries if e[:2] == key)) for key, n in times.items() if n > 1}
+    assert arrays.all().agg(F.sum("times")).first()[0] == 90
+
+
 def test_passages_shared_by_documents(docs, empty):
     found = defaultdict(set)
     for r in repeated_passages(docs).collect():
