@@ -1,14 +1,16 @@
-"""Near-duplicate passages, found by short common seeds and measured over their whole length.
-
-Two passages that are similar enough share a run of words, so of every such run
-the *seed* with the smallest hash is chosen in both. Around each seed that two
-texts hold, up to ``SIDE`` shingles on either side are compared. What a passage
-gains by shared shingles and loses by others adds up from the seed outwards, so
-the longest similar passage follows from the running sums of both sides.
-
-Seeds with equal surroundings need no comparison. Of many different surroundings
-of one seed, each is compared with its neighbours in two sorted orders, so that no
-task holds a whole group.
+"""Near-duplicate passages, found by compact windows and measured over their whole length.
+
+A *compact window* stands for all runs of shingles that have one smallest hash:
+those inside ``[first, last]`` that hold the place ``centre``. Windows are the
+nodes of the Cartesian tree over the hashes of a text. Similar passages share a
+run of ``RUN`` shingles, in which every hash function has the same smallest value.
+So the windows of two functions are joined where they have such a run in common,
+and the two smallest values are its signature.
+
+Texts with a common signature are compared in turns. In each turn some texts of a
+group lead, and all others are compared with them. Whatever a similar passage
+explains needs no further turn; what is left over leads later, so that every
+passage with a near duplicate is found without comparing all pairs of a group.
 """
 
 from __future__ import annotations
@@ -19,177 +21,171 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ridetime.llm.bloom import build_filters, contains, filter_bits
-from ridetime.llm.common import mix64, row_slices, stored, to_record_batch, utf8
+from ridetime.llm.common import ascii_lower, mix64, row_slices, stored, to_record_batch, utf8
 from ridetime.llm.features import SLICE_BYTES, Words
 from ridetime.llm.graph import components
 from ridetime.llm.rolling import sliding_min
 from ridetime.session import ship_package
 
 SHINGLE = 5
-SEED = 4  # shingles, so eight words
 RUN = 16  # shingles, so 20 words, that passages with a similarity of 0.8 have in common in a row
-REACH = RUN - SEED + 1  # each such run holds a chosen seed
-SIDE = 64
-AROUND = 2 * SIDE + SHINGLE - 1  # words
-CODE_BYTES = 3  # of each word's hash
-SHIFT = 24  # more words put in or left out on one side make its passages too different
-NEIGHBOURS = 32
-NEIGHBOURS_IN_LARGE = 8  # in either order
+SEEDS = (np.uint64(0x51ED270B), np.uint64(0xB492B66F))  # of the two hash functions
+SHIFT = 24  # words put in or left out between two places of one passage
+SLOTS = 4  # by how much the leaders of a group grow from turn to turn
 ROUNDING = 1e-6
 
 
-def _seeds(batches, repeated=None):
-    """Chosen seeds of each slice of rows: Arrow batch, row in it, start in the text, hash, content, shingles to the left and right, and words around.
-
-    Content is a fingerprint of the text around the seed; the last is a function of a selection of the seeds.
-    """
+def _word_codes(batches):
+    """Each text as the 32-bit hashes of its words."""
     for batch in batches:
         data, at = utf8(batch.column(1))
         for first, last in row_slices(at, SLICE_BYTES):
             words = Words.of(data, at[first: last + 1])
-            count = len(words.row) - SHINGLE + 1
-            if count < SEED:
-                continue
-            shingles = np.zeros(count, np.uint64)
-            for k in range(SHINGLE):
-                shingles = mix64(shingles + words.hash[k: k + count])
-            seeds = np.zeros(count - SEED + 1, np.uint64)
-            for k in range(SEED):
-                seeds = mix64(seeds + shingles[k: k + len(seeds)])
-            span = SEED + SHINGLE - 1
-            inside = words.row[: len(seeds)] == words.row[span - 1: span - 1 + len(seeds)]
-            order = np.where(inside, seeds, np.uint64(2**64 - 1))
-            # a start is chosen if it is the smallest of some REACH starts in its row
-            edge = np.full(REACH - 1, 2**64 - 1, np.uint64)
-            least = sliding_min(np.concatenate([order, edge]), REACH)
-            # ... which is so exactly if the greatest minimum of the runs that hold it is itself
-            greatest = ~sliding_min(~np.concatenate([np.zeros(REACH - 1, np.uint64), least]), REACH)
-            start = np.flatnonzero(inside & (greatest == order))
-            if repeated is not None:
-                start = start[contains(repeated[0].value, repeated[1], seeds[start])]
-            begin = np.searchsorted(words.row, words.row[start])
-            end = np.searchsorted(words.row, words.row[start], "right")
-            left, right = np.minimum(start - begin, SIDE), np.minimum(end - SHINGLE + 1 - start, SIDE)
-            content = words.prints.ranges(words.start[start - left], words.stop[start + right + SHINGLE - 2])
-            content = mix64(content ^ left.astype(np.uint64))
-            yield batch, first + words.row[start], start - begin, seeds[start], content, left, right, _Around(words.hash, start, left, right)
-
-
-class _Around:
-    """Codes of the words around seeds: first those from the seed on, then those before it, nearest first; 0 outside the text."""
-
-    def __init__(self, hashes, start, left, right):
-        self.hashes, self.start, self.left, self.right = hashes, start, left, right
-
-    def of(self, keep: np.ndarray) -> pa.Array:
-        place = np.concatenate([np.arange(SIDE + SHINGLE - 1), -np.arange(1, SIDE + 1)])
-        at = self.start[keep][:, None] + place
-        codes = (self.hashes[np.clip(at, 0, len(self.hashes) - 1)] >> np.uint64(40)).astype(np.uint32) | np.uint32(1)
-        codes[(place < -self.left[keep][:, None]) | (place >= self.right[keep][:, None] + SHINGLE - 1)] = 0
-        packed = codes.view(np.uint8).reshape(len(keep), AROUND, 4)[:, :, :CODE_BYTES]
-        return pa.array([line.tobytes() for line in packed], pa.binary())
-
-
-def _shingles_around(column: pa.Array, backwards: np.ndarray) -> np.ndarray:
-    """Shingles from ``SIDE`` before to ``SIDE`` after each seed; ``backwards`` marks lines that hold the words before the seed first."""
-    packed = np.frombuffer(b"".join(column.to_pylist()), np.uint8).reshape(-1, AROUND, CODE_BYTES)
-    codes = np.zeros((len(packed), AROUND, 4), np.uint8)
-    codes[:, :, :CODE_BYTES] = packed
-    codes = codes.view(np.uint32)[:, :, 0]
-    after = SIDE + SHINGLE - 1
-    codes = np.where(backwards[:, None], np.concatenate([codes[:, SIDE - 1:: -1], codes[:, SIDE:]], axis=1),
-                     np.concatenate([codes[:, : after - 1: -1], codes[:, :after]], axis=1))
-    shingles, inside = np.zeros((len(codes), 2 * SIDE), np.uint32), np.ones((len(codes), 2 * SIDE), bool)
+            codes, ends = (words.hash >> np.uint64(32)).astype(np.uint32), np.searchsorted(words.row, np.arange(last - first + 1))
+            yield to_record_batch({"text": batch.column(0)[first:last], "n_words": np.diff(ends),
+                                   "codes": pa.array([codes[a:b].tobytes() for a, b in zip(ends[:-1], ends[1:])], pa.binary())})
+
+
+def _shingles(codes: np.ndarray) -> np.ndarray:
+    """Hash of the ``SHINGLE`` words from each place on."""
+    count, found = max(0, len(codes) - SHINGLE + 1), np.uint64(0)
     for k in range(SHINGLE):
-        part = codes[:, k: k + 2 * SIDE]
-        shingles = (shingles ^ part) * np.uint32(0x9E3779B1)
-        shingles ^= shingles >> np.uint32(15)
-        inside &= part != 0
-    return np.where(inside, shingles | np.uint32(1), np.uint32(0))
+        found = mix64(codes[k: k + count].astype(np.uint64) + found * np.uint64(3))
+    return found
+
 
+def compact_windows(order: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Centre, first and last place of each window of ``width`` places or more; zeros in ``order`` separate texts and stand at both ends.
 
-def _gains(a: np.ndarray, b: np.ndarray, least: float) -> np.ndarray:
-    """Per place of ``a``, by how much the passages up to there exceed the similarity; -inf where ``a`` has nothing shared.
+    Of equal values the first counts as the smallest.
+    """
+    # a place has a wide enough window if it is the smallest of some ``width`` places: the greatest minimum of those that hold it
+    least = sliding_min(np.concatenate([order, np.full(width - 1, 2**64 - 1, np.uint64)]), width)
+    greatest = ~sliding_min(~np.concatenate([np.zeros(width - 1, np.uint64), least]), width)
+    nodes = np.flatnonzero((greatest == order) | (order == 0))
+    value, here = order[nodes], np.arange(len(nodes))
+    inner = value > 0
+    # the nearest smaller places are nodes as well; pointers skip along those already found
+    before, after = here - inner, here + inner
+    while (skip := np.flatnonzero(value[before] > value)).size:
+        before[skip] = before[before[skip]]
+    while (skip := np.flatnonzero((value[after] >= value) & inner)).size:
+        after[skip] = after[after[skip]]
+    return nodes[inner], nodes[before[inner]] + 1, nodes[after[inner]] - 1
+
+
+def _signatures(batches, repeated=None):
+    """Arrow batch, row in it, place in the text and signature of each pair of windows that have ``RUN`` shingles in common."""
+    for batch in batches:
+        _, ends, data = batch.column(1).cast(pa.large_binary()).buffers()
+        at = np.frombuffer(ends, np.int64)[batch.column(1).offset:][: batch.num_rows + 1]
+        for first, last in row_slices(at, SLICE_BYTES):
+            size = (at[first + 1: last + 1] - at[first:last]) // 4
+            codes = np.frombuffer(data, np.uint32, int(size.sum()), int(at[first]))
+            # shingles that reach into the next text are the borders
+            start = np.cumsum(size) - size
+            row = np.repeat(np.arange(last - first), size)
+            place = np.arange(len(codes)) - start[row]
+            whole = place <= size[row] - SHINGLE
+            shingles = np.concatenate([_shingles(codes), np.zeros(min(SHINGLE - 1, len(codes)), np.uint64)])
+            orders = [np.concatenate([[np.uint64(0)], np.where(whole, mix64(shingles ^ seed) | np.uint64(1), np.uint64(0)), [np.uint64(0)]]) for seed in SEEDS]
+            (a, a_first, a_last), (b, b_first, b_last) = (compact_windows(order, RUN) for order in orders)
+            low = np.searchsorted(b, np.maximum(a_first, a - RUN + 1))
+            count = np.maximum(np.searchsorted(b, np.minimum(a_last, a + RUN - 1), "right") - low, 0)
+            x = np.repeat(np.arange(len(a)), count)
+            y = np.arange(len(x)) + np.repeat(low - np.cumsum(count) + count, count)
+            common = np.minimum(a_last[x], b_last[y]) - np.maximum(a_first[x], b_first[y]) + 1 >= RUN
+            common &= (b_first[y] <= a[x]) & (a[x] <= b_last[y])
+            x, y = x[common], y[common]
+            signature = mix64(orders[0][a[x]] + mix64(orders[1][b[y]]))
+            centre = np.minimum(a[x], b[y]) - 1
+            # once per text
+            keep = np.unique(mix64(signature + row[centre].astype(np.uint64)), return_index=True)[1]
+            if repeated is not None:
+                keep = keep[contains(repeated[0].value, repeated[1], signature[keep])]
+            keep.sort()
+            yield batch, first + row[centre[keep]], place[centre[keep]], signature[keep]
 
-    Shared shingles s and lengths m, n have a similarity of ``least`` if (1 + least) s - least (m + n) is not negative.
+
+def similar_passages(a: np.ndarray, b: np.ndarray, least: float, length: int) -> list[tuple[int, int, int, int]]:
+    """First and last shingle in ``a`` and in ``b`` of passages of ``length`` shingles or more with a similarity of ``least``.
+
+    Shared shingles s and lengths m, n have that similarity if (1 + least) s - least (m + n) is not negative. This is
+    a difference of running sums, so each start finds its farthest end by a search. Overlapping passages are one.
     """
-    a, b = np.ascontiguousarray(a.T), b.T
-    width = len(a)
-    wide = np.zeros((width + 2 * SHIFT, b.shape[1]), b.dtype)
-    wide[SHIFT: SHIFT + width] = b
-    shifts = np.array(sorted(range(-SHIFT, SHIFT + 1), key=abs, reverse=True))
-    match = np.zeros(a.shape, np.int8)
-    for k, shift in enumerate(shifts):  # the nearest place counts
-        np.maximum(match, (a == wide[SHIFT + shift: SHIFT + shift + width]).view(np.int8) * np.int8(k + 1), out=match)
-    shared = (match > 0) & (a != 0)
-    place = np.arange(width, dtype=np.int16)[:, None]
-    reach = np.maximum.accumulate(np.where(shared, place + shifts.astype(np.int16)[match - 1], np.int16(-1)), axis=0) + 1
-    gain = (1 + least) * np.cumsum(shared, axis=0, dtype=np.int16) - least * (place + 1 + reach)
-    return np.ascontiguousarray(np.where(shared, gain, -np.inf).T)
-
-
-def _share_run(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """Whether the words that both have in a row around the seed are as many as similar passages share somewhere."""
-    same = (a == b) & (a != 0)
-    run = np.logical_and.accumulate(same[:, SIDE: SIDE + RUN], axis=1).sum(axis=1)
-    return run + np.logical_and.accumulate(same[:, SIDE - 1: SIDE - 1 - RUN: -1], axis=1).sum(axis=1) >= RUN
-
-
-def _extent(a: np.ndarray, b: np.ndarray, least: float, length: int):
-    """Shingles to the left and right of the seed that similar passages of ``length`` shingles or more cover in ``a``; 0 and 0 for none."""
-    left, right = _gains(a[:, SIDE - 1:: -1], b[:, SIDE - 1:: -1], least), _gains(a[:, SIDE:], b[:, SIDE:], least)
-    left = np.concatenate([np.zeros((len(a), 1)), left], axis=1)  # a passage may begin with the seed
-
-    def farthest(side, other):
-        fits = side + other.max(axis=1)[:, None] >= -ROUNDING
-        return np.where(fits.any(axis=1), side.shape[1] - 1 - fits[:, ::-1].argmax(axis=1), -1)
-
-    low, high = farthest(left, right), farthest(right, left) + 1
-    sure = (low + right.argmax(axis=1) + 1 >= length) & (left.argmax(axis=1) + high >= length)
-    # otherwise look at all pairs of ends that are far enough apart
-    unsure = np.flatnonzero(~sure & (low + high >= length))
-    far = np.add.outer(np.arange(SIDE + 1), np.arange(1, SIDE + 1)) >= length
-    for part in np.array_split(unsure, len(unsure) // 200 + 1):
-        fits = (left[part][:, :, None] + right[part][:, None, :] >= -ROUNDING) & far
-        sure[part] = fits.any(axis=(1, 2))
-        low[part] = SIDE - fits.any(axis=2)[:, ::-1].argmax(axis=1)
-        high[part] = SIDE - fits.any(axis=1)[:, ::-1].argmax(axis=1)
-    return np.where(sure, low, 0), np.where(sure, high, 0)
+    if min(len(a), len(b)) < length:
+        return []
+    low_half = np.uint64(2**32 - 1)
+    known = np.sort((b & ~low_half) | np.arange(len(b), dtype=np.uint64))
+    here = np.arange(len(a))
+
+    def places(earliest):
+        found = known[np.minimum(np.searchsorted(known, (a & ~low_half) | earliest.astype(np.uint64)), len(known) - 1)]
+        return np.where((found ^ a) >> np.uint64(32) == 0, (found & low_half).astype(np.int64), -1)
+
+    first = places(np.zeros(len(a), np.int64))
+    offsets = np.sort((here - first)[first >= 0])
+    passages = []
+    for near in np.split(offsets, np.flatnonzero(np.diff(offsets) > SHIFT) + 1):
+        if len(near) < RUN // 2:
+            continue
+        place = places(np.maximum(here - near[-1] - SHIFT, 0))
+        i = np.flatnonzero((place >= 0) & (place <= here - near[0] + SHIFT))
+        if not len(i):
+            continue
+        j, shared = np.maximum.accumulate(place[i]), np.arange(len(i))
+        start = (1 + least) * shared - least * (i + j)
+        stop = start + 1 - least
+        best = np.maximum.accumulate(stop[::-1])[::-1]
+        end = np.searchsorted(-best, -start + ROUNDING, "right") - 1
+        fits = np.flatnonzero((end >= shared) & (i[end] - i + 1 >= length) & (j[end] - j + 1 >= length))
+        if not len(fits):
+            continue
+        reach = np.maximum.accumulate(end[fits])
+        new = np.concatenate([[0], np.flatnonzero(fits[1:] > reach[:-1]) + 1])
+        begin, end = fits[new], reach[np.append(new[1:], len(fits)) - 1]
+        passages += zip(i[begin].tolist(), i[end].tolist(), j[begin].tolist(), j[end].tolist())
+    return passages
 
 
 def _compared(batches, least: float, length: int):
-    """``content``, a linked content ``other``, and the extent of its similar passages; rows of one seed follow each other."""
-    names = ["seed", "side", "n", "content", "row", "last_row"]
-    before = None
     for batch in batches:
-        now = {x: batch.column(x).to_numpy() for x in names}
-        now["around"] = _shingles_around(batch.column("around"), now["side"] == 1)
-        old = 0 if before is None else len(before["seed"])
-        if old:
-            now = {x: np.concatenate([before[x], now[x]]) for x in now}
-        seed, side, row, last_row, around = (now[x] for x in ("seed", "side", "row", "last_row", "around"))
-        low, high, root = np.zeros(len(seed), int), np.zeros(len(seed), int), np.arange(len(seed))
-        pairs = []
-        for step in range(1, min(NEIGHBOURS, len(seed) - 1) + 1):
-            a = np.arange(max(0, old - step), len(seed) - step)
-            # repeats inside one document don't count
-            a = a[(seed[a] == seed[a + step]) & (side[a] == side[a + step]) & ((row[a] != last_row[a + step]) | (last_row[a] != row[a + step]))]
-            if step > NEIGHBOURS_IN_LARGE:
-                a = a[now["n"][a] <= NEIGHBOURS + 1]
-            a = a[_share_run(around[a], around[a + step])]
-            for part in np.array_split(a, len(a) // 1000 + 1):
-                for x, y in ((part, part + step), (part + step, part)):
-                    left, right = _extent(around[x], around[y], least, length)
-                    low[x], high[x] = np.maximum(low[x], left), np.maximum(high[x], right)
-                    pairs.append(np.stack([x, y])[:, right > 0])
-        a, b = np.concatenate(pairs, axis=1) if pairs else np.zeros((2, 0), int)
-        while (root[a] != root[b]).any():
-            np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
-            while (root[root] != root).any():
-                root = root[root]
-        keep = high > 0
-        yield to_record_batch({"content": now["content"][keep], "other": now["content"][root[keep]], "low": low[keep], "high": high[keep]})
-        before = {x: v[-NEIGHBOURS:] for x, v in now.items()}
+        text, other = batch.column(0).to_pylist(), batch.column(1).to_pylist()
+        found, shingles = [], {}
+        for k, (a, b) in enumerate(zip(batch.column(2), batch.column(3))):
+            if other[k] not in shingles:  # rows of one leader follow each other
+                shingles = {other[k]: _shingles(np.frombuffer(b.as_buffer(), np.uint32))}
+            found += [(text[k], other[k], *p) for p in similar_passages(_shingles(np.frombuffer(a.as_buffer(), np.uint32)), shingles[other[k]], least, length)]
+        columns = np.array(found, np.int64).reshape(-1, 6).T
+        columns[[3, 5]] += SHINGLE - 1
+        yield to_record_batch(dict(zip(["text", "other", "low", "high", "other_low", "other_high"], columns)))
+
+
+def _matches(texts: DataFrame, signatures: DataFrame, similarity: float, length: int) -> DataFrame:
+    """Similar passages of different texts, as word ranges in both."""
+    waiting, compared, matches, slots = signatures, None, None, 1
+    while True:
+        slot = F.pmod(F.xxhash64("text", F.lit(slots)), F.lit(slots))
+        leaders = stored(waiting.groupBy("signature", slot.alias("slot")).agg(F.min("text").alias("other")).drop("slot"), "leading-texts")
+        pairs = signatures.join(leaders, "signature").filter("text != other").select("text", "other").distinct()
+        if compared is not None:
+            pairs = pairs.join(compared, ["text", "other"], "left_anti")
+        pairs = stored(pairs, "texts-to-compare")
+        sides = pairs.join(texts.select("text", "codes"), "text").join(texts.select(F.col("text").alias("other"), F.col("codes").alias("other_codes")), "other")
+        found = stored(sides.select("text", "other", "codes", "other_codes").mapInArrow(
+            lambda b: _compared(b, similarity, length), "text bigint, other bigint, low bigint, high bigint, other_low bigint, other_high bigint"), "similar-passages")
+        compared = pairs if compared is None else compared.unionByName(pairs)
+        matches = found if matches is None else matches.unionByName(found)
+        explained = _places(found).withColumnRenamed("text", "in_text")
+        waiting = waiting.join(leaders.withColumnRenamed("other", "text"), ["signature", "text"], "left_anti")
+        waiting = stored(waiting.join(explained, (F.col("text") == F.col("in_text")) & F.col("place").between(F.col("low"), F.col("high")), "left_anti"), "unexplained")
+        if waiting.isEmpty():
+            return matches
+        slots *= SLOTS
+
+
+def _places(matches: DataFrame) -> DataFrame:
+    return matches.select("text", "low", "high").union(matches.select("other", "other_low", "other_high")).distinct()
 
 
 def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = 30, similarity: float = 0.8) -> DataFrame:
@@ -198,73 +194,41 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     Columns: ``id_col``, ``first_word`` and ``last_word`` (positions in the
     text), ``passage_id`` (equal for linked passages), ``first_id`` (the smallest
     id that holds it) and ``passages`` (how many there are). Passages of ``words``
-    to 68 words are linked at a Jaccard similarity of ``similarity``, 0.8 or more,
-    over shingles of five words; longer ones as far as their parts are similar.
-    Those that overlap or touch in a text are one. They begin and end with shared
-    words. Of a seed with many different surroundings, only the most alike are compared. Upper case does not matter. Short, empty and null texts have no
-    passage, and repeats inside one document don't count.
+    or more are linked at a Jaccard similarity of ``similarity``, 0.8 or more, over
+    shingles of five words. Those that overlap or touch in a text are one. They
+    begin and end with shared words. Upper case does not matter. Short, empty and
+    null texts have no passage, repeated rows count once, and repeats inside one
+    document don't count.
     """
     spark = docs.sparkSession
     ship_package(spark)
     length = words - SHINGLE + 1
-    rows = docs.select(F.xxhash64(id_col, text_col).alias("row"), F.col(text_col).alias("text"), F.col(id_col).alias("id"))
-    size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    bits = filter_bits(size // (3 * REACH))
-
-    def once_per_row(batches):
-        for batch, owner, _, seed, *_ in _seeds(batches):
-            row = batch.column(0).to_numpy()[owner]
-            yield seed[np.unique(row.view(np.uint64) ^ seed, return_index=True)[1]]
-
-    repeated = (spark.sparkContext.broadcast(build_filters(rows, bits, once_per_row)[1]), bits)
+    rows = docs.filter(F.octet_length(text_col) >= 2 * words - 1).select(F.xxhash64(ascii_lower(F.col(text_col))).alias("text"), F.col(text_col).alias("whole"), F.col(id_col).alias("id"))
+    members = stored(rows.select("text", "id").distinct(), "documents-by-text")
+    classes = stored(members.groupBy("text").agg(F.count("*").alias("members"), F.min("id").alias("first_id")), "equal-texts")
+    texts = rows.select("text", "whole").mapInArrow(_word_codes, "text bigint, n_words bigint, codes binary").filter(F.col("n_words") >= words)
+    texts = stored(texts.dropDuplicates(["text"]), "texts-as-words")
+    coded = texts.select("text", "codes")
+    bits = filter_bits((texts.agg(F.sum("n_words")).first()[0] or 0) // 3)
+    repeated = (spark.sparkContext.broadcast(build_filters(coded, bits, lambda b: (s for *_, s in _signatures(b)))[1]), bits)
 
     def found(batches):
-        for batch, owner, start, seed, content, left, right, _ in _seeds(batches, repeated):
-            yield to_record_batch({"id": batch.column(2).take(pa.array(owner)), "row": batch.column(0).to_numpy()[owner], "start": start, "seed": seed.view(np.int64),
-                                   "content": content.view(np.int64), "left": left, "right": right})
-
-    id_type = docs.schema[id_col].dataType.simpleString()
-    seeds = stored(rows.mapInArrow(found, f"id {id_type}, row bigint, start bigint, seed bigint, content bigint, left bigint, right bigint"), "seeds")
-    contents = stored(seeds.groupBy("seed", "content").agg(F.min("row").alias("row"), F.max("row").alias("last_row"),
-                                                           F.first("left").alias("left"), F.first("right").alias("right")), "seed-contents")
-    mixed = contents.groupBy("seed").agg(F.count("*").alias("n"), F.min("row").alias("a"), F.max("last_row").alias("b")).filter("n > 1 and a != b")
-    asked = stored(contents.join(mixed, "seed").select(F.col("row").bitwiseXOR(F.col("content")).alias("item"), "seed", "content", "row", "last_row", "n"), "seeds-to-compare")
-    # one seed of each content, told by its row and content, hands in its shingles for comparison
-    asked_bits = filter_bits(asked.count(), 16)
-    wanted = spark.sparkContext.broadcast(build_filters(asked.select("item"), asked_bits)[0])
-
-    def surroundings(batches):
-        for batch, owner, _, _, content, _, _, around in _seeds(batches, repeated):
-            keep = np.flatnonzero(contains(wanted.value, asked_bits, batch.column(0).to_numpy()[owner].view(np.uint64) ^ content))
-            keep = keep[np.unique(content[keep], return_index=True)[1]]
-            yield to_record_batch({"content": content[keep].view(np.int64), "around": around.of(keep)})
-
-    given = rows.mapInArrow(surroundings, "content bigint, around binary")
-    # Small groups are compared in full, large ones in the order of what follows the seed (side 0) and of what precedes it (side 1).
-    # Ranges split only large groups.
-    large, ahead = F.col("n") > NEIGHBOURS + 1, CODE_BYTES * (SIDE + SHINGLE - 1)
-    swapped = F.concat(F.substring("around", ahead + 1, CODE_BYTES * SIDE), F.substring("around", 1, ahead))
-    given = given.join(asked.drop("item"), "content").withColumn("side", F.explode(F.when(large, F.array(F.lit(0), F.lit(1))).otherwise(F.array(F.lit(0)))))
-    given = given.withColumn("around", F.when(F.col("side") == 1, swapped).otherwise(F.col("around")))
-    near = stored(given.repartitionByRange("seed", "side", F.when(large, F.col("around"))).sortWithinPartitions("seed", "side", "around")
-                  .select("seed", "side", "n", "content", "row", "last_row", "around")
-                  .mapInArrow(lambda b: _compared(b, similarity, length), "content bigint, other bigint, low bigint, high bigint"), "similar-surroundings")
-
-    whole = contents.filter((F.col("row") != F.col("last_row")) & (F.col("left") + F.col("right") >= length))
-    extents = near.select("content", "low", "high").unionByName(whole.select("content", F.col("left").alias("low"), F.col("right").alias("high")))
-    extents = extents.groupBy("content").agg(F.max("low").alias("low"), F.max("high").alias("high"))
-    covered = seeds.join(extents, "content").select("id", "row", "content", (F.col("start") - F.col("low")).alias("first_word"),
-                                                    (F.col("start") + F.col("high") + SHINGLE - 2).alias("last_word"))
-    in_row = Window.partitionBy("row").orderBy("first_word", "last_word", "content")
-    reach = F.max("last_word").over(in_row.rowsBetween(Window.unboundedPreceding, -1))
-    covered = covered.withColumn("new", F.when(F.col("first_word") <= reach + 1, 0).otherwise(1)).withColumn("k", F.sum("new").over(in_row))
-    covered = stored(covered.withColumn("span", F.xxhash64("row", "k")).drop("new", "k"), "covered-words")
-    spans = covered.groupBy("span").agg(F.first("id").alias("id"), F.min("first_word").alias("first_word"), F.max("last_word").alias("last_word"))
-    # spans are linked if they hold one content, or similar ones
-    named = stored(covered.groupBy("content").agg(F.min("span").alias("name")), "content-names")
-    links = covered.join(named, "content").select(F.col("span").alias("a"), F.col("name").alias("b")).unionByName(
-        near.filter("content != other").select("content", "other").join(named, "content").withColumnRenamed("name", "a")
-        .join(named.withColumnRenamed("content", "other").withColumnRenamed("name", "b"), "other").select("a", "b"))
-    spans = stored(spans.join(components(links), F.col("span") == F.col("node")).withColumnRenamed("root", "passage_id"), "shared-passages")
-    classes = spans.groupBy("passage_id").agg(F.min("id").alias("first_id"), F.count("*").alias("passages"))
-    return spans.join(classes, "passage_id").select(F.col("id").alias(id_col), "first_word", "last_word", "passage_id", "first_id", "passages")
+        for batch, owner, place, signature in _signatures(batches, repeated):
+            yield to_record_batch({"text": batch.column(0).to_numpy()[owner], "place": place, "signature": signature.view(np.int64)})
+
+    signatures = stored(coded.mapInArrow(found, "text bigint, place bigint, signature bigint"), "signatures")
+    matches = _matches(texts, signatures, similarity, length)
+
+    copied = texts.join(classes.filter("members > 1"), "text").select("text", F.lit(0).cast("long").alias("low"), (F.col("n_words") - 1).alias("high"))
+    in_text = Window.partitionBy("text").orderBy("low", "high")
+    reach = F.max("high").over(in_text.rowsBetween(Window.unboundedPreceding, -1))
+    places = _places(matches).union(copied).distinct().withColumn("new", F.when(F.col("low") <= reach + 1, 0).otherwise(1))
+    places = stored(places.withColumn("span", F.xxhash64("text", F.sum("new").over(in_text))).drop("new"), "covered-words")
+    spans = places.groupBy("span", "text").agg(F.min("low").alias("first_word"), F.max("high").alias("last_word"))
+    other = places.select(F.col("text").alias("other"), F.col("low").alias("other_low"), F.col("high").alias("other_high"), F.col("span").alias("b"))
+    links = matches.join(places.withColumnRenamed("span", "a"), ["text", "low", "high"]).join(other, ["other", "other_low", "other_high"]).select("a", "b")
+    spans = spans.join(components(links), F.col("span") == F.col("node"), "left").withColumn("passage_id", F.coalesce("root", "span"))
+    spans = stored(spans.join(classes, "text").select("text", "first_word", "last_word", "passage_id", "members", "first_id"), "shared-passages")
+    shared = spans.groupBy("passage_id").agg(F.min("first_id").alias("first_id"), F.sum("members").alias("passages"))
+    return (spans.drop("first_id", "members").join(shared, "passage_id").join(members, "text")
+            .select(F.col("id").alias(id_col), "first_word", "last_word", "passage_id", "first_id", "passages"))
