@@ -4,8 +4,9 @@ A *compact window* stands for all runs of shingles that have one smallest hash:
 those inside ``[first, last]`` that hold the place ``centre``. Windows are the
 nodes of the Cartesian tree over the hashes of a text. Similar passages share a
 run of ``RUN`` shingles, in which every hash function has the same smallest value.
-So the windows of two functions are joined where they have such a run in common,
-and the two smallest values are its signature.
+So the windows of two functions are joined where they have such a run in common.
+A run that holds both centres reaches at least half its spare length to the left
+or to the right of them; the words up to there are the two signatures.
 
 Texts with a common signature are compared in turns. In each turn some texts of a
 group lead, and all others are compared with them. Whatever a similar passage
@@ -24,11 +25,13 @@ from ridetime.llm.bloom import build_filters, contains, filter_bits
 from ridetime.llm.common import ascii_lower, mix64, row_slices, stored, to_record_batch, utf8
 from ridetime.llm.features import SLICE_BYTES, Words
 from ridetime.llm.graph import components
-from ridetime.llm.rolling import sliding_min
+from ridetime.llm.rolling import Fingerprints, sliding_min
 from ridetime.session import ship_package
 
 SHINGLE = 5
-RUN = 16  # shingles, so 20 words, that passages with a similarity of 0.8 have in common in a row
+# Shingles, so 22 words, that passages with a similarity of 0.8 have in common in a row: each word changed, left out or put in
+# costs nine shingles or more, for which 36 must be shared, and n such words leave n + 1 runs.
+RUN = 18
 SEEDS = (np.uint64(0x51ED270B), np.uint64(0xB492B66F))  # of the two hash functions
 SHIFT = 24  # words put in or left out between two places of one passage
 SLOTS = 4  # by how much the leaders of a group grow from turn to turn
@@ -75,7 +78,7 @@ def compact_windows(order: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarr
 
 
 def _signatures(batches, repeated=None):
-    """Arrow batch, row in it, place in the text and signature of each pair of windows that have ``RUN`` shingles in common."""
+    """Arrow batch, row in it, place in the text and signature of pairs of windows that have ``RUN`` shingles in common; each signature once per text."""
     for batch in batches:
         _, ends, data = batch.column(1).cast(pa.large_binary()).buffers()
         at = np.frombuffer(ends, np.int64)[batch.column(1).offset:][: batch.num_rows + 1]
@@ -94,12 +97,16 @@ def _signatures(batches, repeated=None):
             count = np.maximum(np.searchsorted(b, np.minimum(a_last, a + RUN - 1), "right") - low, 0)
             x = np.repeat(np.arange(len(a)), count)
             y = np.arange(len(x)) + np.repeat(low - np.cumsum(count) + count, count)
-            common = np.minimum(a_last[x], b_last[y]) - np.maximum(a_first[x], b_first[y]) + 1 >= RUN
-            common &= (b_first[y] <= a[x]) & (a[x] <= b_last[y])
-            x, y = x[common], y[common]
-            signature = mix64(orders[0][a[x]] + mix64(orders[1][b[y]]))
-            centre = np.minimum(a[x], b[y]) - 1
-            # once per text
+            low, high = np.maximum(a_first[x], b_first[y]), np.minimum(a_last[x], b_last[y])
+            left, right = np.minimum(a[x], b[y]), np.maximum(a[x], b[y])
+            common = (high - low + 1 >= RUN) & (low <= left) & (right <= high)
+            low, high, left, right = (v[common] for v in (low, high, left, right))
+            spare = (RUN - (right - left)) // 2
+            begin, end, centre = np.concatenate([left - spare, left]), np.concatenate([right, right + spare]), np.concatenate([left, left])
+            inside = (begin >= np.tile(low, 2)) & (end <= np.tile(high, 2))
+            begin, end, centre = begin[inside] - 1, end[inside] - 1, centre[inside] - 1  # without the first border
+            prints = Fingerprints(codes.view(np.uint8))
+            signature = mix64(prints.ranges(4 * begin, 4 * (end + SHINGLE)) + (end - begin).astype(np.uint64))
             keep = np.unique(mix64(signature + row[centre].astype(np.uint64)), return_index=True)[1]
             if repeated is not None:
                 keep = keep[contains(repeated[0].value, repeated[1], signature[keep])]
@@ -112,6 +119,7 @@ def similar_passages(a: np.ndarray, b: np.ndarray, least: float, length: int) ->
 
     Shared shingles s and lengths m, n have that similarity if (1 + least) s - least (m + n) is not negative. This is
     a difference of running sums, so each start finds its farthest end by a search. Overlapping passages are one.
+    What is not shared at either end is left out.
     """
     if min(len(a), len(b)) < length:
         return []
@@ -138,7 +146,13 @@ def similar_passages(a: np.ndarray, b: np.ndarray, least: float, length: int) ->
         stop = start + 1 - least
         best = np.maximum.accumulate(stop[::-1])[::-1]
         end = np.searchsorted(-best, -start + ROUNDING, "right") - 1
-        fits = np.flatnonzero((end >= shared) & (i[end] - i + 1 >= length) & (j[end] - j + 1 >= length))
+        end[(end < shared) | (i[end] - i + 1 < length) | (j[end] - j + 1 < length)] = -1
+        # shorter ones count if they still are similar with other shingles around them
+        for count in range(int(2 * least * length / (1 + least)), min(length, len(i) + 1)):
+            x, y = shared[: len(i) - count + 1], shared[count - 1:]
+            sizes = np.maximum(i[y] - i[x] + 1, length) + np.maximum(j[y] - j[x] + 1, length)
+            end[x] = np.maximum(end[x], np.where((1 + least) * count - least * sizes >= -ROUNDING, y, -1))
+        fits = np.flatnonzero(end >= 0)
         if not len(fits):
             continue
         reach = np.maximum.accumulate(end[fits])
@@ -196,7 +210,7 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     id that holds it) and ``passages`` (how many there are). Passages of ``words``
     or more are linked at a Jaccard similarity of ``similarity``, 0.8 or more, over
     shingles of five words. Those that overlap or touch in a text are one. They
-    begin and end with shared words. Upper case does not matter. Short, empty and
+    begin and end with shared words, as others at the ends are left out. Upper case does not matter. Short, empty and
     null texts have no passage, repeated rows count once, and repeats inside one
     document don't count.
     """
