@@ -175,6 +175,18 @@ def _compared(batches, least: float, length: int):
         yield to_record_batch(dict(zip(["text", "other", "low", "high", "other_low", "other_high"], columns)))
 
 
+def _needed(texts: DataFrame, ids: DataFrame) -> DataFrame:
+    """Texts with an id in ``ids``, and few others, so that a join shuffles no more than it uses."""
+    bits = filter_bits(ids.count())
+    wanted = texts.sparkSession.sparkContext.broadcast(build_filters(ids, bits)[0])
+
+    def among(batches):
+        for batch in batches:
+            yield batch.filter(pa.array(contains(wanted.value, bits, batch.column(0).to_numpy().view(np.uint64))))
+
+    return texts.mapInArrow(among, "text bigint, codes binary")
+
+
 def _matches(texts: DataFrame, signatures: DataFrame, similarity: float, length: int) -> DataFrame:
     """Similar passages of different texts, as word ranges in both."""
     waiting, compared, matches, slots = signatures, None, None, 1
@@ -185,7 +197,8 @@ def _matches(texts: DataFrame, signatures: DataFrame, similarity: float, length:
         if compared is not None:
             pairs = pairs.join(compared, ["text", "other"], "left_anti")
         pairs = stored(pairs, "texts-to-compare")
-        sides = pairs.join(texts.select("text", "codes"), "text").join(texts.select(F.col("text").alias("other"), F.col("codes").alias("other_codes")), "other")
+        leading = _needed(texts, pairs.select("other")).select(F.col("text").alias("other"), F.col("codes").alias("other_codes"))
+        sides = pairs.join(_needed(texts, pairs.select("text")), "text").join(leading, "other")
         found = stored(sides.select("text", "other", "codes", "other_codes").mapInArrow(
             lambda b: _compared(b, similarity, length), "text bigint, other bigint, low bigint, high bigint, other_low bigint, other_high bigint"), "similar-passages")
         compared = pairs if compared is None else compared.unionByName(pairs)
@@ -223,7 +236,7 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     texts = rows.select("text", "whole").mapInArrow(_word_codes, "text bigint, n_words bigint, codes binary").filter(F.col("n_words") >= words)
     texts = stored(texts.dropDuplicates(["text"]), "texts-as-words")
     coded = texts.select("text", "codes")
-    bits = filter_bits((texts.agg(F.sum("n_words")).first()[0] or 0) // 3)
+    bits = filter_bits((texts.agg(F.sum("n_words")).first()[0] or 0) // 3, 4)
     repeated = (spark.sparkContext.broadcast(build_filters(coded, bits, lambda b: (s for *_, s in _signatures(b)))[1]), bits)
 
     def found(batches):
@@ -231,7 +244,7 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
             yield to_record_batch({"text": batch.column(0).to_numpy()[owner], "place": place, "signature": signature.view(np.int64)})
 
     signatures = stored(coded.mapInArrow(found, "text bigint, place bigint, signature bigint"), "signatures")
-    matches = _matches(texts, signatures, similarity, length)
+    matches = _matches(coded, signatures, similarity, length)
 
     copied = texts.join(classes.filter("members > 1"), "text").select("text", F.lit(0).cast("long").alias("low"), (F.col("n_words") - 1).alias("high"))
     in_text = Window.partitionBy("text").orderBy("low", "high")
