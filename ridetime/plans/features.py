@@ -15,7 +15,7 @@ from ridetime.operators.splitting import split_balance
 from ridetime.operators.stats import frequency_vocabulary as _frequency_vocabulary
 from ridetime.operators.stats import stats_dict
 from ridetime.operators.vocabularies import look_up, ordered_vocabulary
-from ridetime.plans.prepare import prepared_features, prepared_splits, refreshed_features, training_stats
+from ridetime.plans.prepare import prepared_features, prepared_splits, refreshed_features, stored_table, training_stats
 from ridetime.session import broadcast_if_small, broadcast_small_result, read_table
 from ridetime.sources.splits import assign_batches, epoch_batch_order as _epoch_batch_order
 from ridetime.sources.splits import scan_split, take_rows as _take_rows
@@ -242,6 +242,21 @@ def encode_zone_pairs(spark: SparkSession, data_dir: str, max_tokens: int = 5000
     return look_up(pairs, "zone_pair", ordered_vocabulary(pairs, "zone_pair", "frequency", max_tokens), "zone_pair_index")
 
 
+def index_route_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every feature row with the index of its route and hour of the week, a category with up to millions of values.
+
+    The vocabulary holds all categories of the train rows in ascending order, from
+    1 on. It is stored beside the splits, so that later rows get the same
+    indices; categories that it lacks get 0.
+    """
+    splits = prepared_splits(spark, data_dir)
+    hour = F.floor(F.col("time") / 60).cast("int")
+    category = F.concat("pickup_zone_row", F.lit(">"), "dropoff_zone_row", F.lit("@"), "weekday", F.lit("-"), hour)
+    rows = prepared_features(spark, data_dir).select("source_file", "trip_id", *ZONE_PAIR, "split", category.alias("category"))
+    vocabulary = stored_table(spark, f"{splits}_route_hours", lambda: ordered_vocabulary(rows.where(F.col("split") == "train"), "category"))
+    return look_up(rows, "category", vocabulary, "index")
+
+
 _ZONE_PAIR_CTE = """
 WITH pairs AS (SELECT trip_id, CAST(CAST(PULocationID AS BIGINT) AS VARCHAR) || '-' || CAST(CAST(DOLocationID AS BIGINT) AS VARCHAR) AS zone_pair
                FROM taxi_trips),

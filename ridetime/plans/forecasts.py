@@ -20,6 +20,7 @@ from ridetime.functions.distributions import (DEFAULT_LEVELS, DISTRIBUTION_FAMIL
                                               neg_log_likelihood, normal_quantile, pinball_loss,
                                               quantile_columns, quantile_name, standard_score)
 from ridetime.operators.histograms import equal_width_histogram, fixed_bin_histogram, is_finite
+from ridetime.operators.features import MAX_SECONDS
 from ridetime.operators.ranking import ordered_rank
 from ridetime.session import fresh_dir, read_table
 from ridetime.sources.trips import read_trips
@@ -48,7 +49,7 @@ def latest(forecasts: DataFrame) -> DataFrame:
 
 
 def trip_observations(spark: SparkSession, data_dir: str, with_hour: bool = False) -> DataFrame:
-    """One row per trip id: its duration y in seconds and pickup zone (copies are identical).
+    """One row per trip id: its duration y in seconds, pickup time and pickup zone (copies are identical).
 
     ``with_hour`` adds ``pickup_hour`` (0-23).
     """
@@ -57,6 +58,7 @@ def trip_observations(spark: SparkSession, data_dir: str, with_hour: bool = Fals
     hour = [F.min(F.hour("tpep_pickup_datetime")).alias("pickup_hour")] if with_hour else []
     return trips.groupBy("trip_id").agg(F.min(y).alias("y"), F.min("PULocationID").alias("pickup_location_id"),
                                         F.min(F.date_format("tpep_pickup_datetime", "yyyy-MM")).alias("pickup_month"),
+                                        F.min("tpep_pickup_datetime").alias("picked_up"),
                                         *hour)
 
 
@@ -126,6 +128,36 @@ def forecast_percentile(spark: SparkSession, data_dir: str) -> DataFrame:
                     dist_cdf(F.col("family"), "y", "loc", "scale").alias("pct"))
 
 
+QUARTER = 900  # seconds
+
+
+def under_way(forecasts: DataFrame) -> DataFrame:
+    """Per model and quarter-hour: trips that were under way, and how many their ``forecasts`` expected.
+
+    A trip counts at every quarter-hour from its pickup until the longest travel
+    time that forecasts are judged by. ``observed`` counts those not yet dropped
+    off, ``expected`` adds up the predicted chances of that. Each trip is
+    turned into its few moments and summed before anything is shuffled by moment.
+    """
+    at = F.col("picked_up")
+    minute, second = F.minute(at) % 15, F.expr("extract(SECOND FROM picked_up)")
+    rows = forecasts.select(
+        "model_name", "family", "y", "loc", "scale", (at - F.make_dt_interval(mins=minute, secs=second)).alias("before"),
+        (minute * 60 + second).alias("into"), F.explode(F.sequence(F.lit(0), F.lit(int(MAX_SECONDS) // QUARTER + 1))).alias("quarter"))
+    rows = rows.withColumn("elapsed", (F.col("quarter") * QUARTER - F.col("into")).cast("double")).where(
+        (F.col("elapsed") >= 0) & (F.col("elapsed") < MAX_SECONDS))
+    waiting = 1.0 - dist_cdf(F.col("family"), "elapsed", "loc", "scale")
+    return rows.groupBy("model_name", (F.col("before") + F.make_dt_interval(mins=F.col("quarter") * 15)).alias("t")).agg(
+        F.count(F.lit(1)).alias("trips"), F.count_if(F.col("elapsed") < F.col("y")).alias("observed"),
+        # decimal sums do not depend on the order of the rows
+        F.round(F.sum(waiting.cast("decimal(28,12)")), 4).cast("double").alias("expected"))
+
+
+def trips_under_way(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips under way at each full quarter-hour against the number that each distribution model expected."""
+    return under_way(distribution_rows(spark, data_dir))
+
+
 def forecast_nll(spark: SparkSession, data_dir: str) -> DataFrame:
     """Negative log-likelihood of each observation under its distribution forecast."""
     d = distribution_rows(spark, data_dir)
@@ -399,6 +431,18 @@ WHERE reason IS NOT NULL
 
 FORECAST_PERCENTILE_SQL = FORECAST_BASE_SQL + "SELECT trip_id, model_name, y, z, pct FROM pct"
 
+TRIPS_UNDER_WAY_SQL = FORECAST_BASE_SQL + f""",
+started AS (SELECT trip_id, min(tpep_pickup_datetime) AS picked_up FROM taxi_trips GROUP BY trip_id),
+moments AS (
+  SELECT model_name, family, loc, scale, dist.y AS seconds, time_bucket(INTERVAL 15 MINUTE, picked_up) + k * INTERVAL 15 MINUTE AS t,
+         date_diff('microsecond', picked_up, time_bucket(INTERVAL 15 MINUTE, picked_up) + k * INTERVAL 15 MINUTE) / 1e6 AS elapsed
+  FROM dist JOIN started USING (trip_id) CROSS JOIN (SELECT CAST(range AS INTEGER) AS k FROM range(0, 8))),
+counted AS (SELECT *, greatest(elapsed, 1e-300) AS y FROM moments WHERE elapsed >= 0 AND elapsed < 6000)
+SELECT model_name, t, count(*) AS trips, count(*) FILTER (WHERE elapsed < seconds) AS observed,
+       round(sum(1 - CASE WHEN family = 'lognormal' AND elapsed = 0 THEN 0 ELSE {_sql_normal_cdf(_SQL_Z)} END), 4) AS expected
+FROM counted GROUP BY model_name, t
+"""
+
 FORECAST_NLL_SQL = FORECAST_BASE_SQL + "SELECT trip_id, model_name, family, y, nll FROM nll"
 
 FORECAST_DENSITY_SQL = FORECAST_BASE_SQL + f"""
