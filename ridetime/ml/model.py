@@ -26,7 +26,7 @@ from __future__ import annotations
 import json
 import math
 import uuid
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 import numpy as np
 import pyarrow as pa
@@ -292,9 +292,14 @@ class TravelTimeEstimator:
     checkpoints resumes after the latest, so losing the driver costs at most
     ``period`` epochs. A resumed fit gives the same weights and history as an
     uninterrupted one.
+
+    With ``initial``, a fitted model, the fit goes on from its weights and keeps
+    its network and statistics; values new to them count as unknown.
     """
 
-    def __init__(self, settings: FitSettings | None = None, stats=None, checkpoint_dir: str | None = None):
+    def __init__(self, settings: FitSettings | None = None, stats=None, checkpoint_dir: str | None = None,
+                 initial: TravelTimeModel | None = None):
+        self.initial = initial
         self.settings = settings or FitSettings()
         self.stats = stats
         self.checkpoint_dir = checkpoint_dir.rstrip("/") if checkpoint_dir else None
@@ -410,16 +415,22 @@ class TravelTimeEstimator:
         """Statistics, network spec, initial weights and the cached encoded table."""
         s = self.settings
         ship_package(rows.sparkSession)
-        if self.stats is None:
+        if self.initial is not None:
+            stats = self.initial.stats
+        elif self.stats is None:
             stats = adapted_stats(rows.where(F.col("split") == "train"), s)
         else:
             stats = _stats_lookup(self.stats)
-        head_scale, head_offset = self._head_constants(rows)
-        spec = self.build_spec(stats, head_scale, head_offset)
+        if self.initial is not None:
+            spec = replace(self.initial.spec, l2=s.l2, dropout=s.dropout)
+            params = {k: v.copy() for k, v in self.initial.params.items()}
+        else:
+            spec = self.build_spec(stats, *self._head_constants(rows))
+            params = init_params(spec, s.seed)
         table = self._training_table(rows, stats).persist(StorageLevel.MEMORY_AND_DISK)
         counts = {r["batch_id"]: r["n"] for r in
                   table.groupBy("batch_id").agg(F.count(F.lit(1)).alias("n")).collect()}
-        return stats, spec, init_params(spec, s.seed), table, counts
+        return stats, spec, params, table, counts
 
     def fit(self, rows: DataFrame) -> TravelTimeModel:
         s = self.settings

@@ -7,6 +7,8 @@ training job hands its artifact to serving.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -69,6 +71,28 @@ def copied_model(spark: SparkSession, path: str, name: str) -> str:
     return copy
 
 
+def updated_model(spark: SparkSession, path: str, rows: DataFrame, epochs: int) -> str:
+    """Folder, beside ``path``, of the model saved there after up to ``epochs`` more on the train rows of ``rows``.
+
+    If no checkpoint predicts their validation rows better, the weights stay as
+    they were. The history is that of the update. It is fitted without weight
+    penalty, so that its checkpoints are compared by their predictions alone.
+    """
+    base_dir = f"{path}-updated-{epochs}"
+    updated, done = _model_dir(spark, base_dir)
+    if not done:
+        base = best = TravelTimeModel.load(spark, path)
+        history = []
+        if not rows.where(F.col("split") == "train").isEmpty():
+            settings = replace(base.settings, l2=0.0, epochs=epochs)
+            new = TravelTimeEstimator(settings, checkpoint_dir=f"{base_dir}-checkpoints", initial=base).fit(rows)
+            validation, history = rows.where(F.col("split") == "validation"), new.history
+            losses = [split_losses(m, validation, "loss").first() for m in (base, new)]
+            best = new if all(losses) and losses[1].loss < losses[0].loss else base
+        TravelTimeModel(best.spec, best.params, best.stats, best.settings, history).save(spark, updated)
+    return updated
+
+
 def model_path(spark: SparkSession, data_dir: str, family: str = LOGNORMAL, embedded: bool = False,
                schedule: str = "averaged") -> str:
     """Folder of the saved model for ``data_dir``; fits and saves it on first use."""

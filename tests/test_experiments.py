@@ -79,3 +79,28 @@ def test_backfill_covers_exactly_the_trips_without_a_usable_forecast(spark, smal
     assert len(out) == len({r.trip_id for r in out})
     assert {r.trip_id for r in out} == trips - covered
     assert all(r.scale >= 0.001 for r in out)
+
+
+def test_each_fold_is_forecast_by_the_others(spark, small_dir):
+    out = experiments.out_of_fold_forecasts(spark, small_dir, folds=2, epochs=4).collect()
+    rows = prepared_features(spark, small_dir)
+    assert len(out) == rows.count() and min(r.scale for r in out) >= 0.001
+    folds = {}
+    for r in out:
+        assert folds.setdefault(r.trip_id, r.fold) == r.fold
+    share = sum(f == 1 for f in folds.values()) / len(folds)
+    assert set(folds.values()) == {1, 2} and 0.4 < share < 0.6
+    logs = np.log([r.y for r in out])
+    loss = lambda loc, scale: np.mean(logs + np.log(scale) + np.log(2 * np.pi) / 2 + ((logs - loc) / scale) ** 2 / 2)
+    assert loss(np.array([r["loc"] for r in out]), np.array([r.scale for r in out])) < loss(logs.mean(), logs.std())
+
+
+def test_an_update_is_kept_only_if_it_predicts_the_newest_file_better(spark, small_dir):
+    out = {(r.model, r.files): r for r in experiments.update_model_with_new_month(spark, small_dir, epochs=10, more_epochs=10).collect()}
+    rows = prepared_features(spark, small_dir)
+    newest = max(r[0] for r in rows.select("source_file").distinct().collect())
+    tests = {"newest": rows.where(f"split = 'test' and source_file = '{newest}'").count(),
+             "earlier": rows.where(f"split = 'test' and source_file < '{newest}'").count()}
+    assert {k: r.test_rows for k, r in out.items()} == {(m, f): n for m in ("base", "updated") for f, n in tests.items()}
+    assert out["updated", "newest"].validation_nll <= out["base", "newest"].validation_nll
+    assert out["base", "earlier"].test_nll < _constant_nll(rows.where(f"source_file < '{newest}'"))
