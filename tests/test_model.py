@@ -196,3 +196,27 @@ def test_an_averaged_fit_resumes_from_its_checkpoints(spark, small_dir):
     assert [h["val_loss"] for h in resumed.history] == pytest.approx([h["val_loss"] for h in whole.history])
     for name, values in whole.params.items():
         assert np.allclose(resumed.params[name], values, atol=1e-9)
+
+
+def test_packed_rows_keep_every_row_and_give_the_gradients_of_double_precision(spark):
+    from ridetime.ml.model import pack_rows, packed_rows
+    from ridetime.ml.network import summed_loss, summed_loss_and_grads
+    spec = _spec("lognormal")
+    params = init_params(spec, 1)
+    params["head/kernel"] = np.random.default_rng(2).normal(0, 0.3, params["head/kernel"].shape)
+    rows = spark.range(3000, numPartitions=2).selectExpr(
+        "array(sin(id), cos(id), id / 3000) _num", "array(int(id % 3), int(id % 4), int(id % 5)) _idx",
+        "1 + id / 1000 y", "if(id % 10 = 0, -1L, 0L) batch_id")
+    packed = pack_rows(rows, 3, 3)
+    assert [r.train_rows for r in packed.collect()] == [1350, 1350]  # one block per partition
+    num, idx, y, held_out = (np.concatenate(c) for c in zip(*(b for part in packed.toArrow().to_batches() for b in packed_rows([part], 3, 3))))
+    i = np.arange(3000)
+    assert np.allclose(num, np.stack([np.sin(i), np.cos(i), i / 3000], 1), atol=1e-6) and (idx == np.stack([i % 3, i % 4, i % 5], 1)).all()
+    assert np.allclose(y, 1 + i / 1000) and (held_out == (i % 10 == 0)).all()
+    single = {k: v.astype(np.float32) for k, v in params.items()}
+    loss, grads = summed_loss_and_grads(spec, single, num, idx, y)
+    out, cache = forward(spec, params, num.astype(float), idx)
+    exact_loss, g = row_loss_and_grad(spec, out, y.astype(float))
+    assert loss == pytest.approx(exact_loss.sum(), rel=1e-5) and summed_loss(spec, single, num, idx, y) == pytest.approx(loss)
+    for name, exact in backward(spec, params, cache, g, idx).items():
+        np.testing.assert_allclose(grads[name], exact, rtol=1e-3, atol=1e-4 * np.abs(exact).max())
