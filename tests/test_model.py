@@ -220,3 +220,16 @@ def test_packed_rows_keep_every_row_and_give_the_gradients_of_double_precision(s
     assert loss == pytest.approx(exact_loss.sum(), rel=1e-5) and summed_loss(spec, single, num, idx, y) == pytest.approx(loss)
     for name, exact in backward(spec, params, cache, g, idx).items():
         np.testing.assert_allclose(grads[name], exact, rtol=1e-3, atol=1e-4 * np.abs(exact).max())
+
+
+def test_a_compared_step_moves_the_rows_of_its_batch_only(spark, small_dir, monkeypatch):
+    from functools import partial
+
+    from ridetime.ml.model import FitSettings, TravelTimeEstimator
+    from ridetime.plans import models
+    step, seen = TravelTimeEstimator._step_sums, []
+    monkeypatch.setattr(models, "FitSettings", partial(FitSettings, batch_size=500))
+    monkeypatch.setattr(TravelTimeEstimator, "_step_sums", staticmethod(lambda table, *args: seen.append(table.count()) or step(table, *args)))
+    rows = models.distributed_fit_equivalence(spark, small_dir, partition_counts=(1, 3)).collect()
+    assert seen == [r.batch_rows for r in rows] == [500, 500]
+    assert rows[1].max_weight_diff < 1e-10
