@@ -112,3 +112,18 @@ def test_months_with_other_column_types_are_read_alike(spark, small_dir, tmp_pat
     features = preprocess_trips(spark, str(tmp_path))
     uniform = trip_features(trips, zone_dimension(spark, small_dir))
     assert _rows(features.drop("split")) == _rows(uniform)
+
+
+def test_splits_are_written_without_sorting_by_folder(spark, small_dir, monkeypatch):
+    from pyspark.sql import DataFrameWriter
+
+    from ridetime.plans.prepare import prepared_features
+    from ridetime.session import fresh_dir
+    from ridetime.sources.splits import OPEN_FILES_CONF, read_splits, write_splits
+    rows, path, before, during = prepared_features(spark, small_dir), fresh_dir(spark, "test-splits"), spark.conf.get(OPEN_FILES_CONF), []
+    write = DataFrameWriter.parquet
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda self, *args: during.append(int(spark.conf.get(OPEN_FILES_CONF))) or write(self, *args))
+    write_splits(rows, path)
+    folders = rows.select("split", "source_file").distinct().count()
+    assert during[-1] >= folders and spark.conf.get(OPEN_FILES_CONF) == before
+    assert sorted(map(str, read_splits(spark, path).collect())) == sorted(map(str, rows.collect()))
