@@ -6,6 +6,7 @@ import math
 import os
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -233,3 +234,24 @@ def test_a_compared_step_moves_the_rows_of_its_batch_only(spark, small_dir, monk
     rows = models.distributed_fit_equivalence(spark, small_dir, partition_counts=(1, 3)).collect()
     assert seen == [r.batch_rows for r in rows] == [500, 500]
     assert rows[1].max_weight_diff < 1e-10
+
+
+def test_the_partitions_of_a_fit_keep_all_cores_busy(spark, monkeypatch):
+    from ridetime.ml import model
+    from ridetime.sources.splits import SPLIT_SCHEMA
+    cores = spark.sparkContext.defaultParallelism
+    monkeypatch.setattr(model, "range_partitions", lambda df, at_least: cores + 1)  # as for a table of that many ranges
+    settings = model.FitSettings(schedule="averaged")
+    stats = {c: {"mean": 0.0, "variance": 1.0} for c in settings.numeric_features}
+    stats |= {c: {"int_vocabulary": [1], "str_vocabulary": None} for c in settings.one_hot_features}
+    table = model.TravelTimeEstimator(settings)._training_table(spark.createDataFrame([], SPLIT_SCHEMA), stats)
+    assert table._ridetime_parts == 2 * cores
+
+
+def test_a_task_gets_packed_blocks_one_at_a_time(spark):
+    from ridetime.ml.model import ARROW_BATCH_CONF, block_by_block
+    before = spark.conf.get(ARROW_BATCH_CONF)
+    sizes = lambda batches: (b.slice(0, 1).set_column(0, "id", pa.array([b.num_rows])) for b in batches)
+    with block_by_block(spark):
+        assert {r.id for r in spark.range(20).mapInArrow(sizes, "id bigint").collect()} == {1}
+    assert spark.conf.get(ARROW_BATCH_CONF) == before
