@@ -255,3 +255,27 @@ def test_a_task_gets_packed_blocks_one_at_a_time(spark):
     with block_by_block(spark):
         assert {r.id for r in spark.range(20).mapInArrow(sizes, "id bigint").collect()} == {1}
     assert spark.conf.get(ARROW_BATCH_CONF) == before
+
+
+def test_blocks_of_batches_give_the_sums_of_their_rows(spark):
+    from ridetime.ml.model import TravelTimeEstimator, pack_batches
+    from ridetime.ml.network import summed_loss
+    spec = _spec("lognormal")
+    params = init_params(spec, 1)
+    params["head/kernel"] = np.random.default_rng(2).normal(0, 0.3, params["head/kernel"].shape)
+    rows = spark.range(3000, numPartitions=2).selectExpr(
+        "array(sin(id), cos(id), id / 3000) _num", "array(int(id % 3), int(id % 4), int(id % 5)) _idx",
+        "1 + id / 1000 y", "id div 500 - 1 batch_id")  # batch -1 holds the validation rows
+    packed = pack_batches(rows, 3, 3)
+    assert [r.batch_id for r in packed.collect()] == [-1, 0, 1, 2, 3, 4]
+    i = np.arange(3000)
+    num, idx = np.stack([np.sin(i), np.cos(i), i / 3000], 1), np.stack([i % 3, i % 4, i % 5], 1)
+    out, cache = forward(spec, params, num[1500:2000], idx[1500:2000])
+    loss, g = row_loss_and_grad(spec, out, 1 + i[1500:2000] / 1000)
+    exact = backward(spec, params, cache, g, idx[1500:2000])
+    for table in (rows, packed):
+        sums, n, total, n_held, held = TravelTimeEstimator._step_sums(table, spec, params, 2, True, 7, 0)
+        assert (n, n_held) == (500, 500) and total == pytest.approx(loss.sum())
+        assert held == pytest.approx(summed_loss(spec, params, num[:500], idx[:500], 1 + i[:500] / 1000))
+        for name, values in exact.items():
+            np.testing.assert_allclose(sums[name], values, rtol=1e-9, atol=1e-9)
