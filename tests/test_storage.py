@@ -127,3 +127,18 @@ def test_splits_are_written_without_sorting_by_folder(spark, small_dir, monkeypa
     folders = rows.select("split", "source_file").distinct().count()
     assert during[-1] >= folders and spark.conf.get(OPEN_FILES_CONF) == before
     assert sorted(map(str, read_splits(spark, path).collect())) == sorted(map(str, rows.collect()))
+
+
+def test_no_single_task_gathers_the_zone_summary(spark, small_dir):
+    from ridetime.plans.prepare import zone_dimension
+    from ridetime.session import NAMESPACE_CONF
+    settings = {NAMESPACE_CONF: "zones-in-parts", "spark.sql.adaptive.enabled": "false"}  # so that partitions stay as they are
+    before = {k: spark.conf.get(k, None) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        zones = zone_dimension(spark, small_dir)
+        assert len(zones.inputFiles()) > 1  # one per task with rows
+    finally:
+        for k, v in before.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
