@@ -223,6 +223,26 @@ def test_packed_rows_keep_every_row_and_give_the_gradients_of_double_precision(s
         np.testing.assert_allclose(grads[name], exact, rtol=1e-3, atol=1e-4 * np.abs(exact).max())
 
 
+@pytest.mark.parametrize("family", ["lognormal", "quantile"])
+def test_slices_of_rows_share_their_memory_and_keep_their_gradients(family):
+    from ridetime.ml.network import Workspace
+    spec, rng, room = _spec(family), np.random.default_rng(4), Workspace()
+    params = {k: v + rng.normal(0, 0.3, v.shape) for k, v in init_params(spec, 1).items()}
+    layers = []
+    for n in (256, 100):  # whole blocks of rows, then a short rest
+        num, y = rng.normal(size=(n, 3)), rng.uniform(0.5, 3, n)
+        idx = np.stack([rng.integers(0, size, n) for size in (3, 4, 5)], 1)
+        found = []
+        for exact in (True, False):
+            out, cache = forward(spec, params, num, idx, exact_rows=exact, room=None if exact else room)
+            loss, g = row_loss_and_grad(spec, out, y)
+            found.append({"loss": loss, **backward(spec, params, cache, g, idx)})
+        layers.append(cache["h"])
+        for name, values in found[0].items():
+            np.testing.assert_allclose(found[1][name], values, rtol=1e-9, atol=1e-9)
+    assert np.shares_memory(*layers)
+
+
 def test_a_compared_step_moves_the_rows_of_its_batch_only(spark, small_dir, monkeypatch):
     from functools import partial
 
