@@ -243,6 +243,25 @@ def test_slices_of_rows_share_their_memory_and_keep_their_gradients(family):
     assert np.shares_memory(*layers)
 
 
+def test_networks_fitted_together_equal_their_own_fits(spark, small_dir, monkeypatch):
+    from ridetime.ml.model import FitSettings, TravelTimeEstimator, fit_together
+    from ridetime.plans.prepare import prepared_features, prepared_splits, training_stats
+    rows, stats = prepared_features(spark, small_dir), training_stats(spark, prepared_splits(spark, small_dir))
+    estimators = [TravelTimeEstimator(FitSettings(layer_sizes=layers, l2=l2, epochs=2, schedule="averaged"), stats)
+                  for layers, l2 in (([8], 0.001), ([16, [16], 4], 0.0001))]
+    alone = [e.fit(rows) for e in estimators]
+    encode, encoded = TravelTimeEstimator.prepare, []
+    monkeypatch.setattr(TravelTimeEstimator, "prepare", lambda self, rows: encoded.append(self) or encode(self, rows))
+    together = fit_together(estimators, rows)
+    assert len(encoded) == 1
+    for one, other in zip(alone, together):
+        assert [h["val_loss"] for h in other.history] == pytest.approx([h["val_loss"] for h in one.history])
+        for name, values in one.params.items():
+            np.testing.assert_allclose(other.params[name], values, atol=1e-9)
+    with pytest.raises(ValueError, match="same features"):
+        fit_together([estimators[0], TravelTimeEstimator(FitSettings(family="normal", schedule="averaged"), stats)], rows)
+
+
 def test_a_compared_step_moves_the_rows_of_its_batch_only(spark, small_dir, monkeypatch):
     from functools import partial
 
