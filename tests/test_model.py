@@ -287,6 +287,31 @@ def test_the_partitions_of_a_fit_keep_all_cores_busy(spark, monkeypatch):
     assert table._ridetime_parts == 2 * cores
 
 
+def test_a_fit_sorts_its_rows_by_one_number_with_validation_rows_first(spark):
+    from ridetime.ml import model
+    from ridetime.sources.splits import SPLIT_SCHEMA
+    settings = model.FitSettings(schedule="averaged", partitions=1)
+    stats = {c: {"mean": 0.0, "variance": 1.0} for c in settings.numeric_features}
+    stats |= {c: {"int_vocabulary": [1], "str_vocabulary": None} for c in settings.one_hot_features}
+    fixed = {"split": "if(id % 4 = 0, 'validation', 'train')", "target": "id", "record_pos": "id"}
+    rows = spark.range(1, 401).selectExpr(*[f"cast({fixed.get(f.name, 1)} as {f.dataType.simpleString()}) {f.name}" for f in SPLIT_SCHEMA])
+    table = model.TravelTimeEstimator(settings)._training_table(rows, stats)
+    sorts = [line for line in table._jdf.queryExecution().executedPlan().toString().split("\n") if "Sort [" in line]
+    assert len(sorts) == 1 and sorts[0].count(" ASC ") == 1
+    (_, _, y, held_out), = [b for part in table.toArrow().to_batches() for b in model.packed_rows([part], 8, 4)]
+    keys = {r.id: r.h for r in spark.range(1, 401).selectExpr("id", "xxhash64('1', '1', id, 1, 1) h").collect()}
+    assert y.tolist() == sorted(keys, key=lambda i: (i % 4 != 0, keys[i])) and held_out.tolist() == [True] * 100 + [False] * 300
+
+
+def test_only_the_quantile_head_asks_for_quantiles_of_the_target(spark, monkeypatch):
+    from ridetime.ml import model
+    asked, sketch = [], model.F.percentile_approx
+    monkeypatch.setattr(model.F, "percentile_approx", lambda *args: asked.append(args) or sketch(*args))
+    rows = spark.range(1, 100).selectExpr("id target", "'train' split")
+    found = {f: model.TravelTimeEstimator(model.FitSettings(family=f))._head_constants(rows) for f in ("lognormal", "normal", "quantile")}
+    assert len(asked) == 1 and found["normal"][1][0] == pytest.approx(50) and len(found["quantile"][1]) == 7
+
+
 def test_a_task_gets_packed_blocks_one_at_a_time(spark):
     from ridetime.ml.model import ARROW_BATCH_CONF, block_by_block
     before = spark.conf.get(ARROW_BATCH_CONF)
